@@ -1,0 +1,143 @@
+"""What a task does with one block of students during a stage of tree training."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from cohortwatch.models.settings import CLASSES, TreeSettings
+from cohortwatch.models.trees import SplitFinder, Trees
+from cohortwatch.names import FEATURES, FOLD, LABEL
+from cohortwatch.operators.matrices import to_matrix
+
+VALIDATES = "validates"
+RANDOM_KEY = "random_key"
+
+# Trees are grown in bunches of about this many tree-row-feature cells.
+_GROWN_CELLS = 1 << 18
+# Sums are rounded to this binary grid, on which adding is exact and so independent of order.
+_SUM_GRID = 2.0**-16
+
+
+def feature_columns(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Feature arrays as a matrix with a column per student.
+
+    Rounding removes the last-digit noise of distributed sums, which would otherwise let a value
+    fall on different sides of a cut from run to run.
+    """
+    return np.ascontiguousarray(to_matrix(vectors).round(9).T, np.float32)
+
+
+@dataclass(frozen=True)
+class Stage:
+    """One model's part in a stage: the trees of the last stage and the ``rounds`` to grow now."""
+
+    settings: TreeSettings
+    held_out: int | None
+    class_weights: np.ndarray
+    tracks_training_loss: bool
+    previous: Trees | None
+    rounds: range
+
+
+@dataclass(frozen=True)
+class Block:
+    """A random, bounded share of the labelled students."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    validates: np.ndarray
+    random_keys: np.ndarray
+
+    @classmethod
+    def of(cls, students: pa.Table) -> Block:
+        students = students.sort_by(RANDOM_KEY)
+        return cls(
+            features=feature_columns(students[FEATURES]),
+            labels=students[LABEL].to_numpy(),
+            folds=students[FOLD].fill_null(-1).to_numpy(),
+            validates=students[VALIDATES].to_numpy(),
+            random_keys=students[RANDOM_KEY].to_numpy().view(np.uint64),
+        )
+
+    def advance(self, stage: Stage, margins: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Add the previous trees to the margins.
+
+        Also returns the summed log loss of the training and the validating rows after each tree.
+        """
+        if stage.previous is None:
+            return np.zeros((CLASSES, len(self.labels)), np.float32), np.zeros((2, 0))
+        training, validating = self._training_rows(stage), self._validating_rows(stage)
+        margins, losses = margins.copy(), np.zeros((2, len(stage.previous.sizes)))
+        margins[:, validating], losses[1] = self._trace(stage, margins, validating)
+        if stage.tracks_training_loss:
+            margins[:, training], losses[0] = self._trace(stage, margins, training)
+        else:
+            margins[:, training] += stage.previous.margins(self.features, training)
+        return margins, _on_grid(losses)
+
+    def propose(self, stage: Stage, margins: np.ndarray, rounds: range, finder: SplitFinder) -> Trees:
+        """The shapes of the trees of ``rounds``, chosen on this block's rows."""
+        rows, settings = self._training_rows(stage), stage.settings
+        gradients, curvatures = self._derivatives(stage, margins, rows)
+        rng = np.random.default_rng([settings.seed, stage.held_out or 0, rounds.start])
+        cells = len(rows) * settings.features_per_split(len(self.features))
+        bunch = max(1, _GROWN_CELLS // max(1, cells))
+        bunches = [rounds[first : first + bunch] for first in range(0, len(rounds), bunch)]
+        return Trees.joined(
+            [
+                finder.grow(rows, gradients, curvatures, self._draws(stage, some, rows), settings, rng)
+                for some in bunches
+            ]
+        )
+
+    def leaf_sums(self, stage: Stage, margins: np.ndarray, shapes: Trees) -> np.ndarray:
+        """This block's gradients, then curvatures, summed per node of ``shapes``."""
+        rows = self._training_rows(stage)
+        derivatives = np.vstack(self._derivatives(stage, margins, rows))
+        sums = np.zeros((len(derivatives), len(shapes.step)))
+        for trees, nodes, leaves in shapes.leaves(self.features, rows):
+            draws = self._draws(stage, stage.rounds[trees.start : trees.stop], rows).astype(np.float64)
+            for total, derivative in zip(sums[:, nodes], derivatives, strict=True):
+                total[:] = np.bincount(leaves.ravel(), (draws * derivative).ravel(), len(total))
+        return _on_grid(sums)
+
+    def _validating_rows(self, stage: Stage) -> np.ndarray:
+        stops_early = stage.settings.patience is not None
+        return np.flatnonzero((self.folds != stage.held_out) & self.validates & stops_early)
+
+    def _training_rows(self, stage: Stage) -> np.ndarray:
+        stops_early = stage.settings.patience is not None
+        return np.flatnonzero((self.folds != stage.held_out) & ~(self.validates & stops_early))
+
+    def _derivatives(
+        self, stage: Stage, margins: np.ndarray, rows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        labels = self.labels[rows]
+        weights = stage.class_weights[labels]
+        probabilities = stage.settings.probabilities(margins[:, rows].astype(np.float64))
+        truth = np.arange(CLASSES)[:, None] == labels
+        return weights * (truth - probabilities), weights * stage.settings.curvature(probabilities)
+
+    def _draws(self, stage: Stage, rounds: range, rows: np.ndarray) -> np.ndarray:
+        """Hashed from student, round and seed, so that every pass and retry sees the same draws."""
+        salts = np.array(rounds, np.uint64) + np.uint64(stage.settings.seed << 32)
+        multipliers = (2 * salts + 1) * np.uint64(0x9E3779B97F4A7C15)
+        top_bits = (multipliers[:, None] * self.random_keys[rows]) >> 40
+        return stage.settings.draws(top_bits.astype(np.int32).astype(np.float32) * 2**-24)
+
+    def _trace(self, stage: Stage, margins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        current, losses = margins[:, rows], []
+        for _, nodes, leaves in stage.previous.leaves(self.features, rows):
+            path = current[:, None] + stage.previous.values[nodes].T[:, leaves].cumsum(axis=1)
+            of_truth = stage.settings.probabilities(path)[self.labels[rows], :, np.arange(len(rows))]
+            losses.append(-np.log(np.maximum(of_truth, 1e-15)).sum(axis=0, dtype=np.float64))
+            current = path[:, -1]
+        return current, np.concatenate(losses)
+
+
+def _on_grid(sums: np.ndarray) -> np.ndarray:
+    return np.rint(sums / _SUM_GRID) * _SUM_GRID
