@@ -46,6 +46,8 @@ MAX_BLOCK_ROWS = 16_384
 # Models are trained and broadcast together only while their largest possible size stays below this.
 MAX_MODEL_BYTES = 2 << 30
 
+# Every block has to propose trees, and hashing fewer students than this might leave one empty.
+_MIN_STUDENTS_TO_SPLIT = 64
 _NODE_BYTES = 24
 _MAX_FITS_PER_TASK = 64
 _TASKS_PER_PARTITION = 8
@@ -110,9 +112,7 @@ class Trainer:
         total = sum(row["count"] for row in self._tally)
         if total == 0:
             raise ValueError("there are no labelled students to train on")
-        # Blocks grow with the square root of the cohort, so that small cohorts are split too.
-        target = min(MAX_BLOCK_ROWS, 20 * math.sqrt(total))
-        self._blocks = 2 ** max(1, math.ceil(math.log2(total / target)))
+        self._blocks = _block_count(total)
         self._block_rows = math.ceil(total / self._blocks)
 
     def batches(self, models: Mapping[str, TreeSettings], copies: int) -> Iterator[list[str]]:
@@ -177,6 +177,14 @@ class Trainer:
         )
 
 
+def _block_count(students: int) -> int:
+    """Blocks grow with the square root of the cohort, so that small cohorts are split too."""
+    if students < _MIN_STUDENTS_TO_SPLIT:
+        return 1
+    target = min(MAX_BLOCK_ROWS, 20 * math.sqrt(students))
+    return 2 ** max(1, math.ceil(math.log2(students / target)))
+
+
 @dataclass(frozen=True)
 class _Plan:
     """A stage as the tasks see it. A task is one block with the fits of one lane."""
@@ -271,7 +279,9 @@ class _Run:
                 self.validating += count
             else:
                 training[label] += count
-        self.training, self.class_weights = training.total(), np.array(balanced_weights(training))
+        self.training = training.total()
+        weights = balanced_weights(training) if self.settings.balanced else [1.0] * CLASSES
+        self.class_weights = np.array(weights)
         self.stages: list[Trees] = []
         self.losses: list[tuple[float, float]] = []
         self.grown = self.best_round = self.last_gain = 0

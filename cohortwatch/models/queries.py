@@ -35,8 +35,8 @@ from cohortwatch.operators.small_tables import local_table
 from cohortwatch.plans.feature_matrix import read_feature_matrix
 from cohortwatch.report import Report
 from cohortwatch.scores.meta_features import SCALED_FEATURES, meta_features
-from cohortwatch.scores.queries import read_scores_and_outcomes
 from cohortwatch.sources.scratch import materialize, output_folder
+from cohortwatch.sources.tables import read_scores_and_outcomes
 
 
 def _everyone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def exact_quantiles(groups: Groups, value: str, levels: Sequence[float]) -> Data
         return result
     coarse = _coarsen(groups, value, levels)
     tallies = materialize(coarse.groupBy(*groups.keys, value).count(), "value-tallies")
-    tally_groups = split_by_size(tallies, groups.keys, groups.limit)
+    tally_groups = split_by_size(tallies, groups.keys)
     return result.unionByName(tallied_quantiles(tally_groups, value, "count", levels))
 
 

@@ -11,17 +11,13 @@ from cohortwatch.report import Report
 from cohortwatch.scores import blending, evaluation, multipliers, pseudo_labels, submission
 from cohortwatch.scores.meta_features import fold_scaler_statistics, meta_features
 from cohortwatch.sources.scratch import output_folder
-from cohortwatch.sources.tables import read_table
+from cohortwatch.sources.tables import read_scores_and_outcomes, read_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prior_scores")
 
 
-def read_scores_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _scores(spark, data_dir), read_table(spark, data_dir, "prior_outcomes")
-
-
 def _blend_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, outcomes = read_scores_and_outcomes(spark, data_dir)
     return blending.equal_blend(scores).join(outcomes, STUDENT, "left")

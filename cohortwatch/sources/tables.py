@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise MissingInputError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
+def read_scores_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored model scores of an earlier intake, and the labels known for it."""
+    scores = read_table(spark, data_dir, "prior_scores")
+    return scores, read_table(spark, data_dir, "prior_outcomes")
+
+
 def describe_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five delivered tables and give the size, gaps and variety of every column."""
     profiles = [
