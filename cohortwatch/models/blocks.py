@@ -15,10 +15,12 @@ from cohortwatch.operators.matrices import to_matrix
 VALIDATES = "validates"
 RANDOM_KEY = "random_key"
 
-# Trees are grown in bunches of about this many tree-row-feature cells.
-_GROWN_CELLS = 1 << 18
+# Trees are grown in bunches of about this many tree-row pairs, to stay within the CPU's cache.
+_GROWN_PAIRS = 1 << 15
 # Sums are rounded to this binary grid, on which adding is exact and so independent of order.
 _SUM_GRID = 2.0**-16
+# 2**64 divided by the golden ratio: multiplying by it spreads neighbouring numbers far apart.
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def feature_columns(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -31,13 +33,20 @@ def feature_columns(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Stage:
-    """One model's part in a stage: the trees of the last stage and the ``rounds`` to grow now."""
+class Fit:
+    """An ensemble to train on all labelled students outside fold ``held_out``."""
 
     settings: TreeSettings
-    held_out: int | None
+    held_out: int | None = None
+    tracks_training_loss: bool = False
+
+
+@dataclass(frozen=True)
+class Stage:
+    """One ensemble's part in a stage: its trees of the last stage and the ``rounds`` to grow."""
+
+    fit: Fit
     class_weights: np.ndarray
-    tracks_training_loss: bool
     previous: Trees | None
     rounds: range
 
@@ -70,70 +79,69 @@ class Block:
         """
         if stage.previous is None:
             return np.zeros((CLASSES, len(self.labels)), np.float32), np.zeros((2, 0))
-        training, validating = self._training_rows(stage), self._validating_rows(stage)
+        training, validating = self._rows(stage.fit)
         margins, losses = margins.copy(), np.zeros((2, len(stage.previous.sizes)))
         margins[:, validating], losses[1] = self._trace(stage, margins, validating)
-        if stage.tracks_training_loss:
+        if stage.fit.tracks_training_loss:
             margins[:, training], losses[0] = self._trace(stage, margins, training)
         else:
             margins[:, training] += stage.previous.margins(self.features, training)
         return margins, _on_grid(losses)
 
-    def propose(self, stage: Stage, margins: np.ndarray, rounds: range, finder: SplitFinder) -> Trees:
+    def propose(
+        self, stage: Stage, margins: np.ndarray, rounds: range, finder: SplitFinder
+    ) -> Trees:
         """The shapes of the trees of ``rounds``, chosen on this block's rows."""
-        rows, settings = self._training_rows(stage), stage.settings
+        (rows, _), settings = self._rows(stage.fit), stage.fit.settings
         gradients, curvatures = self._derivatives(stage, margins, rows)
-        rng = np.random.default_rng([settings.seed, stage.held_out or 0, rounds.start])
-        cells = len(rows) * settings.features_per_split(len(self.features))
-        bunch = max(1, _GROWN_CELLS // max(1, cells))
-        bunches = [rounds[first : first + bunch] for first in range(0, len(rounds), bunch)]
-        return Trees.joined(
-            [
-                finder.grow(rows, gradients, curvatures, self._draws(stage, some, rows), settings, rng)
-                for some in bunches
-            ]
-        )
+        rng = np.random.default_rng([settings.seed, stage.fit.held_out or 0, rounds.start])
+        bunch, shapes = max(1, _GROWN_PAIRS // max(1, len(rows))), []
+        for first in range(0, len(rounds), bunch):
+            draws = self._draws(settings, rounds[first : first + bunch], rows)
+            shapes.append(finder.grow(rows, gradients, curvatures, draws, settings, rng))
+        return Trees.joined(shapes)
 
     def leaf_sums(self, stage: Stage, margins: np.ndarray, shapes: Trees) -> np.ndarray:
-        """This block's gradients, then curvatures, summed per node of ``shapes``."""
-        rows = self._training_rows(stage)
+        """This block's gradients, then curvatures, summed per leaf of ``shapes``."""
+        rows, _ = self._rows(stage.fit)
         derivatives = np.vstack(self._derivatives(stage, margins, rows))
         sums = np.zeros((len(derivatives), len(shapes.step)))
         for trees, nodes, leaves in shapes.leaves(self.features, rows):
-            draws = self._draws(stage, stage.rounds[trees.start : trees.stop], rows).astype(np.float64)
+            draws = self._draws(stage.fit.settings, stage.rounds[trees], rows).astype(np.float64)
             for total, derivative in zip(sums[:, nodes], derivatives, strict=True):
                 total[:] = np.bincount(leaves.ravel(), (draws * derivative).ravel(), len(total))
-        return _on_grid(sums)
-
-    def _validating_rows(self, stage: Stage) -> np.ndarray:
-        stops_early = stage.settings.patience is not None
-        return np.flatnonzero((self.folds != stage.held_out) & self.validates & stops_early)
+        return _on_grid(sums[:, shapes.step == 0])
 
-    def _training_rows(self, stage: Stage) -> np.ndarray:
-        stops_early = stage.settings.patience is not None
-        return np.flatnonzero((self.folds != stage.held_out) & ~(self.validates & stops_early))
+    def _rows(self, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
+        """The fit's training rows and its validating rows."""
+        usable = self.folds != fit.held_out
+        validates = self.validates & (fit.settings.patience is not None)
+        return np.flatnonzero(usable & ~validates), np.flatnonzero(usable & validates)
 
     def _derivatives(
         self, stage: Stage, margins: np.ndarray, rows: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        labels = self.labels[rows]
+        settings, labels = stage.fit.settings, self.labels[rows]
         weights = stage.class_weights[labels]
-        probabilities = stage.settings.probabilities(margins[:, rows].astype(np.float64))
+        probabilities = settings.probabilities(margins[:, rows].astype(np.float64))
         truth = np.arange(CLASSES)[:, None] == labels
-        return weights * (truth - probabilities), weights * stage.settings.curvature(probabilities)
+        return weights * (truth - probabilities), weights * settings.curvature(probabilities)
 
-    def _draws(self, stage: Stage, rounds: range, rows: np.ndarray) -> np.ndarray:
+    def _draws(self, settings: TreeSettings, rounds: range, rows: np.ndarray) -> np.ndarray:
         """Hashed from student, round and seed, so that every pass and retry sees the same draws."""
-        salts = np.array(rounds, np.uint64) + np.uint64(stage.settings.seed << 32)
-        multipliers = (2 * salts + 1) * np.uint64(0x9E3779B97F4A7C15)
-        top_bits = (multipliers[:, None] * self.random_keys[rows]) >> 40
-        return stage.settings.draws(top_bits.astype(np.int32).astype(np.float32) * 2**-24)
+        salts = np.array(rounds, np.uint64) + np.uint64(settings.seed << 32)
+        top_bits = (((2 * salts + 1) * _HASH_MULTIPLIER)[:, None] * self.random_keys[rows]) >> 40
+        return settings.draws(top_bits.astype(np.int32).astype(np.float32) * 2**-24)
 
-    def _trace(self, stage: Stage, margins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _trace(
+        self, stage: Stage, margins: np.ndarray, rows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' margins after all previous trees, and their summed loss after each."""
         current, losses = margins[:, rows], []
         for _, nodes, leaves in stage.previous.leaves(self.features, rows):
-            path = current[:, None] + stage.previous.values[nodes].T[:, leaves].cumsum(axis=1)
-            of_truth = stage.settings.probabilities(path)[self.labels[rows], :, np.arange(len(rows))]
+            path = current[:, None] + stage.previous.values[nodes].T.take(leaves, axis=1).cumsum(1)
+            probabilities = stage.fit.settings.probabilities(path)
+            of_truth = probabilities[self.labels[rows], :, np.arange(len(rows))]
             losses.append(-np.log(np.maximum(of_truth, 1e-15)).sum(axis=0, dtype=np.float64))
             current = path[:, -1]
         return current, np.concatenate(losses)

@@ -1,66 +1,21 @@
-"""Data-parallel training of many tree ensembles at once.
-
-A full run fits over four hundred ensembles of hundreds of trees each. Spark ML would fit them one
-by one, with a pass over the data for every level of every boosted tree, and it has no multi-class
-boosting, leaf penalties or random cuts. Here all models share their passes instead.
-
-The labelled students are hashed into blocks of bounded size, and training goes in stages:
-
-1. Every block adds the last stage's trees to its students' margins. The blocks take turns to
-   propose the splits of the next trees, each from its own students.
-2. Every block sends its students down all proposed trees, and a shuffle adds up the gradients per
-   leaf. Leaf values and losses therefore always come from all students.
-
-A forest takes one stage and a booster about ten. The margins between stages are a written table,
-so a lost executor costs only its current tasks, and the same students and seed give the same trees
-however the work is partitioned.
-"""
+"""A trained tree ensemble, and the record of one while it is being trained."""
 
 from __future__ import annotations
 
 import io
-import math
-import pickle
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from cohortwatch.models.blocks import RANDOM_KEY, VALIDATES, Block, Stage, feature_columns
+from cohortwatch.models.blocks import Fit, Stage, feature_columns
 from cohortwatch.models.settings import CLASSES, Boosting, Forest, TreeSettings
-from cohortwatch.models.trees import SplitFinder, Trees
-from cohortwatch.names import FEATURES, FOLD, LABEL, STUDENT
+from cohortwatch.models.trees import Trees
 from cohortwatch.operators.folds import balanced_weights
-from cohortwatch.operators.matrices import sum_arrays
-from cohortwatch.session import ship_package
 from cohortwatch.sources import files
-from cohortwatch.sources.scratch import ScratchTable
-
-# The block size also bounds a tree, whose every leaf holds some of one block's students.
-MAX_BLOCK_ROWS = 16_384
-# Models are trained and broadcast together only while their largest possible size stays below this.
-MAX_MODEL_BYTES = 2 << 30
-
-# Every block has to propose trees, and hashing fewer students than this might leave one empty.
-_MIN_STUDENTS_TO_SPLIT = 64
-_NODE_BYTES = 24
-_MAX_FITS_PER_TASK = 64
-_TASKS_PER_PARTITION = 8
-_STATE_SCHEMA = "task long, block binary, margins binary, losses binary, shapes binary"
-
-
-@dataclass(frozen=True)
-class Fit:
-    """An ensemble to train on all labelled students outside fold ``held_out``."""
-
-    settings: TreeSettings
-    held_out: int | None = None
-    tracks_training_loss: bool = False
 
 
 @dataclass(frozen=True)
@@ -75,6 +30,12 @@ class Ensemble:
     training_loss: list[float] = field(default_factory=list)
     validation_loss: list[float] = field(default_factory=list)
 
+    @classmethod
+    def joined(cls, parts: Sequence[Ensemble]) -> Ensemble:
+        if len(parts) == 1:
+            return parts[0]
+        return cls(parts[0].settings, Trees.joined([part.trees for part in parts]))
+
     @property
     def rounds(self) -> int:
         return len(self.trees.sizes)
@@ -99,232 +60,76 @@ class Ensemble:
         return cls(kind(**settings), Trees(**arrays))
 
 
-class Trainer:
-    """Trains ensembles on the labelled rows of ``students``.
+class GrowingEnsemble:
+    """The trees of ``rounds`` and their learning curve, as they build up stage by stage.
 
-    They need ``student_id``, ``dropout_risk``, ``features`` without gaps, ``fold`` (null for rows
-    that are never held out) and ``validates``, which marks the rows that early stopping may watch.
+    ``tally`` counts all students by fold, by whether they may validate, and by label.
     """
 
-    def __init__(self, students: DataFrame):
-        self._students = students.where(F.col(LABEL).isNotNull())
-        self._tally = self._students.groupBy(FOLD, VALIDATES, LABEL).count().collect()
-        total = sum(row["count"] for row in self._tally)
-        if total == 0:
-            raise ValueError("there are no labelled students to train on")
-        self._blocks = _block_count(total)
-        self._block_rows = math.ceil(total / self._blocks)
-
-    def batches(self, models: Mapping[str, TreeSettings], copies: int) -> Iterator[list[str]]:
-        """Group models so that all ``copies`` of a group are sure to fit in ``MAX_MODEL_BYTES``."""
-        batch, used = [], 0
-        for name, settings in models.items():
-            size = copies * self._largest_size(settings)
-            if size > MAX_MODEL_BYTES:
-                raise ValueError(f"{name} could outgrow a broadcast; use fewer trees or larger leaves")
-            if used + size > MAX_MODEL_BYTES:
-                yield batch
-                batch, used = [], 0
-            batch.append(name)
-            used += size
-        yield batch
-
-    def train(self, fits: Sequence[Fit]) -> list[Ensemble]:
-        """Train all ``fits`` in the same passes over the students."""
-        spark = self._students.sparkSession
-        ship_package(spark)
-        runs = {number: _Run(fit, self._tally) for number, fit in enumerate(fits)}
-        # With few blocks, or many fits, each block is worked on by several tasks: one per lane.
-        idle_cores = math.ceil(spark.sparkContext.defaultParallelism / self._blocks)
-        lanes = min(len(fits), max(idle_cores, math.ceil(len(fits) / _MAX_FITS_PER_TASK)))
-
-        state = None
-        while stages := {number: run.next_stage() for number, run in runs.items() if not run.is_done}:
-            plan = spark.sparkContext.broadcast(_Plan(stages, self._blocks, lanes))
-            earlier = state
-            advanced = self._first_state(plan) if earlier is None else _next_state(earlier.rows, plan)
-            state = ScratchTable(advanced, "training-state")
-            if earlier is not None:
-                earlier.discard()
-            shapes = _proposed_shapes(state.rows)
-            for number, totals in _add_up_blocks(state.rows, plan, shapes).items():
-                runs[number].finish_stage(totals, shapes.get(number))
-            plan.destroy()
-        state.discard()
-        return [run.result() for run in runs.values()]
-
-    def _largest_size(self, settings: TreeSettings) -> int:
-        # An unweighted student adds at most 1/2 to a boosted leaf's curvature, and 1 to a forest's.
-        smallest_leaf = max(settings.min_leaf, 0 if settings.balanced else settings.min_leaf_weight)
-        leaves = min(2**settings.max_depth, settings.max_leaves or math.inf, self._block_rows / smallest_leaf)
-        return math.ceil(2 * leaves) * _NODE_BYTES * settings.rounds
-
-    def _first_state(self, plan: Broadcast[_Plan]) -> DataFrame:
-        def start(key: tuple[pa.Scalar], students: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([plan.value.advance(key[0].as_py(), Block.of(students), {})])
-
-        lanes = plan.value.lanes
-        tasks = self._blocks * lanes
-        cores = self._students.sparkSession.sparkContext.defaultParallelism
-        partitions = min(tasks, max(cores, tasks // _TASKS_PER_PARTITION))
-        first_task = F.pmod(F.hash(STUDENT), F.lit(self._blocks)) * lanes
-        task = F.explode(F.sequence(first_task, first_task + lanes - 1)).alias("task")
-        return (
-            self._students.select(FEATURES, LABEL, FOLD, VALIDATES, F.xxhash64(STUDENT).alias(RANDOM_KEY), task)
-            .repartitionById(partitions, "task")
-            .groupBy("task")
-            .applyInArrow(start, _STATE_SCHEMA)
-        )
-
-
-def _block_count(students: int) -> int:
-    """Blocks grow with the square root of the cohort, so that small cohorts are split too."""
-    if students < _MIN_STUDENTS_TO_SPLIT:
-        return 1
-    target = min(MAX_BLOCK_ROWS, 20 * math.sqrt(students))
-    return 2 ** max(1, math.ceil(math.log2(students / target)))
-
-
-@dataclass(frozen=True)
-class _Plan:
-    """A stage as the tasks see it. A task is one block with the fits of one lane."""
-
-    stages: dict[int, Stage]
-    blocks: int
-    lanes: int
-
-    def stages_of(self, task: int) -> dict[int, Stage]:
-        return {n: stage for n, stage in self.stages.items() if n % self.lanes == task % self.lanes}
-
-    def advance(self, task: int, block: Block, earlier: dict[int, np.ndarray]) -> pa.RecordBatch:
-        """The task's next row of the state table, given its ``earlier`` margins."""
-        margins, losses, shapes, finder = {}, {}, {}, None
-        for number, stage in self.stages_of(task).items():
-            margins[number], losses[number] = block.advance(stage, earlier.get(number))
-            if rounds := self._turn(task // self.lanes, stage.rounds):
-                finder = finder or SplitFinder(block.features)
-                shapes[number, rounds.start] = block.propose(stage, margins[number], rounds, finder)
-        parts = {"block": block, "margins": margins, "losses": losses, "shapes": shapes}
-        encoded = {
-            name: pa.array([pickle.dumps(part) if part else None], pa.binary())
-            for name, part in parts.items()
-        }
-        return pa.record_batch({"task": [task], **encoded})
-
-    def _turn(self, block: int, rounds: range) -> range:
-        """The rounds whose splits ``block`` proposes; the turns move on from stage to stage."""
-        proposers = min(self.blocks, len(rounds))
-        turn = (block - rounds.start) % self.blocks
-        if turn >= proposers:
-            return range(0)
-        return rounds[turn * len(rounds) // proposers : (turn + 1) * len(rounds) // proposers]
-
-
-def _live_tasks(batch: pa.RecordBatch, *parts: str) -> Iterator[tuple]:
-    """Decode the rows of the state table whose lane still has a fit in training."""
-    for row in batch.to_pylist():
-        if row["margins"] is not None:
-            yield row["task"], *[pickle.loads(row[part]) for part in parts]
-
-
-def _next_state(state: DataFrame, plan: Broadcast[_Plan]) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task, block, margins in _live_tasks(batch, "block", "margins"):
-                yield plan.value.advance(task, block, margins)
-
-    return state.select("task", "block", "margins").mapInArrow(advance, _STATE_SCHEMA)
-
-
-def _proposed_shapes(state: DataFrame) -> dict[int, Trees]:
-    """Gather the stage's trees. At most one block per tree has any, whatever the data's size."""
-    proposals = {}
-    for encoded in state.select("shapes").dropna().toArrow()["shapes"].to_pylist():
-        proposals |= pickle.loads(encoded)
-    parts = {}
-    for number, first_round in sorted(proposals):
-        parts.setdefault(number, []).append(proposals[number, first_round])
-    return {number: Trees.joined(trees) for number, trees in parts.items()}
-
-
-def _add_up_blocks(
-    state: DataFrame, plan: Broadcast[_Plan], shapes: dict[int, Trees]
-) -> dict[int, np.ndarray]:
-    """Per fit, over all blocks: the losses of its previous trees, then its new leaves' sums."""
-    proposed = state.sparkSession.sparkContext.broadcast(shapes)
-
-    def block_sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for task, block, margins, losses in _live_tasks(batch, "block", "margins", "losses"):
-            for number, stage in plan.value.stages_of(task).items():
-                sums = [losses[number]]
-                if stage.rounds:
-                    sums.append(block.leaf_sums(stage, margins[number], proposed.value[number]))
-                yield number, np.concatenate(sums, axis=None)
-
-    totals = sum_arrays(state.drop("shapes"), block_sums)
-    proposed.destroy()
-    return totals
-
-
-class _Run:
-    """One fit's trees and learning curve as they build up."""
-
-    def __init__(self, fit: Fit, tally: list):
-        self.fit, self.settings = fit, fit.settings
-        training, self.validating = Counter(), 0
+    def __init__(self, fit: Fit, rounds: range, tally: Iterable[tuple[int | None, bool, int, int]]):
+        self._fit, self._settings, self._to_grow = fit, fit.settings, rounds
+        training, self._validating = Counter(), 0
         for fold, validates, label, count in tally:
             if fit.held_out is not None and fold == fit.held_out:
                 continue
-            if validates and self.settings.patience is not None:
-                self.validating += count
+            if validates and fit.settings.patience is not None:
+                self._validating += count
             else:
                 training[label] += count
-        self.training = training.total()
-        weights = balanced_weights(training) if self.settings.balanced else [1.0] * CLASSES
-        self.class_weights = np.array(weights)
-        self.stages: list[Trees] = []
-        self.losses: list[tuple[float, float]] = []
-        self.grown = self.best_round = self.last_gain = 0
+        self._training = max(1, training.total())
+        weights = balanced_weights(training) if fit.settings.balanced else [1.0] * CLASSES
+        self._class_weights = np.array(weights)
+
+        self._stages: list[Trees] = []
+        self._training_loss: list[float] = []
+        self._validation_loss: list[float] = []
+        self._best_round = self._last_gain = 0
         self.is_done = False
 
     def next_stage(self) -> Stage:
-        rounds = range(self.grown, min(self.grown + self.settings.rounds_per_stage, self.settings.rounds))
-        previous = self.stages[-1] if self.stages else None
-        fit = self.fit
-        return Stage(fit.settings, fit.held_out, self.class_weights, fit.tracks_training_loss, previous, rounds)
+        previous = self._stages[-1] if self._stages else None
+        rounds = self._to_grow[: self._settings.rounds_per_stage]
+        return Stage(self._fit, self._class_weights, previous, rounds)
 
     def finish_stage(self, totals: np.ndarray, shapes: Trees | None) -> None:
-        """Take in the sums of ``_add_up_blocks``."""
-        losses, leaf_sums = np.split(totals, [2 * (self.grown - len(self.losses))])
+        """Take in the previous trees' losses and the new trees' leaf sums, over all blocks."""
+        previous_rounds = len(self._stages[-1].sizes) if self._stages else 0
+        losses, leaf_sums = np.split(totals, [2 * previous_rounds])
         self.is_done = self._runs_out_of_patience(losses.reshape(2, -1).T) or shapes is None
         if self.is_done:
             return
-        gradients, curvatures = np.split(leaf_sums.reshape(-1, len(shapes.step)), [CLASSES])
-        values = self.settings.leaf_values(gradients, curvatures)
-        self.stages.append(replace(shapes, values=np.ascontiguousarray(values.T, np.float32)))
-        self.grown += len(shapes.sizes)
-        needs_last_losses = self.validating > 0 or self.fit.tracks_training_loss
-        self.is_done = self.grown == self.settings.rounds and not needs_last_losses
+        is_leaf = shapes.step == 0
+        gradients, curvatures = np.split(leaf_sums.reshape(-1, is_leaf.sum()), [CLASSES])
+        values = np.zeros((len(is_leaf), CLASSES), np.float32)
+        values[is_leaf] = self._settings.leaf_values(gradients, curvatures).T
+        self._stages.append(replace(shapes, values=values))
+        self._to_grow = self._to_grow[len(shapes.sizes) :]
+        needs_last_losses = self._validating > 0 or self._fit.tracks_training_loss
+        self.is_done = not self._to_grow and not needs_last_losses
 
     def result(self) -> Ensemble:
-        trees = Trees.joined(self.stages).first(self.best_round or self.grown)
-        training = [loss / max(1, self.training) for loss, _ in self.losses if self.fit.tracks_training_loss]
-        validation = [loss / self.validating for _, loss in self.losses if self.validating]
-        return Ensemble(self.settings, trees, training, validation)
+        trees = Trees.joined(self._stages)
+        if self._best_round:
+            trees = trees.first(self._best_round)
+        return Ensemble(self._settings, trees, self._training_loss, self._validation_loss)
 
-    def _runs_out_of_patience(self, losses: np.ndarray) -> bool:
+    def _runs_out_of_patience(self, summed_losses: np.ndarray) -> bool:
         """Extend the learning curve, up to the round at which training has to stop."""
-        for training, validation in losses.tolist():
-            self.losses.append((training, validation))
-            if not self.validating:
+        for training, validation in summed_losses.tolist():
+            if self._fit.tracks_training_loss:
+                self._training_loss.append(training / self._training)
+            if not self._validating:
                 continue
-            if self._fell_since(self.best_round, by=0.0):
-                self.best_round = len(self.losses)
-            if self._fell_since(self.last_gain, by=self.settings.tolerance):
-                self.last_gain = len(self.losses)
-            if len(self.losses) - self.last_gain >= self.settings.patience:
+            self._validation_loss.append(validation / self._validating)
+            round_no = len(self._validation_loss)
+            if self._fell_since(self._best_round, by=0.0):
+                self._best_round = round_no
+            if self._fell_since(self._last_gain, by=self._settings.tolerance):
+                self._last_gain = round_no
+            if round_no - self._last_gain >= self._settings.patience:
                 return True
         return False
 
     def _fell_since(self, round_no: int, by: float) -> bool:
-        return round_no == 0 or self.losses[round_no - 1][1] - self.losses[-1][1] > by * self.validating
+        curve = self._validation_loss
+        return round_no == 0 or curve[round_no - 1] - curve[-1] > by

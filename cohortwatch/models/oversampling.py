@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import uniform_hash
 from cohortwatch.models.blocks import VALIDATES
-from cohortwatch.models.ensembles import Fit, Trainer
+from cohortwatch.models.blocks import Fit
+from cohortwatch.models.training import Trainer
 from cohortwatch.models.scoring import score, with_likeliest_risk
 from cohortwatch.models.settings import Forest, TreeSettings
 from cohortwatch.models.validation import in_folds
@@ -95,7 +96,7 @@ def _score_fold(students: DataFrame, fold: int, width: int, settings: TreeSettin
     enlarged = real.unionByName(synthetic)
     refitted = scaling(enlarged)
     training = enlarged.withColumns({FEATURES: refitted, FOLD: F.lit(None).cast("int"), VALIDATES: F.lit(False)})
-    (classifier,) = Trainer(training).train([Fit(settings)])
+    classifier = Trainer(training).train(Fit(settings))
 
     held_out = students.where(F.col(FOLD) == fold).withColumn(FEATURES, for_distances)
     scored = with_likeliest_risk(score(held_out.withColumn(FEATURES, refitted), classifier))

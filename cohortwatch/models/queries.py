@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.models import oversampling, tuning
-from cohortwatch.models.ensembles import Fit, Trainer
+from cohortwatch.models.blocks import Fit
+from cohortwatch.models.training import Trainer
 from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.resumable import ResumableCrossValidation
 from cohortwatch.models.scoring import score, with_likeliest_risk
@@ -74,7 +75,7 @@ def boosted_early_stopping(
 ) -> DataFrame:
     """Boost while the validation loss falls at all; save the best model and return the curve."""
     trainer = Trainer(in_folds(_labelled(spark, data_dir), TRAINING_FOLDS))
-    (model,) = trainer.train([Fit(replace(settings, tolerance=0.0), tracks_training_loss=True)])
+    model = trainer.train(Fit(replace(settings, tolerance=0.0), tracks_training_loss=True))
     model.save(spark, f"{output_folder(spark, 'early-stopping', output_dir)}/classifier")
     curve = enumerate(zip_longest(model.training_loss, model.validation_loss), start=1)
     return local_table(

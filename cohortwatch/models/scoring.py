@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortwatch.functions.probabilities import likeliest_class, probability_columns
+from cohortwatch.functions.probabilities import likeliest_class, mean_probabilities, named, probability_columns
 from cohortwatch.names import FEATURES, FOLD, MODEL, PREDICTED, PROBABILITIES
 from cohortwatch.session import ship_package
 
@@ -20,10 +21,6 @@ class Classifier(Protocol):
         """One row per class and one column per feature array."""
 
 
-# A model's copies, each under the fold that it did not learn from.
-FoldCopies = Mapping[int, Classifier]
-
-
 def score(students: DataFrame, classifier: Classifier) -> DataFrame:
     """Replace ``features`` by the three probabilities."""
     shared = students.sparkSession.sparkContext.broadcast(classifier)
@@ -36,37 +33,39 @@ def score(students: DataFrame, classifier: Classifier) -> DataFrame:
     return students.mapInArrow(apply, _scored_schema(students))
 
 
-def score_out_of_fold(students: DataFrame, models: Mapping[str, FoldCopies]) -> DataFrame:
-    """As ``score``, with one row per student and ``model_name``.
+def score_out_of_fold(
+    students: DataFrame, copies: Mapping[tuple[str, int], Classifier]
+) -> DataFrame:
+    """As ``score``, for classifiers keyed by ``model_name`` and the fold they did not learn from.
 
-    A student with a ``fold`` is scored by the copy that left it out; others average all copies.
+    A student with a ``fold`` gets a row from the copies that left it out, and others from all.
     """
-    shared = students.sparkSession.sparkContext.broadcast(models)
+    shared = students.sparkSession.sparkContext.broadcast(copies)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, copies in shared.value.items():
-                scored = _with_probabilities(batch, _out_of_fold(batch, copies))
-                yield scored.append_column(MODEL, pa.repeat(name, batch.num_rows))
+            for (name, fold), copy in shared.value.items():
+                unseen = batch.filter(pc.equal(batch[FOLD], fold).fill_null(True))
+                if unseen.num_rows:
+                    scored = _with_probabilities(unseen, copy.probabilities(unseen[FEATURES]))
+                    yield scored.append_column(MODEL, pa.repeat(name, unseen.num_rows))
 
     ship_package(students.sparkSession)
     return students.mapInArrow(apply, f"{_scored_schema(students)}, {MODEL} string")
 
 
+def average_copies(scores: DataFrame) -> DataFrame:
+    """Reduce the rows of ``score_out_of_fold`` to one per student and model."""
+    in_no_fold = scores.where(F.col(FOLD).isNull())
+    averaged = in_no_fold.groupBy(scores.drop(*PROBABILITIES).columns).agg(*named(mean_probabilities()))
+    return scores.where(F.col(FOLD).isNotNull()).unionByName(averaged)
+
+
 def with_likeliest_risk(scored: DataFrame) -> DataFrame:
     """Add ``predicted_risk``. A model's probabilities are taken as they are, without tolerance."""
     return scored.withColumn(PREDICTED, likeliest_class(probability_columns(), tolerance=0.0))
 
 
-def _out_of_fold(batch: pa.RecordBatch, copies: FoldCopies) -> np.ndarray:
-    total = np.zeros((len(PROBABILITIES), batch.num_rows))
-    for fold, copy in copies.items():
-        unseen = pc.equal(batch[FOLD], fold).fill_null(True)
-        if unseen.true_count:
-            total[:, np.asarray(unseen)] += copy.probabilities(batch[FEATURES].filter(unseen))
-    return total / total.sum(axis=0)
-
-
 def _scored_schema(students: DataFrame) -> str:
     kept = students.drop(FEATURES).schema.toNullable().toDDL()
     return ", ".join([kept, *[f"{name} double" for name in PROBABILITIES]])

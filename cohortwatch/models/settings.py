@@ -17,6 +17,7 @@ from cohortwatch.names import RISK_CLASSES, SEED
 
 CLASSES = len(RISK_CLASSES)
 
+_TREES_PER_PART = 50
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(8)])
 
 
@@ -66,6 +67,14 @@ class TreeSettings(ABC):
     def rounds_per_stage(self) -> int:
         """How many trees are grown from the same margins."""
 
+    @abstractmethod
+    def parts(self) -> list[range]:
+        """The rounds in runs that do not depend on each other and can be grown side by side."""
+
+    @abstractmethod
+    def block_rows(self, students: int) -> float:
+        """How many of a cohort's students should choose the splits of one tree."""
+
     @abstractmethod
     def draws(self, uniform: np.ndarray) -> np.ndarray:
         """How often a tree draws each student, given a uniform random number for each."""
@@ -83,7 +92,14 @@ class TreeSettings(ABC):
 
     def features_per_split(self, available: int) -> int:
         pool = self.features_per_tree(available)
-        return min(pool, self.split_features or math.isqrt(pool))
+        return min(pool, self.split_features or math.ceil(math.sqrt(pool)))
+
+    def most_nodes(self, students: int) -> int:
+        """An upper bound on the nodes of all trees, if so many students choose their splits."""
+        # An unweighted student adds at most 1 to a leaf's curvature.
+        smallest_leaf = max(self.min_leaf, 0 if self.balanced else self.min_leaf_weight)
+        leaves = min(2**self.max_depth, self.max_leaves or math.inf, students / smallest_leaf)
+        return math.ceil(2 * leaves) * self.rounds
 
     def leaf_values(self, gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
         """A penalised Newton step from the sums over each leaf's students."""
@@ -121,6 +137,13 @@ class Boosting(TreeSettings):
     def rounds_per_stage(self) -> int:
         return max(1, int(self.stage_step / self.learning_rate))
 
+    def parts(self) -> list[range]:
+        return [range(self.rounds)]
+
+    def block_rows(self, students: int) -> float:
+        # Later trees correct the rough splits of earlier ones, so modest blocks do nearly as well.
+        return 20 * math.sqrt(students)
+
     def draws(self, uniform: np.ndarray) -> np.ndarray:
         return uniform < self.row_share
 
@@ -153,6 +176,14 @@ class Forest(TreeSettings):
     def rounds_per_stage(self) -> int:
         return self.rounds
 
+    def parts(self) -> list[range]:
+        rounds = range(self.rounds)
+        return [rounds[first : first + _TREES_PER_PART] for first in rounds[::_TREES_PER_PART]]
+
+    def block_rows(self, students: int) -> float:
+        # Nothing corrects a forest's trees, and they can only get as fine as their block allows.
+        return students
+
     def draws(self, uniform: np.ndarray) -> np.ndarray:
         if not self.bootstrap:
             return np.ones(uniform.shape, np.uint8)

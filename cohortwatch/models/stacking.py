@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.numeric import array_mean
 from cohortwatch.functions.probabilities import from_array, likeliest_class, mix
 from cohortwatch.models.logistic import LogisticModel
-from cohortwatch.models.scoring import score_out_of_fold
+from cohortwatch.models.scoring import average_copies, score_out_of_fold
 from cohortwatch.models.settings import CLASSES, STACKING_BOOSTER, TreeSettings
 from cohortwatch.models.validation import cross_validate, in_folds, shuffled
 from cohortwatch.names import FEATURES, FOLD, LABEL, PREDICTED, PROBABILITIES, RISK_CLASSES, SEED, STUDENT
@@ -74,5 +74,6 @@ def _mean_over_models(risk: int) -> Column:
 def _cross_validate_logistic(students: DataFrame) -> DataFrame:
     students, folds = in_folds(students, META_FOLDS), range(1, META_FOLDS + 1)
     fits = [partial(LogisticModel.fit, students.where(F.col(FOLD) != fold)) for fold in folds]
-    copies = dict(zip(folds, run_concurrently(students.sparkSession, fits), strict=True))
-    return score_out_of_fold(students, {"logistic": copies})
+    models = run_concurrently(students.sparkSession, fits)
+    copies = {("logistic", fold): model for fold, model in zip(folds, models, strict=True)}
+    return average_copies(score_out_of_fold(students, copies))

@@ -6,14 +6,14 @@ Feature matrices have one row per feature and one column per student.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 
 from cohortwatch.models.settings import CLASSES, TreeSettings
 
 _BINS = 16
-# Trees are handled in bunches of about this many tree-row pairs, to stay within the CPU's cache.
+# Trees are routed in bunches of about this many tree-row pairs, to stay within the CPU's cache.
 _ROUTED_PAIRS = 1 << 15
 
 
@@ -33,22 +33,25 @@ class Trees:
 
     @classmethod
     def joined(cls, parts: Sequence[Trees]) -> Trees:
-        return cls(*[np.concatenate([getattr(part, f.name) for part in parts]) for f in fields(cls)])
+        arrays = zip(*[vars(part).values() for part in parts], strict=True)
+        return cls(*map(np.concatenate, arrays))
 
     def first(self, count: int) -> Trees:
-        end = self.sizes[:count].sum()
-        return Trees(self.sizes[:count], self.feature[:end], self.cut[:end], self.step[:end], self.values[:end])
+        sizes, *per_node = vars(self).values()
+        return Trees(sizes[:count], *[array[: sizes[:count].sum()] for array in per_node])
 
-    def leaves(self, features: np.ndarray, rows: np.ndarray) -> Iterator[tuple[range, slice, np.ndarray]]:
-        """Yield bunches of trees: their numbers, their nodes, and every row's leaf among those."""
+    def leaves(
+        self, features: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Yield bunches of trees: which trees, which nodes, and every row's leaf among those."""
         starts = np.concatenate([[0], np.cumsum(self.sizes)])
         bunch = max(1, _ROUTED_PAIRS // max(1, len(rows)))
         for first in range(0, len(self.sizes), bunch):
-            trees = range(first, min(first + bunch, len(self.sizes)))
+            trees = slice(first, min(first + bunch, len(self.sizes)))
             nodes = slice(starts[trees.start], starts[trees.stop])
             offset = self.feature[nodes].astype(np.intp) * features.shape[1]
             cut, left = self.cut[nodes], self.step[nodes] + np.arange(nodes.stop - nodes.start)
-            level = starts[trees.start : trees.stop] - nodes.start
+            level = starts[trees] - nodes.start
             at = np.repeat(level[:, None], len(rows), axis=1)
             while len(level := level[left[level] != level]):
                 at = left.take(at) + (features.take(offset.take(at) + rows) > cut.take(at))
@@ -59,7 +62,7 @@ class Trees:
         """The sum of the rows' leaf values, one row per class."""
         total = np.zeros((len(rows), CLASSES))
         for _, nodes, leaves in self.leaves(features, rows):
-            total += self.values[nodes].astype(np.float64).take(leaves, axis=0).sum(axis=0)
+            total += self.values[nodes].take(leaves, axis=0).sum(axis=0, dtype=np.float64)
         return total.T
 
 
@@ -67,10 +70,9 @@ class SplitFinder:
     """Grows the shapes of many trees at once on one block, level by level, from histograms."""
 
     def __init__(self, features: np.ndarray):
-        levels = np.arange(1, _BINS) / _BINS
-        self._cuts = np.quantile(features, levels, axis=1, method="lower").T
-        bins = [np.searchsorted(cuts, values) for cuts, values in zip(self._cuts, features, strict=True)]
-        self._bins = np.array(bins, np.uint8).T.copy()
+        edges = np.arange(1, _BINS) * (features.shape[1] - 1) // _BINS
+        self._cuts = np.sort(features, axis=1)[:, edges]
+        self._bins = sum((features > cut[:, None]).view(np.uint8) for cut in self._cuts.T)
 
     def grow(
         self,
@@ -81,27 +83,25 @@ class SplitFinder:
         settings: TreeSettings,
         rng: np.random.Generator,
     ) -> Trees:
-        """One tree, without values yet, per row of ``draws``: how often it drew each of ``rows``."""
+        """One tree, without values yet, per row of ``draws``: how often it drew each row."""
         count, width = len(draws), len(self._cuts)
-        every_feature = np.tile(np.arange(width), (count, 1))
-        pools = _pick(every_feature, settings.features_per_tree(width), rng)
+        pools = _pick(np.tile(np.arange(width), (count, 1)), settings.features_per_tree(width), rng)
         spare_leaves = np.full(count, (settings.max_leaves or 2**settings.max_depth) - 1)
 
         # A sample is a row as drawn by one tree. Its gradients sum to 0, so the last is implied.
         node, drawn = np.nonzero(draws)
-        amounts = np.vstack([gradients[:-1], curvatures.mean(axis=0)])[:, drawn] * draws[node, drawn]
-        row, owner, levels = rows[drawn], np.arange(count), []
-        for depth in range(settings.max_depth + 1):
-            feature, edge = np.zeros((2, len(owner)), np.intp)
-            gain = np.zeros(len(owner))
+        per_row = np.vstack([gradients[:-1], curvatures.mean(axis=0)])
+        row, amounts = rows[drawn], per_row.take(drawn, axis=1) * draws[node, drawn]
+        owner, levels = np.arange(count), []
+        while len(owner):
+            gain, (feature, edge) = np.zeros(len(owner)), np.zeros((2, len(owner)), np.intp)
             is_open = (
                 (np.bincount(node, minlength=len(owner)) >= 2 * settings.min_leaf)
                 & (np.bincount(node, amounts[-1], len(owner)) >= 2 * settings.min_leaf_weight)
                 & (spare_leaves[owner] > 0)
             )
-            if depth < settings.max_depth and is_open.any():
-                live = is_open[node]
-                node, row, amounts = node[live], row[live], amounts[:, live]
+            if len(levels) < settings.max_depth and is_open.any():
+                node, row, amounts = _keep(is_open[node], node, row, amounts)
                 candidates = _pick(pools[owner[is_open]], settings.features_per_split(width), rng)
                 below = self._histograms((np.cumsum(is_open) - 1)[node], row, amounts, candidates)
                 gain[is_open], choice, edge[is_open] = _best_splits(below, settings, rng)
@@ -109,37 +109,45 @@ class SplitFinder:
 
             splits = _within_budget(gain, owner, spare_leaves)
             spare_leaves -= np.bincount(owner[splits], minlength=count)
-            levels.append((owner, feature, np.where(splits, self._cuts[feature, edge], np.inf), splits))
-            if not splits.any():
-                break
-            goes_right = self._bins[row, feature[node]] > edge[node]
-            child, live = 2 * (np.cumsum(splits) - 1)[node] + goes_right, splits[node]
-            node, row, amounts, owner = child[live], row[live], amounts[:, live], np.repeat(owner[splits], 2)
+            cut = np.where(splits, self._cuts[feature, edge], np.inf)
+            levels.append((owner, feature, cut, splits))
+            node, row, amounts = _keep(splits[node], node, row, amounts)
+            goes_right = self._bin_of(feature, node, row) > edge[node]
+            node, owner = (2 * np.cumsum(splits) - 2)[node] + goes_right, owner[splits].repeat(2)
         return _lay_out(count, *map(np.concatenate, zip(*levels, strict=True)))
 
+    def _bin_of(self, feature: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Each sample's bin in the feature of its node."""
+        return self._bins.take((feature * self._bins.shape[1]).take(node) + row)
+
     def _histograms(
         self, node: np.ndarray, row: np.ndarray, amounts: np.ndarray, candidates: np.ndarray
     ) -> np.ndarray:
-        """Running totals of the amounts and the sample count, by bin, node and candidate."""
+        """Running totals of the amounts and the sample count, by bin, candidate and node."""
         nodes, tried = candidates.shape
-        places = candidates[node] + (row * self._bins.shape[1])[:, None]
-        cells = np.multiply(self._bins.take(places), candidates.size, dtype=np.intp)
-        cells += np.arange(candidates.size).reshape(nodes, tried)[node]
-        totals = np.empty((len(amounts) + 1, _BINS, nodes, tried), np.float32)
-        for total, amount in zip(totals, [*amounts, None], strict=True):
-            weights = None if amount is None else np.repeat(amount, tried)
-            total[:] = np.bincount(cells.ravel(), weights, total.size).reshape(total.shape)
+        totals = np.empty((len(amounts) + 1, _BINS, tried, nodes), np.float32)
+        for turn, feature in enumerate(candidates.T):
+            cell = np.multiply(self._bin_of(feature, node, row), nodes, dtype=np.intp) + node
+            for total, amount in zip(totals, [*amounts, None], strict=True):
+                total[:, turn] = np.bincount(cell, amount, _BINS * nodes).reshape(_BINS, nodes)
         for edge in range(1, _BINS):
             totals[:, edge] += totals[:, edge - 1]
         return totals
 
 
+def _keep(wanted: np.ndarray, *per_sample: np.ndarray) -> Sequence[np.ndarray]:
+    if wanted.all():
+        return per_sample
+    places = np.flatnonzero(wanted)
+    return [array.take(places, axis=-1) for array in per_sample]
+
+
 def _pick(options: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
     """``count`` different entries of each row."""
     if count >= options.shape[1]:
         return options
     order = np.argpartition(rng.random(options.shape, np.float32), count, axis=1)
-    return np.take_along_axis(options, order[:, :count], axis=1)
+    return np.take_along_axis(options, np.sort(order[:, :count]), axis=1)
 
 
 def _best_splits(
@@ -149,24 +157,25 @@ def _best_splits(
 
     def worth(side: np.ndarray) -> np.ndarray:
         *gradients, curvature, _ = side
-        pulls = [np.abs(gradient) - settings.l1_penalty for gradient in (*gradients, sum(gradients))]
-        squares = sum(np.square(np.maximum(pull, 0)) for pull in pulls)
-        return squares / (np.abs(curvature) + max(settings.l2_penalty, 1e-6))
+        pulls = [*gradients, sum(gradients)]
+        if settings.l1_penalty:
+            pulls = [np.maximum(np.abs(pull) - settings.l1_penalty, 0) for pull in pulls]
+        return sum(map(np.square, pulls)) / (np.abs(curvature) + max(settings.l2_penalty, 1e-6))
 
     whole, left = below[:, -1:], below[:, :-1]
     right = whole - left
-    lighter = np.minimum(left[-2:], right[-2:])
-    allowed = (lighter[1] >= settings.min_leaf) & (lighter[0] >= settings.min_leaf_weight)
+    least_curvature, least_count = np.minimum(left[-2:], right[-2:])
+    allowed = (least_count >= settings.min_leaf) & (least_curvature >= settings.min_leaf_weight)
     if settings.random_cuts:
-        # The allowed edges of a candidate are adjacent, so one is drawn as an offset from the first.
-        drawn = allowed.argmax(axis=0) + (rng.random(allowed.shape[1:]) * allowed.sum(axis=0)).astype(int)
-        allowed &= np.arange(len(allowed))[:, None, None] == drawn
-    gains = (worth(left) + worth(right) - worth(whole)) * allowed
-
-    choice = gains.max(axis=0).argmax(axis=1)
-    by_edge = gains[:, np.arange(len(choice)), choice]
+        # A candidate's allowed edges are adjacent, so one is drawn as an offset from the first.
+        offset = (rng.random(allowed.shape[1:]) * allowed.sum(axis=0)).astype(int)
+        allowed &= np.arange(len(allowed))[:, None, None] == allowed.argmax(axis=0) + offset
     # In single precision a useless split can show a gain of a few millionths of the node's worth.
-    return by_edge.max(axis=0) - 1e-5 * worth(whole)[0, :, 0], choice, by_edge.argmax(axis=0)
+    gains = (worth(left) + worth(right) - (1 + 1e-5) * worth(whole)) * allowed
+
+    choice = gains.max(axis=0).argmax(axis=0)
+    by_edge = gains[:, choice, np.arange(len(choice))]
+    return by_edge.max(axis=0), choice, by_edge.argmax(axis=0)
 
 
 def _within_budget(gain: np.ndarray, owner: np.ndarray, spare_leaves: np.ndarray) -> np.ndarray:

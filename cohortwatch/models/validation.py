@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortwatch.limits import busy_partitions
 from cohortwatch.models.blocks import VALIDATES
-from cohortwatch.models.ensembles import Fit, Trainer
-from cohortwatch.models.scoring import score, score_out_of_fold, with_likeliest_risk
+from cohortwatch.models.blocks import Fit
+from cohortwatch.models.training import Trainer
+from cohortwatch.models.scoring import average_copies, score, score_out_of_fold, with_likeliest_risk
 from cohortwatch.models.settings import TreeSettings
 from cohortwatch.names import FOLD, LABEL, MODEL, PREDICTED, PROBABILITIES, ROSTER, SEED, STUDENT
 from cohortwatch.operators.folds import fold_number, in_validation_tenth, with_shuffled_rank
@@ -43,7 +44,7 @@ def with_held_out_fifth(students: DataFrame) -> DataFrame:
 def held_out_scores(students: DataFrame, settings: TreeSettings) -> DataFrame:
     """Train on four fifths of the ``shuffled`` labelled students and score everyone."""
     marked = with_held_out_fifth(students)
-    (ensemble,) = Trainer(marked.where(~F.col(HELD_OUT))).train([Fit(settings)])
+    ensemble = Trainer(marked.where(~F.col(HELD_OUT))).train(Fit(settings))
     scored = with_likeliest_risk(score(marked, ensemble))
     return scored.select(ROSTER, STUDENT, HELD_OUT, LABEL, *PROBABILITIES, PREDICTED)
 
@@ -55,13 +56,16 @@ def cross_validate(students: DataFrame, models: Mapping[str, TreeSettings], fold
     carry a label all the same, as pseudo-labelled students do, every copy learns from them.
     """
     students = in_folds(students, folds)
-    trainer, numbers = Trainer(students), range(1, folds + 1)
-    scores = []
-    for batch in trainer.batches(models, copies=folds):
-        ensembles = iter(trainer.train([Fit(models[name], fold) for name in batch for fold in numbers]))
-        copies = {name: {fold: next(ensembles) for fold in numbers} for name in batch}
-        scores.append(materialize(score_out_of_fold(students, copies), "out-of-fold-scores"))
-    return reduce(DataFrame.unionByName, scores)
+    fits = {
+        (name, fold): Fit(settings, fold)
+        for name, settings in models.items()
+        for fold in range(1, folds + 1)
+    }
+    scores = [
+        materialize(score_out_of_fold(students, copies), "out-of-fold-scores")
+        for copies in Trainer(students).train_in_waves(fits)
+    ]
+    return average_copies(reduce(DataFrame.unionByName, scores))
 
 
 def report_folds(scores: DataFrame, report: Report) -> None:

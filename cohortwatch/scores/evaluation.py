@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import ratio_or_zero
-from cohortwatch.functions.probabilities import from_array, named
+from cohortwatch.functions.probabilities import from_array, mean_probabilities, named
 from cohortwatch.names import FOLD, LABEL, MODEL, PREDICTED, RISK_CLASSES, RISK_NAMES, STUDENT
 from cohortwatch.scores import blending
 
@@ -68,8 +68,10 @@ def macro_f1_by(scored: DataFrame, *keys: str) -> DataFrame:
 
 def macro_f1_by_stage(scored: DataFrame, stages: Sequence[str]) -> DataFrame:
     """As ``macro_f1_by``, for each of several columns that hold probabilities as arrays."""
-    long = scored.unpivot(LABEL, list(stages), "stage", "probabilities").dropna(subset="probabilities")
-    return macro_f1_by(long.select("stage", LABEL, *named(from_array(F.col("probabilities")))), "stage")
+    by_stage = F.map_from_arrays(F.lit(list(stages)), F.array(*stages))
+    long = scored.select(LABEL, F.explode(by_stage).alias("stage", "probabilities")).dropna()
+    probabilities = named(from_array(F.col("probabilities")))
+    return macro_f1_by(long.select("stage", LABEL, *probabilities), "stage")
 
 
 def per_model(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def per_model(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def per_fold(rows: DataFrame) -> DataFrame:
     """From distinct scores with labels: each model's macro F1 per fold, and the equal blend's."""
-    blends = rows.groupBy(STUDENT, FOLD, LABEL).agg(*named(blending.mean_probabilities()))
+    blends = rows.groupBy(STUDENT, FOLD, LABEL).agg(*named(mean_probabilities()))
     blend_f1 = macro_f1_by(blends, FOLD).select(FOLD, F.col("macro_f1").alias("blend_macro_f1"))
     return macro_f1_by(rows, FOLD, MODEL).drop("accuracy").join(blend_f1, FOLD)
 

@@ -10,14 +10,16 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cohortwatch.models import ensembles, tuning
-from cohortwatch.models.ensembles import Ensemble, Fit, Trainer
+from cohortwatch.models import training, tuning
+from cohortwatch.models.ensembles import Ensemble
+from cohortwatch.models.blocks import Fit
+from cohortwatch.models.training import Trainer
 from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.queries import logistic_meta_model
 from cohortwatch.models.resumable import ResumableCrossValidation
 from cohortwatch.models.self_training import refine
 from cohortwatch.models.settings import Boosting, Forest, softmax
-from cohortwatch.models.validation import cross_validate, held_out_scores, in_folds, shuffled
+from cohortwatch.models.validation import cross_validate, in_folds, shuffled
 from cohortwatch.operators.matrices import to_list_array, to_matrix
 from cohortwatch.report import Report
 from cohortwatch.scores.queries import meta_feature_matrix
@@ -28,14 +30,19 @@ SMALL_FOREST = Forest(rounds=20)
 SHORT_BOOSTING = Boosting(rounds=12, learning_rate=0.25, patience=None)
 
 
-@pytest.fixture(scope="module")
-def students(spark):
+def draw_cohort(count, seed):
     """Risk depends on two of six features; the others are noise, a constant and a huge outlier."""
-    rng = np.random.default_rng(0)
-    count = LABELLED + UNLABELLED
+    rng = np.random.default_rng(seed)
     vectors = rng.normal(size=(count, 6)).round(3)
     vectors[:, 4], vectors[0, 5] = 7.0, 1e4
-    risks = np.digitize(vectors[:, 0] + vectors[:, 1] + rng.normal(0, 0.5, count), [0.4, 1.5])
+    noise = rng.normal(0, 0.5, count)
+    return vectors, np.digitize(vectors[:, 0] + vectors[:, 1] + noise, [0.4, 1.5])
+
+
+@pytest.fixture(scope="module")
+def students(spark):
+    count = LABELLED + UNLABELLED
+    vectors, risks = draw_cohort(count, seed=0)
     unlabelled = np.arange(count) >= LABELLED
     table = {
         "roster": np.where(unlabelled, "test", "train"),
@@ -51,6 +58,12 @@ def labelled_arrays(students):
     return table, to_matrix(table["features"]), np.asarray(table["dropout_risk"])
 
 
+def train_all(students, fits):
+    waves = Trainer(students).train_in_waves(dict(enumerate(fits)))
+    trained = {number: ensemble for wave in waves for number, ensemble in wave.items()}
+    return [trained[number] for number in range(len(fits))]
+
+
 def assert_same_trees(first: Ensemble, second: Ensemble):
     np.testing.assert_equal(asdict(first.trees), asdict(second.trees))
 
@@ -58,7 +71,7 @@ def assert_same_trees(first: Ensemble, second: Ensemble):
 class TestTrainer:
     def test_forest_leaves_hold_the_weighted_class_shares_of_all_students(self, students):
         settings = Forest(rounds=1, max_depth=3, bootstrap=False)
-        (model,) = Trainer(in_folds(students, 5)).train([Fit(settings)])
+        model = Trainer(in_folds(students, 5)).train(Fit(settings))
         table, vectors, labels = labelled_arrays(students)
         columns = np.ascontiguousarray(vectors.T, np.float32)
         ((_, _, (leaves,)),) = model.trees.leaves(columns, np.arange(LABELLED))
@@ -71,7 +84,7 @@ class TestTrainer:
     def test_boosting_round_by_round_takes_newton_steps_on_all_students(self, students):
         settings = replace(SHORT_BOOSTING, rounds=3, row_share=1.0, l1_penalty=0, stage_step=0)
         fit = Fit(replace(settings, balanced=False), tracks_training_loss=True)
-        (model,) = Trainer(in_folds(students, 5)).train([fit])
+        model = Trainer(in_folds(students, 5)).train(fit)
         table, vectors, labels = labelled_arrays(students)
         columns = np.ascontiguousarray(vectors.T, np.float32)
         ((_, _, routes),) = model.trees.leaves(columns, np.arange(LABELLED))
@@ -88,29 +101,29 @@ class TestTrainer:
 
     def test_trees_depend_neither_on_partitioning_nor_on_other_fits(self, students):
         folded, fit = in_folds(students, 5), Fit(SHORT_BOOSTING, held_out=2)
-        (alone,) = Trainer(folded).train([fit])
-        _, together, _ = Trainer(folded.repartition(3)).train([Fit(SMALL_FOREST), fit, fit])
+        alone = Trainer(folded).train(fit)
+        _, together, _ = train_all(folded.repartition(3), [Fit(SMALL_FOREST), fit, fit])
         assert_same_trees(alone, together)
 
     def test_held_out_labels_never_reach_the_model(self, students):
         folded = in_folds(students, 5)
         falsified = F.when(F.col("fold") == 3, 2).otherwise(F.col("dropout_risk"))
         fits = [Fit(replace(SHORT_BOOSTING, patience=3), 3), Fit(SMALL_FOREST, 3)]
-        honest = Trainer(folded).train(fits)
-        misled = Trainer(folded.withColumn("dropout_risk", falsified)).train(fits)
+        honest = train_all(folded, fits)
+        misled = train_all(folded.withColumn("dropout_risk", falsified), fits)
         for pair in zip(honest, misled, strict=True):
             assert_same_trees(*pair)
 
     def test_training_ends_patience_rounds_after_the_best(self, students):
         settings = Boosting(learning_rate=0.5, min_leaf=2, patience=5, tolerance=0, stage_step=1.5)
-        (model,) = Trainer(in_folds(students, 5)).train([Fit(settings)])
+        model = Trainer(in_folds(students, 5)).train(Fit(settings))
         assert model.rounds == np.argmin(model.validation_loss) + 1
         assert len(model.validation_loss) == model.rounds + 5
 
     @pytest.mark.parametrize("size", [1, 3])
     def test_a_handful_of_students_is_enough_to_run(self, students, size):
         few = in_folds(students, 5).where(f"dropout_risk = 1 and shuffled_rank < {size}")
-        for model in Trainer(few).train([Fit(SMALL_FOREST), Fit(SHORT_BOOSTING), Fit(SMALL_FOREST, 1)]):
+        for model in train_all(few, [Fit(SMALL_FOREST), Fit(SHORT_BOOSTING), Fit(SMALL_FOREST, 1)]):
             assert model.probabilities(pa.array([[0.0] * 6])).sum() == pytest.approx(1)
 
     def test_no_labels_is_an_error(self, students):
@@ -118,22 +131,29 @@ class TestTrainer:
             Trainer(in_folds(students, 5).where("roster = 'test'"))
 
     def test_a_saved_ensemble_loads_unchanged(self, spark, students, tmp_path):
-        (model,) = Trainer(in_folds(students, 5)).train([Fit(SHORT_BOOSTING)])
+        model = Trainer(in_folds(students, 5)).train(Fit(SHORT_BOOSTING))
         model.save(spark, str(tmp_path))
         loaded = Ensemble.load(spark, str(tmp_path))
         assert loaded.settings == SHORT_BOOSTING
         assert_same_trees(loaded, model)
 
 
-def test_the_forest_is_as_accurate_as_spark_mls(students):
-    ours = held_out_scores(students, Forest(rounds=100, balanced=False))
-    assert_valid_scores(ours.toArrow())
-    marked = students.join(ours.select("student_id", "held_out", "predicted_risk"), "student_id")
-    marked = marked.withColumn("features", array_to_vector("features")).dropna()
-    theirs = RandomForestClassifier(labelCol="dropout_risk", maxDepth=10, minInstancesPerNode=5, seed=1)
-    both = theirs.fit(marked.where("not held_out")).transform(marked.where("held_out")).collect()
-    our_accuracy = np.mean([row.predicted_risk == row.dropout_risk for row in both])
-    assert our_accuracy > np.mean([row.prediction == row.dropout_risk for row in both]) - 0.02
+def test_the_forest_is_about_as_accurate_as_spark_mls(spark, students):
+    vectors, risks = draw_cohort(20_000, seed=1)
+    fresh = pa.table({"features": to_list_array(vectors), "dropout_risk": risks})
+
+    ours = Trainer(in_folds(students, 5)).train(Fit(Forest(rounds=100, balanced=False)))
+    our_accuracy = np.mean(ours.probabilities(fresh["features"]).argmax(axis=0) == risks)
+
+    def for_spark_ml(rows):
+        return rows.dropna().withColumn("features", array_to_vector("features"))
+
+    theirs = RandomForestClassifier(
+        labelCol="dropout_risk", numTrees=100, maxDepth=18, minInstancesPerNode=5, seed=1
+    ).fit(for_spark_ml(students))
+    predicted = theirs.transform(for_spark_ml(spark.createDataFrame(fresh)))
+    their_accuracy = predicted.where("prediction = dropout_risk").count() / len(fresh)
+    assert our_accuracy > their_accuracy - 0.02
 
 
 class TestCrossValidation:
@@ -141,7 +161,7 @@ class TestCrossValidation:
         scored = cross_validate(students, {"forest": SMALL_FOREST}, 3).toArrow().sort_by("student_id")
         folded = in_folds(students, 3)
         vectors = folded.toArrow().sort_by("student_id")["features"]
-        copies = Trainer(folded).train([Fit(SMALL_FOREST, fold) for fold in (1, 2, 3)])
+        copies = train_all(folded, [Fit(SMALL_FOREST, fold) for fold in (1, 2, 3)])
         by_copy = np.array([copy.probabilities(vectors).T for copy in copies])
         expected = [
             by_copy[:, place].mean(axis=0) if fold is None else by_copy[fold - 1, place]
@@ -153,8 +173,9 @@ class TestCrossValidation:
     def test_models_too_large_to_share_a_broadcast_take_turns(self, students, monkeypatch):
         models = {"first": SMALL_FOREST, "second": replace(SMALL_FOREST, seed=1)}
         together = cross_validate(students, models, 2).toArrow()
-        monkeypatch.setattr(ensembles, "MAX_MODEL_BYTES", 400_000)
-        assert list(Trainer(in_folds(students, 2)).batches(models, copies=2)) == [["first"], ["second"]]
+        monkeypatch.setattr(training, "MAX_WAVE_BYTES", 450_000)
+        waves = Trainer(in_folds(students, 2)).train_in_waves(dict.fromkeys("abcd", Fit(SMALL_FOREST)))
+        assert [list(wave) for wave in waves] == [["a", "b", "c"], ["d"]]
         assert_same_rows(cross_validate(students, models, 2), together)
 
 
