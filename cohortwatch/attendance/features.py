@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortwatch.attendance import levels, semesters, streaks, trends
-from cohortwatch.attendance.series import by_student, in_series_order
+from cohortwatch.attendance.series import VALUE, by_student, in_series_order
 from cohortwatch.attendance.subjects import SUBJECT_VECTOR, list_subjects, subject_features
 from cohortwatch.names import STUDENT
+from cohortwatch.operators.quantiles import with_quantiles
 
 # The scalar features, in the order in which models receive them.
 SCALAR_FEATURES = (
@@ -32,17 +33,19 @@ def build_features(attendance: DataFrame, subjects: Sequence[str] | None = None)
     """One row per student with ``SCALAR_FEATURES`` and the array ``att_subj``.
 
     ``subjects`` fixes the array's positions, as a saved model needs; by default they are all
-    subjects in the log. Only the ordered features shuffle single entries, and they share one sort.
-    The other branches aggregate before their shuffle, and all of them end partitioned by student.
+    subjects in the log. Single entries are shuffled and sorted once. Semesters and subjects are
+    aggregated before their shuffles, and all three branches end partitioned by student.
     """
     subjects = list_subjects(attendance) if subjects is None else subjects
-    students = by_student(attendance)
-    series = streaks.with_low_run(trends.with_rolling_change(in_series_order(students)))
+    series = in_series_order(by_student(attendance))
+    series = with_quantiles(series, VALUE, list(levels.QUANTILE_LEVELS.values()))
     along_series = (
-        series.rows()
+        trends.with_rolling_figures(series)
+        .rows()
         .groupBy(STUDENT)
         .agg(
             *levels.moment_aggregates(),
+            *levels.quantile_aggregates(),
             *levels.share_aggregates(),
             *trends.recent_vs_early_aggregates(),
             trends.trend_aggregate(),
@@ -52,8 +55,7 @@ def build_features(attendance: DataFrame, subjects: Sequence[str] | None = None)
         )
     )
     return (
-        along_series.join(levels.quantiles_of(students), STUDENT, "left")
-        .join(semesters.semester_features(attendance), STUDENT, "left")
+        along_series.join(semesters.semester_features(attendance), STUDENT, "left")
         .join(subject_features(attendance, subjects), STUDENT, "left")
         .select(STUDENT, *SCALAR_FEATURES, SUBJECT_VECTOR)
     )

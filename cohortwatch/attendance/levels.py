@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from cohortwatch.attendance.series import VALUE, by_student, counted_entries
 from cohortwatch.names import STUDENT
-from cohortwatch.operators.groups import Groups
 from cohortwatch.operators.quantiles import QUANTILES, exact_quantiles
 
 # Feature names with their quantile levels and attendance thresholds.
-QUANTILE_LEVELS = {"att_q10": 0.1, "att_q25": 0.25, "att_median": 0.5, "att_q75": 0.75, "att_q90": 0.9}
-BELOW = {"att_pct_below_75": 0.75, "att_pct_below_60": 0.6, "att_pct_below_50": 0.5, "att_pct_below_40": 0.4}
+QUANTILE_LEVELS = {
+    "att_q10": 0.1,
+    "att_q25": 0.25,
+    "att_median": 0.5,
+    "att_q75": 0.75,
+    "att_q90": 0.9,
+}
+BELOW = {
+    "att_pct_below_75": 0.75,
+    "att_pct_below_60": 0.6,
+    "att_pct_below_50": 0.5,
+    "att_pct_below_40": 0.4,
+}
 AT_LEAST = {"att_pct_perfect": 1.0, "att_pct_above_90": 0.9}
 
 
@@ -46,6 +56,12 @@ def share_aggregates() -> list[Column]:
     return [(F.count_if(met) / F.count("*")).alias(name) for name, met in conditions.items()]
 
 
+def quantile_aggregates() -> list[Column]:
+    """Over rows that all carry their student's ``quantiles``."""
+    places = enumerate(QUANTILE_LEVELS)
+    return [F.first(F.col(QUANTILES)[place]).alias(name) for place, name in places]
+
+
 def moments(attendance: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes, skewness and excess kurtosis per student.
 
@@ -64,17 +80,14 @@ def _name_quantiles(rows: DataFrame) -> DataFrame:
     return rows.withColumns(named).drop(QUANTILES)
 
 
-def quantiles_of(students: Groups) -> DataFrame:
-    return _name_quantiles(exact_quantiles(students, VALUE, list(QUANTILE_LEVELS.values())))
-
-
 def quantiles(attendance: DataFrame) -> DataFrame:
     """Each student's exact median, quartiles and outer deciles."""
-    return quantiles_of(by_student(attendance))
+    levels = list(QUANTILE_LEVELS.values())
+    return _name_quantiles(exact_quantiles(by_student(attendance), VALUE, levels))
 
 
 def approximate_quantiles(attendance: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The same quantiles from a mergeable sketch: one pass, and bounded memory per student."""
     sketch = F.percentile_approx(VALUE, list(QUANTILE_LEVELS.values()), round(1 / rank_error))
-    per_student = counted_entries(attendance).groupBy(STUDENT)
-    return _name_quantiles(per_student.agg(F.count(VALUE).alias("att_count"), sketch.alias(QUANTILES)))
+    aggregates = [F.count(VALUE).alias("att_count"), sketch.alias(QUANTILES)]
+    return _name_quantiles(counted_entries(attendance).groupBy(STUDENT).agg(*aggregates))

@@ -36,7 +36,7 @@ def in_series_order(entries: Groups) -> OrderedGroups:
     """Order entries by semester and week, nulls last, then by their place in the export."""
     order = [SEMESTER, WEEK, ENTRY]
     needed = list(dict.fromkeys([*entries.keys, *order, VALUE]))
-    return OrderedGroups.of(entries.transform(lambda rows: rows.select(needed)), order, copies=True)
+    return OrderedGroups.of(entries.transform(lambda rows: rows.select(needed)), order)
 
 
 def is_low(value: str = VALUE, level: float = WARNING_LEVEL) -> Column:

@@ -2,64 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortwatch.attendance.series import SEMESTER, VALUE, by_student, in_series_order, is_low
 from cohortwatch.attendance.streaks import LOW_RUN, with_low_run
 from cohortwatch.names import STUDENT
-from cohortwatch.operators.groups import Groups
-from cohortwatch.operators.ordered import POSITION
-from cohortwatch.operators.quantiles import QUANTILES, exact_quantiles
+from cohortwatch.operators.ordered import POSITION, OrderedGroups
+from cohortwatch.operators.quantiles import QUANTILES, tallied_quantiles
+from cohortwatch.operators.small_tables import JoinSide
+from cohortwatch.sources.scratch import materialize
+
+_SNAPSHOT = [STUDENT, SEMESTER]
 
 
 def semester_snapshots(attendance: DataFrame) -> DataFrame:
     """One row per student and semester, covering that semester and all earlier ones."""
-    students = by_student(attendance.where(F.col(SEMESTER).isNotNull()))
-    return (
-        _running_totals(students)
-        .join(_running_medians(students), [STUDENT, SEMESTER])
-        .select(
-            STUDENT,
-            SEMESTER,
-            "att_count",
-            "att_mean",
-            "att_median",
-            "att_std",
-            "att_pct_below_75",
-            "att_max_streak",
-            "att_trend",
-        )
-    )
-
-
-def _running_totals(students: Groups) -> DataFrame:
-    """The figures that can be added up from one summary row per semester."""
-    semesters = (
-        with_low_run(in_series_order(students))
-        .rows()
-        .groupBy(STUDENT, SEMESTER)
-        .agg(
-            F.count("*").alias("entries"),
-            F.count(VALUE).alias("values"),
-            F.sum(VALUE).alias("total"),
-            F.avg(VALUE).alias("mean"),
-            (F.var_pop(VALUE) * F.count(VALUE)).alias("squares_within"),
-            F.sum(F.col(POSITION) * F.col(VALUE)).alias("moment"),
-            F.count_if(is_low()).alias("low"),
-            F.max(LOW_RUN).alias("longest"),
-        )
-    )
-    so_far = Window.partitionBy(STUDENT).orderBy(SEMESTER)
-    # Measuring from the first semester's mean keeps the variance of a flat series at zero.
-    shift = F.col("mean") - F.first("mean", ignorenulls=True).over(so_far)
-    shifted = semesters.withColumns(
-        {"shifts": F.col("values") * shift, "squared_shifts": F.col("values") * shift * shift}
-    )
-    summed = ["entries", "values", "total", "squares_within", "moment", "low", "shifts", "squared_shifts"]
-    running = shifted.withColumns(
-        {name: F.sum(name).over(so_far) for name in summed} | {"longest": F.max("longest").over(so_far)}
-    )
+    series = in_series_order(by_student(attendance.where(F.col(SEMESTER).isNotNull())))
+    running = _running_totals(with_low_run(_with_running_median(series)).rows())
 
     entries, values = F.col("entries").cast("double"), F.col("values")
     squares_between = F.col("squared_shifts") - F.pow("shifts", 2) / values
@@ -67,10 +27,10 @@ def _running_totals(students: Groups) -> DataFrame:
     centred_moment = F.col("moment") - F.col("total") * (entries - 1) / 2
     slope = 12 * centred_moment / (entries * (entries * entries - 1))
     return running.select(
-        STUDENT,
-        SEMESTER,
+        *_SNAPSHOT,
         values.alias("att_count"),
         F.try_divide("total", values).alias("att_mean"),
+        F.col("median").alias("att_median"),
         F.when(values >= 2, F.sqrt(variance)).alias("att_std"),
         (F.col("low") / entries).alias("att_pct_below_75"),
         F.col("longest").alias("att_max_streak"),
@@ -78,13 +38,51 @@ def _running_totals(students: Groups) -> DataFrame:
     )
 
 
-def _running_medians(students: Groups) -> DataFrame:
-    """Medians do not add up, so each value is handed to its own and every later snapshot."""
-    snapshots = F.filter("semesters", lambda semester: semester >= F.col(SEMESTER))
-    values = (
-        students.with_group_aggregate("semesters", F.collect_set(SEMESTER))
-        .transform(lambda rows: rows.select(STUDENT, F.explode(snapshots).alias(SEMESTER), VALUE))
-        .subdivided_by(SEMESTER)
+def _up_to_this_semester() -> WindowSpec:
+    return Window.partitionBy(STUDENT).orderBy(F.asc_nulls_last(SEMESTER))
+
+
+def _running_totals(entries: DataFrame) -> DataFrame:
+    """Summarise every semester in one row, then add each row to those before it."""
+    semesters = entries.groupBy(*_SNAPSHOT).agg(
+        F.count("*").alias("entries"),
+        F.count(VALUE).alias("values"),
+        F.sum(VALUE).alias("total"),
+        F.avg(VALUE).alias("mean"),
+        (F.var_pop(VALUE) * F.count(VALUE)).alias("squares_within"),
+        F.sum(F.col(POSITION) * F.col(VALUE)).alias("moment"),
+        F.count_if(is_low()).alias("low"),
+        F.max(LOW_RUN).alias("longest"),
+        F.first("median").alias("median"),
     )
-    medians = exact_quantiles(values, VALUE, [0.5])
-    return medians.select(STUDENT, SEMESTER, F.col(QUANTILES)[0].alias("att_median"))
+    so_far = _up_to_this_semester()
+    # Measuring from the first semester's mean keeps the variance of a flat series at zero.
+    shift = F.col("mean") - F.first("mean", ignorenulls=True).over(so_far)
+    shifts = {"shifts": F.col("values") * shift, "squared_shifts": F.col("values") * shift * shift}
+    summed = ["entries", "values", "total", "squares_within", "moment", "low", *shifts]
+    totals = {name: F.sum(name).over(so_far) for name in summed}
+    totals["longest"] = F.max("longest").over(so_far)
+    return semesters.withColumns(shifts).withColumns(totals)
+
+
+def _with_running_median(series: OrderedGroups) -> OrderedGroups:
+    """Give every entry the ``median`` of its student's values up to the end of its semester."""
+
+    def from_tallies(entries: DataFrame) -> DataFrame:
+        # Medians do not add up, so each semester's tally is handed to all snapshots from then on.
+        semesters = entries.groupBy(STUDENT).agg(F.collect_set(SEMESTER).alias("semesters"))
+        from_then_on = F.filter("semesters", lambda semester: semester >= F.col(SEMESTER))
+        tallies = (
+            entries.groupBy(*_SNAPSHOT, VALUE)
+            .count()
+            .join(JoinSide(semesters).rows, STUDENT)
+            .withColumn(SEMESTER, F.explode(from_then_on))
+            .groupBy(*_SNAPSHOT, VALUE)
+            .agg(F.sum("count").alias("count"))
+        )
+        medians = tallied_quantiles(materialize(tallies, "value-tallies"), _SNAPSHOT, VALUE, [0.5])
+        named = medians.select(*_SNAPSHOT, F.col(QUANTILES)[0].alias("median"))
+        return entries.join(JoinSide(named).rows, _SNAPSHOT)
+
+    plain = F.percentile(VALUE, 0.5).over(_up_to_this_semester())
+    return series.extend({"median": plain}, from_tallies)

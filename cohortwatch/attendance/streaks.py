@@ -23,12 +23,20 @@ from cohortwatch.operators.ordered import GROUP_SIZE, POSITION, OrderedGroups
 LOW_RUN = "low_run"
 
 
+def break_position(level: float = WARNING_LEVEL) -> Column:
+    """The position of an entry that is not low, and so ends any streak; else null."""
+    return F.when(~is_low(level=level), F.col(POSITION))
+
+
+def run_since(last_break: str, level: float = WARNING_LEVEL) -> Column:
+    """The length of the streak so far, 0 on entries that are not low."""
+    length = F.col(POSITION) - F.coalesce(last_break, F.lit(-1))
+    return F.when(is_low(level=level), length).otherwise(0)
+
+
 def with_low_run(series: OrderedGroups, level: float = WARNING_LEVEL) -> OrderedGroups:
-    """Add ``low_run``: the length of the streak so far, 0 on entries that are not low."""
-    low = is_low(level=level)
-    run = F.when(low, F.col(POSITION) - F.coalesce("last_break", F.lit(-1))).otherwise(0)
-    with_break = series.with_latest_earlier(last_break=F.when(~low, F.col(POSITION)))
-    return with_break.with_columns(low_run=run)
+    with_break = series.with_latest_earlier(last_break=break_position(level))
+    return with_break.with_columns(low_run=run_since("last_break", level))
 
 
 def longest_streak_aggregate() -> Column:

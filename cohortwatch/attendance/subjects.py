@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.attendance.series import SEMESTER, SUBJECT, VALUE, counted_entries, is_low
+from cohortwatch.functions.constants import strings
 from cohortwatch.names import STUDENT
 from cohortwatch.operators.small_tables import collect_values
 
@@ -85,7 +86,7 @@ def pivot(attendance: DataFrame, subjects: Sequence[str]) -> DataFrame:
 def pivot_cells(wide: DataFrame, subjects: Sequence[str]) -> DataFrame:
     """The cells of a ``pivot`` table as rows, empty ones included."""
     means = F.array(*[f"`{name}`" for name in column_names(subjects)]).cast("array<double>")
-    cells = F.map_from_arrays(F.lit(list(subjects)).cast("array<string>"), means)
+    cells = F.map_from_arrays(strings(subjects), means)
     return wide.select(STUDENT, F.explode(cells).alias(SUBJECT, "subject_mean"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.attendance.series import ENTRY, VALUE, by_student, in_series_order
-from cohortwatch.attendance.streaks import LOW_RUN, with_low_run
+from cohortwatch.attendance.streaks import LOW_RUN, break_position, run_since
 from cohortwatch.names import STUDENT
 from cohortwatch.operators.ordered import GROUP_SIZE, POSITION, OrderedGroups
 
@@ -57,13 +57,14 @@ def rolling_drop_aggregate() -> Column:
     return F.when(too_short, 0.0).otherwise(F.min("rolling_change")).alias("att_roll_drop")
 
 
-def with_rolling_change(series: OrderedGroups) -> OrderedGroups:
-    """Add ``rolling_mean`` over two entries and ``rolling_change`` since the last such mean."""
+def with_rolling_figures(series: OrderedGroups) -> OrderedGroups:
+    """Add ``rolling_mean`` over two entries, ``rolling_change`` since the last, and ``low_run``."""
+    mean = F.col("rolling_mean")
     return (
         series.with_lookback("previous", 1, lambda window: F.lag(VALUE).over(window))
         .with_columns(rolling_mean=(F.col("previous") + F.col(VALUE)) / 2)
-        .with_latest_earlier(earlier_mean=F.col("rolling_mean"))
-        .with_columns(rolling_change=F.col("rolling_mean") - F.col("earlier_mean"))
+        .with_latest_earlier(earlier_mean=mean, last_break=break_position())
+        .with_columns(rolling_change=mean - F.col("earlier_mean"), low_run=run_since("last_break"))
     )
 
 
@@ -79,7 +80,8 @@ def trend(attendance: DataFrame) -> DataFrame:
 
 def recent_vs_early(attendance: DataFrame, entries: int = END_ENTRIES) -> DataFrame:
     """The means of each student's first and last ``entries`` entries, and their difference."""
-    return _per_student(in_series_order(by_student(attendance)), *recent_vs_early_aggregates(entries))
+    series = in_series_order(by_student(attendance))
+    return _per_student(series, *recent_vs_early_aggregates(entries))
 
 
 def mid_dip(attendance: DataFrame) -> DataFrame:
@@ -89,12 +91,13 @@ def mid_dip(attendance: DataFrame) -> DataFrame:
 
 def rolling_drop(attendance: DataFrame) -> DataFrame:
     """The sharpest fall of each student's two-entry moving average."""
-    series = with_rolling_change(in_series_order(by_student(attendance)))
+    series = with_rolling_figures(in_series_order(by_student(attendance)))
     return _per_student(series, rolling_drop_aggregate())
 
 
 def rolling_series(attendance: DataFrame) -> DataFrame:
     """Every entry with its position, moving average, step change and running low streak."""
-    series = with_low_run(with_rolling_change(in_series_order(by_student(attendance))))
+    series = with_rolling_figures(in_series_order(by_student(attendance)))
     position = F.col(POSITION).alias("series_position")
-    return series.rows().select(STUDENT, position, ENTRY, VALUE, "rolling_mean", "rolling_change", LOW_RUN)
+    figures = ["rolling_mean", "rolling_change", LOW_RUN]
+    return series.rows().select(STUDENT, position, ENTRY, VALUE, *figures)

@@ -28,14 +28,6 @@ def uniform_hash(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2.0**53
 
 
-def doubles(values: Sequence[float]) -> Column:
-    """A constant array, sent to Spark in one call however long it is."""
-    if not values:
-        return F.array().cast("array<double>")
-    text = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(text), ",").cast("array<double>")
-
-
 def present_values(names: Sequence[str]) -> Column:
     """The named columns as an array of doubles in that order, without null and NaN."""
     values = F.array(*[column(name).cast("double") for name in names])

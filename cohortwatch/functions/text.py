@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortwatch.functions.constants import strings
+
 # Java patterns. Unicode white space includes the no-break space; Punct is ASCII punctuation.
 _SPACE = r"\p{IsWhite_Space}"
 _WORD = rf"[^{_SPACE}]+"
@@ -43,7 +45,7 @@ def sentence_marks(text: Column) -> Column:
 
 def contained_terms(text: Column, terms: Sequence[str]) -> Column:
     """The terms that occur in the lower-cased text, even inside a longer word."""
-    candidates = F.lit(list(terms)).cast("array<string>")
+    candidates = strings(terms)
     # Binding the text to a lambda variable lower-cases it once rather than once per term.
     return F.transform(
         F.array(F.lower(text)), lambda lowered: F.filter(candidates, lambda t: lowered.contains(t))

@@ -12,18 +12,24 @@ BROADCAST_ROWS = "spark.cohortwatch.broadcastRows"
 
 
 def group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may sort or hold."""
+    """About the most rows of one group that a single task may sort or hold."""
     return int(spark.conf.get(GROUP_ROWS, "200000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a computed table that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "100000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
 def busy_partitions(rows: DataFrame) -> int:
-    """A partition count for work that costs far more than its bytes suggest.
+    """A partition count for work on a stored table that costs far more than its bytes suggest.
 
-    It grows with the input and never leaves a core idle.
+    It grows with the table and never leaves a core idle.
     """
     return max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a stored table by a unique ``key``, but only if it has fewer splits than cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)

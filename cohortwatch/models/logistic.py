@@ -7,16 +7,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.numeric import doubles
+from cohortwatch.functions.constants import doubles
 from cohortwatch.models.settings import CLASSES, softmax
 from cohortwatch.names import FEATURES, LABEL
 from cohortwatch.operators.folds import balanced_weights, class_counts
 from cohortwatch.operators.matrices import to_matrix
 
+# The penalty pins to 0 any direction whose summed squared deviations are below this share of it.
+_NEGLIGIBLE_SCATTER = 1e-3
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -38,26 +43,29 @@ class LogisticModel:
         times half the squared coefficients. Features are taken as they are; intercepts are free.
         """
         counts = class_counts(students)
-        classes = sorted(counts)
+        classes, total = sorted(counts), sum(counts.values())
         if not classes:
             raise ValueError("there are no labelled students to train on")
         if len(classes) == 1:
             return cls(classes)
         training = students.where(F.col(LABEL).isNotNull()).select(
-            array_to_vector(FEATURES).alias("features"),
+            array_to_vector(FEATURES).alias(FEATURES),
             (F.array_position(F.lit(classes), F.col(LABEL)) - 1).alias("label"),
             doubles(balanced_weights(counts))[F.col(LABEL)].alias("weight"),
         )
+        rotated, axes = _on_principal_axes(training, _NEGLIGIBLE_SCATTER * penalty / total)
         # Spark averages the loss over the weights, which add up to the number of students.
         model = LogisticRegression(
             family="multinomial",
+            featuresCol="coordinates",
             weightCol="weight",
-            regParam=penalty / sum(counts.values()),
+            regParam=penalty / total,
             standardization=False,
             maxIter=max_iterations,
             tol=tolerance,
-        ).fit(training)
-        return cls(classes, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        ).fit(rotated)
+        coefficients = model.coefficientMatrix.toArray() @ axes.T
+        return cls(classes, coefficients, model.interceptVector.toArray())
 
     def probabilities(self, vectors: pa.Array) -> np.ndarray:
         """One row per risk class, 0 for a class never seen, and one column per feature array."""
@@ -68,3 +76,17 @@ class LogisticModel:
             margins = self.coefficients @ to_matrix(vectors).T + self.intercepts[:, None]
             result[self.classes] = softmax(margins)
         return result
+
+
+def _on_principal_axes(rows: DataFrame, min_variance: float) -> tuple[DataFrame, np.ndarray]:
+    """Add uncorrelated ``coordinates``, and return their axes as columns.
+
+    A rotation changes neither loss nor penalty, but base models' scores are so alike that the
+    optimiser needs several times as many passes over the data without it.
+    """
+    rotation = PCA(k=len(rows.first()[FEATURES]), inputCol=FEATURES, outputCol="rotated").fit(rows)
+    rotated = rotation.transform(rows)
+    variances = rotated.select(Summarizer.variance(F.col("rotated"))).first()[0].toArray()
+    kept = np.flatnonzero(variances > min_variance).tolist() or [0]
+    slicer = VectorSlicer(inputCol="rotated", outputCol="coordinates", indices=kept)
+    return slicer.transform(rotated), rotation.pc.toArray()[:, kept]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import smoothed_ratio
 from cohortwatch.functions.text import contained_terms
 from cohortwatch.names import STUDENT
-from cohortwatch.notes.documents import TEXT, Documents
+from cohortwatch.notes.documents import CONTEXT, TEXT, Documents
+from cohortwatch.operators.groups import recombine
 from cohortwatch.operators.small_tables import collect_rows
 
 FEATURES = ("nlp_risk_word_count", "nlp_pos_word_count", "nlp_risk_pos_ratio", "nlp_net_sentiment")
@@ -43,7 +44,7 @@ def cue_counts(documents: Documents, cues: CueTerms) -> DataFrame:
         F.size(contained_terms(F.col(TEXT), cues.positive)).cast("long").alias("positive"),
     )
     if documents.oversized is not None:
-        counts = counts.unionByName(_count_note_by_note(documents.only_oversized(), cues))
+        counts = recombine(counts, _count_by_passage(documents, cues))
     risk, positive = F.col("risk"), F.col("positive")
     return counts.select(
         STUDENT,
@@ -54,14 +55,18 @@ def cue_counts(documents: Documents, cues: CueTerms) -> DataFrame:
     )
 
 
-def _count_note_by_note(documents: Documents, cues: CueTerms) -> DataFrame:
+def _count_by_passage(documents: Documents, cues: CueTerms) -> DataFrame:
     terms = [*cues.risk, *cues.positive]
-    # Only a term with a space in it can run from one note into the next.
-    reach = max((len(term) for term in terms if " " in term), default=0)
-    found = F.explode_outer(contained_terms(F.col(TEXT), terms)).alias("term")
+    reach = max(map(len, terms), default=1)
+
+    def last_characters(text: Column) -> Column:
+        return F.split(F.right(F.concat(text, F.lit(" ")), F.lit(reach)), "")
+
+    # A phrase may run from one passage into the next, so they overlap by the longest term.
+    overlapping = F.concat(F.array_join(CONTEXT, ""), TEXT)
     return (
-        documents.overlapping_texts(reach)
-        .select(STUDENT, found)
+        documents.oversized_in_context(last_characters, reach)
+        .select(STUDENT, F.explode_outer(contained_terms(overlapping, terms)).alias("term"))
         .distinct()
         .groupBy(STUDENT)
         .agg(

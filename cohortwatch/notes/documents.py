@@ -1,24 +1,25 @@
 """Each student's document: their notes in ``note_id`` order, joined by single spaces.
 
 Phrases, negations and cue terms may run from one note into the next, so text features are defined
-on the document. An ordinary document is simply built. One that is too long for a single task never
-is: its notes stay separate rows, and each is handed the few words or characters that precede it.
-Both kinds come out as *passages*, and every feature is a sum or a union over a student's passages.
+on the document. An ordinary document is simply built, and is one *passage*. A document too long for
+a single task never is: it is stored as many passages of consecutive notes, and each is handed the
+few words or characters that precede it. Every feature is a sum or a union over passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortwatch.limits import busy_partitions
 from cohortwatch.names import STUDENT
-from cohortwatch.operators.groups import Groups, split_by_size
-from cohortwatch.operators.ordered import GROUP_SIZE, POSITION, OrderedGroups
+from cohortwatch.operators.groups import Groups, of_known_size, recombine, split_by_size
+from cohortwatch.operators.ordered import GROUP_SIZE, POSITION, SERIAL, OrderedGroups, with_serial
 from cohortwatch.operators.small_tables import JoinSide
+from cohortwatch.sources.scratch import materialize
 
 NOTE = "note_id"
 TEXT = "note_text"
@@ -30,28 +31,17 @@ IS_LAST = "is_last"
 
 # A document is built whole if its length, in steps of this many bytes, fits a group of rows.
 _BYTES_PER_ROW = 8
-# How many notes of an oversized document are joined by one task when its text is asked for.
-_NOTES_PER_PART = 2_000
+_NOTES_PER_PASSAGE = 200
 
-
-def _counted_notes(notes: DataFrame) -> DataFrame:
-    return notes.where(F.col(STUDENT).isNotNull()).select(STUDENT, NOTE, TEXT).fillna({TEXT: ""})
-
-
-def _joined_in_order(order: Column | str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, TEXT)))[TEXT], " ")
-
-
-def _last(units: Column, count: int) -> Column:
-    return F.slice(units, F.greatest(F.size(units) - count + 1, F.lit(1)), count)
+Splitter = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Documents:
-    """``whole`` has one row per ordinary document; ``oversized`` has the others' notes, if any."""
+    """``whole`` has one row per ordinary document; ``oversized`` has the others' passages."""
 
     whole: DataFrame
-    oversized: Groups | None
+    oversized: DataFrame | None
 
     @classmethod
     def of(cls, notes: DataFrame) -> Documents:
@@ -59,9 +49,19 @@ class Documents:
         cost = 1 + F.octet_length(TEXT) / _BYTES_PER_ROW
         students = split_by_size(_counted_notes(notes), [STUDENT], cost=cost)
         # Text is small for the work it causes, so its partitions must not be merged by size.
-        spread_out = students.small.repartition(busy_partitions(notes), STUDENT)
-        whole = spread_out.groupBy(STUDENT).agg(_joined_in_order(NOTE).alias(TEXT))
-        return cls(whole, None if students.large is None else students.only_large())
+        partitions = busy_partitions(notes)
+        whole = _join_texts(students.small.repartition(partitions, STUDENT), [STUDENT], NOTE)
+        if students.large is None:
+            return cls(whole, None)
+
+        notes_per_passage = max(1, min(_NOTES_PER_PASSAGE, students.limit // 4))
+        numbered = (
+            with_serial(students.large, [F.col(STUDENT), F.col(NOTE)])
+            .withColumn(PASSAGE, F.expr(f"{SERIAL} div {notes_per_passage}"))
+            .repartition(partitions, STUDENT, PASSAGE)
+        )
+        passages = _join_texts(numbered, [STUDENT, PASSAGE], SERIAL)
+        return cls(whole, materialize(passages, "passages"))
 
     def of_students(self, students: DataFrame) -> Documents:
         """Keep the documents of ``students`` only."""
@@ -69,113 +69,96 @@ class Documents:
         whole = self.whole.join(wanted, STUDENT, "left_semi")
         if self.oversized is None:
             return Documents(whole, None)
-        kept = JoinSide(self.only_oversized().students().join(wanted, STUDENT, "left_semi")).rows
-        return Documents(whole, self.oversized.transform(lambda notes: notes.join(kept, STUDENT)))
-
-    def only_oversized(self) -> Documents:
-        return replace(self, whole=self.whole.limit(0))
-
-    def as_groups(self, derive: Callable[[Documents], DataFrame]) -> Groups:
-        """Rows derived from the documents, grouped by student; only oversized ones are large."""
-        small = derive(replace(self, oversized=None))
-        large = None if self.oversized is None else derive(self.only_oversized())
-        return Groups((STUDENT,), small, large)
+        kept = self.oversized.select(STUDENT).distinct().join(wanted, STUDENT, "left_semi")
+        return Documents(whole, self.oversized.join(JoinSide(kept).rows, STUDENT))
 
     def students(self) -> DataFrame:
         """One row per document."""
-        ids = self.whole.select(STUDENT)
-        if self.oversized is None:
-            return ids
-        return ids.unionByName(self.oversized.large.select(STUDENT).distinct())
+        others = None if self.oversized is None else self.oversized.select(STUDENT).distinct()
+        return recombine(self.whole.select(STUDENT), others)
 
     def texts(self) -> DataFrame:
         """Every passage's own ``note_text``, for counts that need no context."""
-        if self.oversized is None:
-            return self.whole
-        return self.whole.unionByName(self.oversized.large.drop(NOTE))
+        others = None if self.oversized is None else self.oversized.drop(PASSAGE)
+        return recombine(self.whole, others)
 
-    def overlapping_texts(self, reach: int) -> DataFrame:
-        """As ``texts``, with up to ``reach`` preceding characters in front of each passage."""
-        if self.oversized is None or reach == 0:
-            return self.texts()
+    def oversized_in_context(self, split: Splitter, reach: int) -> DataFrame:
+        """The passages of ``oversized``, with the ``reach`` units before them as ``context``.
 
-        def preceding(window: WindowSpec) -> Column:
-            # Every note adds at least its joining space, so ``reach`` notes are enough.
-            end = F.right(F.concat(TEXT, F.lit(" ")), F.lit(reach))
-            return F.array_join(F.collect_list(end).over(window.rowsBetween(-reach, -1)), "")
+        ``split`` cuts a text into an array of units, none of which may span two notes. ``is_last``
+        marks a document's final passage with units. Both are null for a passage without units.
+        """
 
-        notes = OrderedGroups.of(self.oversized, [NOTE], copies=True)
-        extended = F.concat(F.right(F.col(CONTEXT), F.lit(reach)), TEXT).alias(TEXT)
-        passages = notes.with_lookback(CONTEXT, reach, preceding).rows().select(STUDENT, extended)
-        return self.whole.unionByName(passages)
+        def last_units(units: Column) -> Column:
+            return F.reverse(F.slice(F.reverse(units), 1, reach))
 
-    def passages(self, split: Callable[[Column], Column], reach: int) -> DataFrame:
-        """Passages as arrays of ``units``, with the ``reach`` units before them as ``context``.
+        def preceding(window: WindowSpec) -> Column:
+            # Every ending has a unit, so ``reach`` of them are enough.
+            endings = F.collect_list("ending").over(window.rowsBetween(-reach, -1))
+            return last_units(F.flatten(endings))
+
+        unless_empty = F.filter(F.array(last_units(split(F.col(TEXT)))), lambda e: F.size(e) > 0)
+        endings = self.oversized.select(STUDENT, PASSAGE, F.explode(unless_empty).alias("ending"))
+        per_student = of_known_size(endings, [STUDENT], self.oversized.count())
+        contexts = (
+            OrderedGroups.of(per_student, [PASSAGE])
+            .with_lookback(CONTEXT, reach, preceding)
+            .rows()
+            .withColumn(IS_LAST, F.col(POSITION) == F.col(GROUP_SIZE) - 1)
+            .select(STUDENT, PASSAGE, CONTEXT, IS_LAST)
+        )
+        return self.oversized.join(JoinSide(contexts).rows, [STUDENT, PASSAGE], "left")
 
-        ``split`` cuts a text into units, none of which may span two notes. ``passage_no`` orders a
-        student's passages and ``is_last`` marks the final one. Passages without units may be left
-        out.
+    def passages(self, split: Splitter, reach: int) -> Groups:
+        """All passages as arrays of words, ``units``, in the form that ``words_in_context`` takes.
+
+        ``passage_no`` orders a student's passages.
         """
-        whole = self.whole.select(STUDENT, split(F.col(TEXT)).alias(UNITS))
-        no_context = F.array().cast(whole.schema[UNITS].dataType)
-        whole = whole.withColumns(
-            {CONTEXT: no_context, PASSAGE: F.lit(0).cast("long"), IS_LAST: F.lit(True)}
+        no_context = F.array().cast("array<string>")
+        whole = self.whole.withColumns(
+            {PASSAGE: F.lit(0).cast("long"), CONTEXT: no_context, IS_LAST: F.lit(True)}
         )
-        if self.oversized is None:
-            return whole
+        others = None if self.oversized is None else self.oversized_in_context(split, max(1, reach))
+        columns = {
+            UNITS: split(F.col(TEXT)),
+            CONTEXT: F.coalesce(CONTEXT, no_context) if reach else no_context,
+        }
+        passages = Groups((STUDENT,), whole, others)
+        return passages.transform(lambda rows: rows.withColumns(columns).drop(TEXT))
 
-        def with_units(notes: DataFrame) -> DataFrame:
-            units = notes.select(STUDENT, NOTE, split(F.col(TEXT)).alias(UNITS))
-            return units.where(F.size(UNITS) > 0)
 
-        def preceding(window: WindowSpec) -> Column:
-            # Every remaining note has a unit, so ``reach`` notes are enough.
-            ends = F.collect_list(_last(F.col(UNITS), reach)).over(window.rowsBetween(-reach, -1))
-            return F.flatten(ends)
-
-        notes = OrderedGroups.of(self.oversized.transform(with_units), [NOTE], copies=True)
-        passages = notes.with_lookback(CONTEXT, reach, preceding).rows()
-        return whole.unionByName(
-            passages.select(
-                STUDENT,
-                UNITS,
-                _last(F.col(CONTEXT), reach).alias(CONTEXT),
-                F.col(POSITION).alias(PASSAGE),
-                (F.col(POSITION) == F.col(GROUP_SIZE) - 1).alias(IS_LAST),
-            )
-        )
+def words_in_context(passages: DataFrame, before: int, after: int = 0) -> DataFrame:
+    """One row per ``word`` of passages whose reach is ``before + after``, with its neighbours.
 
-    def words_in_context(
-        self, split: Callable[[Column], Column], before: int, after: int = 0
-    ) -> DataFrame:
-        """One row per word of every document, with its neighbours.
+    They are ``before_1`` (the nearest) to ``before_N`` and ``after_1`` to ``after_N``, null beyond
+    the document's ends. ``passage_no`` and ``word_no`` order a student's words. Some rows have a
+    null ``word``; they keep documents without words in the result.
+    """
 
-        They are ``before_1`` (the nearest) to ``before_N`` and ``after_1`` to ``after_N``, null
-        beyond the document's ends. ``passage_no`` and ``word_no`` order a student's words.
-        """
+    def nulls(count: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("string"), count)
+
+    # A word is emitted by the passage that holds the last of its following neighbours.
+    reach = before + after
+    closing = nulls(F.when(F.col(IS_LAST), after).otherwise(0))
+    padded = F.concat(nulls(reach - F.size(CONTEXT)), CONTEXT, UNITS, closing)
+    shifted = [
+        F.slice("padded", before + offset + 1, F.size("padded") - reach).alias(neighbour(offset))
+        for offset in range(-before, after + 1)
+    ]
+    kept = passages.drop(UNITS, CONTEXT, IS_LAST).columns
+    return (
+        passages.withColumn("padded", padded)
+        .select(*kept, F.posexplode_outer(F.arrays_zip(*shifted)).alias("word_no", "frame"))
+        .select(*kept, "word_no", "frame.*")
+    )
 
-        def nulls(count: Column | int) -> Column:
-            return F.array_repeat(F.lit(None).cast("string"), count)
 
-        # A word is emitted by the passage that holds the last of its following neighbours.
-        reach = before + after
-        closing = nulls(F.when(F.col(IS_LAST), after).otherwise(0))
-        padded = self.passages(split, reach).select(
-            STUDENT,
-            PASSAGE,
-            F.concat(nulls(reach - F.size(CONTEXT)), CONTEXT, UNITS, closing).alias("padded"),
-        )
-        names = [
-            *[f"before_{distance}" for distance in range(before, 0, -1)],
-            "word",
-            *[f"after_{distance}" for distance in range(1, after + 1)],
-        ]
-        shifted = [
-            F.slice("padded", start, F.size("padded") - reach).alias(name)
-            for start, name in enumerate(names, start=1)
-        ]
-        frames = padded.select(STUDENT, PASSAGE, F.posexplode(F.arrays_zip(*shifted)).alias("word_no", "frame"))
-        return frames.select(STUDENT, PASSAGE, "word_no", "frame.*").where(F.col("word").isNotNull())
+def neighbour(offset: int) -> str:
+    """The column of ``words_in_context`` with the word ``offset`` places further on."""
+    if offset == 0:
+        return "word"
+    return f"before_{-offset}" if offset < 0 else f"after_{offset}"
 
 
 def note_lengths(notes: DataFrame) -> DataFrame:
@@ -195,14 +178,19 @@ def note_lengths(notes: DataFrame) -> DataFrame:
 def document_texts(notes: DataFrame) -> DataFrame:
     """Each student's document as the single string ``notes``, for people to read.
 
-    An oversized document is sorted and joined in parts by many tasks, but the finished string is
-    one value and so cannot exceed Spark's 2 GB. No feature depends on it.
+    An oversized document is sorted and joined into passages by many tasks, but the finished string
+    is one value and so cannot exceed Spark's 2 GB. No feature depends on it.
     """
     documents = Documents.of(notes)
-    texts = documents.whole
-    if documents.oversized is not None:
-        ordered = OrderedGroups.of(documents.oversized, [NOTE], copies=True).rows()
-        part = F.floor(F.col(POSITION) / _NOTES_PER_PART).alias("part")
-        parts = ordered.groupBy(STUDENT, part).agg(_joined_in_order(POSITION).alias(TEXT))
-        texts = texts.unionByName(parts.groupBy(STUDENT).agg(_joined_in_order("part").alias(TEXT)))
-    return texts.withColumnRenamed(TEXT, "notes")
+    passages = documents.oversized
+    others = None if passages is None else _join_texts(passages, [STUDENT], PASSAGE)
+    return recombine(documents.whole, others).withColumnRenamed(TEXT, "notes")
+
+
+def _counted_notes(notes: DataFrame) -> DataFrame:
+    return notes.where(F.col(STUDENT).isNotNull()).select(STUDENT, NOTE, TEXT).fillna({TEXT: ""})
+
+
+def _join_texts(texts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(order, TEXT)))[TEXT]
+    return texts.groupBy(*keys).agg(F.array_join(in_order, " ").alias(TEXT))

@@ -1,4 +1,4 @@
-"""The full text feature row of each student."""
+"""The text features of each student that are single numbers."""
 
 from __future__ import annotations
 
@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame
 from cohortwatch.names import STUDENT
 from cohortwatch.notes import cues, sentiment, text_stats
 from cohortwatch.notes.documents import Documents
-from cohortwatch.notes.topics import TOPIC_VECTOR, TopicModel
 
-# The scalar features, in the order in which models receive them.
+# In the order in which models receive them.
 SCALAR_FEATURES = (*sentiment.FEATURES, *text_stats.FEATURES, *cues.FEATURES)
 
 
-def build_features(
-    documents: Documents, cue_terms: cues.CueTerms, lexicon: DataFrame, topics: TopicModel
+def scalar_features(
+    documents: Documents, cue_terms: cues.CueTerms, lexicon: DataFrame
 ) -> DataFrame:
-    """One row per document with ``SCALAR_FEATURES`` and the array ``tfidf_svd``."""
+    """One row of ``SCALAR_FEATURES`` per document."""
     return (
         text_stats.text_statistics(documents)
         .join(cues.cue_counts(documents, cue_terms), STUDENT)
         .join(sentiment.sentiment(documents, lexicon), STUDENT)
-        .join(topics.project(documents), STUDENT)
-        .select(STUDENT, *SCALAR_FEATURES, TOPIC_VECTOR)
+        .select(STUDENT, *SCALAR_FEATURES)
     )

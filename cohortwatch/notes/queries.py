@@ -8,12 +8,14 @@ from cohortwatch.names import ROSTER, STUDENT
 from cohortwatch.notes import terms
 from cohortwatch.notes.cues import CueTerms, cue_counts
 from cohortwatch.notes.documents import Documents, document_texts, note_lengths
-from cohortwatch.notes.features import build_features
+from cohortwatch.notes.features import scalar_features
 from cohortwatch.notes.sentiment import sentiment
 from cohortwatch.notes.sentiment_rules import rule_based_sentiment
 from cohortwatch.notes.text_stats import text_statistics
-from cohortwatch.notes.topics import TopicModel
+from cohortwatch.notes.topics import TopicModel, fit_and_project
 from cohortwatch.roster.columns import read_rosters
+from cohortwatch.session import run_concurrently
+from cohortwatch.sources.scratch import materialize
 from cohortwatch.sources.tables import read_table
 
 
@@ -36,8 +38,16 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tone, text statistics, cue counts and latent components of each student's notes."""
     documents = _documents(spark, data_dir)
-    topics = TopicModel.fit(documents, _stop_words(spark, data_dir))
-    return build_features(documents, _cue_terms(spark, data_dir), _lexicon(spark, data_dir), topics)
+
+    def scalars() -> DataFrame:
+        cues, lexicon = _cue_terms(spark, data_dir), _lexicon(spark, data_dir)
+        return materialize(scalar_features(documents, cues, lexicon), "note-features")
+
+    def topics() -> DataFrame:
+        return fit_and_project(documents, _stop_words(spark, data_dir))[1]
+
+    measured, projected = run_concurrently(spark, [scalars, topics])
+    return measured.join(projected, STUDENT)
 
 
 def notes_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +83,7 @@ def note_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most frequent terms with their inverse document frequencies."""
-    return terms.fit_vocabulary(_documents(spark, data_dir), _stop_words(spark, data_dir))
+    return terms.vocabulary_table(_documents(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def approx_note_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,27 +93,28 @@ def approx_note_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of the vocabulary terms in each student's notes."""
-    documents, stop_words = _documents(spark, data_dir), _stop_words(spark, data_dir)
-    vocabulary = terms.fit_vocabulary(documents, stop_words)
-    return terms.one_row_per_term(terms.tfidf_vectors(documents, stop_words, vocabulary))
+    documents = _documents(spark, data_dir)
+    vocabulary = terms.Vocabulary.fit(documents, _stop_words(spark, data_dir))
+    return vocabulary.one_row_per_term(vocabulary.vectors(documents))
 
 
 def note_tfidf_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights for both rosters from a vocabulary that only labelled students shaped."""
-    documents, stop_words = _documents(spark, data_dir), _stop_words(spark, data_dir)
+    documents = _documents(spark, data_dir)
     labelled = documents.of_students(read_table(spark, data_dir, "students_train"))
-    vectors = terms.tfidf_vectors(documents, stop_words, terms.fit_vocabulary(labelled, stop_words))
-    enrolled = read_rosters(spark, data_dir).select(ROSTER, STUDENT).join(vectors, STUDENT)
-    return terms.one_row_per_term(enrolled).select(ROSTER, STUDENT, "term", "weight")
+    vocabulary = terms.Vocabulary.fit(labelled, _stop_words(spark, data_dir))
+    enrolled = read_rosters(spark, data_dir).select(ROSTER, STUDENT)
+    weights = vocabulary.one_row_per_term(vocabulary.vectors(documents).join(enrolled, STUDENT))
+    return weights.select(ROSTER, STUDENT, "term", "weight")
 
 
 def note_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's notes as 60 latent semantic components."""
-    documents = _documents(spark, data_dir)
-    return TopicModel.fit(documents, _stop_words(spark, data_dir)).project(documents)
+    return fit_and_project(_documents(spark, data_dir), _stop_words(spark, data_dir))[1]
 
 
 def note_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term loadings and the strength of every latent component."""
-    topics = TopicModel.fit(_documents(spark, data_dir), _stop_words(spark, data_dir))
-    return topics.term_loadings(spark)
+    documents = _documents(spark, data_dir)
+    vocabulary = terms.Vocabulary.fit(documents, _stop_words(spark, data_dir))
+    return TopicModel.fit(vocabulary, vocabulary.vectors(documents)).term_loadings(spark)

@@ -1,7 +1,6 @@
 """The tone of each student's document, from a lexicon of valence words, boosters and negators.
 
-The lexicon is joined to the words rather than compiled into the plan, so its size does not matter:
-Spark broadcasts it when its files are small enough.
+The lexicon is joined to the words rather than compiled into the plan, so its size does not matter.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.numeric import ratio_or_zero, smoothed_ratio
 from cohortwatch.functions.text import bare_words
 from cohortwatch.names import STUDENT
-from cohortwatch.notes.documents import Documents
+from cohortwatch.notes.documents import Documents, neighbour, words_in_context
+from cohortwatch.operators.small_tables import JoinSide
 
 FEATURES = ("sent_compound", "sent_pos", "sent_neg", "sent_neu", "sent_neg_pos_ratio")
 
@@ -31,56 +31,60 @@ def sentiment(documents: Documents, lexicon: DataFrame) -> DataFrame:
     A valence word scores its weight, moved away from zero by each booster among the three words
     before it, then multiplied by each negator among them. Other words score 0.
     """
-    words = documents.words_in_context(lambda text: bare_words(F.lower(text)), before=len(DISTANCES))
-    valence = F.col("valence")
+    valence, known = F.col("valence"), JoinSide(lexicon)
     boosts = [F.coalesce(f"booster_{d}", F.lit(0.0)) * F.signum(valence) for d in DISTANCES]
     negations = [F.coalesce(f"negator_{d}", F.lit(1.0)) for d in DISTANCES]
     score = reduce(mul, negations, reduce(add, boosts, valence))
 
-    totals = total_scores(with_lexicon_weights(words, lexicon), F.coalesce(score, F.lit(0.0)))
-    every_document = documents.students().join(totals, STUDENT, "left").fillna(0)
-    return every_document.select(STUDENT, *tone_columns())
+    def totals(passages: DataFrame) -> DataFrame:
+        words = with_valence(words_in_context(passages, before=len(DISTANCES)), known)
+        scored = with_modifiers(words, known).withColumn("score", score)
+        return scored.groupBy(STUDENT).agg(F.count("word").alias("words"), *score_aggregates())
 
+    passages = documents.passages(lambda text: bare_words(F.lower(text)), reach=len(DISTANCES))
+    return passages.transform(totals).rows().select(STUDENT, *tone_columns())
 
-def with_lexicon_weights(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add the word's ``valence`` and the ``booster_N`` and ``negator_N`` weights before it."""
 
-    def weight(kind: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col("weight"))
+def _weight(kind: str) -> Column:
+    return F.when(F.col("kind") == kind, F.col("weight"))
 
-    valences = lexicon.select(F.col("term").alias("word"), weight("valence").alias("valence"))
-    words = words.join(valences, "word", "left")
+
+def with_valence(words: DataFrame, lexicon: JoinSide) -> DataFrame:
+    """Add the word's ``valence``, null if it has none."""
+    valences = lexicon.rows.select(F.col("term").alias("word"), _weight("valence").alias("valence"))
+    return words.join(valences, "word", "left")
+
+
+def with_modifiers(words: DataFrame, lexicon: JoinSide) -> DataFrame:
+    """Add, to words with a ``valence``, the ``booster_N`` and ``negator_N`` weights before them."""
     for distance in DISTANCES:
-        modifiers = lexicon.select(
-            F.col("term").alias(f"before_{distance}"),
-            weight("booster").alias(f"booster_{distance}"),
-            weight("negator").alias(f"negator_{distance}"),
+        modifiers = lexicon.rows.select(
+            "term",
+            _weight("booster").alias(f"booster_{distance}"),
+            _weight("negator").alias(f"negator_{distance}"),
         )
-        words = words.join(modifiers, f"before_{distance}", "left")
+        candidate = F.when(F.col("valence").isNotNull(), F.col(neighbour(-distance)))
+        words = words.withColumn("term", candidate).join(modifiers, "term", "left").drop("term")
     return words
 
 
-def total_scores(words: DataFrame, score: Column) -> DataFrame:
-    """Per student the ``total`` score and the ``positive``, ``negative`` and ``neutral`` mass.
-
-    A neutral word weighs 1, and any other word 1 more than the size of its score.
+def score_aggregates() -> list[Column]:
+    """The ``total`` of the words' ``score``, its ``positive`` and ``negative`` mass, and how many
+    words are ``toned``. Such a word weighs 1 more than the size of its score; any other weighs 1.
     """
-    value = F.col("score")
-    return (
-        words.select(STUDENT, score.alias("score"))
-        .groupBy(STUDENT)
-        .agg(
-            F.sum(value).alias("total"),
-            F.sum(F.when(value > 0, value + 1).otherwise(0.0)).alias("positive"),
-            F.sum(F.when(value < 0, 1 - value).otherwise(0.0)).alias("negative"),
-            F.count_if(value == 0).alias("neutral"),
-        )
-    )
+    score = F.coalesce("score", F.lit(0.0))
+    return [
+        F.sum(score).alias("total"),
+        F.sum(F.when(score > 0, score + 1).otherwise(0.0)).alias("positive"),
+        F.sum(F.when(score < 0, 1 - score).otherwise(0.0)).alias("negative"),
+        F.count_if(score != 0).alias("toned"),
+    ]
 
 
 def tone_columns() -> list[Column]:
-    """``FEATURES`` from the columns of ``total_scores``."""
-    total, masses = F.col("total"), [F.col("positive"), F.col("negative"), F.col("neutral")]
+    """``FEATURES`` from ``score_aggregates`` and the number of ``words``."""
+    total = F.col("total")
+    masses = [F.col("positive"), F.col("negative"), F.col("words") - F.col("toned")]
     positive, negative, neutral = [ratio_or_zero(mass, reduce(add, masses)) for mass in masses]
     return [
         (total / F.sqrt(total * total + SATURATION)).alias("sent_compound"),

@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import bare_words, character_count
 from cohortwatch.names import STUDENT
-from cohortwatch.notes.documents import PASSAGE, TEXT, Documents
-from cohortwatch.notes.sentiment import DISTANCES, tone_columns, total_scores, with_lexicon_weights
+from cohortwatch.notes.documents import PASSAGE, TEXT, UNITS, Documents, neighbour, words_in_context
+from cohortwatch.notes.sentiment import (
+    DISTANCES,
+    score_aggregates,
+    tone_columns,
+    with_modifiers,
+    with_valence,
+)
+from cohortwatch.operators.small_tables import JoinSide
 
 # Phrases whose tone is not that of their words, with the valence that replaces it.
 IDIOMS = {
@@ -59,10 +66,9 @@ def rule_based_sentiment(
 ) -> DataFrame:
     """One row per document with the same columns as ``sentiment``."""
     rules = rules or Rules()
-    words = with_lexicon_weights(_words(documents, rules), lexicon)
-    words = words.withColumn("valence", _valence(rules))
-    totals = total_scores(words, _word_score(rules) * _contrast_factor(rules))
-    scored = _punctuation_emphasis(documents, rules).join(totals, STUDENT, "left").fillna(0)
+    words = _scored_words(documents, JoinSide(lexicon), rules)
+    totals = words.groupBy(STUDENT).agg(*score_aggregates())
+    scored = _document_counts(documents, rules).join(totals, STUDENT, "left")
 
     # Punctuation amplifies whichever tone already prevails.
     emphasis, positive, negative = F.col("emphasis"), F.col("positive"), F.col("negative")
@@ -71,45 +77,50 @@ def rule_based_sentiment(
         "positive": positive + F.when(F.round(positive - negative, 9) > 0, emphasis).otherwise(0),
         "negative": negative + F.when(F.round(negative - positive, 9) > 0, emphasis).otherwise(0),
     }
-    return scored.withColumns(amplified).select(STUDENT, *tone_columns())
+    return scored.fillna(0).withColumns(amplified).select(STUDENT, *tone_columns())
 
 
-def _neighbour(offset: int) -> str:
-    return "word" if offset == 0 else f"before_{-offset}" if offset < 0 else f"after_{offset}"
-
-
-def _words(documents: Documents, rules: Rules) -> DataFrame:
-    """Lower-cased words with their neighbours and the facts about their document."""
+def _scored_words(documents: Documents, lexicon: JoinSide, rules: Rules) -> DataFrame:
+    """The ``score`` of every word that can have one; the rules never look at the other words."""
     longest_idiom = max((len(idiom.split()) for idiom in rules.idioms), default=1)
     before, after = max(_BEFORE, longest_idiom - 1), longest_idiom - 1
-    names = [_neighbour(offset) for offset in range(-before, after + 1)]
-
-    def in_capitals(name: str) -> Column:
-        return F.coalesce(F.col(name).rlike(r"\A\P{Ll}*+\z") & F.col(name).rlike(r"\p{Lu}"), F.lit(False))
-
-    def prepared(part: Documents) -> DataFrame:
-        return part.words_in_context(bare_words, before, after).select(
-            STUDENT,
-            F.struct(PASSAGE, "word_no").alias("place"),
-            *[F.lower(name).alias(name) for name in names],
-            *[in_capitals(_neighbour(-d)).alias(f"capitals_{d}") for d in (0, *DISTANCES)],
+    neighbours = [neighbour(offset) for offset in range(-before, after + 1) if offset]
+    capitals = {f"capitals_{d}": _in_capitals(F.col(neighbour(-d))) for d in DISTANCES}
+    capitals["capitals_0"] = _in_capitals(F.col("as_written"))
+    triggers = [*rules.contrast_words, *[idiom.split()[0] for idiom in rules.idioms]]
+    place = F.struct(PASSAGE, "word_no").alias("place")
+    valence, score = _valence(rules), _word_score(rules).alias("score")
+
+    def scored(passages: DataFrame) -> DataFrame:
+        words = words_in_context(passages, before, after)
+        lowered = words.withColumns({"as_written": F.col("word"), "word": F.lower("word")})
+        candidates = (
+            with_valence(lowered, lexicon)
+            .where(F.col("valence").isNotNull() | F.col("word").isin(triggers))
+            .withColumns(capitals | {name: F.lower(name) for name in neighbours})
+            .withColumn("valence", valence)
         )
+        return with_modifiers(candidates, lexicon).select(STUDENT, "word", place, score)
 
     first_contrast = F.min(F.when(F.col("word").isin(*rules.contrast_words), F.col("place")))
     return (
-        documents.as_groups(prepared)
-        .with_group_aggregate("all_capitals", F.bool_and("capitals_0"))
+        documents.passages(bare_words, reach=before + after)
+        .with_group_aggregate("all_capitals", F.bool_and(F.forall(UNITS, _in_capitals)))
+        .transform(scored)
         .with_group_aggregate("contrast_place", first_contrast)
         .rows()
+        .withColumn("score", F.col("score") * _contrast_factor(rules))
     )
 
 
+def _in_capitals(word: Column) -> Column:
+    return F.coalesce(word.rlike(r"\A\P{Ll}*+\z") & word.rlike(r"\p{Lu}"), F.lit(False))
+
+
 def _is_phrase(phrase: str, start: int) -> Column:
     """Whether ``phrase`` begins ``start`` words from the current one."""
-    matches = [
-        F.col(_neighbour(start + place)).eqNullSafe(word) for place, word in enumerate(phrase.split())
-    ]
-    return reduce(and_, matches)
+    words = enumerate(phrase.split(), start)
+    return reduce(and_, [F.col(neighbour(offset)).eqNullSafe(word) for offset, word in words])
 
 
 def _shout(distance: int, rules: Rules) -> Column:
@@ -126,7 +137,7 @@ def _boost(distance: int, rules: Rules) -> Column:
 
 
 def _negation(distance: int, rules: Rules) -> Column:
-    word, following = F.col(_neighbour(-distance)), F.col(_neighbour(1 - distance))
+    word, following = F.col(neighbour(-distance)), F.col(neighbour(1 - distance))
     factor = (
         F.when((word == "never") & following.isin("so", "this"), rules.never_so)
         .when((word == "without") & (following == "doubt"), 1.0)
@@ -166,7 +177,9 @@ def _contrast_factor(rules: Rules) -> Column:
     )
 
 
-def _punctuation_emphasis(documents: Documents, rules: Rules) -> DataFrame:
+def _document_counts(documents: Documents, rules: Rules) -> DataFrame:
+    """Every document's number of ``words`` and the ``emphasis`` of its punctuation."""
+    words = F.sum(F.size(bare_words(F.col(TEXT))))
     exclamations = F.sum(character_count(F.col(TEXT), "!"))
     questions = F.sum(character_count(F.col(TEXT), "?"))
     by_exclamations = F.least(exclamations, F.lit(rules.max_exclamations)) * rules.per_exclamation
@@ -175,4 +188,5 @@ def _punctuation_emphasis(documents: Documents, rules: Rules) -> DataFrame:
         .when(questions > 1, questions * rules.per_question)
         .otherwise(0.0)
     )
-    return documents.texts().groupBy(STUDENT).agg((by_exclamations + by_questions).alias("emphasis"))
+    emphasis = by_exclamations + by_questions
+    return documents.texts().groupBy(STUDENT).agg(words.alias("words"), emphasis.alias("emphasis"))

@@ -6,14 +6,17 @@ A term is one to three consecutive tokens of a document, taken after stop words
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwatch.functions.constants import doubles, strings
 from cohortwatch.functions.text import tokens
 from cohortwatch.names import STUDENT
-from cohortwatch.notes.documents import Documents
-from cohortwatch.operators.small_tables import JoinSide, collect_values
+from cohortwatch.notes.documents import Documents, neighbour, words_in_context
+from cohortwatch.operators.groups import Groups
+from cohortwatch.operators.small_tables import MAX_ROWS, collect_values, local_table
 
 MAX_TOKENS = 3
 VOCABULARY_SIZE = 500
@@ -27,43 +30,14 @@ def read_stop_words(stop_words: DataFrame) -> list[str]:
     return collect_values(stop_words.select("word"), "stop words")
 
 
-def term_occurrences(
-    documents: Documents, stop_words: Sequence[str], max_tokens: int = MAX_TOKENS
-) -> DataFrame:
-    """One row per occurrence of a term, with its ``token_count``."""
-    words = documents.words_in_context(lambda text: tokens(text, stop_words), before=max_tokens - 1)
-    ending_here = [F.col("word")]
-    for distance in range(1, max_tokens):
-        ending_here.append(F.concat(f"before_{distance}", F.lit(" "), ending_here[-1]))
-    return (
-        words.select(STUDENT, F.posexplode(F.array(*ending_here)).alias("extra_tokens", "term"))
-        .where(F.col("term").isNotNull())
-        .select(STUDENT, "term", (F.col("extra_tokens") + 1).alias("token_count"))
-    )
-
-
 def term_counts(
     documents: Documents, stop_words: Sequence[str], max_tokens: int = MAX_TOKENS
 ) -> DataFrame:
-    """How often each term occurs in each document."""
-    return _count(term_occurrences(documents, stop_words, max_tokens))
-
-
-def _count(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("term_count"))
+    """How often each term occurs in each document, and its ``token_count``."""
+    return _occurrences(documents, stop_words, max_tokens).transform(_count).rows()
 
 
-def _commonest(counts: DataFrame, size: int, min_documents: int) -> DataFrame:
-    return (
-        counts.groupBy("term")
-        .agg(F.sum("term_count").alias("term_count"), F.count("*").alias("doc_count"))
-        .where(F.col("doc_count") >= min_documents)
-        .orderBy(F.desc("term_count"), "term")
-        .limit(size)
-    )
-
-
-def fit_vocabulary(
+def vocabulary_table(
     documents: Documents,
     stop_words: Sequence[str],
     size: int = VOCABULARY_SIZE,
@@ -84,26 +58,53 @@ def fit_vocabulary(
     )
 
 
-def tfidf_vectors(documents: Documents, stop_words: Sequence[str], vocabulary: DataFrame) -> DataFrame:
-    """Per document with vocabulary terms, ``terms``: their ``term_index``, ``term`` and ``weight``.
-
-    A weight is (1 + ln count) * idf, scaled so that the document's vector has length 1. The array
-    is in vocabulary order and at most as long as the vocabulary.
-    """
-    known = JoinSide(vocabulary.select("term", "term_index", "idf")).rows
-    counts = _count(term_occurrences(documents, stop_words).join(known, "term"))
-    raw = ((1 + F.log("term_count")) * F.col("idf")).alias("weight")
-    vectors = counts.groupBy(STUDENT).agg(
-        F.sort_array(F.collect_list(F.struct("term_index", "term", raw))).alias("terms"),
-        F.sqrt(F.sum(raw * raw)).alias("length"),
-    )
-    scaled = F.transform("terms", lambda term: term.withField("weight", term["weight"] / F.col("length")))
-    return vectors.select(STUDENT, scaled.alias("terms"))
-
-
-def one_row_per_term(vectors: DataFrame) -> DataFrame:
-    """Spread the ``terms`` of ``tfidf_vectors`` into rows of ``term`` and ``weight``."""
-    return vectors.select("*", F.inline_outer("terms")).drop("terms", "term_index")
+@dataclass(frozen=True)
+class Vocabulary:
+    """A fitted ``vocabulary_table``, which weighs the terms of any documents."""
+
+    stop_words: list[str]
+    terms: list[str]
+    idf: list[float]
+
+    @classmethod
+    def fit(
+        cls, documents: Documents, stop_words: Sequence[str], size: int = VOCABULARY_SIZE
+    ) -> Vocabulary:
+        if size > MAX_ROWS:
+            raise ValueError(f"a vocabulary is broadcast and may have at most {MAX_ROWS} terms")
+        found = vocabulary_table(documents, stop_words, size).toArrow().sort_by("term_index")
+        return cls(list(stop_words), found["term"].to_pylist(), found["idf"].to_pylist())
+
+    def vectors(self, documents: Documents) -> DataFrame:
+        """Per document with known terms, a sparse vector: the arrays ``indices`` and ``weights``.
+
+        A weight is (1 + ln count) * idf, scaled so that the vector has length 1.
+        """
+        spark = documents.whole.sparkSession
+        known = F.broadcast(local_table(spark, enumerate(self.terms), "index int, term string"))
+        raw = (1 + F.log("term_count")) * doubles(self.idf)[F.col("index")]
+
+        def weigh(occurrences: DataFrame) -> DataFrame:
+            counts = _count(occurrences.join(known, "term").select(STUDENT, "index"))
+            return counts.groupBy(STUDENT).agg(
+                F.collect_list(F.struct("index", raw.alias("raw"))).alias("entries"),
+                F.sqrt(F.sum(raw * raw)).alias("length"),
+            )
+
+        weights = F.transform("entries.raw", lambda weight: weight / F.col("length"))
+        return (
+            _occurrences(documents, self.stop_words)
+            .transform(weigh)
+            .rows()
+            .select(STUDENT, F.col("entries.index").alias("indices"), weights.alias("weights"))
+        )
+
+    def one_row_per_term(self, vectors: DataFrame) -> DataFrame:
+        """Spread ``vectors`` into rows of ``term`` and ``weight``."""
+        kept = vectors.drop("indices", "weights").columns
+        entries = vectors.select(*kept, F.inline(F.arrays_zip("indices", "weights")))
+        term = strings(self.terms)[F.col("indices")]
+        return entries.select(*kept, term.alias("term"), F.col("weights").alias("weight"))
 
 
 def frequent_terms(
@@ -119,21 +120,58 @@ def frequent_terms(
     second counts exactly the terms of the fullest buckets only. More buckets are taken in until
     no term left out can beat a returned one by more than ``error`` times all occurrences.
     """
-    occurrences = term_occurrences(documents, stop_words).withColumn(
-        "bucket", F.pmod(F.xxhash64("term"), F.lit(_HASH_BUCKETS))
+    bucket = F.pmod(F.xxhash64("term"), F.lit(_HASH_BUCKETS))
+    occurrences = _occurrences(documents, stop_words).transform(
+        lambda rows: rows.withColumn("bucket", bucket)
     )
-    tally = occurrences.groupBy("bucket").count().toArrow().sort_by([("count", "descending"), ("bucket", "ascending")])
+    tally = occurrences.rows().groupBy("bucket").count().toArrow()
+    tally = tally.sort_by([("count", "descending"), ("bucket", "ascending")])
     loads = tally["count"].to_pylist()
-    allowance = error * sum(loads)
-
-    spark, searched = occurrences.sparkSession, 4 * size
-    while True:
-        fullest = spark.createDataFrame(tally.select(["bucket"]).slice(0, searched))
-        candidates = occurrences.join(F.broadcast(fullest), "bucket", "left_semi")
-        best = _commonest(_count(candidates), size, min_documents).select("term", "term_count")
-        if searched >= len(loads):
-            return best
-        found = best.toArrow()
+    spark, allowance = documents.whole.sparkSession, error * sum(loads)
+
+    def commonest_within(buckets: int) -> DataFrame:
+        fullest = F.broadcast(spark.createDataFrame(tally.select(["bucket"]).slice(0, buckets)))
+        counts = occurrences.transform(lambda rows: _count(rows.join(fullest, "bucket", "semi")))
+        return _commonest(counts.rows(), size, min_documents).select("term", "term_count")
+
+    searched = 4 * size
+    while searched < len(loads):
+        found = commonest_within(searched).toArrow()
         if len(found) == size and found["term_count"][-1].as_py() + allowance >= loads[searched]:
             return spark.createDataFrame(found)
         searched *= 8
+    return commonest_within(searched)
+
+
+def _occurrences(
+    documents: Documents, stop_words: Sequence[str], max_tokens: int = MAX_TOKENS
+) -> Groups:
+    """One row per occurrence of a term."""
+    ending_here = [F.col("word")]
+    for distance in range(1, max_tokens):
+        ending_here.append(F.concat(neighbour(-distance), F.lit(" "), ending_here[-1]))
+
+    def spread_out(passages: DataFrame) -> DataFrame:
+        return (
+            words_in_context(passages, before=max_tokens - 1)
+            .select(STUDENT, F.posexplode(F.array(*ending_here)).alias("extra_tokens", "term"))
+            .where(F.col("term").isNotNull())
+            .select(STUDENT, "term", (F.col("extra_tokens") + 1).alias("token_count"))
+        )
+
+    passages = documents.passages(lambda text: tokens(text, stop_words), reach=max_tokens - 1)
+    return passages.transform(spread_out)
+
+
+def _count(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("term_count"))
+
+
+def _commonest(counts: DataFrame, size: int, min_documents: int) -> DataFrame:
+    return (
+        counts.groupBy("term")
+        .agg(F.sum("term_count").alias("term_count"), F.count("*").alias("doc_count"))
+        .where(F.col("doc_count") >= min_documents)
+        .orderBy(F.desc("term_count"), "term")
+        .limit(size)
+    )

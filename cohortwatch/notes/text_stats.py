@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortwatch.functions import text
 from cohortwatch.functions.numeric import ratio_or_zero, smoothed_ratio
 from cohortwatch.names import STUDENT
-from cohortwatch.notes.documents import CONTEXT, TEXT, UNITS, Documents
+from cohortwatch.notes.documents import CONTEXT, TEXT, Documents
+from cohortwatch.operators.groups import recombine
 
 FEATURES = (
     "nlp_word_count",
@@ -30,7 +31,7 @@ def text_statistics(documents: Documents) -> DataFrame:
     """
     counts = _count_whole(documents.whole)
     if documents.oversized is not None:
-        counts = counts.unionByName(_count_note_by_note(documents.only_oversized()))
+        counts = recombine(counts, _count_by_passage(documents))
     words, characters, unique = F.col("words"), F.col("characters"), F.col("unique_words")
     return counts.select(
         STUDENT,
@@ -51,7 +52,7 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 
 def _additive_counts() -> dict[str, Column]:
-    """Counts that are the same whether taken on a document or summed over its notes."""
+    """Counts that are the same whether taken on a document or summed over its passages."""
     return {
         "words": F.size("word_list"),
         "word_characters": F.length(F.array_join("word_list", "")),
@@ -75,20 +76,16 @@ def _count_whole(texts: DataFrame) -> DataFrame:
     )
 
 
-def _count_note_by_note(documents: Documents) -> DataFrame:
-    notes = _with_words(documents.texts())
-    sums = notes.groupBy(STUDENT).agg(
+def _count_by_passage(documents: Documents) -> DataFrame:
+    passages = documents.oversized_in_context(text.sentence_marks, reach=1)
+    marked = _with_words(passages).withColumn("marks", text.sentence_marks(F.col(TEXT)))
+    # A passage that begins where the one before left a sentence open does not start a new one.
+    runs_on = F.get(CONTEXT, 0) & F.get("marks", 0)
+    sums = marked.groupBy(STUDENT).agg(
         *[F.sum(count).alias(name) for name, count in _additive_counts().items()],
         (F.sum(F.length(TEXT) + 1) - 1).alias("characters"),
+        (F.sum(_sentences(F.col("marks"))) - F.count_if(runs_on)).alias("sentences"),
     )
-    distinct_words = notes.select(STUDENT, F.explode_outer("word_list").alias("word")).distinct()
-    unique = distinct_words.groupBy(STUDENT).agg(F.count("word").alias("unique_words"))
-
-    # A note that begins where the one before left a sentence open does not start a new one.
-    runs_on = F.get(CONTEXT, 0) & F.get(UNITS, 0)
-    sentences = (
-        documents.passages(text.sentence_marks, reach=1)
-        .groupBy(STUDENT)
-        .agg((F.sum(_sentences(F.col(UNITS))) - F.count_if(runs_on)).alias("sentences"))
-    )
-    return sums.join(unique, STUDENT).join(sentences, STUDENT, "left").fillna({"sentences": 0})
+    word = F.explode_outer(text.words(F.col(TEXT))).alias("word")
+    vocabularies = documents.oversized.select(STUDENT, word).distinct().groupBy(STUDENT)
+    return sums.join(vocabularies.agg(F.count("word").alias("unique_words")), STUDENT)

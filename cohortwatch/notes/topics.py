@@ -16,46 +16,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.names import STUDENT
 from cohortwatch.notes.documents import Documents
-from cohortwatch.notes.terms import VOCABULARY_SIZE, fit_vocabulary, tfidf_vectors
+from cohortwatch.notes.terms import VOCABULARY_SIZE, Vocabulary
 from cohortwatch.operators.matrices import sum_arrays, to_list_array
 from cohortwatch.operators.small_tables import local_table
 from cohortwatch.session import ship_package
+from cohortwatch.sources.scratch import materialize
 
 TOPIC_VECTOR = "tfidf_svd"
 COMPONENTS = 60
 
+# X'X is held by every task and has this many rows and columns at most: 128 MB.
+_MAX_TERMS = 4096
 # Eigenvalues this far below the largest are rounding error: they lie beyond the rank of X.
 _RANK_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted vocabulary and its components. ``loadings`` has a row per component found."""
+    """A vocabulary and its components. ``loadings`` has a row per component found."""
 
-    stop_words: list[str]
-    terms: list[str]
-    idf: list[float]
+    vocabulary: Vocabulary
     loadings: list[list[float]]
     singular_values: list[float]
     components: int
 
     @classmethod
     def fit(
-        cls,
-        documents: Documents,
-        stop_words: Sequence[str],
-        components: int = COMPONENTS,
-        vocabulary_size: int = VOCABULARY_SIZE,
+        cls, vocabulary: Vocabulary, vectors: DataFrame, components: int = COMPONENTS
     ) -> TopicModel:
-        vocabulary = fit_vocabulary(documents, stop_words, vocabulary_size).toArrow().sort_by("term_index")
-        terms, idf = vocabulary["term"].to_pylist(), vocabulary["idf"].to_pylist()
-        vectors = _sparse_vectors(documents, stop_words, terms, idf)
-        singular_values, loadings = _decompose(_gram_matrix(vectors, len(terms)), components)
-        return cls(list(stop_words), terms, idf, loadings.tolist(), singular_values.tolist(), components)
-
-    def project(self, documents: Documents) -> DataFrame:
-        """Every document's ``tfidf_svd``: 0 beyond the rank, and all 0 without known terms."""
-        basis = np.zeros((len(self.terms), self.components))
+        """Decompose the matrix whose rows are the vocabulary's ``vectors``."""
+        width = len(vocabulary.terms)
+        if width > _MAX_TERMS:
+            raise ValueError(f"components can be fitted on at most {_MAX_TERMS} terms")
+        singular_values, loadings = _decompose(_gram_matrix(vectors, width), components)
+        return cls(vocabulary, loadings.tolist(), singular_values.tolist(), components)
+
+    def project(self, documents: Documents, vectors: DataFrame | None = None) -> DataFrame:
+        """Every document's ``tfidf_svd``: 0 beyond the rank, and all 0 without known terms.
+
+        Pass the documents' ``vectors`` if they are at hand.
+        """
+        basis = np.zeros((len(self.vocabulary.terms), self.components))
         for component, loadings in enumerate(self.loadings):
             basis[:, component] = loadings
 
@@ -64,7 +65,8 @@ class TopicModel:
                 topics = to_list_array(_dense(batch, len(basis)) @ basis)
                 yield pa.record_batch({STUDENT: batch[STUDENT], TOPIC_VECTOR: topics})
 
-        vectors = _sparse_vectors(documents, self.stop_words, self.terms, self.idf)
+        vectors = self.vocabulary.vectors(documents) if vectors is None else vectors
+        ship_package(vectors.sparkSession)
         every_document = documents.students().join(vectors, STUDENT, "left")
         return every_document.mapInArrow(multiply, f"{STUDENT} long, {TOPIC_VECTOR} array<double>")
 
@@ -73,27 +75,36 @@ class TopicModel:
         rows = [
             (component, term, loading, self.singular_values[component])
             for component, loadings in enumerate(self.loadings)
-            for term, loading in zip(self.terms, loadings, strict=True)
+            for term, loading in zip(self.vocabulary.terms, loadings, strict=True)
         ]
-        return local_table(spark, rows, "component int, term string, loading double, singular_value double")
+        schema = "component int, term string, loading double, singular_value double"
+        return local_table(spark, rows, schema)
 
 
-def _sparse_vectors(
-    documents: Documents, stop_words: Sequence[str], terms: list[str], idf: list[float]
-) -> DataFrame:
-    spark = documents.whole.sparkSession
-    ship_package(spark)
-    entries = zip(terms, range(len(terms)), idf, strict=True)
-    vocabulary = local_table(spark, entries, "term string, term_index int, idf double")
-    vectors = tfidf_vectors(documents, stop_words, vocabulary)
-    return vectors.select(STUDENT, "terms.term_index", "terms.weight")
+def fit_and_project(
+    documents: Documents,
+    stop_words: Sequence[str],
+    fit_on: DataFrame | None = None,
+    components: int = COMPONENTS,
+    vocabulary_size: int = VOCABULARY_SIZE,
+) -> tuple[TopicModel, DataFrame]:
+    """A model fitted on the students ``fit_on``, by default on all, and everyone's projection.
+
+    The TF-IDF vectors serve both steps, so they are stored instead of being derived twice.
+    """
+    known = documents if fit_on is None else documents.of_students(fit_on)
+    vocabulary = Vocabulary.fit(known, stop_words, vocabulary_size)
+    vectors = materialize(vocabulary.vectors(documents), "tfidf-vectors")
+    known_vectors = vectors if fit_on is None else vectors.join(fit_on, STUDENT, "left_semi")
+    model = TopicModel.fit(vocabulary, known_vectors, components)
+    return model, model.project(documents, vectors)
 
 
 def _dense(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    lengths = batch["term_index"].value_lengths().fill_null(0).to_numpy()
+    lengths = batch["indices"].value_lengths().fill_null(0).to_numpy()
     rows = np.repeat(np.arange(batch.num_rows), lengths)
     matrix = np.zeros((batch.num_rows, width))
-    matrix[rows, batch["term_index"].flatten().to_numpy()] = batch["weight"].flatten().to_numpy()
+    matrix[rows, batch["indices"].flatten().to_numpy()] = batch["weights"].flatten().to_numpy()
     return matrix
 
 

@@ -11,14 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch import limits
+from cohortwatch.names import SEED
 from cohortwatch.operators.small_tables import JoinSide
+from cohortwatch.sources.scratch import materialize
+
+# Sizes are estimated from about this many rows of a group at the limit: to within a few percent.
+_PROBES_AT_LIMIT = 2_000
+_ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
 @dataclass(frozen=True)
 class Groups:
     """A table divided by the size of its groups.
 
-    ``small`` holds the rows of groups with at most ``limit`` rows, for which plain windows and
+    ``small`` holds the rows of groups with up to about ``limit`` rows, for which plain windows and
     collecting aggregates are safe. ``large`` holds the other rows and is None if there are none,
     so that data without a dominant key gets the plain plan and nothing else.
     """
@@ -32,17 +38,13 @@ class Groups:
         return limits.group_rows(self.small.sparkSession)
 
     def rows(self) -> DataFrame:
-        return self.small if self.large is None else self.small.unionByName(self.large)
+        return recombine(self.small, self.large)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
-        """Apply a row-by-row step, which keeps the keys, to both parts."""
+        """Apply a step that keeps the keys, and never mixes groups, to both parts."""
         large = None if self.large is None else step(self.large)
         return replace(self, small=step(self.small), large=large)
 
-    def subdivided_by(self, key: str) -> Groups:
-        """Group by one more column; parts of small groups are small too."""
-        return replace(self, keys=(*self.keys, key))
-
     def only_large(self) -> Groups:
         return replace(self, small=self.small.limit(0))
 
@@ -56,6 +58,15 @@ class Groups:
         return replace(self, small=small, large=large)
 
 
+def recombine(small: DataFrame, large: DataFrame | None) -> DataFrame:
+    """The results for small groups and for large ones, if there are any, as one table."""
+    if large is None:
+        return small
+    # Spark 4.1 plans a union of equally partitioned inputs as still partitioned, and a later join
+    # fails if adaptive execution then changes one input. This merges nothing but hides the likeness.
+    return small.unionByName(large.coalesce(_ANY_NUMBER_OF_PARTITIONS))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on group keys; as in ``groupBy``, null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -64,13 +75,21 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def _oversized(rows: DataFrame, keys: Sequence[str], cost: Column) -> DataFrame:
-    """The keys of the large groups, with the number of ``_tasks`` that each one needs."""
-    tasks = F.ceil(F.sum(cost) / limits.group_rows(rows.sparkSession))
-    return rows.groupBy(*keys).agg(tasks.alias("_tasks")).where(F.col("_tasks") > 1)
+    """The keys of the large groups, with the number of ``_tasks`` that each one needs.
+
+    Counting every key would shuffle a row per group. A random row now and then finds the large
+    groups just as surely, and a group near the limit gets the same result on either side of it.
+    """
+    limit = limits.group_rows(rows.sparkSession)
+    rows_per_probe = F.lit(limit / _PROBES_AT_LIMIT)
+    costs = rows.select(*keys, cost.alias("_cost"))
+    probes = costs.where(F.rand(SEED) * rows_per_probe < F.col("_cost"))
+    tasks = F.ceil(F.sum(F.greatest("_cost", rows_per_probe)) / limit)
+    return probes.groupBy(*keys).agg(tasks.alias("_tasks")).where(F.col("_tasks") > 1)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], cost: Column | None = None) -> Groups:
-    """Measure the groups in one pre-aggregated pass over the key columns.
+    """Find the large groups in one pass over the key columns. Every row ends up in one part.
 
     ``cost`` lets a bulky row count as several.
     """
@@ -89,7 +108,9 @@ def of_known_size(rows: DataFrame, keys: Sequence[str], size: int) -> Groups:
     return Groups(tuple(keys), rows.limit(0), rows)
 
 
-def lookup_join(facts: DataFrame, lookup: JoinSide, keys: Sequence[str], spread: Column) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: JoinSide, keys: Sequence[str], spread: Column
+) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, however unevenly the facts use the keys.
 
     A small lookup table is broadcast. Otherwise the facts of each crowded key are salted by a hash
@@ -112,6 +133,10 @@ def lookup_join(facts: DataFrame, lookup: JoinSide, keys: Sequence[str], spread:
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, spread: Column) -> DataFrame:
-    """A semi join on the columns of ``wanted``, with the safeguards of ``lookup_join``."""
+    """A semi join on the columns of ``wanted``, with the safeguards of ``lookup_join``.
+
+    The result is cheap to read repeatedly: if the join takes a shuffle, it is stored.
+    """
     marks = JoinSide(wanted.distinct().withColumn("_wanted", F.lit(True)))
-    return lookup_join(rows, marks, wanted.columns, spread).where("_wanted").drop("_wanted")
+    found = lookup_join(rows, marks, wanted.columns, spread).where("_wanted").drop("_wanted")
+    return found if marks.is_small else materialize(found, "rows-with-keys")

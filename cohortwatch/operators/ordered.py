@@ -14,15 +14,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortwatch.limits import busy_partitions
 from cohortwatch.operators.groups import Groups, join_on_keys, split_by_size
 from cohortwatch.operators.small_tables import JoinSide
 from cohortwatch.sources.scratch import materialize
 
 POSITION = "position"
 GROUP_SIZE = "group_size"
+SERIAL = "_serial"
+
 _PIECE = "_piece"
 
 
+def whole_group(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -37,29 +44,32 @@ class OrderedGroups:
 
     groups: Groups
     window: WindowSpec
+    piece_tasks: int = 1
 
     @classmethod
-    def of(cls, groups: Groups, order: Sequence[str], copies: bool = False) -> OrderedGroups:
+    def of(cls, groups: Groups, order: Sequence[str]) -> OrderedGroups:
         """Order each group by the ``order`` columns, nulls last.
 
-        The columns must tell a group's rows apart, except that with ``copies`` rows may be exact
-        copies of each other, in any number. Copies take successive positions.
+        Rows that these do not tell apart must be copies, of which there may be any number. They
+        take successive positions.
         """
         ranking = [F.asc_nulls_last(name) for name in order]
         window = Window.partitionBy(*groups.keys).orderBy(*ranking)
-        whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         small = groups.small.withColumns(
             {
                 POSITION: (F.row_number().over(window) - 1).cast("long"),
-                GROUP_SIZE: F.count("*").over(whole_group),
+                GROUP_SIZE: F.count("*").over(whole_group(window)),
             }
         )
-        large = None if groups.large is None else _number_in_ranges(groups, ranking, copies)
-        return cls(replace(groups, small=small, large=large), window)
+        if groups.large is None:
+            return cls(replace(groups, small=small), window)
+        in_order = with_serial(groups.large, [*map(F.col, groups.keys), *ranking])
+        stored = materialize(in_order.withColumn("_range", F.spark_partition_id()), "sorted-groups")
+        large = _number_in_ranges(stored, groups.keys, groups.limit)
+        return cls(replace(groups, small=small, large=large), window, busy_partitions(stored))
 
     def rows(self) -> DataFrame:
-        small, large = self.groups.small, self.groups.large
-        return small if large is None else small.unionByName(large.drop(_PIECE))
+        return self.groups.transform(lambda rows: rows.drop(_PIECE)).rows()
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         return replace(self, groups=self.groups.transform(lambda rows: rows.withColumns(columns)))
@@ -76,11 +86,11 @@ class OrderedGroups:
             own = F.col(_PIECE)
             seen_by_next = F.col(POSITION) % limit >= limit - reach
             pieces = F.when(seen_by_next, F.array(own, own + 1)).otherwise(F.array(own))
-            overlapping = rows.withColumn(_PIECE, F.explode(pieces))
+            overlapping = self._by_piece(rows.withColumn(_PIECE, F.explode(pieces)))
             computed = overlapping.withColumn(name, expression(self._piece_window()))
             return computed.where(F.col(_PIECE) == _piece_number(limit))
 
-        return self._apply({name: expression(self.window)}, in_pieces)
+        return self.extend({name: expression(self.window)}, in_pieces)
 
     def with_running_sum(self, name: str, amount: Column) -> OrderedGroups:
         """Add the sum of ``amount``, which is never null, up to and including each row."""
@@ -90,7 +100,7 @@ class OrderedGroups:
             within = F.sum(amount).over(_so_far(self._piece_window()))
             return carried.withColumn(name, F.coalesce(name, F.lit(0)) + within)
 
-        return self._apply({name: F.sum(amount).over(_so_far(self.window))}, in_pieces)
+        return self.extend({name: F.sum(amount).over(_so_far(self.window))}, in_pieces)
 
     def with_latest_earlier(self, **values: Column) -> OrderedGroups:
         """Add, for each value, its latest non-null occurrence among the group's earlier rows."""
@@ -111,15 +121,20 @@ class OrderedGroups:
                 {name: F.coalesce(within[name], name) for name in values}
             )
 
-        return self._apply(over(self.window), in_pieces)
+        return self.extend(over(self.window), in_pieces)
 
-    def _apply(
+    def extend(
         self, plain: dict[str, Column], in_pieces: Callable[[DataFrame], DataFrame]
     ) -> OrderedGroups:
+        """Add the ``plain`` window columns to small groups, and let ``in_pieces`` do the rest."""
         small = self.groups.small.withColumns(plain)
         large = None if self.groups.large is None else in_pieces(self.groups.large)
         return replace(self, groups=replace(self.groups, small=small, large=large))
 
+    def _by_piece(self, rows: DataFrame) -> DataFrame:
+        # Sorted rows compress so well that, left to itself, Spark would merge the pieces again.
+        return rows.repartition(self.piece_tasks, *self.groups.keys, _PIECE)
+
     def _piece_window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups.keys, _PIECE).orderBy(POSITION)
 
@@ -134,7 +149,7 @@ class OrderedGroups:
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .select(*piece, *[fold(name).over(earlier_pieces).alias(name) for name in summaries])
         )
-        return join_on_keys(rows, JoinSide(carried).rows, piece, "inner")
+        return self._by_piece(join_on_keys(rows, JoinSide(carried).rows, piece, "inner"))
 
 
 def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -142,25 +157,29 @@ def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return OrderedGroups.of(split_by_size(rows, keys), order).rows()
 
 
+def with_serial(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort rows across many tasks and add ``_serial``, which rises along them, with gaps.
+
+    The ranges differ from one evaluation to the next, so the result has to be stored.
+    """
+    # The input partition lets a flood of copies span several ranges, alike on every retry.
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*order, "_source")
+        .drop("_source")
+        .sortWithinPartitions(*order)
+        .withColumn(SERIAL, F.monotonically_increasing_id())
+    )
+
+
 def _piece_number(limit: int) -> Column:
     return F.expr(f"{POSITION} div {limit}")
 
 
-def _number_in_ranges(groups: Groups, ranking: list[Column], copies: bool) -> DataFrame:
-    keys, rows = groups.keys, groups.large
-    if copies:
-        # An id lets a flood of copies span partitions; storing it keeps it stable on retries.
-        rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()), "large-groups")
-        ranking = [*ranking, F.asc("_copy")]
-    in_ranges = materialize(
-        rows.repartitionByRange(*keys, *ranking)
-        .sortWithinPartitions(*keys, *ranking)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-        .drop("_copy"),
-        "sorted-groups",
-    )
+def _number_in_ranges(in_ranges: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Close the gaps of ``_serial``, which lie between one ``_range`` and the next."""
     ranges = in_ranges.groupBy(*keys, "_range").agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial")
+        F.count("*").alias("_rows"), F.min(SERIAL).alias("_first_serial")
     )
     group = Window.partitionBy(*keys)
     rows_before = F.sum("_rows").over(_so_far(group.orderBy("_range"))) - F.col("_rows")
@@ -172,7 +191,7 @@ def _number_in_ranges(groups: Groups, ranking: list[Column], copies: bool) -> Da
     )
     return (
         join_on_keys(in_ranges, JoinSide(shifts).rows, [*keys, "_range"], "inner")
-        .withColumn(POSITION, F.col("_serial") + F.col("_shift"))
-        .withColumn(_PIECE, _piece_number(groups.limit))
-        .drop("_range", "_serial", "_shift")
+        .withColumn(POSITION, F.col(SERIAL) + F.col("_shift"))
+        .withColumn(_PIECE, _piece_number(limit))
+        .drop("_range", SERIAL, "_shift")
     )

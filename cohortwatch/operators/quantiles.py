@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.operators.groups import Groups, join_on_keys, split_by_size
-from cohortwatch.operators.ordered import OrderedGroups
+from cohortwatch.operators.groups import Groups, join_on_keys, recombine, split_by_size
+from cohortwatch.operators.ordered import OrderedGroups, whole_group
 from cohortwatch.operators.small_tables import JoinSide
 from cohortwatch.sources.scratch import materialize
 
@@ -23,66 +24,90 @@ def exact_quantiles(groups: Groups, value: str, levels: Sequence[float]) -> Data
 
     Quantile q lies at position q*(n-1) of a group's n sorted non-null values.
 
-    Spark's own ``percentile`` holds a group's distinct values in one task's memory, so it only
-    gets small groups. A large group is first boiled down to a tally with the same quantiles.
+    Only a small group's values are gathered in one task, as a sorted array, which is several times
+    faster than the hash map of Spark's ``percentile``. A large group is boiled down to a tally.
     """
-    result = _percentiles(groups, value, levels, F.lit(1))
-    if groups.large is None:
-        return result
-    coarse = _coarsen(groups, value, levels)
-    tallies = materialize(coarse.groupBy(*groups.keys, value).count(), "value-tallies")
-    tally_groups = split_by_size(tallies, groups.keys)
-    return result.unionByName(tallied_quantiles(tally_groups, value, "count", levels))
+    in_order = F.sort_array(F.collect_list(value)).alias("_sorted")
+    quantiles = _interpolated(levels, F.size("_sorted"), lambda rank: F.col("_sorted")[rank])
+    gathered = groups.small.groupBy(*groups.keys).agg(in_order)
+    of_small = gathered.select(*groups.keys, quantiles.alias(QUANTILES))
+    return recombine(of_small, _of_large(groups, value, levels))
 
 
-def tallied_quantiles(groups: Groups, value: str, count: str, levels: Sequence[float]) -> DataFrame:
-    """As ``exact_quantiles``, for one row per group and distinct value with its ``count``."""
-    result = _percentiles(groups, value, levels, F.col(count))
-    if groups.large is None:
-        return result
-    return result.unionByName(_ranked_quantiles(groups.only_large(), value, count, levels))
+def with_quantiles(series: OrderedGroups, value: str, levels: Sequence[float]) -> OrderedGroups:
+    """Add its group's ``exact_quantiles`` to every row, within the sort that is done anyway."""
+    groups = series.groups
+
+    def joined(large: DataFrame) -> DataFrame:
+        quantiles = JoinSide(_of_large(groups, value, levels))
+        return join_on_keys(large, quantiles.rows, groups.keys, "inner")
+
+    plain = F.percentile(value, list(levels)).over(whole_group(series.window))
+    return series.extend({QUANTILES: plain}, joined)
 
 
-def _percentiles(groups: Groups, value: str, levels: Sequence[float], count: Column) -> DataFrame:
-    quantiles = F.percentile(value, list(levels), count)
-    return groups.small.groupBy(*groups.keys).agg(quantiles.alias(QUANTILES))
+def tallied_quantiles(
+    tallies: DataFrame, keys: Sequence[str], value: str, levels: Sequence[float]
+) -> DataFrame:
+    """As ``exact_quantiles``, for one row per group and distinct value with its ``count``."""
+    groups = split_by_size(tallies, keys)
+    ranked = None if groups.large is None else _ranked_quantiles(groups.only_large(), value, levels)
+    quantiles = F.percentile(value, list(levels), F.col("count")).alias(QUANTILES)
+    return recombine(groups.small.groupBy(*keys).agg(quantiles), ranked)
 
 
-def _coarsen(groups: Groups, value: str, levels: Sequence[float]) -> DataFrame:
+def coarsen(groups: Groups, value: str, levels: Sequence[float]) -> Groups:
     """Merge the values of large groups that are too far from every quantile to matter.
 
     A sketch with a guaranteed rank error puts a narrow bracket around each quantile. A value in no
     bracket moves to the edge of the next one up, or of the last. That keeps the rank of every
-    value inside the brackets, yet leaves only a sliver of the distinct values to be shuffled.
+    value inside the brackets, and so the exact quantiles. The extra pass pays where most values
+    are distinct, since only a sliver of them is left to be tallied and shuffled.
     """
+    if groups.large is None:
+        return groups
     # Twice the sketch's error, and two ranks for the neighbours between which a quantile lies.
     margin = 2 / _SKETCH_ACCURACY + 2 / groups.limit
-    edge_levels = [min(max(q + side * margin, 0.0), 1.0) for q in sorted(levels) for side in (-1, 1)]
-    sketch = F.percentile_approx(value, edge_levels, _SKETCH_ACCURACY)
+    sides = [min(max(q + side * margin, 0.0), 1.0) for q in sorted(levels) for side in (-1, 1)]
+    sketch = F.percentile_approx(value, sides, _SKETCH_ACCURACY)
     brackets = groups.large.groupBy(*groups.keys).agg(
         F.when(F.count(value) >= groups.limit, sketch).alias("_edges")
     )
     number, edges = F.col(value), F.col("_edges")
     moved = F.when(number.isNull() | edges.isNull(), number)
-    for lower in range(0, len(edge_levels), 2):
+    for lower in range(0, len(sides), 2):
         moved = moved.when(number <= edges[lower + 1], F.greatest(number, edges[lower]))
     bracketed = join_on_keys(groups.large, JoinSide(brackets).rows, groups.keys, "inner")
-    return bracketed.withColumn(value, moved.otherwise(edges[len(edge_levels) - 1]))
+    merged = bracketed.withColumn(value, moved.otherwise(edges[len(sides) - 1]))
+    return replace(groups, large=merged.drop("_edges"))
+
+
+def _interpolated(
+    levels: Sequence[float], count: Column, at_rank: Callable[[Column], Column]
+) -> Column:
+    def quantile(level: float) -> Column:
+        place = level * (count - 1)
+        below, above = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        return below + (place - F.floor(place)) * (above - below)
+
+    return F.when(count > 0, F.array(*map(quantile, levels)))
+
+
+def _of_large(groups: Groups, value: str, levels: Sequence[float]) -> DataFrame | None:
+    if groups.large is None:
+        return None
+    tallies = materialize(groups.large.groupBy(*groups.keys, value).count(), "value-tallies")
+    return tallied_quantiles(tallies, groups.keys, value, levels)
 
 
-def _ranked_quantiles(groups: Groups, value: str, count: str, levels: Sequence[float]) -> DataFrame:
+def _ranked_quantiles(groups: Groups, value: str, levels: Sequence[float]) -> DataFrame:
     """Read the quantiles off the running counts of the sorted values."""
-    amount = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)
+    amount = F.when(F.col(value).isNotNull(), F.col("count")).otherwise(0)
     totalled = groups.with_group_aggregate("_total", F.sum(amount))
     ranked = OrderedGroups.of(totalled, [value]).with_running_sum("_reached", amount).rows()
 
     def at_rank(rank: Column) -> Column:
         return F.min(F.when(F.col("_reached") > rank, F.col(value)))
 
-    def quantile(level: float) -> Column:
-        place = level * (F.col("_total") - 1)
-        below, above = at_rank(F.floor(place)), at_rank(F.ceil(place))
-        return below + (place - F.floor(place)) * (above - below)
-
-    quantiles = F.when(F.col("_total") > 0, F.array(*[quantile(level) for level in levels]))
+    quantiles = _interpolated(levels, F.col("_total"), at_rank)
     return ranked.groupBy(*groups.keys, "_total").agg(quantiles.alias(QUANTILES)).drop("_total")

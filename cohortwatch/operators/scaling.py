@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.missing import nan_to_null
-from cohortwatch.functions.numeric import doubles
+from cohortwatch.functions.constants import doubles
 from cohortwatch.operators.groups import of_known_size
-from cohortwatch.operators.quantiles import QUANTILES, QUARTILES, exact_quantiles
+from cohortwatch.operators.quantiles import QUANTILES, QUARTILES, coarsen, exact_quantiles
 
 # An interquartile range below this marks a position as constant; it is centred but not stretched.
 MIN_SPREAD = 1e-12
@@ -27,7 +27,8 @@ def _quantiles_by_position(
 ) -> dict[int, list[float]]:
     """The quantiles of every position of ``vector`` that has values."""
     cells = rows.select(F.posexplode(vector).alias("place", "value")).where(~F.isnan("value"))
-    quantiles = exact_quantiles(of_known_size(cells, ["place"], rows.count()), "value", levels)
+    positions = of_known_size(cells, ["place"], rows.count())
+    quantiles = exact_quantiles(coarsen(positions, "value", levels), "value", levels)
     return {row["place"]: row[QUANTILES] for row in quantiles.collect() if row[QUANTILES]}
 
 

@@ -16,6 +16,9 @@ from cohortwatch.sources.scratch import materialize
 MAX_ROWS = 100_000
 MAX_BYTES = 32 * 1024 * 1024
 
+# A join side of at most this many rows becomes part of the plan instead of being stored.
+_INLINE_ROWS = 20_000
+
 
 def _fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     fetched = table.limit(max_rows + 1).toArrow()
@@ -45,19 +48,27 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _fits_a_broadcast(stored: DataFrame) -> bool:
+    if stored.count() > limits.broadcast_rows(stored.sparkSession):
+        return False
+    as_text = F.struct("*").cast("string")
+    return (stored.agg(F.sum(F.octet_length(as_text))).first()[0] or 0) <= MAX_BYTES
+
+
 class JoinSide:
-    """A table computed for joining: broadcast if it proves small, else left to a shuffle join."""
+    """A table computed once for joining: broadcast if it proves small, else left to a shuffle."""
 
     def __init__(self, table: DataFrame):
-        fetched = _fetch_if_small(table, limits.broadcast_rows(table.sparkSession))
-        self.is_small = fetched is not None
-        self.is_empty = self.is_small and fetched.num_rows == 0
+        spark = table.sparkSession
+        fetched = _fetch_if_small(table, min(_INLINE_ROWS, limits.broadcast_rows(spark)))
+        self.is_empty = fetched is not None and fetched.num_rows == 0
         if self.is_empty:
             self.table = table.limit(0)
-        elif self.is_small:
-            self.table = table.sparkSession.createDataFrame(fetched, table.schema)
+        elif fetched is not None:
+            self.table = spark.createDataFrame(fetched, table.schema)
         else:
             self.table = materialize(table, "join-side")
+        self.is_small = fetched is not None or _fits_a_broadcast(self.table)
 
     @property
     def rows(self) -> DataFrame:

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.attendance import features as attendance_features
-from cohortwatch.attendance.subjects import SUBJECT_VECTOR, list_subjects
-from cohortwatch.functions.missing import column
+from cohortwatch.attendance.subjects import SUBJECT_VECTOR
+from cohortwatch.functions.missing import quoted
 from cohortwatch.limits import busy_partitions
 from cohortwatch.names import FEATURES, LABEL, ROSTER, STUDENT, TRAIN
 from cohortwatch.notes import features as note_features
-from cohortwatch.notes.documents import Documents
-from cohortwatch.notes.topics import COMPONENTS, TOPIC_VECTOR, TopicModel
+from cohortwatch.notes.topics import TOPIC_VECTOR
 from cohortwatch.operators.scaling import MedianImputer, RobustScaler
+from cohortwatch.plans.histories import Histories, HistoryRecipe
 from cohortwatch.plans.inputs import Records, WordLists
 from cohortwatch.roster import features as roster_features
 from cohortwatch.session import run_concurrently
@@ -34,31 +33,31 @@ class Layout:
     components: int
 
     @classmethod
-    def of(cls, roster: DataFrame, subjects: Sequence[str], components: int = COMPONENTS) -> Layout:
+    def of(cls, roster: DataFrame, history: HistoryRecipe) -> Layout:
         """``roster`` is a table of roster features."""
         own = [name for name in roster.columns if name not in _NOT_FEATURES]
         scalars = [*own, *attendance_features.SCALAR_FEATURES, *note_features.SCALAR_FEATURES]
-        return cls(scalars, list(subjects), components)
+        return cls(scalars, history.subjects, history.topics.components)
 
     @property
     def names(self) -> list[str]:
         subjects = [f"{SUBJECT_VECTOR}_{subject}" for subject in self.subjects]
         return [*self.scalars, *subjects, *[f"{TOPIC_VECTOR}_{n}" for n in range(self.components)]]
 
-    def assemble(self, roster: DataFrame, attendance: DataFrame, notes: DataFrame) -> DataFrame:
-        """Join the three feature tables on the roster's students; what is absent is null."""
+    def assemble(self, roster: DataFrame, histories: Histories) -> DataFrame:
+        """Join roster features and histories into ``features``; what is absent is null."""
 
         def padded(name: str, length: int) -> Column:
             return F.coalesce(name, F.array_repeat(F.lit(None).cast("double"), length))
 
+        scalars = ", ".join(f"double({quoted(name)})" for name in self.scalars)
         vector = F.concat(
-            F.array(*[column(name).cast("double") for name in self.scalars]),
+            F.expr(f"array({scalars})"),
             padded(SUBJECT_VECTOR, len(self.subjects)),
             padded(TOPIC_VECTOR, self.components),
         )
-        joined = roster.join(attendance, STUDENT, "left").join(notes, STUDENT, "left")
         keys = [name for name in _NOT_FEATURES if name in roster.columns]
-        return joined.select(*keys, vector.alias(FEATURES))
+        return histories.attach_to(roster).select(*keys, vector.alias(FEATURES))
 
 
 @dataclass(frozen=True)
@@ -79,11 +78,12 @@ class FeatureMatrix:
     def as_columns(self) -> DataFrame:
         """One named column per scalar feature, then the arrays ``att_subj`` and ``tfidf_svd``."""
         scalars, subjects = self.layout.scalars, self.layout.subjects
-        return self.rows.select(
+        components = self.layout.components
+        return self.rows.selectExpr(
             *_NOT_FEATURES,
-            *[F.col(FEATURES)[place].alias(name) for place, name in enumerate(scalars)],
-            F.slice(FEATURES, len(scalars) + 1, len(subjects)).alias(SUBJECT_VECTOR),
-            F.slice(FEATURES, -self.layout.components, self.layout.components).alias(TOPIC_VECTOR),
+            *[f"{FEATURES}[{place}] as {quoted(name)}" for place, name in enumerate(scalars)],
+            f"slice({FEATURES}, {len(scalars) + 1}, {len(subjects)}) as {SUBJECT_VECTOR}",
+            f"slice({FEATURES}, {-components}, {components}) as {TOPIC_VECTOR}",
         )
 
     def _through(self, transformer: type[MedianImputer | RobustScaler]) -> FeatureMatrix:
@@ -92,35 +92,29 @@ class FeatureMatrix:
         return replace(self, rows=self.rows.withColumn(FEATURES, fitted.apply(vector)))
 
 
-def build_feature_matrix(records: Records, word_lists: WordLists) -> FeatureMatrix:
-    """The imputed matrix of all students on the rosters, with or without attendance and notes.
+def join_features(records: Records, word_lists: WordLists) -> FeatureMatrix:
+    """The matrix of all students on the rosters, with gaps where a value or a source is absent.
 
     Subjects and latent components come from the whole log and all notes, and each roster is coded
     by its own values. ``RiskModel`` builds the same features from labelled students alone.
     """
-
-    def of_roster() -> DataFrame:
-        return roster_features.build_features(records.rosters)
-
-    def of_attendance() -> tuple[list[str], DataFrame]:
-        subjects = list_subjects(records.attendance)
-        features = attendance_features.build_features(records.attendance, subjects)
-        return subjects, materialize(features, "attendance-features")
-
-    def of_notes() -> DataFrame:
-        documents = Documents.of(records.notes)
-        topics = TopicModel.fit(documents, word_lists.stop_words)
-        features = note_features.build_features(documents, word_lists.cues, word_lists.lexicon, topics)
-        return materialize(features, "note-features")
-
-    spark = records.rosters.sparkSession
-    roster, (subjects, attendance), notes = run_concurrently(spark, [of_roster, of_attendance, of_notes])
-    layout = Layout.of(roster, subjects)
-    spread_out = roster.repartition(busy_partitions(attendance), STUDENT)
-    rows = materialize(layout.assemble(spread_out, attendance, notes), "feature-matrix")
-    return FeatureMatrix(rows, layout).imputed()
-
-
-def read_feature_matrix(spark: SparkSession, data_dir: str, labelled_only: bool = False) -> FeatureMatrix:
-    """``build_feature_matrix`` on a folder of input tables."""
-    return build_feature_matrix(Records.read(spark, data_dir, labelled_only), WordLists.read(spark, data_dir))
+    steps = [
+        lambda: roster_features.build_features(records.rosters),
+        lambda: HistoryRecipe.fit_and_apply(records, word_lists),
+    ]
+    roster, (recipe, histories) = run_concurrently(records.rosters.sparkSession, steps)
+    layout = Layout.of(roster, recipe)
+    spread_out = roster.repartition(busy_partitions(histories.topics), STUDENT)
+    rows = materialize(layout.assemble(spread_out, histories), "feature-matrix")
+    return FeatureMatrix(rows, layout)
+
+
+def read_feature_matrix(
+    spark: SparkSession, data_dir: str, labelled_only: bool = False
+) -> FeatureMatrix:
+    """The imputed matrix of a folder of input tables."""
+    steps = [
+        lambda: Records.read(spark, data_dir, labelled_only),
+        lambda: WordLists.read(spark, data_dir),
+    ]
+    return join_features(*run_concurrently(spark, steps)).imputed()

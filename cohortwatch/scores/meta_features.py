@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.probabilities import from_array, likeliest_class
 from cohortwatch.names import FEATURES, FOLD, LABEL, MODEL, PROBABILITIES, STUDENT
-from cohortwatch.operators.groups import split_by_size
 from cohortwatch.operators.quantiles import QUANTILES, QUARTILES, tallied_quantiles
 from cohortwatch.operators.scaling import MIN_SPREAD, RobustScaler
 from cohortwatch.operators.small_tables import collect_values
@@ -53,18 +52,19 @@ def fold_scaler_statistics(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     Scores are tallied by value first, so it is the tallies that are repeated for every fold.
     """
-    rows = materialize(blending.labelled(blending.distinct_scores(scores), outcomes), "fold-scores")
+    rows = blending.labelled(blending.distinct_scores(scores), outcomes)
+    rows = materialize(rows.drop(STUDENT, LABEL), "fold-scores")
     folds = collect_values(rows.select(FOLD).distinct(), "folds", _MAX_FOLDS)
-    outside = F.map_from_arrays(F.lit(folds), F.array(*[F.count_if(F.col(FOLD) != fold) for fold in folds]))
-    tallies = (
+    counts = F.array(*[F.count_if(F.col(FOLD) != fold) for fold in folds])
+    by_value = (
         rows.select(MODEL, FOLD, F.posexplode(F.array(*PROBABILITIES)).alias("risk_class", "value"))
         .groupBy(MODEL, "risk_class", "value")
-        .agg(outside.cast("map<int,long>").alias("outside"))
-        .select(MODEL, "risk_class", "value", F.explode_outer("outside").alias(FOLD, "count"))
+        .agg(F.map_from_arrays(F.lit(folds), counts).cast("map<int,long>").alias("outside"))
     )
+    tallies = by_value.select("*", F.explode_outer("outside").alias(FOLD, "count")).drop("outside")
     keys = [FOLD, MODEL, "risk_class"]
     sizes = tallies.groupBy(*keys).agg(F.sum("count").alias("value_count"))
-    quartiles = tallied_quantiles(split_by_size(tallies, keys), "value", "count", QUARTILES)
+    quartiles = tallied_quantiles(tallies, keys, "value", QUARTILES)
     q25, q50, q75 = from_array(F.col(QUANTILES))
     return sizes.join(quartiles, keys).select(
         *keys,

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.numeric import doubles
+from cohortwatch.functions.constants import doubles
 from cohortwatch.functions.probabilities import (
     TIE_TOLERANCE,
     Probabilities,

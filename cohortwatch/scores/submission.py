@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from cohortwatch.report import Report
 from cohortwatch.scores import blending, multipliers
 from cohortwatch.sources import files
 from cohortwatch.sources.csv_files import read_csv, write_csv
-from cohortwatch.sources.schemas import SCHEMAS
 
 
 def decide(scored: DataFrame, report: Report) -> DataFrame:
@@ -38,21 +39,27 @@ def class_distribution(submission: DataFrame) -> DataFrame:
 
 
 def write_submission(submission: DataFrame, output_dir: str, report: Report) -> DataFrame:
-    """Write ``output_dir/submission``, in place of an earlier one, and return it as read back.
+    """Write ``output_dir/submission`` and return it as read back.
 
-    The write is refused if that folder holds anything but an earlier submission's files.
+    It takes the place of an earlier one only once it is complete, and that one is kept under
+    ``earlier_submissions``. A folder that holds anything but a submission is left alone.
     """
     spark, folder = submission.sparkSession, f"{output_dir}/submission"
     foreign = [name for name in files.list_names(spark, folder) if not _is_written_by_spark(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds files that are not a submission: {foreign}")
-    write_csv(submission, folder, mode="overwrite")
-    written = read_csv(spark, folder, SCHEMAS["submission_template"], line_breaks=False)
-    counts = {row["risk_name"]: row["student_count"] for row in class_distribution(written).collect()}
+
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    write_csv(submission, f"{folder}-{stamp}")
+    if files.exists(spark, folder):
+        files.move(spark, folder, f"{output_dir}/earlier_submissions/until-{stamp}")
+    files.move(spark, f"{folder}-{stamp}", folder)
+
+    written = read_csv(spark, folder, submission.schema.toNullable(), line_breaks=False)
+    counts = dict(class_distribution(written).select("risk_name", "student_count").collect())
     report.add("submission", {"folder": folder, "rows": sum(counts.values()), "classes": counts})
     return written
 
 
 def _is_written_by_spark(name: str) -> bool:
-    is_part = name.startswith("part-") and name.endswith(".csv")
-    return is_part or name in (files.SUCCESS_MARKER, "_temporary")
+    return name == files.SUCCESS_MARKER or (name.startswith("part-") and name.endswith(".csv"))

@@ -20,12 +20,10 @@ _DIALECT = {
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one headed file per partition."""
     has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
-    rows.write.mode(mode).options(
-        **_DIALECT, quoteAll=has_text, timestampFormat=_INSTANT_FORMAT
-    ).csv(folder)
+    rows.write.options(**_DIALECT, quoteAll=has_text, timestampFormat=_INSTANT_FORMAT).csv(folder)
 
 
 def read_csv(

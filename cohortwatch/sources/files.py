@@ -34,6 +34,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    system, destination = locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = locate(spark, path)
     stream = system.create(location)

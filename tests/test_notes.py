@@ -14,7 +14,7 @@ from cohortwatch.notes.documents import Documents
 from cohortwatch.notes.sentiment import sentiment
 from cohortwatch.notes.sentiment_rules import rule_based_sentiment
 from cohortwatch.notes.text_stats import text_statistics
-from cohortwatch.notes.topics import TopicModel
+from cohortwatch.notes.topics import fit_and_project
 from cohortwatch.sources.tables import read_table
 from tests.odd_tables import LEXICON
 from tests.support import NOON, assert_same_rows, by_student, input_table, session_settings
@@ -120,7 +120,7 @@ class TestFullRules:
 def test_screened_terms_are_the_exactly_counted_ones(spark, request, tables, size):
     data_dir = request.getfixturevalue(tables)
     documents = Documents.of(read_table(spark, data_dir, "counsellor_notes"))
-    exact = terms.fit_vocabulary(documents, ["the"], size).select("term", "term_count")
+    exact = terms.vocabulary_table(documents, ["the"], size).select("term", "term_count")
     assert_same_rows(terms.frequent_terms(documents, ["the"], size, error=0), exact)
 
 
@@ -154,7 +154,7 @@ class TestTopics:
 
     def test_without_shared_terms_all_components_are_zero(self, spark):
         documents = documents_of(spark, ["alone"], [""])
-        model = TopicModel.fit(documents, [])
+        model, _ = fit_and_project(documents, [])
         assert model.term_loadings(spark).isEmpty()
         assert [row.tfidf_svd for row in model.project(documents).collect()] == [[0.0] * 60] * 2
 

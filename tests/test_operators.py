@@ -64,7 +64,7 @@ def test_a_flood_of_copies_is_spread_over_tasks(spark):
     copies = spark.range(4000).select(F.lit("one").alias("key"), F.lit(1).alias("step"))
     settings = {limits.GROUP_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with session_settings(spark, settings):
-        ordered = OrderedGroups.of(split_by_size(copies, ["key"]), ["step"], copies=True)
+        ordered = OrderedGroups.of(split_by_size(copies, ["key"]), ["step"])
         for rows in (ordered.rows(), ordered.with_running_sum("total", F.lit(1)).rows()):
             placed = rows.withColumn("task", F.spark_partition_id()).collect()
             assert sorted(row.position for row in placed) == list(range(4000))
