@@ -54,7 +54,8 @@ class Trees:
             level = starts[trees] - nodes.start
             at = np.repeat(level[:, None], len(rows), axis=1)
             while len(level := level[left[level] != level]):
-                at = left.take(at) + (features.take(offset.take(at) + rows) > cut.take(at))
+                goes_right = _gather(features, _gather(offset, at) + rows) > _gather(cut, at)
+                at = _gather(left, at) + goes_right
                 level = np.concatenate([left[level], left[level] + 1])
             yield trees, nodes, at
 
@@ -85,7 +86,8 @@ class SplitFinder:
     ) -> Trees:
         """One tree, without values yet, per row of ``draws``: how often it drew each row."""
         count, width = len(draws), len(self._cuts)
-        pools = _pick(np.tile(np.arange(width), (count, 1)), settings.features_per_tree(width), rng)
+        shuffles = rng.permuted(np.tile(np.arange(width), (count, 1)), axis=1)
+        pools = shuffles[:, : settings.features_per_tree(width)]
         spare_leaves = np.full(count, (settings.max_leaves or 2**settings.max_depth) - 1)
 
         # A sample is a row as drawn by one tree. Its gradients sum to 0, so the last is implied.
@@ -102,7 +104,7 @@ class SplitFinder:
             )
             if len(levels) < settings.max_depth and is_open.any():
                 node, row, amounts = _keep(is_open[node], node, row, amounts)
-                candidates = _pick(pools[owner[is_open]], settings.features_per_split(width), rng)
+                candidates = _pick(pools, owner[is_open], settings.features_per_split(width), rng)
                 below = self._histograms((np.cumsum(is_open) - 1)[node], row, amounts, candidates)
                 gain[is_open], choice, edge[is_open] = _best_splits(below, settings, rng)
                 feature[is_open] = candidates[np.arange(len(candidates)), choice]
@@ -118,7 +120,7 @@ class SplitFinder:
 
     def _bin_of(self, feature: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Each sample's bin in the feature of its node."""
-        return self._bins.take((feature * self._bins.shape[1]).take(node) + row)
+        return _gather(self._bins, _gather(feature * self._bins.shape[1], node) + row)
 
     def _histograms(
         self, node: np.ndarray, row: np.ndarray, amounts: np.ndarray, candidates: np.ndarray
@@ -135,6 +137,11 @@ class SplitFinder:
         return totals
 
 
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Look up places that are known to be valid; numpy is fastest when it need not raise."""
+    return values.take(places, mode="wrap")
+
+
 def _keep(wanted: np.ndarray, *per_sample: np.ndarray) -> Sequence[np.ndarray]:
     if wanted.all():
         return per_sample
@@ -142,12 +149,10 @@ def _keep(wanted: np.ndarray, *per_sample: np.ndarray) -> Sequence[np.ndarray]:
     return [array.take(places, axis=-1) for array in per_sample]
 
 
-def _pick(options: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    """``count`` different entries of each row."""
-    if count >= options.shape[1]:
-        return options
-    order = np.argpartition(rng.random(options.shape, np.float32), count, axis=1)
-    return np.take_along_axis(options, np.sort(order[:, :count]), axis=1)
+def _pick(pools: np.ndarray, owner: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """Per node, ``count`` different features of its tree's pool: a random stretch of a shuffle."""
+    starts = rng.integers(pools.shape[1], size=(len(owner), 1))
+    return rng.permuted(pools, axis=1)[owner[:, None], (starts + np.arange(count)) % pools.shape[1]]
 
 
 def _best_splits(

@@ -27,6 +27,7 @@ COMPONENTS = 60
 
 # X'X is held by every task and has this many rows and columns at most: 128 MB.
 _MAX_TERMS = 4096
+_DENSE_ROWS = 1024
 # Eigenvalues this far below the largest are rounding error: they lie beyond the rank of X.
 _RANK_TOLERANCE = 1e-12
 
@@ -62,8 +63,8 @@ class TopicModel:
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                topics = to_list_array(_dense(batch, len(basis)) @ basis)
-                yield pa.record_batch({STUDENT: batch[STUDENT], TOPIC_VECTOR: topics})
+                for ids, rows in _dense(batch, len(basis)):
+                    yield pa.record_batch({STUDENT: ids, TOPIC_VECTOR: to_list_array(rows @ basis)})
 
         vectors = self.vocabulary.vectors(documents) if vectors is None else vectors
         ship_package(vectors.sparkSession)
@@ -100,18 +101,21 @@ def fit_and_project(
     return model, model.project(documents, vectors)
 
 
-def _dense(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    lengths = batch["indices"].value_lengths().fill_null(0).to_numpy()
-    rows = np.repeat(np.arange(batch.num_rows), lengths)
-    matrix = np.zeros((batch.num_rows, width))
-    matrix[rows, batch["indices"].flatten().to_numpy()] = batch["weights"].flatten().to_numpy()
-    return matrix
+def _dense(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The batch's students and their rows of X, a few at a time."""
+    for start in range(0, batch.num_rows, _DENSE_ROWS):
+        some = batch.slice(start, _DENSE_ROWS)
+        lengths = some["indices"].value_lengths().fill_null(0).to_numpy()
+        rows = np.repeat(np.arange(some.num_rows), lengths)
+        matrix = np.zeros((some.num_rows, width))
+        matrix[rows, some["indices"].flatten().to_numpy()] = some["weights"].flatten().to_numpy()
+        yield some[STUDENT], matrix
 
 
 def _gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
     def product(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        rows = _dense(batch, width)
-        yield 0, rows.T @ rows
+        for _, rows in _dense(batch, width):
+            yield 0, rows.T @ rows
 
     return sum_arrays(vectors, product).get(0, np.zeros(width * width)).reshape(width, width)
 
