@@ -104,7 +104,8 @@ def chain_semesters(semesters: DataFrame) -> DataFrame:
     """Each student's streaks over the whole series, from the rows of ``semester_streaks``."""
     in_order = Window.partitionBy(STUDENT).orderBy(F.asc_nulls_last(SEMESTER))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    rows, opening, closing = F.col("row_count"), F.col("opening_streak"), F.col("att_current_streak")
+    rows = F.col("row_count")
+    opening, closing = F.col("opening_streak"), F.col("att_current_streak")
 
     placed = semesters.withColumn("end", F.sum(rows).over(in_order)).withColumn(
         "end_of_last_break", F.when(closing < rows, F.col("end") - closing).otherwise(0)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m cohortwatch``, or this package's ``__main__`` under spark-submit."""
+"""The command line: ``python -m cohortwatch``, or ``__main__.py`` under spark-submit."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from cohortwatch.notes.cues import CueTerms
 from cohortwatch.plans.end_to_end import RunSettings, predict_dropout_risk
 from cohortwatch.plans.risk_model import score_students, train_model
 from cohortwatch.session import build_session
+from cohortwatch.sources.exports import Exports, import_exports
 from cohortwatch.sources.tables import read_table
 from cohortwatch.streaming import attendance
 from cohortwatch.streaming.notes import RiskCues
@@ -23,14 +24,24 @@ _ATTENDANCE_MONITORS = {
     "weekly-attendance": attendance.WeeklyAttendance,
     "current-attendance": attendance.CurrentAttendance,
 }
-_FOLDERS = {
+_PATHS = {
     "input": "folder of input tables, each NAME.parquet or NAME.csv",
     "output": "folder for the results",
     "model": "folder of the saved model",
     "feed": "folder into which Parquet files arrive",
+    "train": "CSV export of the labelled roster",
+    "test": "CSV export of the roster to be scored",
+    "attendance": "CSV export of the attendance log",
+    "notes": "CSV export of the counsellors' notes",
 }
 
 
+def _import(options: Namespace) -> None:
+    """Turn plain CSV exports into a folder of input tables."""
+    exports = Exports(options.train, options.test, options.attendance, options.notes)
+    import_exports(build_session(), exports, options.output)
+
+
 def _run(options: Namespace) -> None:
     """Run everything from the raw tables to a submission and a report."""
     settings = RunSettings(searches={}) if options.no_tuning else RunSettings()
@@ -74,9 +85,9 @@ def _watch(options: Namespace) -> None:
     monitor.start(options.feed, options.files_per_batch, options.every).awaitTermination()
 
 
-def _with_folders(parser: ArgumentParser, *folders: str) -> ArgumentParser:
-    for folder in folders:
-        parser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+def _with_paths(parser: ArgumentParser, *paths: str) -> ArgumentParser:
+    for path in paths:
+        parser.add_argument(f"--{path}", required=True, help=_PATHS[path])
     return parser
 
 
@@ -84,11 +95,12 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cohortwatch", description="Dropout-risk jobs on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable[[Namespace], None], *folders: str) -> ArgumentParser:
+    def command(name: str, action: Callable[[Namespace], None], *paths: str) -> ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        return _with_folders(added, *folders)
+        return _with_paths(added, *paths)
 
+    command("import", _import, "train", "test", "attendance", "notes", "output")
     run = command("run", _run, "input", "output")
     run.add_argument("--no-tuning", action="store_true", help="keep the default model settings")
     command("train", _train, "input", "model")
@@ -99,8 +111,8 @@ def _parser() -> ArgumentParser:
     monitors = command("watch", _watch).add_subparsers(dest="name", required=True)
     needs = dict.fromkeys(_ATTENDANCE_MONITORS, ())
     needs |= {"risk-cues": ("input",), "risk-scores": ("input", "model")}
-    for name, folders in needs.items():
-        monitor = _with_folders(monitors.add_parser(name), "feed", "output", *folders)
+    for name, paths in needs.items():
+        monitor = _with_paths(monitors.add_parser(name), "feed", "output", *paths)
         monitor.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
         monitor.add_argument("--every", help="keep running and poll this often, e.g. '5 minutes'")
     return parser

@@ -8,14 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import uniform_hash
-from cohortwatch.models.blocks import VALIDATES
-from cohortwatch.models.blocks import Fit
-from cohortwatch.models.training import Trainer
+from cohortwatch.models.blocks import VALIDATES, Fit
 from cohortwatch.models.scoring import score, with_likeliest_risk
 from cohortwatch.models.settings import Forest, TreeSettings
+from cohortwatch.models.training import Trainer
 from cohortwatch.models.validation import in_folds
-from cohortwatch.names import FEATURES, FOLD, LABEL, PREDICTED, PROBABILITIES, RISK_CLASSES, SEED, STUDENT
-from cohortwatch.operators.folds import SHUFFLED_RANK, TRAINING_FOLDS, class_counts, shuffle_within_classes
+from cohortwatch.names import (
+    FEATURES,
+    FOLD,
+    LABEL,
+    PREDICTED,
+    PROBABILITIES,
+    RISK_CLASSES,
+    SEED,
+    STUDENT,
+)
+from cohortwatch.operators.folds import (
+    SHUFFLED_RANK,
+    TRAINING_FOLDS,
+    class_counts,
+    shuffle_within_classes,
+)
 from cohortwatch.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from cohortwatch.operators.scaling import RobustScaler
 from cohortwatch.session import run_concurrently
@@ -44,8 +57,9 @@ def synthetic_students(
 
     def orders(risk: int) -> DataFrame:
         size = short.get(risk, largest)
-        numbers = spark.range(1, largest - size + 1).select(F.lit(risk).alias(LABEL), F.col("id").alias("synthetic_no"))
-        return numbers.withColumn(SHUFFLED_RANK, F.floor(random("base") * size))
+        numbers = spark.range(1, largest - size + 1).toDF("synthetic_no")
+        labelled = numbers.withColumn(LABEL, F.lit(risk))
+        return labelled.withColumn(SHUFFLED_RANK, F.floor(random("base") * size))
 
     def vectors(role: str) -> DataFrame:
         return students.select(F.col(STUDENT).alias(f"{role}_id"), F.col(FEATURES).alias(role))
@@ -55,7 +69,8 @@ def synthetic_students(
         nearest_neighbours(students, short, neighbour_count), STUDENT
     )
     neighbour = F.get(NEIGHBOURS, F.floor(random("neighbour") * F.size(NEIGHBOURS)).cast("int"))
-    between = F.zip_with("base", "neighbour", lambda start, end: start + F.col("gap") * (end - start))
+    gap = F.col("gap")
+    between = F.zip_with("base", "neighbour", lambda start, end: start + gap * (end - start))
     return (
         reduce(DataFrame.unionByName, map(orders, RISK_CLASSES))
         .join(bases, [LABEL, SHUFFLED_RANK])
@@ -80,7 +95,8 @@ def cross_validate_oversampled(
     students = in_folds(students, folds)
     steps = [partial(_score_fold, students, fold, width, settings) for fold in range(1, folds + 1)]
     scores = reduce(DataFrame.unionByName, run_concurrently(students.sparkSession, steps))
-    return scores.select(STUDENT, LABEL, FOLD, "real_rows", "synthetic_rows", *PROBABILITIES, PREDICTED)
+    sizes = ["real_rows", "synthetic_rows"]
+    return scores.select(STUDENT, LABEL, FOLD, *sizes, *PROBABILITIES, PREDICTED)
 
 
 def _score_fold(students: DataFrame, fold: int, width: int, settings: TreeSettings) -> DataFrame:
@@ -90,12 +106,14 @@ def _score_fold(students: DataFrame, fold: int, width: int, settings: TreeSettin
     real = students.where(F.col(FOLD) != fold).select(STUDENT, LABEL, FEATURES)
     for_distances = scaling(real)
     real = real.withColumn(FEATURES, for_distances)
-    synthetic = synthetic_students(real).select(F.xxhash64(LABEL, "synthetic_no").alias(STUDENT), LABEL, FEATURES)
+    made_up_id = F.xxhash64(LABEL, "synthetic_no").alias(STUDENT)
+    synthetic = synthetic_students(real).select(made_up_id, LABEL, FEATURES)
     synthetic = materialize(synthetic, "synthetic-students")
 
     enlarged = real.unionByName(synthetic)
     refitted = scaling(enlarged)
-    training = enlarged.withColumns({FEATURES: refitted, FOLD: F.lit(None).cast("int"), VALIDATES: F.lit(False)})
+    all_train = {FOLD: F.lit(None).cast("int"), VALIDATES: F.lit(False)}
+    training = enlarged.withColumns({FEATURES: refitted, **all_train})
     classifier = Trainer(training).train(Fit(settings))
 
     held_out = students.where(F.col(FOLD) == fold).withColumn(FEATURES, for_distances)

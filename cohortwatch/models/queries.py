@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cohortwatch.models import oversampling, tuning
 from cohortwatch.models.blocks import Fit
-from cohortwatch.models.training import Trainer
 from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.resumable import ResumableCrossValidation
 from cohortwatch.models.scoring import score, with_likeliest_risk
@@ -29,8 +28,24 @@ from cohortwatch.models.settings import (
     TreeSettings,
 )
 from cohortwatch.models.stacking import stack
-from cohortwatch.models.validation import cross_validate, held_out_scores, in_folds, report_folds, shuffled
-from cohortwatch.names import FEATURES, FOLD, LABEL, MODEL, PREDICTED, PROBABILITIES, ROSTER, STUDENT
+from cohortwatch.models.training import Trainer
+from cohortwatch.models.validation import (
+    cross_validate,
+    held_out_scores,
+    in_folds,
+    report_folds,
+    shuffled,
+)
+from cohortwatch.names import (
+    FEATURES,
+    FOLD,
+    LABEL,
+    MODEL,
+    PREDICTED,
+    PROBABILITIES,
+    ROSTER,
+    STUDENT,
+)
 from cohortwatch.operators.folds import TRAINING_FOLDS
 from cohortwatch.operators.small_tables import local_table
 from cohortwatch.plans.feature_matrix import read_feature_matrix
@@ -62,7 +77,9 @@ def random_forest_risk(
     return held_out_scores(_everyone(spark, data_dir), settings)
 
 
-def extra_trees_risk(spark: SparkSession, data_dir: str, settings: Forest = EXTRA_TREES) -> DataFrame:
+def extra_trees_risk(
+    spark: SparkSession, data_dir: str, settings: Forest = EXTRA_TREES
+) -> DataFrame:
     """Everyone's risk from extremely randomised trees, with a labelled fifth held out."""
     return held_out_scores(_everyone(spark, data_dir), settings)
 
@@ -77,13 +94,16 @@ def boosted_early_stopping(
     trainer = Trainer(in_folds(_labelled(spark, data_dir), TRAINING_FOLDS))
     model = trainer.train(Fit(replace(settings, tolerance=0.0), tracks_training_loss=True))
     model.save(spark, f"{output_folder(spark, 'early-stopping', output_dir)}/classifier")
-    curve = enumerate(zip_longest(model.training_loss, model.validation_loss), start=1)
-    return local_table(
-        spark,
-        [(no, settings.rounds, settings.patience, *losses, no == model.rounds) for no, losses in curve],
+    losses_by_round = zip_longest(model.training_loss, model.validation_loss)
+    curve = [
+        (round_no, settings.rounds, settings.patience, *losses, round_no == model.rounds)
+        for round_no, losses in enumerate(losses_by_round, start=1)
+    ]
+    schema = (
         "round_no int, round_limit int, patience int, "
-        "train_loss double, validation_loss double, is_best boolean",
+        "train_loss double, validation_loss double, is_best boolean"
     )
+    return local_table(spark, curve, schema)
 
 
 def base_models_out_of_fold(
@@ -95,7 +115,8 @@ def base_models_out_of_fold(
     """Ten-fold scores of the seven base models: out-of-fold if labelled, else fold-averaged."""
     scores = cross_validate(_everyone(spark, data_dir), models, TRAINING_FOLDS)
     report_folds(scores, report or Report())
-    return with_likeliest_risk(scores).select(ROSTER, STUDENT, MODEL, LABEL, FOLD, *PROBABILITIES, PREDICTED)
+    columns = [ROSTER, STUDENT, MODEL, LABEL, FOLD, *PROBABILITIES, PREDICTED]
+    return with_likeliest_risk(scores).select(columns)
 
 
 def tune_boosted_trees(
@@ -116,7 +137,8 @@ def pseudo_label_retrain(
     """Cross-validated boosting, refined by training again with its surest test predictions."""
     students = _everyone(spark, data_dir)
     first = cross_validate(students, {"first": settings}, TRAINING_FOLDS)
-    return refine(students, first.withColumn("p_first", F.array(*PROBABILITIES)), report or Report(), settings)
+    first = first.withColumn("p_first", F.array(*PROBABILITIES))
+    return refine(students, first, report or Report(), settings)
 
 
 def cross_validation_resume(
@@ -137,7 +159,9 @@ def logistic_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_likeliest_risk(score(students, LogisticModel.fit(students)))
 
 
-def stacked_risk_scores(spark: SparkSession, data_dir: str, report: Report | None = None) -> DataFrame:
+def stacked_risk_scores(
+    spark: SparkSession, data_dir: str, report: Report | None = None
+) -> DataFrame:
     """The base models' plain average, blended with two learners trained on their scores."""
     return stack(*read_scores_and_outcomes(spark, data_dir), report or Report())
 

@@ -11,7 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.probabilities import likeliest_class, mean_probabilities, named, probability_columns
+from cohortwatch.functions.probabilities import (
+    likeliest_class,
+    mean_probabilities,
+    named,
+    probability_columns,
+)
 from cohortwatch.names import FEATURES, FOLD, MODEL, PREDICTED, PROBABILITIES
 from cohortwatch.session import ship_package
 
@@ -57,7 +62,8 @@ def score_out_of_fold(
 def average_copies(scores: DataFrame) -> DataFrame:
     """Reduce the rows of ``score_out_of_fold`` to one per student and model."""
     in_no_fold = scores.where(F.col(FOLD).isNull())
-    averaged = in_no_fold.groupBy(scores.drop(*PROBABILITIES).columns).agg(*named(mean_probabilities()))
+    other_columns = scores.drop(*PROBABILITIES).columns
+    averaged = in_no_fold.groupBy(other_columns).agg(*named(mean_probabilities()))
     return scores.where(F.col(FOLD).isNotNull()).unionByName(averaged)
 
 

@@ -30,9 +30,9 @@ def refine(
 ) -> DataFrame:
     """Blend a retrained model into ``first_scores``, which has the array ``p_first`` per student.
 
-    ``students`` are ``shuffled``. Pseudo-labelled ones join every fold's training set, but only true
-    labels are ever validated on. With too few of them ``p_retrained`` is null and ``p_final`` is
-    ``p_first``.
+    ``students`` are ``shuffled``. Pseudo-labelled ones join every fold's training set, but only
+    true labels are ever validated on. With too few of them ``p_retrained`` is null and ``p_final``
+    is ``p_first``.
     """
     first = from_array(F.col("p_first"))
     guess = F.when(F.col(LABEL).isNull(), pseudo_label(first, min_confidence))
@@ -50,15 +50,17 @@ def refine(
         extended = students.join(guessed.select(STUDENT, PSEUDO_LABEL), STUDENT)
         extended = extended.withColumn(LABEL, F.coalesce(LABEL, PSEUDO_LABEL))
         retrained = cross_validate(extended, {"retrained": settings}, folds)
+        retrained = retrained.select(STUDENT, F.array(*PROBABILITIES).alias("p_retrained"))
         second = from_array(F.col("p_retrained"))
-        refined = guessed.join(
-            retrained.select(STUDENT, F.array(*PROBABILITIES).alias("p_retrained")), STUDENT
-        ).withColumn("p_final", F.array(*mix((1 - RETRAINED_SHARE, first), (RETRAINED_SHARE, second))))
+        blend = mix((1 - RETRAINED_SHARE, first), (RETRAINED_SHARE, second))
+        refined = guessed.join(retrained, STUDENT).withColumn("p_final", F.array(*blend))
+        refined = materialize(refined, "refined-scores")
     else:
         refined = guessed.withColumns(
             {"p_retrained": F.lit(None).cast("array<double>"), "p_final": F.col("p_first")}
         )
 
-    report.add("self_training_macro_f1", macro_f1_by_stage(refined, ["p_first", "p_retrained", "p_final"]))
+    stages = ["p_first", "p_retrained", "p_final"]
+    report.add("self_training_macro_f1", macro_f1_by_stage(refined, stages))
     risk = likeliest_class(from_array(F.col("p_final")), tolerance=0.0)
     return refined.select(*guessed.columns, "p_retrained", "p_final", risk.alias(PREDICTED))

@@ -160,7 +160,7 @@ class Forest(TreeSettings):
     """Independent trees whose weighted class shares are averaged.
 
     A squared-error step from equal probabilities lands on exactly those shares, and its gain is
-    the Gini gain. Without ``bootstrap`` and with ``random_cuts`` the trees are extremely randomised.
+    the Gini gain. With ``random_cuts`` and no ``bootstrap`` the trees are extremely randomised.
     """
 
     rounds: int = 800

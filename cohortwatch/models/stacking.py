@@ -13,7 +13,16 @@ from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.scoring import average_copies, score_out_of_fold
 from cohortwatch.models.settings import CLASSES, STACKING_BOOSTER, TreeSettings
 from cohortwatch.models.validation import cross_validate, in_folds, shuffled
-from cohortwatch.names import FEATURES, FOLD, LABEL, PREDICTED, PROBABILITIES, RISK_CLASSES, SEED, STUDENT
+from cohortwatch.names import (
+    FEATURES,
+    FOLD,
+    LABEL,
+    PREDICTED,
+    PROBABILITIES,
+    RISK_CLASSES,
+    SEED,
+    STUDENT,
+)
 from cohortwatch.report import Report
 from cohortwatch.scores.evaluation import macro_f1_by_stage
 from cohortwatch.scores.meta_features import HARD_PREDICTIONS, SCALED_FEATURES, meta_features
@@ -51,7 +60,8 @@ def stack(
     ]
     boosted, logistic = run_concurrently(scores.sparkSession, learners)
     own = F.array(*PROBABILITIES)
-    both = boosted.withColumn("p_boosted", own).join(logistic.select(STUDENT, own.alias("p_logistic")), STUDENT)
+    logistic = logistic.select(STUDENT, own.alias("p_logistic"))
+    both = boosted.withColumn("p_boosted", own).join(logistic, STUDENT)
     blend = mix(*[(share, from_array(F.col(name))) for name, share in STACK_SHARES.items()])
     stacked = both.select(
         STUDENT,

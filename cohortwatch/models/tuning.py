@@ -50,14 +50,12 @@ class Search:
 
     def candidates(self, seed: int = SEED) -> list[Boosting]:
         rng = np.random.default_rng(seed)
-        shares = {
-            name: ((rng.permutation(self.trials) + rng.random(self.trials)) / self.trials).tolist()
-            for name in self.spans
-        }
-        return [
-            replace(self.base, **{name: span.at(shares[name][trial]) for name, span in self.spans.items()})
-            for trial in range(self.trials)
-        ]
+        trials = [{} for _ in range(self.trials)]
+        for name, span in self.spans.items():
+            shares = (rng.permutation(self.trials) + rng.random(self.trials)) / self.trials
+            for trial, share in zip(trials, shares.tolist(), strict=True):
+                trial[name] = span.at(share)
+        return [replace(self.base, **trial) for trial in trials]
 
 
 _COMMON_SPANS = {
@@ -118,7 +116,8 @@ def run_searches(
     }
     models = {name: settings for name, (_, _, settings) in candidates.items()}
     scores = cross_validate(students.where(F.col(LABEL).isNotNull()), models, folds)
-    f1 = {(row[MODEL], row[FOLD]): row["macro_f1"] for row in macro_f1_by(scores, MODEL, FOLD).collect()}
+    per_fold = macro_f1_by(scores, MODEL, FOLD).collect()
+    f1 = {(row[MODEL], row[FOLD]): row["macro_f1"] for row in per_fold}
     return [
         Trial(*candidate, [f1.get((name, fold), 0.0) for fold in range(1, folds + 1)])
         for name, candidate in candidates.items()
@@ -127,7 +126,8 @@ def run_searches(
 
 def best_trial(trials: Sequence[Trial], search: str) -> Trial:
     """The search's highest mean macro F1; the earliest trial wins ties."""
-    return max((trial for trial in trials if trial.search == search), key=lambda trial: trial.mean_f1)
+    own = [trial for trial in trials if trial.search == search]
+    return max(own, key=lambda trial: trial.mean_f1)
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:

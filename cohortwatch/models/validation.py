@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.limits import busy_partitions
-from cohortwatch.models.blocks import VALIDATES
-from cohortwatch.models.blocks import Fit
-from cohortwatch.models.training import Trainer
+from cohortwatch.models.blocks import VALIDATES, Fit
 from cohortwatch.models.scoring import average_copies, score, score_out_of_fold, with_likeliest_risk
 from cohortwatch.models.settings import TreeSettings
+from cohortwatch.models.training import Trainer
 from cohortwatch.names import FOLD, LABEL, MODEL, PREDICTED, PROBABILITIES, ROSTER, SEED, STUDENT
 from cohortwatch.operators.folds import fold_number, in_validation_tenth, with_shuffled_rank
 from cohortwatch.report import Report
@@ -49,7 +48,9 @@ def held_out_scores(students: DataFrame, settings: TreeSettings) -> DataFrame:
     return scored.select(ROSTER, STUDENT, HELD_OUT, LABEL, *PROBABILITIES, PREDICTED)
 
 
-def cross_validate(students: DataFrame, models: Mapping[str, TreeSettings], folds: int) -> DataFrame:
+def cross_validate(
+    students: DataFrame, models: Mapping[str, TreeSettings], folds: int
+) -> DataFrame:
     """Out-of-fold scores of ``shuffled`` students: one row per student and ``model_name``.
 
     Students without a rank are in no fold. They get the mean of the folds' copies, and if they

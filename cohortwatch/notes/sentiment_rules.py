@@ -125,7 +125,8 @@ def _is_phrase(phrase: str, start: int) -> Column:
 
 def _shout(distance: int, rules: Rules) -> Column:
     """Capitals only stand out in a document that is not written in them throughout."""
-    return F.when(F.col(f"capitals_{distance}") & ~F.col("all_capitals"), rules.shout).otherwise(0.0)
+    stands_out = F.col(f"capitals_{distance}") & ~F.col("all_capitals")
+    return F.when(stands_out, rules.shout).otherwise(0.0)
 
 
 def _boost(distance: int, rules: Rules) -> Column:

@@ -62,8 +62,8 @@ def recombine(small: DataFrame, large: DataFrame | None) -> DataFrame:
     """The results for small groups and for large ones, if there are any, as one table."""
     if large is None:
         return small
-    # Spark 4.1 plans a union of equally partitioned inputs as still partitioned, and a later join
-    # fails if adaptive execution then changes one input. This merges nothing but hides the likeness.
+    # Spark 4.1 takes a union of equally partitioned inputs to be partitioned too, and a later join
+    # fails if adaptive execution then changes one input. A coalesce that merges nothing stops that.
     return small.unionByName(large.coalesce(_ANY_NUMBER_OF_PARTITIONS))
 
 

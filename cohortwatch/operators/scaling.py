@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.missing import nan_to_null
 from cohortwatch.functions.constants import doubles
+from cohortwatch.functions.missing import nan_to_null
 from cohortwatch.operators.groups import of_known_size
 from cohortwatch.operators.quantiles import QUANTILES, QUARTILES, coarsen, exact_quantiles
 
@@ -44,9 +44,10 @@ class MedianImputer:
         return cls([found[place][0] if place in found else 0.0 for place in range(width)])
 
     def apply(self, vector: Column) -> Column:
-        return F.zip_with(
-            vector, doubles(self.medians), lambda value, median: F.coalesce(nan_to_null(value), median)
-        )
+        def filled(value: Column, median: Column) -> Column:
+            return F.coalesce(nan_to_null(value), median)
+
+        return F.zip_with(vector, doubles(self.medians), filled)
 
 
 @dataclass(frozen=True)

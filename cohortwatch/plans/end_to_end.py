@@ -49,10 +49,9 @@ def predict_dropout_risk(
     scores, which are out-of-fold for the labelled ones.
     """
     settings, report = settings or RunSettings(), Report()
-    tables = {name: read_table(spark, data_dir, name) for name in _INPUTS}
-    shapes = {name: {"rows": rows.count(), "columns": len(rows.columns)} for name, rows in tables.items()}
-    report.add("inputs", shapes)
-    report.add("class_weights", class_balance(tables["students_train"]))
+    outcomes = read_table(spark, data_dir, "students_train")
+    report.add("inputs", {name: _shape(read_table(spark, data_dir, name)) for name in _INPUTS})
+    report.add("class_weights", class_balance(outcomes))
 
     matrix = read_feature_matrix(spark, data_dir)
     report.add("features", matrix.layout.names)
@@ -62,7 +61,7 @@ def predict_dropout_risk(
     base_scores = cross_validate(students, models, settings.folds)
     report_folds(base_scores, report)
 
-    stacked = stack(base_scores, tables["students_train"], report, settings.stacking_booster, seed=settings.seed)
+    stacked = stack(base_scores, outcomes, report, settings.stacking_booster, seed=settings.seed)
     first = stacked.withColumnRenamed("p_stacked", "p_first")
     refined = refine(students, first, report, settings.retrained_model, settings.folds)
     final = refined.select(ROSTER, STUDENT, LABEL, *named(from_array(F.col("p_final"))))
@@ -74,10 +73,19 @@ def predict_dropout_risk(
     return decided
 
 
-def _tuned_models(students: DataFrame, settings: RunSettings, report: Report) -> dict[str, TreeSettings]:
+def _shape(table: DataFrame) -> dict[str, int]:
+    return {"rows": table.count(), "columns": len(table.columns)}
+
+
+def _tuned_models(
+    students: DataFrame, settings: RunSettings, report: Report
+) -> dict[str, TreeSettings]:
     if not settings.searches:
         return {}
     trials = tuning.run_searches(students, list(settings.searches.values()), seed=settings.seed)
-    winners = {name: tuning.best_trial(trials, search.name) for name, search in settings.searches.items()}
-    report.add("best_settings", {name: {**asdict(trial), "mean_f1": trial.mean_f1} for name, trial in winners.items()})
+    winners = {
+        name: tuning.best_trial(trials, search.name) for name, search in settings.searches.items()
+    }
+    told = {name: {**asdict(trial), "mean_f1": trial.mean_f1} for name, trial in winners.items()}
+    report.add("best_settings", told)
     return {name: trial.settings for name, trial in winners.items()}

@@ -22,7 +22,8 @@ def cross_source_features(records: Records, cues: CueTerms, lexicon: DataFrame)
     A product is null for a student who lacks one of its sources; nothing is imputed.
     """
     documents = Documents.of(records.notes)
-    students = grades.with_value_lists(records.rosters).select(ROSTER, STUDENT, *grades.grade_features())
+    rosters = grades.with_value_lists(records.rosters)
+    students = rosters.select(ROSTER, STUDENT, *grades.grade_features())
     for source in (
         levels.moments(records.attendance),
         semesters.decline(records.attendance),

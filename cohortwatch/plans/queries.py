@@ -42,10 +42,12 @@ def scaled_feature_vectors(
     """
     matrix = read_feature_matrix(spark, data_dir).scaled()
     names = matrix.layout.names
-    files.write_json(spark, f"{output_folder(spark, 'feature-vectors', output_dir)}/feature_names.json", names)
+    folder = output_folder(spark, "feature-vectors", output_dir)
+    files.write_json(spark, f"{folder}/feature_names.json", names)
 
     def part(name: str, start: int, end: int) -> Column:
-        return F.slice(FEATURES, start + 1, end - start).alias(name, metadata={"names": names[start:end]})
+        positions = F.slice(FEATURES, start + 1, end - start)
+        return positions.alias(name, metadata={"names": names[start:end]})
 
     topics_start = len(names) - matrix.layout.components
     parts = [part(FEATURES, 0, topics_start), part("topic_features", topics_start, len(names))]
@@ -59,7 +61,9 @@ def cross_source_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_source_features(Records.read(spark, data_dir), cues, lexicon)
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a model, then load it afresh and score both rosters from the raw tables."""
     folder = output_folder(spark, "risk-model", output_dir)
     train_model(spark, data_dir, f"{folder}/model")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwatch.functions.constants import strings
 from cohortwatch.names import LABEL, STUDENT
 from cohortwatch.operators.profiling import profile_columns
 from cohortwatch.roster.columns import role_of
@@ -14,11 +15,16 @@ from cohortwatch.roster.columns import role_of
 
 def profile_roster(roster: DataFrame) -> DataFrame:
     """One row per column: its role in feature building, gaps, distinct values and extremes."""
-    roles = F.map_from_arrays(F.lit(roster.columns), F.lit([role_of(field) for field in roster.schema]))
+    roles = F.map_from_arrays(strings(roster.columns), strings(map(role_of, roster.schema)))
     role = roles[F.col("column_name")]
-    extremes = [F.when(role != "id", F.col(name)).alias(name) for name in ("min_value", "max_value")]
-    counts = ["row_count", "missing_count", "distinct_count"]
-    return profile_columns(roster).select("column_name", role.alias("column_role"), *counts, *extremes)
+    return profile_columns(roster).select(
+        "column_name",
+        role.alias("column_role"),
+        "row_count",
+        "missing_count",
+        "distinct_count",
+        *[F.when(role != "id", F.col(name)).alias(name) for name in ("min_value", "max_value")],
+    )
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:
@@ -27,7 +33,8 @@ def class_balance(labelled: DataFrame) -> DataFrame:
     count = F.col("student_count")
     total, classes = F.sum(count).over(everyone), F.max(LABEL).over(everyone) + 1
     sizes = labelled.groupBy(LABEL).agg(F.count("*").alias("student_count"))
-    return sizes.withColumns({"class_share": count / total, "class_weight": total / (classes * count)})
+    share, weight = count / total, total / (classes * count)
+    return sizes.withColumns({"class_share": share, "class_weight": weight})
 
 
 def source_coverage(
@@ -44,7 +51,10 @@ def source_coverage(
         "note_rows": notes,
         "template_rows": template,
     }
-    tagged = [rows.select(STUDENT, F.lit(tag).alias("source")) for tag, rows in enumerate(sources.values())]
+    tagged = [
+        rows.select(STUDENT, F.lit(tag).alias("source"))
+        for tag, rows in enumerate(sources.values())
+    ]
     counted = (
         reduce(DataFrame.unionByName, tagged)
         .where(F.col(STUDENT).isNotNull())

@@ -32,7 +32,8 @@ def _code_table(roster: DataFrame, within: Sequence[str]) -> DataFrame:
     """Number each attribute's distinct values from 0 in code-point order."""
     names = columns_with_role(roster, CATEGORY)
     cells = F.create_map(*[part for name in names for part in (F.lit(name), _text(name))])
-    values = roster.select(*within, F.explode(cells.cast("map<string,string>")).alias(_ATTRIBUTE, _VALUE))
+    cell = F.explode(cells.cast("map<string,string>")).alias(_ATTRIBUTE, _VALUE)
+    values = roster.select(*within, cell)
     ranked = with_positions(values.distinct(), [*within, _ATTRIBUTE], [_VALUE])
     return ranked.select(*within, _ATTRIBUTE, _VALUE, F.col(POSITION).cast("int").alias(_CODE))
 

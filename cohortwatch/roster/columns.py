@@ -56,5 +56,5 @@ def combine(train: DataFrame, test: DataFrame | None = None) -> DataFrame:
 
 
 def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = (read_table(spark, data_dir, name) for name in ("students_train", "students_test"))
-    return combine(train, test)
+    train = read_table(spark, data_dir, "students_train")
+    return combine(train, read_table(spark, data_dir, "students_test"))

@@ -34,7 +34,8 @@ def _count_below(level: float) -> Column:
 def grade_features(failing_level: float = FAILING_LEVEL) -> list[Column]:
     """Level, spread and trend of the grades, which are taken to be oldest first."""
     grades = F.col(_GRADES)
-    mean, std, trend = numeric.array_mean(grades), numeric.array_std(grades), numeric.array_slope(grades)
+    mean, std = numeric.array_mean(grades), numeric.array_std(grades)
+    trend = numeric.array_slope(grades)
     lowest, highest = F.array_min(grades), F.array_max(grades)
     return [
         mean.alias("grade_mean"),

@@ -56,5 +56,6 @@ def approximate_quartiles(roster: DataFrame, rank_error: float = 1e-4) -> DataFr
             )
         )
     per_column = roster.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-    quartiles = {name: F.col("quartiles")[place] for place, name in enumerate(("q25", "q50", "q75"))}
+    places = enumerate(("q25", "q50", "q75"))
+    quartiles = {name: F.col("quartiles")[place] for place, name in places}
     return per_column.withColumns(quartiles).drop("quartiles")

@@ -7,7 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.probabilities import likeliest_class, mean_probabilities, mix, named, probability_columns
+from cohortwatch.functions.probabilities import (
+    likeliest_class,
+    mean_probabilities,
+    mix,
+    named,
+    probability_columns,
+)
 from cohortwatch.names import FOLD, LABEL, MODEL, PREDICTED, PROBABILITIES, STUDENT
 
 # Shares that named models get in each stage; what is left goes to the result of the stage before.

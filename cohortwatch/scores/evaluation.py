@@ -58,11 +58,15 @@ def accuracy() -> Column:
 
 
 def macro_f1_by(scored: DataFrame, *keys: str) -> DataFrame:
-    """``student_count``, ``macro_f1`` and ``accuracy`` of the labelled rows, per value of ``keys``."""
+    """``student_count``, ``macro_f1`` and ``accuracy`` of the labelled rows, by ``keys``."""
     return (
         blending.with_predicted_risk(scored.where(F.col(LABEL).isNotNull()))
         .groupBy(*keys)
-        .agg(F.count("*").alias("student_count"), macro_f1().alias("macro_f1"), accuracy().alias("accuracy"))
+        .agg(
+            F.count("*").alias("student_count"),
+            macro_f1().alias("macro_f1"),
+            accuracy().alias("accuracy"),
+        )
     )
 
 
@@ -119,16 +123,18 @@ def class_report(scored: DataFrame) -> DataFrame:
 
 def confusion_counts(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each model's nine pairs of true and predicted class, with their share of the true class."""
-    cells = [
-        F.struct(
+
+    def cell(actual: _ClassMetrics, predicted: int) -> Column:
+        students = _students(actual.risk, predicted)
+        return F.struct(
             F.lit(actual.risk).alias(LABEL),
             F.lit(predicted).alias(PREDICTED),
-            _students(actual.risk, predicted).alias("student_count"),
-            ratio_or_zero(_students(actual.risk, predicted), actual.support()).alias("share_of_class"),
+            students.alias("student_count"),
+            ratio_or_zero(students, actual.support()).alias("share_of_class"),
         )
-        for actual in _CLASSES
-        for predicted in RISK_CLASSES
-    ]
-    predictions = blending.with_predicted_risk(blending.labelled(blending.model_scores(scores), outcomes))
+
+    cells = [cell(actual, predicted) for actual in _CLASSES for predicted in RISK_CLASSES]
+    labelled = blending.labelled(blending.model_scores(scores), outcomes)
+    predictions = blending.with_predicted_risk(labelled)
     matrices = predictions.groupBy(MODEL).agg(F.array(*cells).alias("cells"))
     return matrices.select(MODEL, F.inline_outer("cells"))

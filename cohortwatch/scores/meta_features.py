@@ -24,8 +24,8 @@ def meta_features(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per scored student, with models in the order of their names.
 
     ``features`` holds each model's three probabilities, the student's equal blend standing in for
-    a model that did not score them. ``scaled_features`` is the same, robustly scaled on the labelled
-    students and null if there are none. ``hard_predictions`` holds each model's class.
+    a model that did not score them. ``scaled_features`` is the same, robustly scaled on the
+    labelled students and null if there are none. ``hard_predictions`` holds each model's class.
     """
     models = collect_values(scores.select(MODEL).distinct(), "models", _MAX_MODELS)
     by_model = F.array(*[F.array(*blending.model_or_blend(model)) for model in models])
@@ -40,10 +40,15 @@ def meta_features(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
     labelled = side_by_side.where(F.col(LABEL).isNotNull())
     scaled = F.lit(None).cast("array<double>")
     if not labelled.isEmpty():
-        scaled = RobustScaler.fit(labelled, features, len(models) * len(PROBABILITIES)).apply(features)
+        scaler = RobustScaler.fit(labelled, features, len(models) * len(PROBABILITIES))
+        scaled = scaler.apply(features)
     classes = F.transform("by_model", lambda model: likeliest_class(from_array(model)))
     return side_by_side.select(
-        STUDENT, LABEL, features.alias(FEATURES), scaled.alias(SCALED_FEATURES), classes.alias(HARD_PREDICTIONS)
+        STUDENT,
+        LABEL,
+        features.alias(FEATURES),
+        scaled.alias(SCALED_FEATURES),
+        classes.alias(HARD_PREDICTIONS),
     )
 
 

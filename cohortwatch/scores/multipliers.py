@@ -65,7 +65,8 @@ def holdout_check(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
         pair = (chosen.medium_percent, chosen.high_percent)
         others = {(point.medium_percent, point.high_percent): point for point in grids[held_out]}
         tuned, untuned = others[pair], others[100, 100]
-        rows.append((tuned_on, *pair, chosen.macro_f1, tuned.student_count, tuned.macro_f1, untuned.macro_f1))
+        on_other_half = (tuned.student_count, tuned.macro_f1, untuned.macro_f1)
+        rows.append((tuned_on, *pair, chosen.macro_f1, *on_other_half))
     schema = (
         "tuned_on string, medium_percent int, high_percent int, tuned_macro_f1 double, "
         "holdout_count long, holdout_macro_f1 double, untuned_macro_f1 double"
@@ -77,13 +78,14 @@ def _search_parts(
     scored: DataFrame, part: Column, parts: Sequence[Hashable], percents: Sequence[int]
 ) -> dict[Hashable, list[GridPoint]]:
     pairs = list(product(percents, repeat=2))
-    grid = [F.struct(F.lit(medium).alias("medium"), F.lit(high).alias("high")) for medium, high in pairs]
-    tried = scored.select("*", part.alias("part"), F.inline(F.array(*grid)))
+    grid = F.array(*[F.struct(*map(F.lit, pair)) for pair in pairs])
+    tried = scored.select("*", part.alias("part"), F.inline(grid).alias("medium", "high"))
     adjusted = apply_multipliers(tried, F.col("medium") / 100, F.col("high") / 100)
     results = {
         (row["part"], row["medium"], row["high"]): (row["macro_f1"], row["student_count"])
         for row in macro_f1_by(adjusted, "part", "medium", "high").collect()
     }
     return {
-        name: [GridPoint(*pair, *results.get((name, *pair), ())) for pair in pairs] for name in parts
+        name: [GridPoint(*pair, *results.get((name, *pair), ())) for pair in pairs]
+        for name in parts
     }

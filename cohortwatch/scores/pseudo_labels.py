@@ -53,7 +53,8 @@ def training_set(
 ) -> DataFrame:
     """The true labels plus, if there are enough, the pseudo-labels, with balanced class weights."""
     confident = confident_students(scores, outcomes, min_confidence)
-    guessed = materialize(confident.select(STUDENT, F.col(PSEUDO_LABEL).alias(LABEL)), "pseudo-labels")
+    guessed = confident.select(STUDENT, F.col(PSEUDO_LABEL).alias(LABEL))
+    guessed = materialize(guessed, "pseudo-labels")
     labels = outcomes.select(STUDENT, LABEL, F.lit("true").alias("label_source"))
     counts, guessed_counts = Counter(class_counts(labels)), Counter(class_counts(guessed))
     if guessed_counts.total() > too_few:

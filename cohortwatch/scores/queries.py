@@ -26,7 +26,8 @@ def _blend_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_averaged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's probabilities averaged over its folds, with class and confidence."""
     averaged = blending.model_scores(_scores(spark, data_dir))
-    return blending.with_predicted_risk(averaged.withColumn("confidence", confidence(probability_columns())))
+    rated = averaged.withColumn("confidence", confidence(probability_columns()))
+    return blending.with_predicted_risk(rated)
 
 
 def equal_blend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,11 @@ def multiplier_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro F1 of every pair of class multipliers, with the best one marked."""
     grid = multipliers.search(_blend_with_labels(spark, data_dir))
     best = multipliers.best_point(grid)
-    rows = [(point.medium_percent, point.high_percent, point.macro_f1, point is best) for point in grid]
-    return local_table(spark, rows, "medium_percent int, high_percent int, macro_f1 double, is_best boolean")
+    rows = [
+        (point.medium_percent, point.high_percent, point.macro_f1, point is best) for point in grid
+    ]
+    schema = "medium_percent int, high_percent int, macro_f1 double, is_best boolean"
+    return local_table(spark, rows, schema)
 
 
 def multiplier_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,17 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=has_text, timestampFormat=_INSTANT_FORMAT).csv(folder)
 
 
+def read_csv_as_found(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read files whose columns are not known in advance; an extra pass infers their types.
+
+    Empty fields and NA are null.
+    """
+    if not files.exists(spark, path):
+        raise MissingInputError(f"{path} does not exist")
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue="NA", emptyValue="NA")
+    return reader.csv(path, inferSchema=True, enforceSchema=False, mode="FAILFAST")
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
 ) -> DataFrame:
@@ -42,8 +53,8 @@ def read_csv(
     options = {**_DIALECT, "multiLine": line_breaks}
     header = spark.read.options(**options).csv(path).columns
     require_columns(path, header, schema.names)
-    as_delivered = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
-    rows = spark.read.options(**options, mode="FAILFAST", enforceSchema=False).csv(path, as_delivered)
+    fields = {name: StructField(name, StringType()) for name in header}
+    fields |= {field.name: field for field in schema}
+    reader = spark.read.options(**options, mode="FAILFAST", enforceSchema=False)
+    rows = reader.csv(path, StructType(list(fields.values())))
     return rows.select([blank_to_null(field).alias(field.name) for field in schema])

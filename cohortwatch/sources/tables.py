@@ -44,8 +44,9 @@ def read_scores_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFr
 
 def describe_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five delivered tables and give the size, gaps and variety of every column."""
-    profiles = [
-        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in DELIVERED_TABLES
-    ]
-    return reduce(DataFrame.unionByName, profiles).drop("min_value", "max_value")
+
+    def profile(name: str) -> DataFrame:
+        columns = profile_columns(read_table(spark, data_dir, name)).drop("min_value", "max_value")
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, DELIVERED_TABLES))

@@ -55,14 +55,15 @@ class WeeklyAttendance(Monitor):
     feed_schema = SCHEMAS["attendance_series"]
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/weeks", ["week_start", SUBJECT]))
+        weeks = KeyedTable(spark, f"{folder}/weeks", ["week_start", SUBJECT])
+        super().__init__(spark, folder, weeks)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        entries = counted_entries(feed).dropna(subset=SUBJECT).select(ENTRY, SUBJECT, VALUE, RECORDED_AT)
+        entries = counted_entries(feed).dropna(subset=SUBJECT)
         # Windows count from the epoch, a Thursday in UTC; four days later is Monday.
         week = F.window(RECORDED_AT, "7 days", startTime="4 days")
         return (
-            first_arrivals(entries, ENTRY)
+            first_arrivals(entries.select(ENTRY, SUBJECT, VALUE, RECORDED_AT), ENTRY)
             .groupBy(week["start"].alias("week_start"), SUBJECT)
             .agg(
                 F.count("*").alias("entry_count"),
@@ -85,7 +86,8 @@ class CurrentAttendance(Monitor):
     def transform(self, feed: DataFrame) -> DataFrame:
         lacks_slot = F.greatest(*[F.col(name).isNull() for name in SLOT])
         out_of_range = ~nan_to_null(F.col(VALUE)).between(0, 1)
-        return feed.withColumn("reason", F.when(lacks_slot, "bad_key").when(out_of_range, "bad_value"))
+        reason = F.when(lacks_slot, "bad_key").when(out_of_range, "bad_value")
+        return feed.withColumn("reason", reason)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.quarantine.append(batch.where(F.col("reason").isNotNull()), number)
@@ -114,8 +116,9 @@ class AttendanceStreaks(Monitor):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._entries.append(batch, number)
-        arrived = self._entries.read_batch(number)
-        touched = rows_with_keys(self._entries.read(), arrived.select(STUDENT, SEMESTER), F.col(ENTRY))
+        arrived = self._entries.read_batch(number).select(STUDENT, SEMESTER)
+        touched = rows_with_keys(self._entries.read(), arrived, F.col(ENTRY))
         self._semesters.append(semester_streaks(touched), number)
         students = self._semesters.read_batch(number).select(STUDENT)
-        self.table.append(chain_semesters(self._semesters.read().join(students, STUDENT, "left_semi")), number)
+        their_semesters = self._semesters.read().join(students, STUDENT, "left_semi")
+        self.table.append(chain_semesters(their_semesters), number)

@@ -20,17 +20,22 @@ from tests.support import NOON
 CROWDED = 1
 TRAIN_IDS, TEST_IDS, UNKNOWN_IDS = range(1, 41), range(41, 53), (-7, 2**62)
 
-_TEXTS = [None, "", " ", "nan", "NA", "Law", "law", "Law ", "É, \"x\"", "a\\", "two\r\nlines", "🙂", "￮"]
+_TEXTS = [
+    None, "", " ", "nan", "NA", "Law", "law", "Law ", "É, \"x\"", "a\\", "two\r\nlines", "🙂", "￮"
+]
 _SUBJECTS = [None, "", "Algebra", "algebra", "Algebra ", "Tech. `Writing`", "student_id", "🙂", "￮"]
 _SHARES = [0.0, 0.4, 0.5, 0.6, 0.74, 0.75, 0.9, 1.0, -1.0, 85.0]
 _WORDS = (
-    "not never very slightly happy Happy! (late) LATE, ill skill drop out no show on track the of a "
-    "I but ok. ... ?! été ÉTÉ x_1 42 🙂 🙂🙂 状态 doesn't é unsettled -- a.b"
+    "not never very slightly happy Happy! (late) LATE, ill skill drop out no show on track the of "
+    "a I but ok. ... ?! été ÉTÉ x_1 42 🙂 🙂🙂 状态 doesn't é unsettled -- a.b"
 ).split()
 _GAPS = [" ", " ", " ", "  ", "\t", "\r\n", "\xa0", " "]
 
 CUE_TERMS = [
-    *[(term, "risk") for term in ("late", "ill", "drop out", "no show", "unsettled", "a.b", "unused")],
+    *[
+        (term, "risk")
+        for term in ("late", "ill", "drop out", "no show", "unsettled", "a.b", "unused")
+    ],
     *[(term, "positive") for term in ("settled", "on track", "été")],
 ]
 STOP_WORDS = [("the",), ("of",), ("no",), ("but",), ("doesn",)]
@@ -79,7 +84,9 @@ def _sometimes_missing(rng: random.Random, value: float, odds: float) -> float |
 
 def _roster_row(rng: random.Random, student: int) -> tuple:
     odds = rng.choice([0, 0.2, 0.8, 1])
-    grades = [50.0] * 5 if student % 9 == 0 else [rng.choice([0.0, 40.0, rng.uniform(0, 100)]) for _ in range(5)]
+    grades = [50.0] * 5
+    if student % 9:
+        grades = [rng.choice([0.0, 40.0, rng.uniform(0, 100)]) for _ in grades]
     return (
         student,
         *rng.choices(_TEXTS, k=4),
@@ -102,8 +109,15 @@ def _attendance(rng: random.Random) -> list[tuple]:
         for _ in range(length):
             value = rng.choice([rng.random(), rng.choice(_SHARES)])
             value = {5: 0.1, 6: rng.uniform(0, 0.76), 12: 0.83}.get(student, value)
-            slot = (student, rng.choice([None, 1, 1, 2, 2, 4]), rng.choice([None, 1, 2]), rng.choice(_SUBJECTS))
-            recorded = NOON + timedelta(days=rng.choice([0, 6.5, 200, 514.5, 600]), microseconds=rng.choice([0, -1]))
+            slot = (
+                student,
+                rng.choice([None, 1, 1, 2, 2, 4]),
+                rng.choice([None, 1, 2]),
+                rng.choice(_SUBJECTS),
+            )
+            recorded = NOON + timedelta(
+                days=rng.choice([0, 6.5, 200, 514.5, 600]), microseconds=rng.choice([0, -1])
+            )
             rows.append((next(entry_ids), *slot, _sometimes_missing(rng, value, odds), recorded))
     return rows + rng.sample(rows, 20) + [(7, CROWDED, 1, 2, "Algebra", 0.3, NOON)] * 90
 
@@ -127,7 +141,9 @@ def _upload(rng: random.Random) -> list[tuple]:
         )
         for _ in range(300)
     ]
-    lines += [None, "", " ", ",,,,", "1,1,1,a", "1,1,1,a,1,", '1,1,1,"a,1', '1,1,1,"a"b,1', '"' * 20_001]
+    lines += [
+        None, "", " ", ",,,,", "1,1,1,a", "1,1,1,a,1,", '1,1,1,"a,1', '1,1,1,"a"b,1', '"' * 20_001
+    ]
     lines += ["student_id,semester,week,subject,attendance_pct"]
     return [(number, f"register_{number % 3}.csv", line) for number, line in enumerate(lines)]
 
@@ -135,28 +151,44 @@ def _upload(rng: random.Random) -> list[tuple]:
 def _notes(rng: random.Random) -> list[tuple]:
     def text() -> str | None:
         words = rng.choices(_WORDS, k=rng.choice([0, 1, 1, 2, 3, 12]))
-        return "".join(rng.choice(_GAPS) + word for word in words)[1:] if words else rng.choice([None, "", " \xa0"])
+        if not words:
+            return rng.choice([None, "", " \xa0"])
+        return "".join(rng.choice(_GAPS) + word for word in words)[1:]
 
-    authors = [CROWDED] * 60 + [2] * 25 + rng.choices([None, *TRAIN_IDS[5:], *TEST_IDS, *UNKNOWN_IDS], k=110)
+    authors = [CROWDED] * 60 + [2] * 25 + rng.choices(
+        [None, *TRAIN_IDS[5:], *TEST_IDS, *UNKNOWN_IDS], k=110
+    )
     written = [(student, text()) for student in authors]
     written += [(3, None)] * 20 + [(4, "the")] * 20 + [(5, "")]
-    written += [(CROWDED, "may drop"), (CROWDED, "out, not"), *[(CROWDED, "a")] * 20, (CROWDED, "happy")]
-    rows = [(3 * number, *note, NOON + timedelta(hours=rng.randrange(999))) for number, note in enumerate(written)]
+    written += [
+        (CROWDED, "may drop"), (CROWDED, "out, not"), *[(CROWDED, "a")] * 20, (CROWDED, "happy")
+    ]
+    rows = [
+        (3 * number, *note, NOON + timedelta(hours=rng.randrange(999)))
+        for number, note in enumerate(written)
+    ]
     return rows + rng.sample(rows, 8) + [(1, CROWDED, "track: very late on", NOON)] * 30
 
 
 def _scores(rng: random.Random) -> list[tuple]:
     def probabilities(student: int) -> tuple[float, ...]:
-        fixed = [(0.4, 0.4, 0.2), (0.0, 0.5, 0.5), (0.05, 0.1, 0.85), (1.0, 0.0, 0.0), (0.1, 0.9, 0.0)]
+        fixed = [
+            (0.4, 0.4, 0.2), (0.0, 0.5, 0.5), (0.05, 0.1, 0.85), (1.0, 0.0, 0.0), (0.1, 0.9, 0.0)
+        ]
         if student >= 60 or student % 5 == 0:
             return fixed[student // 5 % len(fixed)]
         odds = [rng.random() + (risk == student % 4 % 3) * 0.4 for risk in range(3)]
         return tuple(round(share / sum(odds), 4) for share in odds)
 
+    def folds(student: int) -> set[int]:
+        own = student % 4 + 1
+        return {own, rng.choice([1, *[own] * 9])} if student < 60 else {1, 2, 3}
+
+    models = ["boost_a", "boost_b", "Boost_a", "forest", "x.y"]
     rows = [
         (student, model, fold, *probabilities(student))
         for student in range(260)
-        for model in rng.sample(["boost_a", "boost_b", "Boost_a", "forest", "x.y"], rng.choice([1, 4, 5]))
-        for fold in ({student % 4 + 1, rng.choice([1, *[student % 4 + 1] * 9])} if student < 60 else range(1, 4))
+        for model in rng.sample(models, rng.choice([1, 4, 5]))
+        for fold in folds(student)
     ]
     return rows + rng.sample(rows, 40) + rows[:1] * 500

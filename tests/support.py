@@ -65,7 +65,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     inexact = (pa.types.is_floating, pa.types.is_list)
-    order = [(f.name, "ascending") for f in actual.schema if not any(test(f.type) for test in inexact)]
+    order = [
+        (f.name, "ascending") for f in actual.schema if not any(test(f.type) for test in inexact)
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
@@ -102,7 +104,9 @@ def assert_valid_scores(scored: pa.Table) -> None:
     np.testing.assert_array_equal(probabilities.argmax(axis=1), scored[PREDICTED])
 
 
-def assert_within_ranks(estimate: float | None, values: np.ndarray, level: float, error: float) -> None:
+def assert_within_ranks(
+    estimate: float | None, values: np.ndarray, level: float, error: float
+) -> None:
     """The estimate lies between the exact quantiles ``error`` below and above ``level``."""
     if len(values) == 0:
         assert estimate is None

@@ -27,7 +27,9 @@ SERIES = {
         {"att_max_streak": 1, "att_count": 2, "att_pct_below_75": 2 / 3, "att_trend": None},
     ),
     "NaN is not perfect": ([math.nan, 1.0], {"att_pct_perfect": 0.5, "att_max": 1.0}),
-    "three values": ([0.3, 0.6, 0.9], {"att_early": 0.6, "att_recent_vs_early": 0, "att_trend": 0.3}),
+    "three values": (
+        [0.3, 0.6, 0.9], {"att_early": 0.6, "att_recent_vs_early": 0, "att_trend": 0.3}
+    ),
     "only rising": ([1.0, 2.0, 3.0, 4.0], {"att_roll_drop": 1.0, "att_mid_dip": 0, "att_q10": 1.3}),
     "six values": ([1.0, 2.0, 3.0, 4.0, 5.0, 6.0], {"att_mid_dip": 0.5, "att_recent": 4.5}),
     "a drop across a gap": ([1.0, 0.8, None, 0.4, 0.2], {"att_roll_drop": -0.6, "att_early": None}),
@@ -59,9 +61,14 @@ def test_features_of_a_known_series(features_by_case, case):
 
 
 def test_an_empty_first_semester_is_not_replaced(spark):
-    rows = [(1, 1, 1, 1, "Law", None, NOON), (2, 1, 2, 1, "Law", 0.9, NOON), (3, 1, 3, 1, "Law", 0.1, NOON)]
+    rows = [
+        (1, 1, 1, 1, "Law", None, NOON),
+        (2, 1, 2, 1, "Law", 0.9, NOON),
+        (3, 1, 3, 1, "Law", 0.1, NOON),
+    ]
     features = build_features(input_table(spark, "attendance_series", rows)).first()
-    assert (features.att_first_sem, features.att_sem_decline, features.att_is_declining) == (None, None, 0)
+    assert features.att_first_sem is None and features.att_sem_decline is None
+    assert features.att_is_declining == 0
 
 
 def test_an_empty_log_gives_empty_results(odd_log):
@@ -85,7 +92,9 @@ def test_chained_semesters_give_the_streaks_of_the_whole_series(odd_log):
 
 
 def test_sketched_quantiles_are_within_a_hundredth_of_the_ranks(spark, odd_log):
-    huge = spark.range(50_000).select(F.lit(77_777).alias("student_id"), F.randn(1).alias("attendance_pct"))
+    huge = spark.range(50_000).select(
+        F.lit(77_777).alias("student_id"), F.randn(1).alias("attendance_pct")
+    )
     log = odd_log.unionByName(huge, allowMissingColumns=True)
     values = log.toPandas().groupby("student_id")["attendance_pct"]
     for student, row in by_student(levels.approximate_quantiles(log)).items():
@@ -105,14 +114,25 @@ def test_sketched_student_counts_are_close_and_blind_to_repeats(spark):
     algebra, law = sorted(subjects.approximate_students_at_risk(log).collect())
     assert law == (1, "Law", 3, 3, 0)
     np.testing.assert_allclose(algebra[2:], (299_997, 299_997, 30_000), rtol=0.05)
-    repeated, _ = sorted(subjects.approximate_students_at_risk(log.union(log).repartition(5)).collect())
+    repeated, _ = sorted(
+        subjects.approximate_students_at_risk(log.union(log).repartition(5)).collect()
+    )
     assert repeated[3:] == algebra[3:]
 
 
 def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     # Made up for the test: one line for each way a register file goes wrong.
-    lines = ['007,1,2,"Studio ""B""",NA', "7,1,2,Law", '7,1,2,La"w,1', "7,IV,2,Law,85%", "7,1,2,Law,1.01", ""]
-    upload = input_table(spark, "attendance_upload", [(n, "a.csv", line) for n, line in enumerate(lines)])
+    lines = [
+        '007,1,2,"Studio ""B""",NA',
+        "7,1,2,Law",
+        '7,1,2,La"w,1',
+        "7,IV,2,Law,85%",
+        "7,1,2,Law,1.01",
+        "",
+    ]
+    upload = input_table(
+        spark, "attendance_upload", [(n, "a.csv", line) for n, line in enumerate(lines)]
+    )
     loaded = load_upload(upload, str(tmp_path))
     assert loaded.valid.collect() == [(0, "a.csv", 7, 1, 2, 'Studio "B"', None)]
     assert [(row.status, row.raw_line) for row in sorted(loaded.quarantine.collect())] == list(
@@ -123,7 +143,8 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
 
 
 def test_merging_an_upload_twice_changes_nothing(spark, odd_dir, odd_log, tmp_path):
-    upload, register = read_table(spark, odd_dir, "attendance_upload"), Register(spark, str(tmp_path))
+    upload = read_table(spark, odd_dir, "attendance_upload")
+    register = Register(spark, str(tmp_path))
     register.initialise(odd_log)
     register.merge(upload)
     once = register.read().toArrow()
@@ -134,8 +155,13 @@ def test_merging_an_upload_twice_changes_nothing(spark, odd_dir, odd_log, tmp_pa
 
 
 def test_a_refresh_writes_only_its_students_and_can_be_repeated(spark, odd_log, tmp_path):
-    late = [(11, 2, 1, 1, "Law", 0.1, NOON), (12, 500, 1, 1, "Law", 0.2, NOON), (13, None, 1, 1, "Law", 0.2, NOON)]
-    increment, store = input_table(spark, "attendance_series", late), AttendanceFeatureStore(spark, str(tmp_path))
+    late = [
+        (11, 2, 1, 1, "Law", 0.1, NOON),
+        (12, 500, 1, 1, "Law", 0.2, NOON),
+        (13, None, 1, 1, "Law", 0.2, NOON),
+    ]
+    increment = input_table(spark, "attendance_series", late)
+    store = AttendanceFeatureStore(spark, str(tmp_path))
     store.initialise(odd_log)
     store.refresh(odd_log, increment)
     written = store.table.read_batch(1).select("student_id", "change_kind")

@@ -33,7 +33,9 @@ def flattened(rows) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_the_matrix_is_the_three_feature_tables_joined_imputed_and_scaled(spark, request, tmp_path, tables):
+def test_the_matrix_is_the_three_feature_tables_joined_imputed_and_scaled(
+    spark, request, tmp_path, tables
+):
     data_dir = request.getfixturevalue(tables)
     joined = flattened(roster_features(spark, data_dir))
     for part in (attendance_features, note_features):
@@ -47,7 +49,8 @@ def test_the_matrix_is_the_three_feature_tables_joined_imputed_and_scaled(spark,
 
     low, median, high = np.quantile(matrix[labelled], [0.25, 0.5, 0.75], axis=0)
     expected = (matrix - median) / np.where(high - low < 1e-12, 1, high - low)
-    scaled = flattened(queries.scaled_feature_vectors(spark, data_dir, str(tmp_path))).drop(columns=KEYS)
+    vectors = queries.scaled_feature_vectors(spark, data_dir, str(tmp_path))
+    scaled = flattened(vectors).drop(columns=KEYS)
     np.testing.assert_allclose(scaled, expected, atol=1e-6)
     names = json.loads((tmp_path / "feature_names.json").read_text())
     assert len(names) == scaled.shape[1] and names[:87] == list(matrix.columns[:87])
@@ -59,7 +62,9 @@ def test_csv_files_give_the_same_features_as_tables(spark, small_dir, tmp_path):
         rows = read_table(spark, small_dir, name).replace("", None)
         write_csv(rows, str(tmp_path / "csv" / f"{name}.csv"))
         rows.write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
-    from_csv, from_tables = (queries.feature_matrix(spark, str(tmp_path / kind)) for kind in ("csv", "tables"))
+    from_csv, from_tables = (
+        queries.feature_matrix(spark, str(tmp_path / kind)) for kind in ("csv", "tables")
+    )
     assert_same_rows(from_csv, from_tables)
 
 
@@ -75,20 +80,28 @@ class TestSavedModel:
         """Everyone's scores from the model as it came out of training."""
         model = train_model(spark, small_dir, model_dir, Forest(rounds=50))
         records = Records.read(spark, small_dir)
-        return model.score(records.rosters, model.recipe.histories(records.attendance, records.notes))
+        return model.score(
+            records.rosters, model.recipe.histories(records.attendance, records.notes)
+        )
 
     def test_loading_changes_no_score(self, spark, small_dir, model_dir, before_saving, tmp_path):
         scored = score_students(spark, small_dir, model_dir, str(tmp_path))
         assert_same_rows(scored.drop("held_out"), before_saving)
 
-    def test_a_score_depends_on_the_students_own_rows_only(self, spark, small_dir, model_dir, before_saving):
+    def test_a_score_depends_on_the_students_own_rows_only(
+        self, spark, small_dir, model_dir, before_saving
+    ):
         model, records = RiskModel.load(spark, model_dir), Records.read(spark, small_dir)
         untouched = F.col("student_id") % 2 == 0
 
         def unseen(rows, name):
-            return rows.withColumn(name, F.when(untouched, F.col(name)).otherwise("never seen before"))
+            return rows.withColumn(
+                name, F.when(untouched, F.col(name)).otherwise("never seen before")
+            )
 
-        histories = model.recipe.histories(unseen(records.attendance, "subject"), unseen(records.notes, "note_text"))
+        histories = model.recipe.histories(
+            unseen(records.attendance, "subject"), unseen(records.notes, "note_text")
+        )
         scored = model.score(unseen(records.rosters, "programme"), histories)
         assert_valid_scores(scored.toArrow())
         assert_same_rows(scored.where(untouched), before_saving.where(untouched))
@@ -96,15 +109,19 @@ class TestSavedModel:
     @pytest.mark.usefixtures("before_saving")
     def test_held_out_students_do_not_shape_the_codes(self, spark, small_dir, model_dir):
         held_out = spark.read.parquet(f"{model_dir}/held_out")
-        learners = read_table(spark, small_dir, "students_train").join(held_out, "student_id", "left_anti")
+        labelled = read_table(spark, small_dir, "students_train")
+        learners = labelled.join(held_out, "student_id", "left_anti")
         codes = RiskModel.load(spark, model_dir).recipe.codes.table
         districts = codes.where("coded_attribute = 'home_district'")
         assert districts.count() == learners.select("home_district").distinct().count()
 
-    def test_streamed_scores_equal_batch_scores(self, spark, small_dir, model_dir, before_saving, tmp_path):
+    def test_streamed_scores_equal_batch_scores(
+        self, spark, small_dir, model_dir, before_saving, tmp_path
+    ):
         arriving, feed = read_table(spark, small_dir, "students_test"), str(tmp_path / "feed")
         for remainder in (0, 1):
-            arriving.where(F.col("student_id") % 2 == remainder).repartition(2).write.parquet(feed, "append")
+            half = arriving.where(F.col("student_id") % 2 == remainder)
+            half.repartition(2).write.parquet(feed, "append")
             monitor = RiskScores(spark, str(tmp_path / "monitor"), model_dir, small_dir)
             streamed = monitor.catch_up(feed, files_per_batch=1)
         assert monitor.table.numbers() == [0, 1, 2, 3]

@@ -53,7 +53,9 @@ def test_all_base_models_learn_and_differ(spark, medium_dir):
     assert len({round(pc.sum(rows["p_low"]).as_py(), 6) for rows in by_model.values()}) == 7
     assert len(report.sections["fold_macro_f1"]) == 70
     for line in report.sections["model_macro_f1"]:
-        assert line["macro_f1"] == pytest.approx(macro_f1(by_model[line["model_name"]].filter(HAS_LABEL)))
+        assert line["macro_f1"] == pytest.approx(
+            macro_f1(by_model[line["model_name"]].filter(HAS_LABEL))
+        )
         assert line["macro_f1"] > 0.62
 
 
@@ -71,7 +73,9 @@ def test_both_searches_list_every_trial_and_mark_their_best(spark, medium_dir):
 def test_retraining_on_pseudo_labels_stays_accurate(spark, medium_dir):
     refined = queries.pseudo_label_retrain(spark, medium_dir).toArrow()
     assert len(refined) == LABELLED + UNLABELLED
-    np.testing.assert_array_equal(to_matrix(refined["p_final"]).argmax(axis=1), refined["predicted_risk"])
+    np.testing.assert_array_equal(
+        to_matrix(refined["p_final"]).argmax(axis=1), refined["predicted_risk"]
+    )
     assert macro_f1(refined.filter(HAS_LABEL)) > 0.62
 
 
@@ -91,12 +95,17 @@ def test_the_stack_is_about_as_good_as_the_plain_average(spark, medium_dir):
 
 
 def test_synthetic_students_come_from_near_neighbours_in_the_scaled_features(spark, medium_dir):
-    scaled = scaled_feature_vectors(spark, medium_dir).toArrow().filter(HAS_LABEL).sort_by("student_id")
+    everyone = scaled_feature_vectors(spark, medium_dir).toArrow()
+    scaled = everyone.filter(HAS_LABEL).sort_by("student_id")
     vectors = np.hstack([to_matrix(scaled["features"]), to_matrix(scaled["topic_features"])])
     labels = np.asarray(scaled["dropout_risk"])
     synthetic = queries.minority_oversample(spark, medium_dir).toArrow()
-    bases, others = (np.searchsorted(scaled["student_id"], synthetic[name]) for name in ("base_id", "neighbour_id"))
-    between = vectors[bases] + np.asarray(synthetic["gap"])[:, None] * (vectors[others] - vectors[bases])
+    bases, others = (
+        np.searchsorted(scaled["student_id"], synthetic[name])
+        for name in ("base_id", "neighbour_id")
+    )
+    gaps = np.asarray(synthetic["gap"])[:, None]
+    between = vectors[bases] + gaps * (vectors[others] - vectors[bases])
     np.testing.assert_allclose(to_matrix(synthetic["features"]), between, rtol=1e-9, atol=1e-9)
     assert len(set(np.bincount([*labels, *synthetic["dropout_risk"].to_pylist()]))) == 1
     for base, other in zip(bases, others, strict=True):
@@ -120,7 +129,8 @@ def test_the_whole_run_writes_an_accurate_submission_and_its_report(spark, mediu
     assert_valid_scores(scored)
     assert len(scored) == LABELLED + UNLABELLED
     written = spark.read.csv(str(tmp_path / "submission"), header=True, inferSchema=True)
-    answers = scored.filter(~HAS_LABEL).select(["student_id", "predicted_risk"]).to_pydict().values()
+    unlabelled = scored.filter(~HAS_LABEL)
+    answers = unlabelled.select(["student_id", "predicted_risk"]).to_pydict().values()
     assert sorted(written.collect()) == sorted(zip(*answers, strict=True))
 
     report = json.loads((tmp_path / "report.json").read_text())

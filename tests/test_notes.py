@@ -40,7 +40,9 @@ def lexicon(spark):
 
 
 def test_text_statistics_of_known_documents(spark):
-    rows = by_student(text_statistics(documents_of(spark, ["Hi! Ok? Yes."], [None], ["Ⅷ\xa0🙂", "🙂"])))
+    rows = by_student(
+        text_statistics(documents_of(spark, ["Hi! Ok? Yes."], [None], ["Ⅷ\xa0🙂", "🙂"]))
+    )
     assert rows[0][1:] == pytest.approx((3, 12, 3, 10 / 3, 3, 1, 1, 1, 0.25))
     assert set(rows[1][1:]) == {0}
     assert rows[2][1:] == pytest.approx((3, 5, 1, 1, 2, 2 / 3, 0, 0, 0.2))
@@ -48,16 +50,20 @@ def test_text_statistics_of_known_documents(spark):
 
 def test_cues_count_once_inside_words_and_across_notes(spark):
     cues = CueTerms(risk=["slip", "slipping", "drop out", "unsettled"], positive=["settled"])
-    documents = documents_of(spark, ["SLIPPING, slipping"], ["may drop", "out"], ["drop", "", "out"], ["unsettled"])
+    documents = documents_of(
+        spark, ["SLIPPING, slipping"], ["may drop", "out"], ["drop", "", "out"], ["unsettled"]
+    )
     counts = [row[1:3] for row in sorted(cue_counts(documents, cues).collect())]
     assert counts == [(2, 0), (1, 0), (0, 0), (1, 1)]
 
 
 def test_boosters_and_negators_reach_three_words(spark, lexicon):
-    texts = [["Not very happy!"], ["not", "one two", "happy"], ["not one two three happy"], ["very late"]]
+    texts = [
+        ["Not very happy!"], ["not", "one two", "happy"], ["not one two three happy"], ["very late"]
+    ]
     rows = sorted(sentiment(documents_of(spark, *texts), lexicon).collect())
     expected = [2.7 * -0.75, 2.4 * -0.75, 2.4, -1.5]
-    assert [row.sent_compound for row in rows] == pytest.approx([compound(total) for total in expected])
+    assert [row.sent_compound for row in rows] == pytest.approx(list(map(compound, expected)))
 
 
 class TestFullRules:
@@ -116,7 +122,9 @@ class TestFullRules:
         assert np.corrcoef(pairs, rowvar=False)[0, 1] > 0.9
 
 
-@pytest.mark.parametrize(("tables", "size"), [("medium_dir", 500), ("medium_dir", 5), ("odd_dir", 10_000)])
+@pytest.mark.parametrize(
+    ("tables", "size"), [("medium_dir", 500), ("medium_dir", 5), ("odd_dir", 10_000)]
+)
 def test_screened_terms_are_the_exactly_counted_ones(spark, request, tables, size):
     data_dir = request.getfixturevalue(tables)
     documents = Documents.of(read_table(spark, data_dir, "counsellor_notes"))
@@ -140,7 +148,8 @@ class TestTopics:
         strengths = np.linalg.svd(weights, compute_uv=False)[:kept]
 
         listed = queries.note_topic_terms(spark, data_dir).toPandas()
-        basis = listed.pivot(index="term", columns="component", values="loading").loc[weights.columns].to_numpy()
+        by_term = listed.pivot(index="term", columns="component", values="loading")
+        basis = by_term.loc[weights.columns].to_numpy()
         np.testing.assert_allclose(listed.groupby("component")["singular_value"].max(), strengths)
         np.testing.assert_allclose(basis.T @ basis, np.eye(kept), atol=1e-9)
         np.testing.assert_allclose(np.linalg.norm(weights @ basis, axis=0), strengths)
@@ -162,6 +171,11 @@ class TestTopics:
 @pytest.mark.usefixtures("any_plan")
 def test_the_feature_row_holds_the_separate_results(spark, odd_dir):
     features = queries.note_features(spark, odd_dir).toArrow()
-    for part in (queries.note_sentiment, queries.note_text_stats, queries.note_cue_counts, queries.note_topics):
+    for part in (
+        queries.note_sentiment,
+        queries.note_text_stats,
+        queries.note_cue_counts,
+        queries.note_topics,
+    ):
         expected = part(spark, odd_dir)
         assert_same_rows(features.select(expected.columns), expected)

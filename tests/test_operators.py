@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch import limits
 from cohortwatch.operators import folds
-from cohortwatch.operators.groups import lookup_join, rows_with_keys, split_by_size
+from cohortwatch.operators.groups import lookup_join, recombine, rows_with_keys, split_by_size
 from cohortwatch.operators.matrices import sum_arrays
 from cohortwatch.operators.ordered import OrderedGroups
 from cohortwatch.operators.quantiles import exact_quantiles
@@ -29,6 +29,27 @@ def test_only_groups_beyond_the_limit_are_large(spark):
     assert split_by_size(rows, ["key"]).large is None
 
 
+def test_a_dominant_key_is_found_without_counting_every_key(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(1_500_000).select(key.alias("key"))
+    groups = split_by_size(rows, ["key"])
+    assert groups.large.groupBy("key").count().collect() == [(-1, 500_000)]
+    assert groups.small.count() == 1_000_000
+
+
+def test_recombined_parts_do_not_pass_for_partitioned(spark):
+    small, large = (spark.range(start, start + 100).repartition(4, "id") for start in (0, 100))
+    assert recombine(small, large).rdd.getNumPartitions() == 8
+
+
+def test_a_join_side_is_broadcast_only_within_both_bounds(spark):
+    many, bulky = spark.range(50_000), spark.range(40).select(F.repeat(F.lit("x"), 1 << 20))
+    assert JoinSide(many).is_small
+    assert not JoinSide(bulky.toDF("text")).is_small
+    with session_settings(spark, {limits.BROADCAST_ROWS: 49_999}):
+        assert not JoinSide(many).is_small
+
+
 @pytest.mark.usefixtures("any_plan")
 def test_ordered_groups_match_a_walk_along_each_group(spark):
     rng = random.Random(1)
@@ -39,7 +60,11 @@ def test_ordered_groups_match_a_walk_along_each_group(spark):
         None: list(range(20)),
         "short": [None, 3],
     }
-    rows = [(key, 7 * step, value) for key, values in series.items() for step, value in enumerate(values)]
+    rows = [
+        (key, 7 * step, value)
+        for key, values in series.items()
+        for step, value in enumerate(values)
+    ]
     table = local_table(spark, rng.sample(rows, len(rows)), "key string, step int, value int")
     result = (
         OrderedGroups.of(split_by_size(table, ["key"]), ["step"])
@@ -101,7 +126,9 @@ def test_lookups_keep_every_fact_of_a_crowded_key_once(spark):
     codes = {"hot": 1, None: 2, "rare": 3, "unused": 4}
     lookup = local_table(spark, codes.items(), "key string, code int")
     joined = lookup_join(facts, JoinSide(lookup), ["key"], F.col("id"))
-    assert sorted(joined.collect()) == [(place, key, codes.get(key)) for place, key in enumerate(keys)]
+    assert sorted(joined.collect()) == [
+        (place, key, codes.get(key)) for place, key in enumerate(keys)
+    ]
     assert rows_with_keys(facts, lookup.select("key"), F.col("id")).count() == 141
 
 

@@ -45,7 +45,11 @@ def test_neighbours_are_found_whatever_the_shape_of_the_class(spark, monkeypatch
     found = neighbours.nearest_neighbours(students, {1: len(vectors)}, 5, cell_rows=50).collect()
     assert len(found) == len(vectors)
     assert all(len({*others} - {student}) == 5 for student, others in found)
-    hits = [nearer_students(vectors, student, other) < 5 for student, others in found for other in others]
+    hits = [
+        nearer_students(vectors, student, other) < 5
+        for student, others in found
+        for other in others
+    ]
     assert np.mean(hits) > 0.95
 
 
@@ -63,7 +67,8 @@ def test_synthetic_students_lie_between_near_classmates(spark):
         assert nearer_students(vectors[200:230], row.base_id - 200, row.neighbour_id - 200) < 5
         assert row.features == pytest.approx(base + row.gap * (neighbour - base))
     assert len({row.base_id for row in rows}) > 25
-    assert np.quantile([row.gap for row in rows], [0, 0.5, 1]) == pytest.approx([0, 0.5, 1], abs=0.1)
+    gaps = [row.gap for row in rows]
+    assert np.quantile(gaps, [0, 0.5, 1]) == pytest.approx([0, 0.5, 1], abs=0.1)
     assert_same_rows(synthetic_students(students.repartition(5)), synthetic)
 
 

@@ -14,25 +14,33 @@ from tests.support import assert_within_ranks, by_student
 
 
 def test_roles_follow_types_first_and_names_second(spark):
-    schema = "student_id long, grade_band string, Final_CGPA double, attend_score int, Attended int, age int"
+    schema = (
+        "student_id long, grade_band string, Final_CGPA double, "
+        "attend_score int, Attended int, age int"
+    )
     roles = [role_of(field) for field in local_table(spark, [], schema).schema]
     assert roles == ["id", "category", "grade", "grade", "attendance", "numeric"]
 
 
 def test_features_adapt_to_the_columns_of_another_college(spark):
     rows = [(1, 10.0, math.nan, 30, True), (2, None, None, None, None), (3, 0.1, 0.1, None, False)]
-    roster = local_table(spark, rows, "student_id long, `gpa.1` double, gpa2 double, marks int, hostel boolean")
+    roster = local_table(
+        spark, rows, "student_id long, `gpa.1` double, gpa2 double, marks int, hostel boolean"
+    )
     features = build_features(combine(roster))
     students = by_student(features)
     assert "risk_score" not in features.columns
-    assert (students[1].grade_trend, students[1].grade_median, students[1].grade_improving) == (20, 20, 1)
-    assert (students[2].grade_mean, students[2].grade_std, students[2].grade_failing_count) == (None, 0, 0)
+    rising, ungraded = students[1], students[2]
+    assert (rising.grade_trend, rising.grade_median, rising.grade_improving) == (20, 20, 1)
+    assert (ungraded.grade_mean, ungraded.grade_std, ungraded.grade_failing_count) == (None, 0, 0)
     assert students[3].grade_improving == 0
 
 
 def test_alignment_adds_zeros_drops_extras_and_keeps_gaps(spark):
     training = local_table(spark, [], "student_id long, age int, income double, town string")
-    drifted = local_table(spark, [("x", None, 1, 7)], "town string, age long, batch int, student_id int")
+    drifted = local_table(
+        spark, [("x", None, 1, 7)], "town string, age long, batch int, student_id int"
+    )
     aligned = align(drifted, training.schema)
     assert aligned.dtypes == training.dtypes
     assert aligned.collect() == [(7, None, 0.0, "x")]
@@ -60,7 +68,8 @@ def test_sketched_quartiles_are_within_a_thousandth_of_the_ranks(spark, request,
 
 def test_every_labelled_student_gets_both_folds(spark, medium_dir):
     dealt = queries.stratified_folds(spark, medium_dir).toPandas()
-    assert dealt["student_id"].nunique() == len(dealt) == read_table(spark, medium_dir, "students_train").count()
+    labelled = read_table(spark, medium_dir, "students_train")
+    assert dealt["student_id"].nunique() == len(dealt) == labelled.count()
     for name, count in (("fold", 10), ("tuning_fold", 5)):
         sizes = dealt.groupby(["dropout_risk", name]).size().unstack()
         assert list(sizes.columns) == list(range(1, count + 1))

@@ -21,7 +21,9 @@ def test_ties_go_to_the_lowest_class(spark):
 
 
 def test_a_class_never_seen_still_counts_in_macro_f1(spark):
-    scored = local_table(spark, [(0, 1.0, 0.0, 0.0), (1, 0.0, 1.0, 0.0), (None, 0.0, 0.0, 1.0)], SCORED)
+    scored = local_table(
+        spark, [(0, 1.0, 0.0, 0.0), (1, 0.0, 1.0, 0.0), (None, 0.0, 0.0, 1.0)], SCORED
+    )
     assert evaluation.macro_f1_by(scored).first() == pytest.approx((2, 2 / 3, 1))
 
 
@@ -36,7 +38,8 @@ def test_jobs_cope_with_nobody_being_labelled(spark):
     nobody = input_table(spark, "prior_outcomes", [])
     assert meta_features(scores, nobody).collect() == [(1, None, [0.2, 0.3, 0.5], None, [2])]
     assert fold_scaler_statistics(scores, nobody).isEmpty()
-    assert [row[1:] for row in multipliers.holdout_check(scores, nobody).collect()] == [(90, 90, 0, 0, 0, 0)] * 2
+    halves = multipliers.holdout_check(scores, nobody).collect()
+    assert [row[1:] for row in halves] == [(90, 90, 0, 0, 0, 0)] * 2
     report = evaluation.class_report(blending.labelled(scores, nobody)).collect()
     assert [row[1:] for row in report] == [(0, 0, 0, 0)] * 6
 
@@ -44,7 +47,9 @@ def test_jobs_cope_with_nobody_being_labelled(spark):
 def test_a_fold_with_no_other_scores_has_no_scaler(spark):
     scores = input_table(spark, "prior_scores", [(1, "forest", 4, 0.2, 0.3, 0.5)])
     statistics = fold_scaler_statistics(scores, input_table(spark, "prior_outcomes", [(1, 0)]))
-    assert sorted(statistics.collect()) == [(4, "forest", risk, 0, None, None, None, None) for risk in range(3)]
+    assert sorted(statistics.collect()) == [
+        (4, "forest", risk, 0, None, None, None, None) for risk in range(3)
+    ]
 
 
 @pytest.mark.parametrize(("confident", "added"), [(100, 0), (101, 101)])
@@ -68,11 +73,14 @@ class TestSubmission:
         report = json.loads((tmp_path / "report.json").read_text())
         assert report["submission"]["rows"] == 200
         assert report["multipliers"]["medium_percent"] in multipliers.PERCENTS
+        assert len(list(tmp_path.glob("earlier_submissions/*/_SUCCESS"))) == 1
 
     def test_other_files_are_never_overwritten(self, spark, tmp_path):
         letter = tmp_path / "submission" / "letter.txt"
         letter.parent.mkdir()
         letter.write_text("keep me")
         with pytest.raises(FileExistsError):
-            write_submission(input_table(spark, "submission_template", [(1, 0)]), str(tmp_path), Report())
+            write_submission(
+                input_table(spark, "submission_template", [(1, 0)]), str(tmp_path), Report()
+            )
         assert letter.exists()

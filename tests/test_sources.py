@@ -4,9 +4,8 @@ import math
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
 
 from cohortwatch.operators.profiling import profile_columns
 from cohortwatch.operators.small_tables import local_table
@@ -32,7 +31,9 @@ class TestCsv:
     def round_trip(self, spark, tmp_path, rows):
         table = local_table(spark, rows, "id long, text string, number double, instant timestamp")
         write_csv(table, str(tmp_path / "table"))
-        return sorted(table.collect()), sorted(read_csv(spark, str(tmp_path / "table"), table.schema).collect())
+        return sorted(table.collect()), sorted(
+            read_csv(spark, str(tmp_path / "table"), table.schema).collect()
+        )
 
     @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
     def test_everything_survives_a_round_trip(self, spark, tmp_path, zone):
@@ -45,7 +46,9 @@ class TestCsv:
         assert loaded == written
 
     def test_empty_text_and_nan_load_as_missing(self, spark, tmp_path):
-        _, loaded = self.round_trip(spark, tmp_path, [(1, "", math.nan, None), (2, None, None, None)])
+        _, loaded = self.round_trip(
+            spark, tmp_path, [(1, "", math.nan, None), (2, None, None, None)]
+        )
         assert loaded == [(1, None, None, None), (2, None, None, None)]
 
     def test_columns_are_matched_by_name(self, spark, tmp_path):
@@ -66,14 +69,17 @@ class TestCsv:
 
 
 def test_profile_tells_large_ids_and_close_instants_apart(spark):
-    rows = [(2**62, "🙂a", NOON), (2**62 + 1, "🙂a", NOON + timedelta(microseconds=1)), (None, "", None)]
+    rows = [
+        (2**62, "🙂a", NOON), (2**62 + 1, "🙂a", NOON + timedelta(microseconds=1)), (None, "", None)
+    ]
     table = local_table(spark, rows, "id long, text string, instant timestamp")
     assert sorted(profile_columns(table).collect()) == [
         ("id", 1, 3, 1, 2, None, 2.0**62, 2.0**62),
         ("instant", 3, 3, 1, 2, None, None, None),
         ("text", 2, 3, 0, 2, 4, None, None),
     ]
-    assert profile_columns(table.select("text").limit(0)).collect() == [("text", 1, 0, 0, 0, 0, None, None)]
+    empty = table.select("text").limit(0)
+    assert profile_columns(empty).collect() == [("text", 1, 0, 0, 0, 0, None, None)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -108,7 +114,9 @@ class TestBatchLog:
     def test_upserts_give_the_same_rows_with_and_without_compaction(
         self, spark, tmp_path, precedence, expected
     ):
-        batches = [[("a", 5), ("b", 5), (None, 5)], [("b", 9), (None, 7)], [("a", 1), ("b", 2), (None, 3)]]
+        batches = [
+            [("a", 5), ("b", 5), (None, 5)], [("b", 9), (None, 7)], [("a", 1), ("b", 2), (None, 3)]
+        ]
         for compacts in (False, True):
             table = KeyedTable(spark, str(tmp_path / str(compacts)), ["key"], precedence)
             for rows in batches:

@@ -1,4 +1,4 @@
-"""Each monitor gets the odd tables in shuffled deliveries, and is stopped and crashed on the way."""
+"""Each monitor gets the odd tables in shuffled deliveries, and stops and crashes on the way."""
 
 from __future__ import annotations
 
@@ -72,7 +72,8 @@ def test_late_entries_repair_the_streaks(log, tmp_path):
 def test_weeks_start_on_monday_in_utc_and_count_each_entry_once(spark, log, tmp_path):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         weeks = follow(attendance.WeeklyAttendance, log, tmp_path).read()
-    entries = log.dropna(subset=["student_id", "subject"]).toArrow().to_pandas().drop_duplicates("entry_id")
+    named = log.dropna(subset=["student_id", "subject"])
+    entries = named.toArrow().to_pandas().drop_duplicates("entry_id")
     day = entries["recorded_at"].dt.floor("D")
     entries["week_start"] = day - pd.to_timedelta(day.dt.weekday, unit="D")
     expected = entries.groupby(["week_start", "subject"], as_index=False)["attendance_pct"].agg(
@@ -98,6 +99,11 @@ def test_cues_are_counted_once_per_note(spark, odd_dir, tmp_path):
     cues = CueTerms.from_table(read_table(spark, odd_dir, "cue_terms"))
     seen = follow(lambda session, folder: RiskCues(session, folder, cues), notes, tmp_path).read()
     distinct = notes.dropna().toArrow().to_pandas().drop_duplicates("note_id")
-    distinct["term"] = [[term for term in cues.risk if term in text.lower()] for text in distinct["note_text"]]
-    sightings = distinct.explode("term").groupby(["student_id", "term"], as_index=False)["written_at"]
-    assert_same_rows(seen, as_table(sightings.agg(note_count="size", first_seen="min", last_seen="max"), seen))
+    distinct["term"] = [
+        [term for term in cues.risk if term in text.lower()] for text in distinct["note_text"]
+    ]
+    by_term = distinct.explode("term")
+    sightings = by_term.groupby(["student_id", "term"], as_index=False)["written_at"]
+    assert_same_rows(
+        seen, as_table(sightings.agg(note_count="size", first_seen="min", last_seen="max"), seen)
+    )

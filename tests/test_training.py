@@ -11,14 +11,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cohortwatch.models import training, tuning
-from cohortwatch.models.ensembles import Ensemble
 from cohortwatch.models.blocks import Fit
-from cohortwatch.models.training import Trainer
+from cohortwatch.models.ensembles import Ensemble
 from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.queries import logistic_meta_model
 from cohortwatch.models.resumable import ResumableCrossValidation
 from cohortwatch.models.self_training import refine
 from cohortwatch.models.settings import Boosting, Forest, softmax
+from cohortwatch.models.training import Trainer
 from cohortwatch.models.validation import cross_validate, in_folds, shuffled
 from cohortwatch.operators.matrices import to_list_array, to_matrix
 from cohortwatch.report import Report
@@ -79,7 +79,9 @@ class TestTrainer:
         assert len(set(leaves)) > 2
         for leaf in set(leaves):
             shares = np.bincount(labels[leaves == leaf], minlength=3) / np.bincount(labels)
-            np.testing.assert_allclose(predicted[leaves == leaf][0], shares / shares.sum(), atol=1e-5)
+            np.testing.assert_allclose(
+                predicted[leaves == leaf][0], shares / shares.sum(), atol=1e-5
+            )
 
     def test_boosting_round_by_round_takes_newton_steps_on_all_students(self, students):
         settings = replace(SHORT_BOOSTING, rounds=3, row_share=1.0, l1_penalty=0, stage_step=0)
@@ -96,7 +98,9 @@ class TestTrainer:
                 curvature = 1.5 * (before * (1 - before))[:, inside].sum(axis=1, keepdims=True)
                 margins[:, inside] += 0.25 * pull / (curvature + settings.l2_penalty)
             losses.append(-np.log((softmax(margins) * truth).sum(axis=0)).mean())
-        np.testing.assert_allclose(model.probabilities(table["features"]), softmax(margins), atol=1e-5)
+        np.testing.assert_allclose(
+            model.probabilities(table["features"]), softmax(margins), atol=1e-5
+        )
         np.testing.assert_allclose(model.training_loss, losses, atol=1e-5)
 
     def test_trees_depend_neither_on_partitioning_nor_on_other_fits(self, students):
@@ -158,7 +162,8 @@ def test_the_forest_is_about_as_accurate_as_spark_mls(spark, students):
 
 class TestCrossValidation:
     def test_each_student_is_scored_by_the_copies_that_did_not_see_them(self, students):
-        scored = cross_validate(students, {"forest": SMALL_FOREST}, 3).toArrow().sort_by("student_id")
+        scores = cross_validate(students, {"forest": SMALL_FOREST}, 3)
+        scored = scores.toArrow().sort_by("student_id")
         folded = in_folds(students, 3)
         vectors = folded.toArrow().sort_by("student_id")["features"]
         copies = train_all(folded, [Fit(SMALL_FOREST, fold) for fold in (1, 2, 3)])
@@ -174,7 +179,8 @@ class TestCrossValidation:
         models = {"first": SMALL_FOREST, "second": replace(SMALL_FOREST, seed=1)}
         together = cross_validate(students, models, 2).toArrow()
         monkeypatch.setattr(training, "MAX_WAVE_BYTES", 450_000)
-        waves = Trainer(in_folds(students, 2)).train_in_waves(dict.fromkeys("abcd", Fit(SMALL_FOREST)))
+        fits = dict.fromkeys("abcd", Fit(SMALL_FOREST))
+        waves = Trainer(in_folds(students, 2)).train_in_waves(fits)
         assert [list(wave) for wave in waves] == [["a", "b", "c"], ["d"]]
         assert_same_rows(cross_validate(students, models, 2), together)
 
@@ -196,10 +202,13 @@ class TestResuming:
         attempts = resumed.scores().select("fold", "attempt").distinct()
         assert sorted(attempts.collect()) == [(1, 1), (2, 2), (3, 1), (4, 2)]
         assert resumed.scores().count() == LABELLED
-        assert_same_rows(resumed.scores().drop("attempt"), run_in("unstopped").scores().drop("attempt"))
+        assert_same_rows(
+            resumed.scores().drop("attempt"), run_in("unstopped").scores().drop("attempt")
+        )
 
     def test_other_settings_are_refused(self, spark, students, tmp_path):
-        ResumableCrossValidation(spark, str(tmp_path), SMALL_FOREST).run(lambda: students, max_folds=0)
+        begun = ResumableCrossValidation(spark, str(tmp_path), SMALL_FOREST)
+        begun.run(lambda: students, max_folds=0)
         with pytest.raises(ValueError, match="other settings"):
             ResumableCrossValidation(spark, str(tmp_path), SHORT_BOOSTING).run(lambda: students)
 
@@ -208,11 +217,14 @@ class TestResuming:
 def test_self_training_needs_enough_confident_students(students, too_few):
     sure_of_high_risk = students.withColumn("p_first", F.lit([0.05, 0.05, 0.9]))
     report = Report()
-    refined = refine(students, sure_of_high_risk, report, SMALL_FOREST, folds=3, too_few=too_few).toArrow()
+    refined = refine(
+        students, sure_of_high_risk, report, SMALL_FOREST, folds=3, too_few=too_few
+    ).toArrow()
     is_test = np.asarray(pc.equal(refined["roster"], "test"))
     assert np.asarray(refined["pseudo_label"].is_valid()).tolist() == is_test.tolist()
     assert refined["dropout_risk"].null_count == refined["fold"].null_count == UNLABELLED
-    assert {line["student_count"] for line in report.sections["self_training_macro_f1"]} == {LABELLED}
+    stages = report.sections["self_training_macro_f1"]
+    assert {line["student_count"] for line in stages} == {LABELLED}
     first, final = to_matrix(refined["p_first"]), to_matrix(refined["p_final"])
     if too_few == UNLABELLED:
         assert refined["p_retrained"].null_count == len(refined)
@@ -273,7 +285,13 @@ class TestLogisticModel:
     @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "odd_dir"])
     def test_it_converges_on_strongly_correlated_model_scores(self, spark, request, tables):
         data_dir = request.getfixturevalue(tables)
-        inputs = meta_feature_matrix(spark, data_dir).select("student_id", F.col("scaled_features").alias("features"))
-        table, vectors, labels = labelled_arrays(logistic_meta_model(spark, data_dir).join(inputs, "student_id"))
+        inputs = meta_feature_matrix(spark, data_dir).select(
+            "student_id", F.col("scaled_features").alias("features")
+        )
+        table, vectors, labels = labelled_arrays(
+            logistic_meta_model(spark, data_dir).join(inputs, "student_id")
+        )
         assert_valid_scores(table)
-        np.testing.assert_allclose(probabilities_of(table), self.solve_by_newton(vectors, labels), atol=1e-3)
+        np.testing.assert_allclose(
+            probabilities_of(table), self.solve_by_newton(vectors, labels), atol=1e-3
+        )

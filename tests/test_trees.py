@@ -92,4 +92,5 @@ def test_a_pure_node_is_not_split(features):
 
 def test_bootstrap_draws_are_poisson_counts():
     draws = Forest().draws(np.random.default_rng(0).random(200_000))
-    assert (draws.mean(), draws.var(), np.mean(draws == 0)) == pytest.approx((1, 1, 0.368), abs=0.01)
+    observed = (draws.mean(), draws.var(), np.mean(draws == 0))
+    assert observed == pytest.approx((1, 1, 0.368), abs=0.01)
