@@ -17,7 +17,6 @@ from cohortwatch.sources.scratch import materialize
 
 # Sizes are estimated from about this many rows of a group at the limit: to within a few percent.
 _PROBES_AT_LIMIT = 2_000
-_ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -62,9 +61,10 @@ def recombine(small: DataFrame, large: DataFrame | None) -> DataFrame:
     """The results for small groups and for large ones, if there are any, as one table."""
     if large is None:
         return small
-    # Spark 4.1 takes a union of equally partitioned inputs to be partitioned too, and a later join
-    # fails if adaptive execution then changes one input. A coalesce that merges nothing stops that.
-    return small.unionByName(large.coalesce(_ANY_NUMBER_OF_PARTITIONS))
+    # Spark 4.1 takes a union of equally partitioned inputs to be partitioned too. If adaptive
+    # execution then changes one input, a later join fails on unequal numbers of partitions.
+    small.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return small.unionByName(large)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
