@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.constants import doubles
 from cohortwatch.models.settings import CLASSES, softmax
-from cohortwatch.names import FEATURES, LABEL
+from cohortwatch.names import FEATURES, LABEL, RISK_CLASSES
 from cohortwatch.operators.folds import balanced_weights, class_counts
 from cohortwatch.operators.matrices import to_matrix
 
@@ -25,7 +25,10 @@ _NEGLIGIBLE_SCATTER = 1e-3
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A row of coefficients and an intercept for each of the ``classes`` seen in training."""
+    """A row of coefficients and an intercept for each of the ``classes`` seen in training.
+
+    With nothing to tell apart, as in a fold of a tiny cohort, the classes are equally likely.
+    """
 
     classes: list[int]
     coefficients: np.ndarray | None = None
@@ -44,10 +47,8 @@ class LogisticModel:
         """
         counts = class_counts(students)
         classes, total = sorted(counts), sum(counts.values())
-        if not classes:
-            raise ValueError("there are no labelled students to train on")
-        if len(classes) == 1:
-            return cls(classes)
+        if len(classes) < 2:
+            return cls(classes or list(RISK_CLASSES))
         training = students.where(F.col(LABEL).isNotNull()).select(
             array_to_vector(FEATURES).alias(FEATURES),
             (F.array_position(F.lit(classes), F.col(LABEL)) - 1).alias("label"),
@@ -71,7 +72,7 @@ class LogisticModel:
         """One row per risk class, 0 for a class never seen, and one column per feature array."""
         result = np.zeros((CLASSES, len(vectors)))
         if self.coefficients is None:
-            result[self.classes] = 1.0
+            result[self.classes] = 1 / len(self.classes)
         else:
             margins = self.coefficients @ to_matrix(vectors).T + self.intercepts[:, None]
             result[self.classes] = softmax(margins)

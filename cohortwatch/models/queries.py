@@ -29,13 +29,7 @@ from cohortwatch.models.settings import (
 )
 from cohortwatch.models.stacking import stack
 from cohortwatch.models.training import Trainer
-from cohortwatch.models.validation import (
-    cross_validate,
-    held_out_scores,
-    in_folds,
-    report_folds,
-    shuffled,
-)
+from cohortwatch.models.validation import cross_validate, held_out_scores, in_folds, report_folds
 from cohortwatch.names import (
     FEATURES,
     FOLD,
@@ -44,6 +38,7 @@ from cohortwatch.names import (
     PREDICTED,
     PROBABILITIES,
     ROSTER,
+    SEED,
     STUDENT,
 )
 from cohortwatch.operators.folds import TRAINING_FOLDS
@@ -56,11 +51,11 @@ from cohortwatch.sources.tables import read_scores_and_outcomes
 
 
 def _everyone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shuffled(read_feature_matrix(spark, data_dir).rows)
+    return read_feature_matrix(spark, data_dir, shuffle_seed=SEED).rows
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shuffled(read_feature_matrix(spark, data_dir, labelled_only=True).rows)
+    return read_feature_matrix(spark, data_dir, labelled_only=True, shuffle_seed=SEED).rows
 
 
 def boosted_trees_risk(
@@ -174,5 +169,5 @@ def minority_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversampled_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold scores with oversampling and scaling done anew inside every training set."""
-    matrix = read_feature_matrix(spark, data_dir, labelled_only=True)
-    return oversampling.cross_validate_oversampled(shuffled(matrix.rows), len(matrix.layout.names))
+    matrix = read_feature_matrix(spark, data_dir, labelled_only=True, shuffle_seed=SEED)
+    return oversampling.cross_validate_oversampled(matrix.rows, len(matrix.layout.names))

@@ -24,6 +24,9 @@ GROUP_SIZE = "group_size"
 SERIAL = "_serial"
 
 _PIECE = "_piece"
+# Pieces are hashed to tasks, which get even loads only if there are many pieces for each.
+_PIECES_PER_TASK = 32
+_MIN_PIECE_ROWS = 4096
 
 
 def whole_group(window: WindowSpec) -> WindowSpec:
@@ -44,6 +47,7 @@ class OrderedGroups:
 
     groups: Groups
     window: WindowSpec
+    piece_rows: int
     piece_tasks: int = 1
 
     @classmethod
@@ -62,11 +66,14 @@ class OrderedGroups:
             }
         )
         if groups.large is None:
-            return cls(replace(groups, small=small), window)
+            return cls(replace(groups, small=small), window, groups.limit)
         in_order = with_serial(groups.large, [*map(F.col, groups.keys), *ranking])
         stored = materialize(in_order.withColumn("_range", F.spark_partition_id()), "sorted-groups")
-        large = _number_in_ranges(stored, groups.keys, groups.limit)
-        return cls(replace(groups, small=small, large=large), window, busy_partitions(stored))
+        tasks = busy_partitions(stored)
+        even_pieces = max(_MIN_PIECE_ROWS, stored.count() // (tasks * _PIECES_PER_TASK))
+        piece_rows = min(groups.limit, even_pieces)
+        large = _number_in_ranges(stored, groups.keys, piece_rows)
+        return cls(replace(groups, small=small, large=large), window, piece_rows, tasks)
 
     def rows(self) -> DataFrame:
         return self.groups.transform(lambda rows: rows.drop(_PIECE)).rows()
@@ -78,17 +85,16 @@ class OrderedGroups:
         self, name: str, reach: int, expression: Callable[[WindowSpec], Column]
     ) -> OrderedGroups:
         """Add a window expression that looks at most ``reach`` rows back, such as a lag."""
-        limit = self.groups.limit
-        if reach > limit:
-            raise ValueError(f"cannot look {reach} rows back in pieces of {limit} rows")
+        if reach > self.piece_rows:
+            raise ValueError(f"cannot look {reach} rows back in pieces of {self.piece_rows} rows")
 
         def in_pieces(rows: DataFrame) -> DataFrame:
             own = F.col(_PIECE)
-            seen_by_next = F.col(POSITION) % limit >= limit - reach
+            seen_by_next = F.col(POSITION) % self.piece_rows >= self.piece_rows - reach
             pieces = F.when(seen_by_next, F.array(own, own + 1)).otherwise(F.array(own))
             overlapping = self._by_piece(rows.withColumn(_PIECE, F.explode(pieces)))
             computed = overlapping.withColumn(name, expression(self._piece_window()))
-            return computed.where(F.col(_PIECE) == _piece_number(limit))
+            return computed.where(F.col(_PIECE) == _piece_number(self.piece_rows))
 
         return self.extend({name: expression(self.window)}, in_pieces)
 
@@ -172,11 +178,11 @@ def with_serial(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     )
 
 
-def _piece_number(limit: int) -> Column:
-    return F.expr(f"{POSITION} div {limit}")
+def _piece_number(piece_rows: int) -> Column:
+    return F.expr(f"{POSITION} div {piece_rows}")
 
 
-def _number_in_ranges(in_ranges: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+def _number_in_ranges(in_ranges: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
     """Close the gaps of ``_serial``, which lie between one ``_range`` and the next."""
     ranges = in_ranges.groupBy(*keys, "_range").agg(
         F.count("*").alias("_rows"), F.min(SERIAL).alias("_first_serial")
@@ -192,6 +198,6 @@ def _number_in_ranges(in_ranges: DataFrame, keys: Sequence[str], limit: int) ->
     return (
         join_on_keys(in_ranges, JoinSide(shifts).rows, [*keys, "_range"], "inner")
         .withColumn(POSITION, F.col(SERIAL) + F.col("_shift"))
-        .withColumn(_PIECE, _piece_number(limit))
+        .withColumn(_PIECE, _piece_number(piece_rows))
         .drop("_range", SERIAL, "_shift")
     )

@@ -13,7 +13,7 @@ from cohortwatch.models import tuning
 from cohortwatch.models.self_training import refine
 from cohortwatch.models.settings import BASE_MODELS, BOOSTED_TREES, STACKING_BOOSTER, TreeSettings
 from cohortwatch.models.stacking import stack
-from cohortwatch.models.validation import cross_validate, report_folds, shuffled
+from cohortwatch.models.validation import cross_validate, report_folds
 from cohortwatch.names import LABEL, ROSTER, SEED, STUDENT
 from cohortwatch.operators.folds import TRAINING_FOLDS
 from cohortwatch.plans.feature_matrix import read_feature_matrix
@@ -53,9 +53,9 @@ def predict_dropout_risk(
     report.add("inputs", {name: _shape(read_table(spark, data_dir, name)) for name in _INPUTS})
     report.add("class_weights", class_balance(outcomes))
 
-    matrix = read_feature_matrix(spark, data_dir)
+    matrix = read_feature_matrix(spark, data_dir, shuffle_seed=settings.seed)
     report.add("features", matrix.layout.names)
-    students = shuffled(matrix.rows, settings.seed)
+    students = matrix.rows
 
     models = {**settings.base_models, **_tuned_models(students, settings, report)}
     base_scores = cross_validate(students, models, settings.folds)

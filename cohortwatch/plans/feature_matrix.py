@@ -14,6 +14,7 @@ from cohortwatch.limits import busy_partitions
 from cohortwatch.names import FEATURES, LABEL, ROSTER, STUDENT, TRAIN
 from cohortwatch.notes import features as note_features
 from cohortwatch.notes.topics import TOPIC_VECTOR
+from cohortwatch.operators.folds import SHUFFLED_RANK, with_shuffled_rank
 from cohortwatch.operators.scaling import MedianImputer, RobustScaler
 from cohortwatch.plans.histories import Histories, HistoryRecipe
 from cohortwatch.plans.inputs import Records, WordLists
@@ -21,7 +22,7 @@ from cohortwatch.roster import features as roster_features
 from cohortwatch.session import run_concurrently
 from cohortwatch.sources.scratch import materialize
 
-_NOT_FEATURES = (ROSTER, STUDENT, LABEL)
+_NOT_FEATURES = (ROSTER, STUDENT, LABEL, SHUFFLED_RANK)
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class FeatureMatrix:
         scalars, subjects = self.layout.scalars, self.layout.subjects
         components = self.layout.components
         return self.rows.selectExpr(
-            *_NOT_FEATURES,
+            *self.rows.drop(FEATURES).columns,
             *[f"{FEATURES}[{place}] as {quoted(name)}" for place, name in enumerate(scalars)],
             f"slice({FEATURES}, {len(scalars) + 1}, {len(subjects)}) as {SUBJECT_VECTOR}",
             f"slice({FEATURES}, {-components}, {components}) as {TOPIC_VECTOR}",
@@ -92,29 +93,37 @@ class FeatureMatrix:
         return replace(self, rows=self.rows.withColumn(FEATURES, fitted.apply(vector)))
 
 
-def join_features(records: Records, word_lists: WordLists) -> FeatureMatrix:
+def join_features(
+    records: Records, word_lists: WordLists, shuffle_seed: int | None = None
+) -> FeatureMatrix:
     """The matrix of all students on the rosters, with gaps where a value or a source is absent.
 
     Subjects and latent components come from the whole log and all notes, and each roster is coded
     by its own values. ``RiskModel`` builds the same features from labelled students alone.
+
+    With a ``shuffle_seed`` the rows come ``shuffled`` for training, which saves storing them twice.
     """
-    steps = [
-        lambda: roster_features.build_features(records.rosters),
-        lambda: HistoryRecipe.fit_and_apply(records, word_lists),
-    ]
+
+    def of_roster() -> DataFrame:
+        features = roster_features.build_features(records.rosters)
+        features = materialize(features, "roster-features")
+        return features if shuffle_seed is None else with_shuffled_rank(features, shuffle_seed)
+
+    steps = [of_roster, lambda: HistoryRecipe.fit_and_apply(records, word_lists)]
     roster, (recipe, histories) = run_concurrently(records.rosters.sparkSession, steps)
     layout = Layout.of(roster, recipe)
-    spread_out = roster.repartition(busy_partitions(histories.topics), STUDENT)
-    rows = materialize(layout.assemble(spread_out, histories), "feature-matrix")
-    return FeatureMatrix(rows, layout)
+    partitions = max(busy_partitions(histories.topics), busy_partitions(records.rosters))
+    rows = layout.assemble(roster.repartition(partitions, STUDENT), histories)
+    return FeatureMatrix(materialize(rows, "feature-matrix"), layout)
 
 
 def read_feature_matrix(
-    spark: SparkSession, data_dir: str, labelled_only: bool = False
+    spark: SparkSession, data_dir: str, labelled_only: bool = False, shuffle_seed: int | None = None
 ) -> FeatureMatrix:
     """The imputed matrix of a folder of input tables."""
     steps = [
         lambda: Records.read(spark, data_dir, labelled_only),
         lambda: WordLists.read(spark, data_dir),
     ]
-    return join_features(*run_concurrently(spark, steps)).imputed()
+    records, word_lists = run_concurrently(spark, steps)
+    return join_features(records, word_lists, shuffle_seed).imputed()

@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Folds and stages repeat the same plans, which overflow the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -282,6 +282,10 @@ class TestLogisticModel:
         fitted = LogisticModel.fit(chosen).probabilities(table["features"]).T
         np.testing.assert_allclose(fitted, self.solve_by_newton(vectors, labels), atol=1e-3)
 
+    def test_without_labels_all_classes_are_equally_likely(self, students):
+        model = LogisticModel.fit(students.where("roster = 'test'"))
+        np.testing.assert_allclose(model.probabilities(pa.array([[0.0] * 6])), 1 / 3)
+
     @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "odd_dir"])
     def test_it_converges_on_strongly_correlated_model_scores(self, spark, request, tables):
         data_dir = request.getfixturevalue(tables)
