@@ -17,6 +17,7 @@ from cohortwatch.notes.cues import CueTerms
 from cohortwatch.notes.documents import Documents
 from cohortwatch.notes.features import scalar_features
 from cohortwatch.notes.topics import TopicModel, fit_and_project
+from cohortwatch.operators.small_tables import JoinSide
 from cohortwatch.plans.inputs import Records, WordLists
 from cohortwatch.session import run_concurrently
 from cohortwatch.sources.scratch import materialize
@@ -30,6 +31,14 @@ class Histories:
     notes: DataFrame
     topics: DataFrame
 
+    def of_students(self, students: DataFrame) -> Histories:
+        """Narrow the tables down for a few students, so that joining them shuffles little."""
+        ids = JoinSide(students.select(STUDENT))
+        if not ids.is_small:
+            return self
+        tables = (self.attendance, self.notes, self.topics)
+        return Histories(*[table.join(ids.rows, STUDENT, "left_semi") for table in tables])
+
     def attach_to(self, roster: DataFrame) -> DataFrame:
         for features in (self.attendance, self.notes, self.topics):
             roster = roster.join(features, STUDENT, "left")

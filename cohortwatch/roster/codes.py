@@ -42,9 +42,11 @@ def _encode(
     roster: DataFrame, codes: JoinSide, within: Sequence[str], unknown: dict[str, int]
 ) -> DataFrame:
     for name in columns_with_role(roster, CATEGORY):
+        # One free-text attribute must not keep the few codes of the others from being broadcast.
+        own = codes if codes.is_small else JoinSide(codes.table.where(F.col(_ATTRIBUTE) == name))
         keyed = roster.withColumns({_ATTRIBUTE: F.lit(name), _VALUE: _text(name)})
         roster = (
-            lookup_join(keyed, codes, [*within, _ATTRIBUTE, _VALUE], F.col(STUDENT))
+            lookup_join(keyed, own, [*within, _ATTRIBUTE, _VALUE], F.col(STUDENT))
             .withColumn(name, F.coalesce(_CODE, F.lit(unknown.get(name, 0))))
             .drop(_ATTRIBUTE, _VALUE, _CODE)
         )
