@@ -18,6 +18,7 @@ from cohortwatch.attendance.register import Register
 from cohortwatch.attendance.series import RECORDED_AT
 from cohortwatch.attendance.snapshots import semester_snapshots
 from cohortwatch.attendance.uploads import load_upload
+from cohortwatch.sources.outputs import publish_table
 from cohortwatch.sources.scratch import output_folder
 from cohortwatch.sources.tables import read_table
 
@@ -124,9 +125,9 @@ def subject_attendance_pivot(
     """Write the student-by-subject table of mean attendance and return its cells."""
     attendance = _log(spark, data_dir)
     found = subjects.list_subjects(attendance)
-    path = f"{output_folder(spark, 'subject-pivot', output_dir)}/subject_means"
-    subjects.pivot(attendance, found).write.parquet(path)
-    return subjects.pivot_cells(spark.read.parquet(path), found)
+    folder = output_folder(spark, "subject-pivot", output_dir)
+    wide = publish_table(subjects.pivot(attendance, found), folder, "subject_means")
+    return subjects.pivot_cells(wide, found)
 
 
 def attendance_upload_load(

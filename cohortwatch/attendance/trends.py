@@ -1,6 +1,7 @@
 """How each student's attendance moves along their series.
 
-Missing entries keep their places in the series, and a figure that covers one is null.
+Missing entries keep their places in the series. A figure that covers one is null, or with
+``skip_missing`` is taken over the other entries.
 """
 
 from __future__ import annotations
@@ -20,25 +21,28 @@ MIN_ENTRIES_FOR_DROP = 4
 MIN_ENTRIES_FOR_DIP = 6
 
 
-def _complete_mean(within: Column) -> Column:
-    """The mean over a stretch of the series, null if any of its values is missing."""
-    complete = F.count_if(within & F.col(VALUE).isNull()) == 0
-    return F.when(complete, F.avg(F.when(within, F.col(VALUE))))
+def _mean(within: Column, skip_missing: bool) -> Column:
+    """The mean over a stretch of the series."""
+    mean = F.avg(F.when(within, F.col(VALUE)))
+    return mean if skip_missing else F.when(F.count_if(within & F.col(VALUE).isNull()) == 0, mean)
 
 
-def trend_aggregate() -> Column:
+def trend_aggregate(skip_missing: bool = False) -> Column:
+    needed = F.count(VALUE) if skip_missing else F.count("*")
     return (
-        F.when(F.count("*") < 2, 0.0)
-        .when(F.count(VALUE) < F.count("*"), None)
+        F.when(needed < 2, 0.0)
+        .when(F.count(VALUE) < needed, None)
         .when(F.min(VALUE) == F.max(VALUE), 0.0)
         .otherwise(F.regr_slope(VALUE, POSITION))
         .alias("att_trend")
     )
 
 
-def recent_vs_early_aggregates(entries: int = END_ENTRIES) -> list[Column]:
-    early = _complete_mean(F.col(POSITION) < entries)
-    recent = _complete_mean(F.col(POSITION) >= F.col(GROUP_SIZE) - entries)
+def recent_vs_early_aggregates(
+    entries: int = END_ENTRIES, skip_missing: bool = False
+) -> list[Column]:
+    early = _mean(F.col(POSITION) < entries, skip_missing)
+    recent = _mean(F.col(POSITION) >= F.col(GROUP_SIZE) - entries, skip_missing)
     return [
         early.alias("att_early"),
         recent.alias("att_recent"),
@@ -46,9 +50,9 @@ def recent_vs_early_aggregates(entries: int = END_ENTRIES) -> list[Column]:
     ]
 
 
-def mid_dip_aggregate() -> Column:
+def mid_dip_aggregate(skip_missing: bool = False) -> Column:
     middle = F.expr(f"{POSITION} >= {GROUP_SIZE} div 4 and {POSITION} < 3 * {GROUP_SIZE} div 4")
-    dip = _complete_mean(F.lit(True)) - _complete_mean(middle)
+    dip = _mean(F.lit(True), skip_missing) - _mean(middle, skip_missing)
     return F.when(F.count("*") < MIN_ENTRIES_FOR_DIP, 0.0).otherwise(dip).alias("att_mid_dip")
 
 
@@ -72,21 +76,23 @@ def _per_student(series: OrderedGroups, *aggregates: Column) -> DataFrame:
     return series.rows().groupBy(STUDENT).agg(*aggregates)
 
 
-def trend(attendance: DataFrame) -> DataFrame:
+def trend(attendance: DataFrame, skip_missing: bool = False) -> DataFrame:
     """The least-squares slope of each student's attendance on its position in the series."""
     series = in_series_order(by_student(attendance))
-    return _per_student(series, F.count("*").alias("row_count"), trend_aggregate())
+    return _per_student(series, F.count("*").alias("row_count"), trend_aggregate(skip_missing))
 
 
-def recent_vs_early(attendance: DataFrame, entries: int = END_ENTRIES) -> DataFrame:
+def recent_vs_early(
+    attendance: DataFrame, entries: int = END_ENTRIES, skip_missing: bool = False
+) -> DataFrame:
     """The means of each student's first and last ``entries`` entries, and their difference."""
     series = in_series_order(by_student(attendance))
-    return _per_student(series, *recent_vs_early_aggregates(entries))
+    return _per_student(series, *recent_vs_early_aggregates(entries, skip_missing))
 
 
-def mid_dip(attendance: DataFrame) -> DataFrame:
+def mid_dip(attendance: DataFrame, skip_missing: bool = False) -> DataFrame:
     """How far the middle half of each series lies below the mean of all of it."""
-    return _per_student(in_series_order(by_student(attendance)), mid_dip_aggregate())
+    return _per_student(in_series_order(by_student(attendance)), mid_dip_aggregate(skip_missing))
 
 
 def rolling_drop(attendance: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from cohortwatch.catalogue import JOBS
 from cohortwatch.notes.cues import CueTerms
 from cohortwatch.plans.end_to_end import RunSettings, predict_dropout_risk
 from cohortwatch.plans.risk_model import score_students, train_model
+from cohortwatch.report import Report
 from cohortwatch.session import build_session
 from cohortwatch.sources.exports import Exports, import_exports
+from cohortwatch.sources.outputs import publish_table
 from cohortwatch.sources.tables import read_table
 from cohortwatch.streaming import attendance
 from cohortwatch.streaming.notes import RiskCues
@@ -66,10 +68,12 @@ def _list(_: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     """Run a single job and write its result as Parquet."""
-    job = JOBS[options.name]
-    stores_more = "output_dir" in inspect.signature(job).parameters
-    extra = {"output_dir": options.output} if stores_more else {}
-    job(build_session(), options.input, **extra).write.parquet(f"{options.output}/{options.name}")
+    spark, job, report = build_session(), JOBS[options.name], Report()
+    offered = {"output_dir": options.output, "report": report}
+    taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    publish_table(job(spark, options.input, **taken), options.output, options.name)
+    if report.sections:
+        report.save(spark, options.output)
 
 
 def _watch(options: Namespace) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cohortwatch.names import LABEL, PREDICTED, RISK_NAMES, STUDENT
 from cohortwatch.report import Report
 from cohortwatch.scores import blending, multipliers
-from cohortwatch.sources import files
 from cohortwatch.sources.csv_files import read_csv, write_csv
+from cohortwatch.sources.outputs import publish
 
 
 def decide(scored: DataFrame, report: Report) -> DataFrame:
@@ -30,7 +30,8 @@ def class_distribution(submission: DataFrame) -> DataFrame:
     """The number and share of students in each class that occurs."""
     names = F.lit([f"{risk}-{name}" for risk, name in enumerate(RISK_NAMES)])
     count = F.col("count")
-    return submission.groupBy(LABEL).count().select(
+    sizes = submission.groupBy(LABEL).count()
+    return sizes.select(
         LABEL,
         names[F.col(LABEL)].alias("risk_name"),
         count.alias("student_count"),
@@ -39,27 +40,10 @@ def class_distribution(submission: DataFrame) -> DataFrame:
 
 
 def write_submission(submission: DataFrame, output_dir: str, report: Report) -> DataFrame:
-    """Write ``output_dir/submission`` and return it as read back.
-
-    It takes the place of an earlier one only once it is complete, and that one is kept under
-    ``earlier_submissions``. A folder that holds anything but a submission is left alone.
-    """
-    spark, folder = submission.sparkSession, f"{output_dir}/submission"
-    foreign = [name for name in files.list_names(spark, folder) if not _is_written_by_spark(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds files that are not a submission: {foreign}")
-
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-    write_csv(submission, f"{folder}-{stamp}")
-    if files.exists(spark, folder):
-        files.move(spark, folder, f"{output_dir}/earlier_submissions/until-{stamp}")
-    files.move(spark, f"{folder}-{stamp}", folder)
-
+    """Write ``output_dir/submission``, in place of an earlier one, and return it as read back."""
+    spark = submission.sparkSession
+    folder = publish(spark, output_dir, "submission", partial(write_csv, submission))
     written = read_csv(spark, folder, submission.schema.toNullable(), line_breaks=False)
     counts = dict(class_distribution(written).select("risk_name", "student_count").collect())
     report.add("submission", {"folder": folder, "rows": sum(counts.values()), "classes": counts})
     return written
-
-
-def _is_written_by_spark(name: str) -> bool:
-    return name == files.SUCCESS_MARKER or (name.startswith("part-") and name.endswith(".csv"))

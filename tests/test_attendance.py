@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwatch.attendance import levels, streaks, subjects
+from cohortwatch.attendance import levels, streaks, subjects, trends
 from cohortwatch.attendance.feature_store import AttendanceFeatureStore
 from cohortwatch.attendance.features import build_features
 from cohortwatch.attendance.register import Register
@@ -169,3 +169,12 @@ def test_a_refresh_writes_only_its_students_and_can_be_repeated(spark, odd_log,
     once = store.read().toArrow()
     store.refresh(odd_log, increment)
     assert_same_rows(store.read(), once)
+
+
+def test_skipped_gaps_keep_their_places_in_the_series(spark):
+    values = [0.0, None, 0.2, 0.3, math.nan, 0.5]
+    rows = [(week, 1, 1, week, "Law", value, NOON) for week, value in enumerate(values)]
+    log = input_table(spark, "attendance_series", rows)
+    assert trends.trend(log, skip_missing=True).first().att_trend == pytest.approx(0.1)
+    assert trends.mid_dip(log, skip_missing=True).first().att_mid_dip == pytest.approx(0)
+    assert trends.recent_vs_early(log, 2, skip_missing=True).first() == (1, 0.0, 0.5, 0.5)

@@ -73,7 +73,7 @@ class TestSubmission:
         report = json.loads((tmp_path / "report.json").read_text())
         assert report["submission"]["rows"] == 200
         assert report["multipliers"]["medium_percent"] in multipliers.PERCENTS
-        assert len(list(tmp_path.glob("earlier_submissions/*/_SUCCESS"))) == 1
+        assert len(list(tmp_path.glob("superseded/submission-*/_SUCCESS"))) == 1
 
     def test_other_files_are_never_overwritten(self, spark, tmp_path):
         letter = tmp_path / "submission" / "letter.txt"

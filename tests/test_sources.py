@@ -6,12 +6,14 @@ from datetime import timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cohortwatch.operators.profiling import profile_columns
 from cohortwatch.operators.small_tables import local_table
 from cohortwatch.sources import scratch
 from cohortwatch.sources.batch_log import BatchLog, KeyedTable
 from cohortwatch.sources.csv_files import read_csv, write_csv
+from cohortwatch.sources.outputs import publish_table
 from cohortwatch.sources.schemas import SCHEMAS, MissingInputError
 from cohortwatch.sources.tables import read_table
 from tests.support import NOON, session_settings
@@ -89,6 +91,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path):
+    publish_table(spark.range(2), str(tmp_path), "numbers")
+    failing = spark.range(1).where(F.raise_error("stopped halfway").isNull())
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped halfway"):
+        publish_table(failing, str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 2
+    assert publish_table(spark.range(5), str(tmp_path), "numbers").count() == 5
+
+
 class TestBatchLog:
     def test_a_number_is_stored_once(self, spark, tmp_path):
         log = BatchLog(spark, str(tmp_path))
