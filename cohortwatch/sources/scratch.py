@@ -9,6 +9,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ from cohortwatch.sources import files
 
 log = logging.getLogger(__name__)
 
+_made_in_scope: ContextVar[list[ScratchTable]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -56,6 +61,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, purpose: str):
         spark = rows.sparkSession
         self._folder = temporary_folder(spark, purpose)
+        _made_in_scope.get([]).append(self)
         rows.write.parquet(f"{self._folder}/rows")
         self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder}/rows")
 
@@ -63,8 +69,25 @@ class ScratchTable:
         """Free the space early, as loops do with the state of their previous step."""
         system, location = files.locate(self.rows.sparkSession, self._folder)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     return ScratchTable(rows, purpose).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, discard the scratch tables that this thread made inside.
+
+    A job that runs for months cannot wait for the end of its application to free them.
+    """
+    made: list[ScratchTable] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for table in made:
+            table.discard()

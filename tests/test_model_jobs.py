@@ -16,6 +16,7 @@ from cohortwatch.operators.matrices import to_matrix
 from cohortwatch.plans.queries import dropout_risk_end_to_end, scaled_feature_vectors
 from cohortwatch.report import Report
 from cohortwatch.scores.queries import equal_blend
+from tests.odd_tables import TRAIN_IDS
 from tests.support import assert_valid_scores, macro_f1, probabilities_of
 
 LABELLED, UNLABELLED = 1200, 300
@@ -79,6 +80,13 @@ def test_retraining_on_pseudo_labels_stays_accurate(spark, medium_dir):
     assert macro_f1(refined.filter(HAS_LABEL)) > 0.62
 
 
+def test_the_second_attempt_stores_the_remaining_folds_of_odd_rows(spark, odd_dir):
+    scored = queries.cross_validation_resume(spark, odd_dir).toArrow()
+    assert_valid_scores(scored)
+    assert sorted(scored["student_id"].to_pylist()) == list(TRAIN_IDS)
+    np.testing.assert_array_equal(scored["attempt"], 1 + (np.asarray(scored["fold"]) > 4))
+
+
 def test_the_stack_is_about_as_good_as_the_plain_average(spark, medium_dir):
     report = Report()
     stacked = queries.stacked_risk_scores(spark, medium_dir, report).toArrow().sort_by("student_id")

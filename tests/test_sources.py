@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.operators.profiling import profile_columns
 from cohortwatch.operators.small_tables import local_table
-from cohortwatch.sources import scratch
+from cohortwatch.sources import files, scratch
 from cohortwatch.sources.batch_log import BatchLog, KeyedTable
 from cohortwatch.sources.csv_files import read_csv, write_csv
 from cohortwatch.sources.outputs import publish_table
@@ -91,6 +91,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    kept = scratch.materialize(spark.range(3), "kept")
+    with scratch.scratch_scope():
+        freed = scratch.materialize(kept, "freed").inputFiles()
+    assert not any(files.exists(spark, path) for path in freed)
+    assert kept.count() == 3
+
+
 def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path):
     publish_table(spark.range(2), str(tmp_path), "numbers")
     failing = spark.range(1).where(F.raise_error("stopped halfway").isNull())
