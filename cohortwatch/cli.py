@@ -26,6 +26,12 @@ _ATTENDANCE_MONITORS = {
     "weekly-attendance": attendance.WeeklyAttendance,
     "current-attendance": attendance.CurrentAttendance,
 }
+# A monitor's state only ever grows, so it is kept off the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 _PATHS = {
     "input": "folder of input tables, each NAME.parquet or NAME.csv",
     "output": "folder for the results",
@@ -78,7 +84,7 @@ def _job(options: Namespace) -> None:
 
 def _watch(options: Namespace) -> None:
     """Keep a stored table current from a feed."""
-    spark = build_session()
+    spark = build_session(settings=_STATE_ON_DISK)
     if options.name == "risk-cues":
         cues = CueTerms.from_table(read_table(spark, options.input, "cue_terms"))
         monitor = RiskCues(spark, options.output, cues)

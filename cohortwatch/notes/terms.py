@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.constants import doubles, strings
@@ -49,12 +49,13 @@ def vocabulary_table(
     held every term, and is raised by 1 so that no term weighs nothing.
     """
     document_count = documents.students().count()
-    return _commonest(term_counts(documents, stop_words), size, min_documents).select(
-        "term",
-        (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
-        "term_count",
-        "doc_count",
-        (F.log((1 + document_count) / (1 + F.col("doc_count"))) + 1).alias("idf"),
+    idf = F.log((1 + document_count) / (1 + F.col("doc_count"))) + 1
+    return (
+        _commonest(term_counts(documents, stop_words), size, min_documents)
+        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("entries"))
+        .select(F.posexplode("entries").alias("term_index", "entry"))
+        .select("entry.term", "term_index", "entry.term_count", "entry.doc_count")
+        .withColumn("idf", idf)
     )
 
 

@@ -46,6 +46,28 @@ def in_validation_tenth() -> Column:
     return F.coalesce(F.col(SHUFFLED_RANK) % 10 == 4, F.lit(False))
 
 
+def class_sizes(labelled: DataFrame) -> DataFrame:
+    """Per class that occurs its ``student_count``, ``class_share`` and balancing ``class_weight``.
+
+    For the weights, every class up to the highest label counts, even one that nobody is in.
+    """
+    counts = F.array(*[F.count_if(F.col(LABEL) == risk) for risk in RISK_CLASSES])
+    totals = labelled.agg(
+        counts.alias("counts"), F.count(LABEL).alias("total"), (F.max(LABEL) + 1).alias("classes")
+    )
+    count, total = F.col("student_count"), F.col("total")
+    return (
+        totals.select("*", F.posexplode("counts").alias(LABEL, "student_count"))
+        .where(count > 0)
+        .select(
+            LABEL,
+            count,
+            (count / total).alias("class_share"),
+            (total / (F.col("classes") * count)).alias("class_weight"),
+        )
+    )
+
+
 def class_counts(labelled: DataFrame, label: str = LABEL) -> dict[int, int]:
     """The number of rows in each class that occurs."""
     counts = labelled.where(F.col(label).isNotNull()).groupBy(label).count()

@@ -15,10 +15,9 @@ from cohortwatch.models.settings import BASE_MODELS, BOOSTED_TREES, STACKING_BOO
 from cohortwatch.models.stacking import stack
 from cohortwatch.models.validation import cross_validate, report_folds
 from cohortwatch.names import LABEL, ROSTER, SEED, STUDENT
-from cohortwatch.operators.folds import TRAINING_FOLDS
+from cohortwatch.operators.folds import TRAINING_FOLDS, class_sizes
 from cohortwatch.plans.feature_matrix import read_feature_matrix
 from cohortwatch.report import Report
-from cohortwatch.roster.audit import class_balance
 from cohortwatch.scores import submission
 from cohortwatch.scores.evaluation import class_report
 from cohortwatch.sources.tables import read_table
@@ -51,7 +50,7 @@ def predict_dropout_risk(
     settings, report = settings or RunSettings(), Report()
     outcomes = read_table(spark, data_dir, "students_train")
     report.add("inputs", {name: _shape(read_table(spark, data_dir, name)) for name in _INPUTS})
-    report.add("class_weights", class_balance(outcomes))
+    report.add("class_weights", class_sizes(outcomes))
 
     matrix = read_feature_matrix(spark, data_dir, shuffle_seed=settings.seed)
     report.add("features", matrix.layout.names)

@@ -60,7 +60,7 @@ def approx_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each risk class and the training weight that evens the classes out."""
-    return audit.class_balance(_labelled(spark, data_dir))
+    return folds.class_sizes(_labelled(spark, data_dir))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

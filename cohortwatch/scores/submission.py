@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.names import LABEL, PREDICTED, RISK_NAMES, STUDENT
+from cohortwatch.operators.folds import class_sizes
 from cohortwatch.report import Report
 from cohortwatch.scores import blending, multipliers
 from cohortwatch.sources.csv_files import read_csv, write_csv
@@ -29,14 +30,8 @@ def answers(decided: DataFrame) -> DataFrame:
 def class_distribution(submission: DataFrame) -> DataFrame:
     """The number and share of students in each class that occurs."""
     names = F.lit([f"{risk}-{name}" for risk, name in enumerate(RISK_NAMES)])
-    count = F.col("count")
-    sizes = submission.groupBy(LABEL).count()
-    return sizes.select(
-        LABEL,
-        names[F.col(LABEL)].alias("risk_name"),
-        count.alias("student_count"),
-        (count / F.sum(count).over(Window.partitionBy())).alias("class_share"),
-    )
+    name = names[F.col(LABEL)].alias("risk_name")
+    return class_sizes(submission).select(LABEL, name, "student_count", "class_share")
 
 
 def write_submission(submission: DataFrame, output_dir: str, report: Report) -> DataFrame:
