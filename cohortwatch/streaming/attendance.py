@@ -115,10 +115,15 @@ class AttendanceStreaks(Monitor):
         return counted_entries(feed).select(STUDENT, SEMESTER, WEEK, ENTRY, VALUE)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._entries.append(batch, number)
+        self._entries.append(batch.sortWithinPartitions(SEMESTER), number)
         arrived = self._entries.read_batch(number).select(STUDENT, SEMESTER)
-        touched = rows_with_keys(self._entries.read(), arrived, F.col(ENTRY))
+        touched = rows_with_keys(self._entries_since(arrived), arrived, F.col(ENTRY))
         self._semesters.append(semester_streaks(touched), number)
         students = self._semesters.read_batch(number).select(STUDENT)
         their_semesters = self._semesters.read().join(students, STUDENT, "left_semi")
         self.table.append(chain_semesters(their_semesters), number)
+
+    def _entries_since(self, arrived: DataFrame) -> DataFrame:
+        """The stored entries, less the older semesters, whose pages the Parquet reader skips."""
+        oldest, semester = arrived.agg(F.min(SEMESTER)).first()[0], F.col(SEMESTER)
+        return self._entries.read().where(semester.isNull() | (semester >= F.lit(oldest)))

@@ -32,7 +32,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Tables with 1,200 labelled students, enough to judge a model by."""
+    """Tables with 1,200 labelled students, enough to measure a model's accuracy."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

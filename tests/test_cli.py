@@ -6,6 +6,7 @@ from cohortwatch.catalogue import JOBS
 from cohortwatch.cli import main
 from cohortwatch.sources.tables import read_table
 from cohortwatch.streaming.attendance import AttendanceSummary
+from tests.support import session_settings
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -32,7 +33,10 @@ def test_the_whole_run_copes_with_odd_rows_and_repeats_itself(spark, odd_dir, tm
 def test_a_monitor_works_off_its_feed(spark, odd_dir, tmp_path):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "summary")
     read_table(spark, odd_dir, "attendance_series").write.parquet(feed)
-    main(["watch", "attendance-summary", "--feed", feed, "--output", output])
+    state_store = "spark.sql.streaming.stateStore.providerClass"
+    with session_settings(spark, {state_store: spark.conf.get(state_store)}):
+        main(["watch", "attendance-summary", "--feed", feed, "--output", output])
+        assert "RocksDB" in spark.conf.get(state_store)
     assert not AttendanceSummary(spark, output).read().isEmpty()
 
 

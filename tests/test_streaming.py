@@ -12,7 +12,7 @@ from cohortwatch.notes.cues import CueTerms
 from cohortwatch.sources.tables import read_table
 from cohortwatch.streaming import attendance
 from cohortwatch.streaming.notes import RiskCues
-from tests.support import assert_same_rows, session_settings
+from tests.support import NOON, assert_same_rows, input_table, session_settings
 
 SLOT = ["student_id", "semester", "week", "subject"]
 
@@ -69,6 +69,14 @@ def test_late_entries_repair_the_streaks(log, tmp_path):
     assert_same_rows(stored.drop("row_count"), streaks.streaks(log))
 
 
+def test_a_streak_runs_on_through_semesters_that_arrive_one_by_one(spark, tmp_path):
+    monitor = attendance.AttendanceStreaks(spark, str(tmp_path / "monitor"))
+    for entry, semester in enumerate([1, None, 2, None, 2], start=1):
+        low = input_table(spark, "attendance_series", [(entry, 7, semester, 1, "Law", 0.1, NOON)])
+        low.coalesce(1).write.parquet(str(tmp_path / "feed"), "append")
+        assert monitor.catch_up(str(tmp_path / "feed")).collect() == [(7, entry, entry, 1, entry)]
+
+
 def test_weeks_start_on_monday_in_utc_and_count_each_entry_once(spark, log, tmp_path):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         weeks = follow(attendance.WeeklyAttendance, log, tmp_path).read()
