@@ -16,9 +16,6 @@ from cohortwatch.sources.scratch import materialize
 MAX_ROWS = 100_000
 MAX_BYTES = 32 * 1024 * 1024
 
-# A join side of at most this many rows becomes part of the plan instead of being stored.
-_INLINE_ROWS = 20_000
-
 
 def _fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     fetched = table.limit(max_rows + 1).toArrow()
@@ -56,11 +53,14 @@ def _fits_a_broadcast(stored: DataFrame) -> bool:
 
 
 class JoinSide:
-    """A table computed once for joining: broadcast if it proves small, else left to a shuffle."""
+    """A table computed once for joining: broadcast if it proves small, else left to a shuffle.
+
+    Up to ``MAX_ROWS`` it becomes part of the plan; a longer one is stored and then measured.
+    """
 
     def __init__(self, table: DataFrame):
         spark = table.sparkSession
-        fetched = _fetch_if_small(table, min(_INLINE_ROWS, limits.broadcast_rows(spark)))
+        fetched = _fetch_if_small(table, min(MAX_ROWS, limits.broadcast_rows(spark)))
         self.is_empty = fetched is not None and fetched.num_rows == 0
         if self.is_empty:
             self.table = table.limit(0)

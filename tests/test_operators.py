@@ -43,10 +43,10 @@ def test_recombined_parts_do_not_pass_for_partitioned(spark):
 
 
 def test_a_join_side_is_broadcast_only_within_both_bounds(spark):
-    many, bulky = spark.range(50_000), spark.range(40).select(F.repeat(F.lit("x"), 1 << 20))
+    many, bulky = spark.range(150_000), spark.range(40).select(F.repeat(F.lit("x"), 1 << 20))
     assert JoinSide(many).is_small
     assert not JoinSide(bulky.toDF("text")).is_small
-    with session_settings(spark, {limits.BROADCAST_ROWS: 49_999}):
+    with session_settings(spark, {limits.BROADCAST_ROWS: 149_999}):
         assert not JoinSide(many).is_small
 
 
