@@ -5,32 +5,43 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cohortwatch import limits
+from cohortwatch.functions.missing import column
 from cohortwatch.sources.scratch import materialize
 
 MAX_ROWS = 100_000
 MAX_BYTES = 32 * 1024 * 1024
 
 
-def _fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
-    fetched = table.limit(max_rows + 1).toArrow()
-    return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= MAX_BYTES else None
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType | T.MapType | T.StructType):
+        value = value.cast("string")
+    elif not isinstance(kind, T.StringType | T.BinaryType):
+        return F.lit(8).cast("long")
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About the bytes that each row of ``table`` takes in memory."""
+    return sum(_value_bytes(column(field.name), field.dataType) for field in table.schema)
 
 
 def collect_rows(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[tuple]:
     """The sorted rows of a table that shapes a plan, such as a word list.
 
-    A table too large for that is an error; it is never cut short.
+    An executor measures the rows before any is sent. A table too large is an error; it is never
+    cut short.
     """
-    fetched = _fetch_if_small(table, max_rows)
-    if fetched is None:
+    fits = (F.count("*") <= max_rows) & (F.coalesce(F.sum(row_bytes(table)), F.lit(0)) <= MAX_BYTES)
+    rows = table.limit(max_rows + 1).agg(F.when(fits, F.collect_list(F.struct("*")))).first()[0]
+    if rows is None:
         raise ValueError(f"too many {what}: at most {max_rows} are supported")
-    return sorted(zip(*fetched.to_pydict().values(), strict=True))
+    return sorted(map(tuple, rows))
 
 
 def collect_values(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list:
@@ -40,35 +51,28 @@ def collect_values(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> lis
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of constant rows. Sent as Arrow, it is read without starting Python workers."""
-    fields = StructType.fromDDL(schema)
+    fields = T.StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _fits_a_broadcast(stored: DataFrame) -> bool:
-    if stored.count() > limits.broadcast_rows(stored.sparkSession):
-        return False
-    as_text = F.struct("*").cast("string")
-    return (stored.agg(F.sum(F.octet_length(as_text))).first()[0] or 0) <= MAX_BYTES
-
-
 class JoinSide:
     """A table computed once for joining: broadcast if it proves small, else left to a shuffle.
 
-    Up to ``MAX_ROWS`` it becomes part of the plan; a longer one is stored and then measured.
+    The executors count its rows and bytes while they store it.
     """
 
     def __init__(self, table: DataFrame):
-        spark = table.sparkSession
-        fetched = _fetch_if_small(table, min(MAX_ROWS, limits.broadcast_rows(spark)))
-        self.is_empty = fetched is not None and fetched.num_rows == 0
-        if self.is_empty:
-            self.table = table.limit(0)
-        elif fetched is not None:
-            self.table = spark.createDataFrame(fetched, table.schema)
-        else:
-            self.table = materialize(table, "join-side")
-        self.is_small = fetched is not None or _fits_a_broadcast(self.table)
+        size = Observation()
+        counted = table.observe(
+            size, F.count("*").alias("rows"), F.sum(row_bytes(table)).alias("bytes")
+        )
+        stored = materialize(counted, "join-side")
+        self.row_count, self.byte_count = size.get["rows"], size.get["bytes"] or 0
+        self.is_empty = self.row_count == 0
+        self.table = stored.limit(0) if self.is_empty else stored
+        few_rows = self.row_count <= limits.broadcast_rows(table.sparkSession)
+        self.is_small = few_rows and self.byte_count <= MAX_BYTES
 
     @property
     def rows(self) -> DataFrame:
