@@ -108,16 +108,14 @@ def of_known_size(rows: DataFrame, keys: Sequence[str], size: int) -> Groups:
     return Groups(tuple(keys), rows.limit(0), rows)
 
 
-def lookup_join(
-    facts: DataFrame, lookup: JoinSide, keys: Sequence[str], spread: Column
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column
 ) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, however unevenly the facts use the keys.
+    """Left-join a ``lookup`` table of any size, with one row per key, through a shuffle.
 
-    A small lookup table is broadcast. Otherwise the facts of each crowded key are salted by a hash
-    of ``spread``, which tells them apart, and meet as many copies of its lookup row.
+    The facts of each crowded key are salted by a hash of ``spread``, which tells them apart, and
+    meet as many copies of its lookup row.
     """
-    if lookup.is_small:
-        return join_on_keys(facts, lookup.rows, keys, "left")
     crowded = JoinSide(_oversized(facts, keys, F.lit(1))).rows
     salts = F.coalesce("_tasks", F.lit(1))
 
@@ -126,12 +124,21 @@ def lookup_join(
 
     return join_on_keys(
         salted(facts, F.pmod(F.xxhash64(spread), salts)),
-        salted(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1))),
+        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
         "left",
     ).drop("_salt")
 
 
+def lookup_join(
+    facts: DataFrame, lookup: JoinSide, keys: Sequence[str], spread: Column
+) -> DataFrame:
+    """As ``salted_join``, but a small lookup table is broadcast."""
+    if lookup.is_small:
+        return join_on_keys(facts, lookup.rows, keys, "left")
+    return salted_join(facts, lookup.rows, keys, spread)
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, spread: Column) -> DataFrame:
     """A semi join on the columns of ``wanted``, with the safeguards of ``lookup_join``.
 
