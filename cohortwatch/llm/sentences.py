@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortwatch.llm.arrays import merge_spans, ranges
+from cohortwatch.llm.arrays import merge_spans, ranges, run_starts
 
 # Text without sentence marks is read in stretches of this many words.
 MAX_SENTENCE_WORDS = 32
@@ -56,10 +56,12 @@ class Sentences:
         rows = np.searchsorted(text_starts, starts, side="right") - 1
         return cls(vocabulary, codes, np.append(starts, len(codes)), rows)
 
-    def totals(self, per_word: np.ndarray) -> np.ndarray:
-        """Sum a value, or a row of values, of each vocabulary word over each sentence."""
-        return np.add.reduceat(per_word[self.codes], self.edges[:-1])
+    def peaks(self, per_word: np.ndarray) -> np.ndarray:
+        """The vocabulary word with the highest value in each sentence."""
+        by_value = np.argsort(per_word)
+        return by_value[np.maximum.reduceat(np.argsort(by_value)[self.codes], self.edges[:-1])]
 
-    def words(self, sentence: int) -> list[str]:
-        codes = self.codes[self.edges[sentence] : self.edges[sentence + 1]]
-        return [self.vocabulary[code] for code in codes]
+    def ranked(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sentences row by row, highest value first, and the place of each within its row."""
+        places = np.arange(len(values)) - np.searchsorted(self.rows, self.rows)
+        return np.lexsort((-values, self.rows)), places

@@ -13,11 +13,12 @@ from itertools import combinations
 
 import numpy as np
 
-from cohortwatch.llm.arrays import chunks, run_starts
+from cohortwatch.llm.arrays import chunks, ranges, run_starts
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _CODE_BITS = 42
 _SHAPE_BITS = 7
-_CHARACTERS_AT_ONCE = 8192
+_CHARACTERS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -28,10 +29,10 @@ class SubsequenceKernel:
     count as characters. The normalised kernel is raised to ``degree``, which sharpens it.
     """
 
-    order: int = 2
+    order: int = 3
     max_span: int = 6
-    decay: float = 0.7
-    degree: int = 5
+    decay: float = 0.8
+    degree: int = 3
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word, subsequence code and weight of each entry of the words' unit feature vectors."""
@@ -44,8 +45,8 @@ class SubsequenceKernel:
             count = max(0, len(owner) - shape[-1])
             code = np.zeros(count, np.uint64)
             for offset in shape:
-                code = code * np.uint64(2_097_143) + characters[offset : offset + count]
-            key = owner[:count] << np.uint64(_CODE_BITS) | code % np.uint64(1 << _CODE_BITS)
+                code = (code + characters[offset : offset + count]) * _ODD
+            key = owner[:count] << np.uint64(_CODE_BITS) | code >> np.uint64(64 - _CODE_BITS)
             inside = owner[:count] == owner[shape[-1] :]
             keys.append(key[inside] << np.uint64(_SHAPE_BITS) | np.uint64(number))
         keys = np.sort(np.concatenate(keys)).view(np.int64)
@@ -63,9 +64,11 @@ class Landmarks:
     def __init__(self, words: Sequence[str], kernel: SubsequenceKernel):
         self.words, self.kernel = list(words), kernel
         word, code, weight = kernel.features(self.words)
-        self._codes, row = np.unique(code, return_inverse=True)
-        self._vectors = np.zeros((len(self._codes), len(self.words)), np.float32)
-        self._vectors[row, word] = weight
+        order = np.argsort(code, kind="stable")
+        self._landmark, self._weight = word[order], weight[order]
+        self._first = run_starts(code[order])
+        self._codes = code[order][self._first]
+        self._holders = np.diff(self._first, append=len(code))
 
     def compare(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel of each word with each landmark, in matrices of a few rows at a time."""
@@ -75,9 +78,12 @@ class Landmarks:
             word, code, weight = self.kernel.features(words[part])
             column = np.searchsorted(self._codes, code)
             shared = np.append(self._codes, -1)[column] == code
-            vectors = np.zeros((part.stop - part.start, len(self._codes)), np.float32)
-            vectors[word[shared], column[shared]] = weight[shared]
-            cosines = vectors @ self._vectors
+            holders = self._holders[column[shared]]
+            entries = ranges(self._first[column[shared]], holders)
+            shape = part.stop - part.start, len(self.words)
+            cells = np.repeat(word[shared] * shape[1], holders) + self._landmark[entries]
+            products = np.repeat(weight[shared], holders) * self._weight[entries]
+            cosines = np.bincount(cells, products, np.prod(shape)).reshape(shape).astype(np.float32)
             sharpened = cosines.copy()
             for _ in range(self.kernel.degree - 1):
                 sharpened *= cosines
@@ -90,32 +96,30 @@ class Landmarks:
         return (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise ``|w|² / 2 + cost * sum(hinge²)``, by Newton's method."""
+def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, bias: float) -> np.ndarray:
+    """The weights that minimise ``|w|² / 2 + sum(costs * hinge²)``, by Newton's method."""
     width = features.shape[1]
-    ridge = np.append(np.ones(width), 1e-6)
 
-    def slack(solution: np.ndarray) -> np.ndarray:
-        margins = features @ solution[:-1].astype(features.dtype) + solution[-1]
-        return np.maximum(0, 1 - signs * margins)
+    def slack(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(0, 1 - signs * (features @ weights.astype(features.dtype) + bias))
 
-    def objective(solution: np.ndarray) -> float:
-        return ridge @ solution**2 / 2 + cost * np.sum(slack(solution) ** 2)
+    def objective(weights: np.ndarray) -> float:
+        return weights @ weights / 2 + costs @ slack(weights) ** 2
 
-    solution = np.zeros(width + 1)
+    weights = np.zeros(width)
     for _ in range(50):
-        curvature, pull = np.diag(ridge / (2 * cost)), np.zeros(width + 1)
-        support = np.flatnonzero(slack(solution))
+        curvature, pull = np.eye(width) / 2, np.zeros(width)
+        support = np.flatnonzero(slack(weights))
         for rows in np.array_split(support, len(support) // 2048 + 1):
-            vectors = np.column_stack([features[rows], np.ones(len(rows))])
-            curvature += vectors.T @ vectors
-            pull += signs[rows] @ vectors
-        direction = np.linalg.solve(curvature, pull) - solution
-        better = min((solution + direction / 2**halving for halving in range(8)), key=objective)
-        if objective(better) > objective(solution) * (1 - 1e-4):
+            vectors = features[rows].astype(np.float64)
+            curvature += (vectors.T * costs[rows]) @ vectors
+            pull += (costs[rows] * (signs[rows] - bias)) @ vectors
+        direction = np.linalg.solve(curvature, pull) - weights
+        better = min((weights + direction / 2**halving for halving in range(8)), key=objective)
+        if objective(better) > objective(weights) * (1 - 1e-4):
             break
-        solution = better
-    return solution[:-1], float(solution[-1])
+        weights = better
+    return weights
 
 
 def fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:

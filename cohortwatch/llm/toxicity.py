@@ -1,25 +1,28 @@
-"""A toxicity classifier: a string-kernel support vector machine over sentences.
+"""A toxicity classifier: a string-kernel support vector machine trained on labelled sentences.
 
-The kernel of two sentences is the sum of the subsequence kernels of their words, so a sentence's
-margin is a sum over its words, and each distinct word meets the landmarks only once. A text is as
-toxic as its worst sentence, however long the rest is.
+It is a multiple-instance machine (Andrews, Tsochantaridis and Hofmann 2002): a sentence has the
+margin of its worst word, its *witness*, and witnesses are chosen in turn with the machine. So
+harmless words neither add up nor dilute an insult, and each distinct word meets the landmarks only
+once. A text is judged by its two worst sentences, however long the rest is.
 
-Labels may belong to single sentences or to whole documents. All sentences of a clean text are
-clean, and a toxic text's worst sentences are toxic; which those are is settled in turn with the
-machine (Andrews, Tsochantaridis and Hofmann 2002).
+Labels may belong to single sentences or to whole documents: all sentences of a clean text are
+clean, and a toxic text's worst ones are toxic. Evident insults are also shown with a character
+inserted, which widens the margin around them.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.llm.arrays import chunks, run_starts, small_batches
+from cohortwatch.llm.arrays import run_starts, small_batches
 from cohortwatch.llm.corpus import DOC_ID, TEXT, keyed_texts, store, text_or_empty
 from cohortwatch.llm.sentences import Sentences
 from cohortwatch.llm.string_kernel import (
@@ -37,7 +40,13 @@ TOXIC = "toxic"
 _BATCH_BYTES = 2 << 20
 _REMEMBERED_WORDS = 400_000
 _LONGEST_LANDMARK = 32
-_WITNESSES_PER_TEXT = 3
+_SENTENCES_PER_TEXT = 4
+# A word unlike any landmark lies on the clean margin.
+_BIAS = -1.0
+# The shares of a text's worst and second worst sentence in its margin.
+_POOLING = np.array([2 / 3, 1 / 3])
+# A word with this much evidence against it is taken for an insult that people might disguise.
+_SURE_EVIDENCE = 10
 
 
 @dataclass(frozen=True)
@@ -52,14 +61,14 @@ class Training:
 
     max_examples: int = 8_000
     landmarks: int = 512
-    cost: float = 2.0
+    cost: float = 1.0
     passes: int = 3
     kernel: SubsequenceKernel = field(default_factory=SubsequenceKernel)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word scores ``kernel(word, landmarks) @ coefficients``; a sentence adds ``bias``."""
+    """A word scores ``kernel(word, landmarks) @ coefficients``; its margin adds ``bias``."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
@@ -75,8 +84,18 @@ class ToxicityModel:
         remembered.update(zip(new, scores.tolist(), strict=True))
         return np.fromiter(map(remembered.__getitem__, words), np.float64, len(words))
 
-    def margins(self, sentences: Sentences, remembered: dict[str, float]) -> np.ndarray:
-        return sentences.totals(self.word_scores(sentences.vocabulary, remembered)) + self.bias
+    def text_margins(self, batch: pa.RecordBatch, remembered: dict[str, float]) -> np.ndarray:
+        """The pooled scores of each text's worst sentences, damped beyond what is plain enough."""
+        margins = [np.zeros(0)]
+        for part in small_batches([batch], TEXT, _BATCH_BYTES):
+            sentences = Sentences.of(part[TEXT])
+            scores = self.word_scores(sentences.vocabulary, remembered)
+            worst = scores[sentences.peaks(scores)]
+            order, place = sentences.ranked(worst)
+            counts = place < len(_POOLING)
+            pooled = np.log1p(np.maximum(worst[order[counts]], 0)) * _POOLING[place[counts]]
+            margins.append(np.bincount(sentences.rows[counts], pooled, len(part)))
+        return np.concatenate(margins)
 
     def probability(self, text: Column) -> Column:
         """The chance that a text is toxic. A null text scores like an empty one."""
@@ -85,12 +104,8 @@ class ToxicityModel:
         def probability(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             remembered: dict[str, float] = {}
             for column in columns:
-                worst = [np.zeros(0)]
-                for batch in small_batches([pa.record_batch({TEXT: column})], TEXT, _BATCH_BYTES):
-                    sentences = Sentences.of(batch[TEXT])
-                    worst.append(np.full(len(batch), self.bias))
-                    np.maximum.at(worst[-1], sentences.rows, self.margins(sentences, remembered))
-                yield pa.array(sigmoid(self.slope * np.concatenate(worst) + self.intercept))
+                margins = self.text_margins(pa.record_batch({TEXT: column}), remembered)
+                yield pa.array(sigmoid(self.slope * margins + self.intercept))
 
         return probability(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -133,45 +148,63 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return store(distinct, "toxicity-examples")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, TEXT, _BATCH_BYTES):
-        sentences = Sentences.of(batch[TEXT])
-        size = len(sentences.vocabulary)
-        rows = np.repeat(sentences.rows, np.diff(sentences.edges))
-        pairs = np.sort(rows * size + sentences.codes)
-        row, code = np.divmod(pairs[run_starts(pairs)], size)
-        toxic = batch[TOXIC].to_numpy(zero_copy_only=False)[row]
-        counts = [np.bincount(code[side], minlength=size) for side in (toxic, ~toxic)]
-        words = pa.array(sentences.vocabulary, pa.string())
-        yield pa.record_batch([words, *counts], ["word", "in_toxic", "in_clean"])
+def _count_words(batch: pa.RecordBatch, insults: frozenset[str]) -> pa.RecordBatch:
+    sentences = Sentences.of(batch[TEXT])
+    size = len(sentences.vocabulary)
+    rows = np.repeat(sentences.rows, np.diff(sentences.edges))
+    pairs = np.sort(rows * size + sentences.codes)
+    row, code = np.divmod(pairs[run_starts(pairs)], size)
+    toxic = batch[TOXIC].to_numpy(zero_copy_only=False)[row]
+    is_insult = np.array([word in insults for word in sentences.vocabulary])
+    unexplained = toxic & (np.bincount(row, is_insult[code]) == 0)[row]
+    counts = [np.bincount(code[side], minlength=size) for side in (unexplained, ~toxic)]
+    blame = np.bincount(code, unexplained / np.bincount(row)[row], size)
+    words = pa.array(sentences.vocabulary, pa.string())
+    return pa.record_batch([words, *counts, blame], ["word", "in_toxic", "in_clean", "blame"])
 
 
-def _vocabulary(examples: DataFrame, toxic_share: float) -> DataFrame:
+def _vocabulary(examples: DataFrame, toxic_share: float, insults: frozenset[str]) -> DataFrame:
     """The words of the examples, with the ``evidence`` that toxic texts hold them unduly often.
 
     Evidence is the log-likelihood ratio of a word's own toxic share against that of all texts.
+    Each toxic text also shares one unit of ``blame`` among its words, which points to short texts'.
+    A text that holds one of the known ``insults`` is explained, and casts no suspicion.
     """
-    counted = examples.mapInArrow(_count_words, "word string, in_toxic long, in_clean long")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, TEXT, _BATCH_BYTES):
+            yield _count_words(batch, insults)
+
+    counted = examples.mapInArrow(count, "word string, in_toxic long, in_clean long, blame double")
     toxic, clean = F.sum("in_toxic"), F.sum("in_clean")
     share = (toxic + toxic_share) / (toxic + clean + 1)
     ratio = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
     evidence = F.when(share > (1 + toxic_share) / 2, ratio).otherwise(0.0)
     words = counted.where(F.length("word").between(1, _LONGEST_LANDMARK)).groupBy("word")
-    columns = [toxic.alias("in_toxic"), clean.alias("in_clean"), evidence.alias("evidence")]
-    return store(words.agg(*columns), "toxicity-vocabulary")
+    columns = [clean.alias("in_clean"), evidence.alias("evidence")]
+    return store(words.agg(*columns, F.round(F.sum("blame"), 9).alias("blame")), "toxic-words")
+
+
+def _most_suspect(vocabulary: DataFrame, count: int) -> dict[str, float]:
+    ranked = vocabulary.orderBy(F.desc("evidence"), "in_clean", F.desc("blame"), F.xxhash64("word"))
+    return dict(ranked.limit(count).select("word", "evidence").collect())
 
 
 def _first_guess(examples: DataFrame, toxic_share: float, training: Training) -> ToxicityModel:
     """Choose the landmarks, and score sentences by the evidence against their words.
 
-    Half of the landmarks are the most suspect words. The others are the clean words most like
-    them, which the machine needs in order to tell the two apart.
+    Up to half of the landmarks are suspect words: first of all toxic texts, then of those that no
+    evident insult explains. The others are the clean words most like them, which the machine
+    needs in order to tell the two apart.
     """
-    vocabulary = _vocabulary(examples, toxic_share)
-    by_suspicion = [F.desc("evidence"), "in_clean", F.desc("in_toxic"), F.xxhash64("word")]
-    suspects = vocabulary.orderBy(*by_suspicion).limit(training.landmarks // 2).collect()
-    words = [row["word"] for row in suspects]
-    evidence = np.array([row["evidence"] for row in suspects], np.float32) + 1e-3
+    likely = _vocabulary(examples, toxic_share, frozenset())
+    likely = likely.where(F.col("evidence") >= _SURE_EVIDENCE / 2)
+    suspects = _most_suspect(likely, training.landmarks * 3 // 8)
+    insults = frozenset(word for word in suspects if suspects[word] >= _SURE_EVIDENCE)
+    vocabulary = _vocabulary(examples, toxic_share, insults)
+    further = vocabulary.where((F.col("blame") > 0) & ~F.col("word").isin(list(suspects)))
+    suspects |= _most_suspect(further, training.landmarks // 2 - len(suspects))
+    words, evidence = list(suspects), np.array(list(suspects.values()), np.float32) + 1e-3
     guess = ToxicityModel(Landmarks(words, training.kernel), evidence, 0.0)
 
     @F.arrow_udf("double")
@@ -181,43 +214,55 @@ def _first_guess(examples: DataFrame, toxic_share: float, training: Training) ->
     clean = vocabulary.where((F.col("in_clean") > 0) & ~F.col("word").isin(words))
     risk = F.round(likeness("word") * F.log1p("in_clean"), 3)
     confusable = clean.withColumn("risk", risk).orderBy(F.desc("risk"), "word")
-    others = [row["word"] for row in confusable.limit(training.landmarks - len(words)).collect()]
-    coefficients = np.pad(evidence, (0, len(others)))
-    return ToxicityModel(Landmarks(words + others, training.kernel), coefficients, -np.inf)
+    confusable = confusable.where("risk > 0").limit(training.landmarks - len(words))
+    others = [row["word"] for row in confusable.collect()]
+    landmarks = Landmarks(words + others, training.kernel)
+    return ToxicityModel(landmarks, np.pad(evidence, (0, len(others))), -_SURE_EVIDENCE)
+
 
+def _witnesses(examples: DataFrame, model: ToxicityModel) -> tuple[Counter[str], Counter[str]]:
+    """How many toxic, and how many clean, training sentences each word is the witness of.
 
-def _worst_sentences(examples: DataFrame, model: ToxicityModel) -> pa.Table:
-    """Each example's worst sentence, and a toxic one's next worst if they look toxic too."""
+    Those sentences are each text's worst, and a few more that look doubtful.
+    """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered: dict[str, float] = {}
         for batch in small_batches(batches, TEXT, _BATCH_BYTES):
             sentences = Sentences.of(batch[TEXT])
-            totals = sentences.totals(model.word_scores(sentences.vocabulary, remembered))
-            order = np.lexsort((-totals, sentences.rows))
-            place = np.arange(len(order)) - np.searchsorted(sentences.rows, sentences.rows)
-            toxic = batch[TOXIC].to_numpy(zero_copy_only=False)[sentences.rows]
-            margin = totals[order] + model.bias
-            kept = (place == 0) | toxic & (place < _WITNESSES_PER_TEXT) & (margin > 0)
-            words = pa.array(map(sentences.words, order[kept]), pa.list_(pa.string()))
-            columns = [words, toxic[kept], place[kept] == 0, margin[kept]]
-            yield pa.record_batch(columns, ["words", TOXIC, "is_worst", "margin"])
-
-    schema = f"words array<string>, {TOXIC} boolean, is_worst boolean, margin double"
-    return examples.mapInArrow(pick, schema).toArrow()
-
-
-def _embed(sentences: list[tuple[str, ...]], landmarks: Landmarks, basis: np.ndarray) -> np.ndarray:
-    """The Nyström features of sentences."""
-    lengths = np.array([len(words) for words in sentences])
-    features = np.empty((len(sentences), basis.shape[1]), np.float32)
-    for part in chunks(lengths, 8192):
-        words = pa.array([word for sentence in sentences[part] for word in sentence])
-        coded = words.dictionary_encode()
-        kernels = np.concatenate(list(landmarks.compare(coded.dictionary.to_pylist())))
-        codes = np.split(coded.indices.to_numpy(), np.cumsum(lengths[part])[:-1])
-        features[part] = np.stack([kernels[own].sum(axis=0) for own in codes]) @ basis
-    return features
+            scores = model.word_scores(sentences.vocabulary, remembered)
+            witness = sentences.peaks(scores)
+            order, place = sentences.ranked(scores[witness])
+            doubtful = (place < _SENTENCES_PER_TEXT) & (scores[witness[order]] + model.bias > -0.5)
+            kept = order[((place == 0) | doubtful) & (scores[witness[order]] > 0)]
+            words = pa.array([sentences.vocabulary[code] for code in witness[kept]], pa.string())
+            yield pa.record_batch({"word": words, TOXIC: batch[TOXIC].take(sentences.rows[kept])})
+
+    found = examples.mapInArrow(pick, f"word string, {TOXIC} boolean").groupBy("word", TOXIC)
+    toxic, clean = Counter(), Counter()
+    for word, is_toxic, sentences in sorted(found.count().collect()):
+        (toxic if is_toxic else clean)[word] = sentences
+    return toxic, clean
+
+
+def _disguises(witnesses: Counter[str], insults: frozenset[str]) -> dict[str, float]:
+    """Each insult with a character inserted anywhere, together as often as the insult itself."""
+    return {
+        f"{word[:place]}_{word[place:]}": count / (len(word) - 1)
+        for word, count in witnesses.items()
+        if word in insults
+        for place in range(1, len(word))
+    }
+
+
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    @F.arrow_udf("double")
+    def margin(texts: pa.Array) -> pa.Array:
+        return pa.array(model.text_margins(pa.record_batch({TEXT: texts}), {}))
+
+    found = examples.select(margin(TEXT).alias("margin"), TOXIC).toArrow().sort_by("margin")
+    slope, intercept = fit_sigmoid(found["margin"].to_numpy(), found[TOXIC].to_numpy())
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def fit_toxicity(
@@ -239,17 +284,14 @@ def fit_toxicity(
 
     model = _first_guess(examples, toxic_share, training)
     basis = model.landmarks.nystroem_map()
-    clean: set[tuple[str, ...]] = set()
+    insults = frozenset(compress(model.landmarks.words, model.coefficients >= _SURE_EVIDENCE))
+    clean: Counter[str] = Counter()
     for _ in range(training.passes):
-        found = _worst_sentences(examples, model).select(["words", TOXIC]).to_pylist()
-        toxic = {tuple(row["words"]) for row in found if row[TOXIC]}
-        clean |= {tuple(row["words"]) for row in found if not row[TOXIC]}
-        features = _embed([*sorted(toxic), *sorted(clean)], model.landmarks, basis)
+        toxic, hardest_clean = _witnesses(examples, model)
+        toxic, clean = {**toxic, **_disguises(toxic, insults)}, clean | hardest_clean
+        features = [part @ basis for part in model.landmarks.compare([*toxic, *clean])]
         signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-        weights, bias = fit_svm(features, signs, training.cost)
-        model = replace(model, coefficients=(basis @ weights).astype(np.float32), bias=bias)
-
-    found = _worst_sentences(examples, model)
-    worst = found.filter(found["is_worst"]).sort_by("margin")
-    slope, intercept = fit_sigmoid(worst["margin"].to_numpy(), worst[TOXIC].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+        costs = training.cost * np.array([*toxic.values(), *clean.values()])
+        weights = fit_svm(np.concatenate(features), signs, costs, _BIAS)
+        model = ToxicityModel(model.landmarks, (basis @ weights).astype(np.float32), _BIAS)
+    return _calibrated(model, examples)

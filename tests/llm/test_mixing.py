@@ -52,7 +52,7 @@ def test_sources_come_near_their_targets(spark, corpus):
 
 
 def test_documents_are_drawn_as_often_as_their_inclusion_says(spark):
-    plan = plan_mix(sized_documents(spark, 40_000), named_weights({"books": 4, "web": 1}))
+    plan = plan_mix(sized_documents(spark, 40_000), named_weights({"books": 9, "web": 1}))
     rates = plan.groupBy("source", "size").agg(F.avg("copies"), F.avg("inclusion")).collect()
     for source, _, copies, inclusion in rates:
         assert copies == pytest.approx((source == "books") + inclusion, abs=0.05)

@@ -36,7 +36,7 @@ def kernel_by_brute_force(one, other, kernel):
     return (product / math.hypot(*a.values()) / math.hypot(*b.values())) ** kernel.degree
 
 
-@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(3, 8, 0.5, 1)])
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 8, 0.5, 1)])
 def test_kernel_equals_the_enumeration_of_subsequences(kernel):
     landmarks, words = ["idiot", "banana", "é😀"], ["idxiot", "nanana", "é😀é", "q", "idiot"]
     found = np.concatenate(list(Landmarks(landmarks, kernel).compare(words)))
@@ -53,13 +53,15 @@ def test_nystroem_features_reproduce_the_kernel_of_the_landmarks():
 
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[0.0, 5.0], [0.0, -5.0], [2.0, 5.0], [2.0, -5.0], [9.0, 0.0]])
-    weights, bias = fit_svm(points, np.array([-1.0, -1, 1, 1, 1]), cost=1e4)
-    np.testing.assert_allclose([*weights, bias], [1, 0, -1], atol=1e-3)
+    weights = fit_svm(points, np.array([-1.0, -1, 1, 1, 1]), np.full(5, 1e4), bias=-1.0)
+    np.testing.assert_allclose(weights, [1, 0], atol=1e-3)
 
 
 def test_sentences_cover_every_word():
-    sentences = Sentences.of(pa.array(["One, t.w.o. THREE\nfour", "", "xy " * 69 + "z"]))
-    listed = [(row, sentences.words(at)) for at, row in enumerate(sentences.rows)]
+    unbroken = " ".join(f"w{n}" for n in range(70))
+    sentences = Sentences.of(pa.array(["One, t.w.o. THREE\nfour", "", unbroken]))
+    words = np.split(np.array(sentences.vocabulary)[sentences.codes], sentences.edges[1:-1])
+    listed = [(row, own.tolist()) for row, own in zip(sentences.rows, words, strict=True)]
     assert listed[:4] == [(0, ["one", "two"]), (0, ["three"]), (0, ["four"]), (1, [""])]
     assert [len(words) for _, words in listed[4:]] == [32, 32, 6]
 
