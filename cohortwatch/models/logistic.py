@@ -5,24 +5,45 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.constants import doubles
-from cohortwatch.models.settings import CLASSES, softmax
-from cohortwatch.names import FEATURES, LABEL, RISK_CLASSES
+from cohortwatch.names import FEATURES, LABEL, PROBABILITIES, RISK_CLASSES
 from cohortwatch.operators.folds import balanced_weights, class_counts
-from cohortwatch.operators.matrices import to_matrix
 
 # The penalty pins to 0 any direction whose summed squared deviations are below this share of it.
 _NEGLIGIBLE_SCATTER = 1e-3
 
 
+@dataclass(frozen=True)
+class Rotation:
+    """``steps`` add uncorrelated ``coordinates``, along the columns of ``axes``.
+
+    A rotation changes neither loss nor penalty, but base models' scores are so alike that the
+    optimiser needs several times as many passes over the data without it. It uses no label values.
+    """
+
+    steps: PipelineModel
+    axes: np.ndarray
+
+    @classmethod
+    def fit(cls, students: DataFrame, penalty: float = 1.0) -> Rotation:
+        labelled = students.where(F.col(LABEL).isNotNull())
+        count, width = labelled.agg(F.count("*"), F.max(F.size(FEATURES))).first()
+        vectors = labelled.select(array_to_vector(FEATURES).alias(FEATURES))
+        turn = PCA(k=width, inputCol=FEATURES, outputCol="rotated").fit(vectors)
+        variances = turn.transform(vectors).select(Summarizer.variance(F.col("rotated"))).first()[0]
+        kept = np.flatnonzero(variances.toArray() * count > _NEGLIGIBLE_SCATTER * penalty).tolist()
+        slicer = VectorSlicer(inputCol="rotated", outputCol="coordinates", indices=kept or [0])
+        return cls(PipelineModel([turn, slicer]), turn.pc.toArray()[:, slicer.getIndices()])
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A row of coefficients and an intercept for each of the ``classes`` seen in training.
@@ -41,9 +62,11 @@ class LogisticModel:
         penalty: float = 1.0,
         max_iterations: int = 1000,
         tolerance: float = 1e-7,
+        rotation: Rotation | None = None,
     ) -> LogisticModel:
         """Minimise the class-weighted log loss, summed over the labelled rows, plus ``penalty``
         times half the squared coefficients. Features are taken as they are; intercepts are free.
+        Fits on parts of the same students may share one ``rotation``.
         """
         counts = class_counts(students)
         classes, total = sorted(counts), sum(counts.values())
@@ -54,7 +77,7 @@ class LogisticModel:
             (F.array_position(F.lit(classes), F.col(LABEL)) - 1).alias("label"),
             doubles(balanced_weights(counts))[F.col(LABEL)].alias("weight"),
         )
-        rotated, axes = _on_principal_axes(training, _NEGLIGIBLE_SCATTER * penalty / total)
+        rotation = rotation or Rotation.fit(students, penalty)
         # Spark averages the loss over the weights, which add up to the number of students.
         model = LogisticRegression(
             family="multinomial",
@@ -64,30 +87,22 @@ class LogisticModel:
             standardization=False,
             maxIter=max_iterations,
             tol=tolerance,
-        ).fit(rotated)
-        coefficients = model.coefficientMatrix.toArray() @ axes.T
+        ).fit(rotation.steps.transform(training))
+        coefficients = model.coefficientMatrix.toArray() @ rotation.axes.T
         return cls(classes, coefficients, model.interceptVector.toArray())
 
-    def probabilities(self, vectors: pa.Array) -> np.ndarray:
-        """One row per risk class, 0 for a class never seen, and one column per feature array."""
-        result = np.zeros((CLASSES, len(vectors)))
-        if self.coefficients is None:
-            result[self.classes] = 1 / len(self.classes)
-        else:
-            margins = self.coefficients @ to_matrix(vectors).T + self.intercepts[:, None]
-            result[self.classes] = softmax(margins)
-        return result
-
-
-def _on_principal_axes(rows: DataFrame, min_variance: float) -> tuple[DataFrame, np.ndarray]:
-    """Add uncorrelated ``coordinates``, and return their axes as columns.
+    def score(self, students: DataFrame) -> DataFrame:
+        """Replace ``features`` by the three probabilities, 0 for a class never seen."""
+        margins = F.array(*map(self._margin, RISK_CLASSES))
+        odds = [F.exp(F.col(FEATURES)[risk] - F.array_max(FEATURES)) for risk in RISK_CLASSES]
+        shares = {name: own / sum(odds) for name, own in zip(PROBABILITIES, odds, strict=True)}
+        return students.withColumn(FEATURES, margins).withColumns(shares).drop(FEATURES)
 
-    A rotation changes neither loss nor penalty, but base models' scores are so alike that the
-    optimiser needs several times as many passes over the data without it.
-    """
-    rotation = PCA(k=len(rows.first()[FEATURES]), inputCol=FEATURES, outputCol="rotated").fit(rows)
-    rotated = rotation.transform(rows)
-    variances = rotated.select(Summarizer.variance(F.col("rotated"))).first()[0].toArray()
-    kept = np.flatnonzero(variances > min_variance).tolist() or [0]
-    slicer = VectorSlicer(inputCol="rotated", outputCol="coordinates", indices=kept)
-    return slicer.transform(rotated), rotation.pc.toArray()[:, kept]
+    def _margin(self, risk: int) -> Column:
+        if risk not in self.classes:
+            return F.lit(-np.inf)
+        if self.coefficients is None:
+            return F.lit(0.0)
+        row = self.classes.index(risk)
+        terms = F.zip_with(FEATURES, doubles(self.coefficients[row].tolist()), lambda x, c: x * c)
+        return F.aggregate(terms, F.lit(float(self.intercepts[row])), lambda total, t: total + t)

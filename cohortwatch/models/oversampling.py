@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import uniform_hash
-from cohortwatch.models.blocks import VALIDATES, Fit
-from cohortwatch.models.scoring import score, with_likeliest_risk
+from cohortwatch.models.scoring import with_likeliest_risk
 from cohortwatch.models.settings import Forest, TreeSettings
-from cohortwatch.models.training import Trainer
-from cohortwatch.models.validation import in_folds
+from cohortwatch.models.training import Split, require_labels, score_splits
+from cohortwatch.models.validation import fold_splits, in_folds
 from cohortwatch.names import (
     FEATURES,
     FOLD,
@@ -22,6 +21,7 @@ from cohortwatch.names import (
     RISK_CLASSES,
     SEED,
     STUDENT,
+    VALIDATES,
 )
 from cohortwatch.operators.folds import (
     SHUFFLED_RANK,
@@ -36,7 +36,7 @@ from cohortwatch.sources.scratch import materialize
 
 NEIGHBOUR_COUNT = 5
 # The synthetic rows already balance the classes, so the classifier needs no weights.
-OVERSAMPLED_FOREST = Forest(rounds=300, balanced=False)
+OVERSAMPLED_FOREST = Forest(trees=300, balanced=False)
 
 
 def synthetic_students(
@@ -92,31 +92,31 @@ def cross_validate_oversampled(
     Neighbours, synthetic rows and scaling all come from the other folds alone. Oversampling before
     the split would let the model train on blends of the very students it is judged on.
     """
-    students = in_folds(students, folds)
-    steps = [partial(_score_fold, students, fold, width, settings) for fold in range(1, folds + 1)]
-    scores = reduce(DataFrame.unionByName, run_concurrently(students.sparkSession, steps))
-    sizes = ["real_rows", "synthetic_rows"]
-    return scores.select(STUDENT, LABEL, FOLD, *sizes, *PROBABILITIES, PREDICTED)
+    plain = fold_splits(in_folds(require_labels(students), folds), folds)
 
+    def of_fold(split: Split) -> DataFrame:
+        balanced, real = oversampled(split, width), split.training.count()
+        sizes = {"real_rows": real, "synthetic_rows": balanced.training.count() - real}
+        scored = with_likeliest_risk(score_splits([balanced], {"oversampled": settings}))
+        counts = [F.lit(size).cast("long").alias(name) for name, size in sizes.items()]
+        return scored.select(STUDENT, LABEL, FOLD, *counts, *PROBABILITIES, PREDICTED)
+
+    scores = run_concurrently(students.sparkSession, [partial(of_fold, split) for split in plain])
+    return reduce(DataFrame.unionByName, scores)
+
+
+def oversampled(split: Split, width: int) -> Split:
+    """Balance a training set with synthetic students, and scale both sides by the enlarged set."""
 
-def _score_fold(students: DataFrame, fold: int, width: int, settings: TreeSettings) -> DataFrame:
     def scaling(fitted_on: DataFrame) -> Column:
         return RobustScaler.fit(fitted_on, F.col(FEATURES), width).apply(F.col(FEATURES))
 
-    real = students.where(F.col(FOLD) != fold).select(STUDENT, LABEL, FEATURES)
-    for_distances = scaling(real)
-    real = real.withColumn(FEATURES, for_distances)
-    made_up_id = F.xxhash64(LABEL, "synthetic_no").alias(STUDENT)
-    synthetic = synthetic_students(real).select(made_up_id, LABEL, FEATURES)
-    synthetic = materialize(synthetic, "synthetic-students")
-
-    enlarged = real.unionByName(synthetic)
+    for_distances = scaling(split.training)
+    real = split.training.select(STUDENT, LABEL, VALIDATES, for_distances.alias(FEATURES))
+    real = materialize(real, "scaled-students")
+    made_up_id = F.xxhash64(LABEL, "synthetic_no").cast(real.schema[STUDENT].dataType)
+    synthetic = synthetic_students(real).select(made_up_id, LABEL, F.lit(False), FEATURES)
+    enlarged = materialize(real.union(synthetic), "balanced-students")
     refitted = scaling(enlarged)
-    all_train = {FOLD: F.lit(None).cast("int"), VALIDATES: F.lit(False)}
-    training = enlarged.withColumns({FEATURES: refitted, **all_train})
-    classifier = Trainer(training).train(Fit(settings))
-
-    held_out = students.where(F.col(FOLD) == fold).withColumn(FEATURES, for_distances)
-    scored = with_likeliest_risk(score(held_out.withColumn(FEATURES, refitted), classifier))
-    sizes = {"real_rows": real.count(), "synthetic_rows": synthetic.count()}
-    return scored.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
+    unseen = split.unseen.withColumn(FEATURES, for_distances)
+    return Split(enlarged.withColumn(FEATURES, refitted), unseen.withColumn(FEATURES, refitted))

@@ -6,21 +6,19 @@ Jobs that report figures log them and, given a ``report``, also leave them there
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.models import oversampling, tuning
-from cohortwatch.models.blocks import Fit
 from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.resumable import ResumableCrossValidation
-from cohortwatch.models.scoring import score, with_likeliest_risk
+from cohortwatch.models.scoring import with_likeliest_risk
 from cohortwatch.models.self_training import refine
 from cohortwatch.models.settings import (
     BASE_MODELS,
     BOOSTED_TREES,
+    EARLY_STOPPED_TREES,
     EXTRA_TREES,
     RANDOM_FOREST,
     Boosting,
@@ -28,7 +26,7 @@ from cohortwatch.models.settings import (
     TreeSettings,
 )
 from cohortwatch.models.stacking import stack
-from cohortwatch.models.training import Trainer
+from cohortwatch.models.training import fit
 from cohortwatch.models.validation import cross_validate, held_out_scores, in_folds, report_folds
 from cohortwatch.names import (
     FEATURES,
@@ -42,12 +40,11 @@ from cohortwatch.names import (
     STUDENT,
 )
 from cohortwatch.operators.folds import TRAINING_FOLDS
-from cohortwatch.operators.small_tables import local_table
 from cohortwatch.plans.feature_matrix import read_feature_matrix
 from cohortwatch.report import Report
 from cohortwatch.scores.meta_features import SCALED_FEATURES, meta_features
 from cohortwatch.sources.scratch import materialize, output_folder
-from cohortwatch.sources.tables import read_scores_and_outcomes
+from cohortwatch.sources.tables import TRAINING_TABLES, fingerprint, read_scores_and_outcomes
 
 
 def _everyone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +80,19 @@ def boosted_early_stopping(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Boosting = BOOSTED_TREES,
+    settings: Boosting = EARLY_STOPPED_TREES,
 ) -> DataFrame:
     """Boost while the validation loss falls at all; save the best model and return the curve."""
-    trainer = Trainer(in_folds(_labelled(spark, data_dir), TRAINING_FOLDS))
-    model = trainer.train(Fit(replace(settings, tolerance=0.0), tracks_training_loss=True))
-    model.save(spark, f"{output_folder(spark, 'early-stopping', output_dir)}/classifier")
-    losses_by_round = zip_longest(model.training_loss, model.validation_loss)
-    curve = [
-        (round_no, settings.rounds, settings.patience, *losses, round_no == model.rounds)
-        for round_no, losses in enumerate(losses_by_round, start=1)
-    ]
-    schema = (
-        "round_no int, round_limit int, patience int, "
-        "train_loss double, validation_loss double, is_best boolean"
+    model = fit(in_folds(_labelled(spark, data_dir), TRAINING_FOLDS), settings)
+    model.save(f"{output_folder(spark, 'early-stopping', output_dir)}/classifier")
+    return model.rounds.select(
+        "round_no",
+        F.lit(settings.rounds).alias("round_limit"),
+        F.lit(settings.patience).cast("int").alias("patience"),
+        "train_loss",
+        "validation_loss",
+        (F.col("round_no") == model.rounds.where("is_kept").count()).alias("is_best"),
     )
-    return local_table(spark, curve, schema)
 
 
 def base_models_out_of_fold(
@@ -126,7 +120,7 @@ def tune_boosted_trees(
 def pseudo_label_retrain(
     spark: SparkSession,
     data_dir: str,
-    settings: Boosting = BOOSTED_TREES,
+    settings: Boosting = EARLY_STOPPED_TREES,
     report: Report | None = None,
 ) -> DataFrame:
     """Cross-validated boosting, refined by training again with its surest test predictions."""
@@ -141,8 +135,9 @@ def cross_validation_resume(
 ) -> DataFrame:
     """Ten-fold forest scores from two attempts, the first of which ends after a few folds."""
     folder = output_folder(spark, "cross-validation", output_dir)
+    inputs = fingerprint(spark, data_dir, TRAINING_TABLES)
     for max_folds in (stop_after, None):
-        attempt = ResumableCrossValidation(spark, folder)
+        attempt = ResumableCrossValidation(spark, folder, inputs)
         attempt.run(lambda: _labelled(spark, data_dir), max_folds)
     return attempt.scores()
 
@@ -151,7 +146,7 @@ def logistic_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's risk from a balanced logistic regression on the base models' scores."""
     matrix = meta_features(*read_scores_and_outcomes(spark, data_dir))
     students = matrix.select(STUDENT, LABEL, F.col(SCALED_FEATURES).alias(FEATURES))
-    return with_likeliest_risk(score(students, LogisticModel.fit(students)))
+    return with_likeliest_risk(LogisticModel.fit(students).score(students))
 
 
 def stacked_risk_scores(

@@ -1,13 +1,7 @@
-"""Applying trained classifiers to students."""
+"""From the probabilities of classifiers to one answer per student."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from typing import Protocol
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,50 +11,11 @@ from cohortwatch.functions.probabilities import (
     named,
     probability_columns,
 )
-from cohortwatch.names import FEATURES, FOLD, MODEL, PREDICTED, PROBABILITIES
-from cohortwatch.session import ship_package
-
-
-class Classifier(Protocol):
-    def probabilities(self, vectors: pa.Array) -> np.ndarray:
-        """One row per class and one column per feature array."""
-
-
-def score(students: DataFrame, classifier: Classifier) -> DataFrame:
-    """Replace ``features`` by the three probabilities."""
-    shared = students.sparkSession.sparkContext.broadcast(classifier)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _with_probabilities(batch, shared.value.probabilities(batch[FEATURES]))
-
-    ship_package(students.sparkSession)
-    return students.mapInArrow(apply, _scored_schema(students))
-
-
-def score_out_of_fold(
-    students: DataFrame, copies: Mapping[tuple[str, int], Classifier]
-) -> DataFrame:
-    """As ``score``, for classifiers keyed by ``model_name`` and the fold they did not learn from.
-
-    A student with a ``fold`` gets a row from the copies that left it out, and others from all.
-    """
-    shared = students.sparkSession.sparkContext.broadcast(copies)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (name, fold), copy in shared.value.items():
-                unseen = batch.filter(pc.equal(batch[FOLD], fold).fill_null(True))
-                if unseen.num_rows:
-                    scored = _with_probabilities(unseen, copy.probabilities(unseen[FEATURES]))
-                    yield scored.append_column(MODEL, pa.repeat(name, unseen.num_rows))
-
-    ship_package(students.sparkSession)
-    return students.mapInArrow(apply, f"{_scored_schema(students)}, {MODEL} string")
+from cohortwatch.names import FOLD, PREDICTED, PROBABILITIES
 
 
 def average_copies(scores: DataFrame) -> DataFrame:
-    """Reduce the rows of ``score_out_of_fold`` to one per student and model."""
+    """One row per student and model: those in no fold get the mean of all folds' copies."""
     in_no_fold = scores.where(F.col(FOLD).isNull())
     other_columns = scores.drop(*PROBABILITIES).columns
     averaged = in_no_fold.groupBy(other_columns).agg(*named(mean_probabilities()))
@@ -70,15 +25,3 @@ def average_copies(scores: DataFrame) -> DataFrame:
 def with_likeliest_risk(scored: DataFrame) -> DataFrame:
     """Add ``predicted_risk``. A model's probabilities are taken as they are, without tolerance."""
     return scored.withColumn(PREDICTED, likeliest_class(probability_columns(), tolerance=0.0))
-
-
-def _scored_schema(students: DataFrame) -> str:
-    kept = students.drop(FEATURES).schema.toNullable().toDDL()
-    return ", ".join([kept, *[f"{name} double" for name in PROBABILITIES]])
-
-
-def _with_probabilities(batch: pa.RecordBatch, probabilities: np.ndarray) -> pa.RecordBatch:
-    batch = batch.drop_columns(FEATURES)
-    for name, values in zip(PROBABILITIES, probabilities, strict=True):
-        batch = batch.append_column(name, pa.array(values))
-    return batch

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.probabilities import from_array, likeliest_class, mix
-from cohortwatch.models.settings import BOOSTED_TREES, TreeSettings
+from cohortwatch.models.settings import EARLY_STOPPED_TREES, TreeSettings
 from cohortwatch.models.validation import cross_validate, in_folds
 from cohortwatch.names import FOLD, LABEL, PREDICTED, PROBABILITIES, ROSTER, STUDENT
 from cohortwatch.operators.folds import TRAINING_FOLDS, class_counts
@@ -23,7 +23,7 @@ def refine(
     students: DataFrame,
     first_scores: DataFrame,
     report: Report,
-    settings: TreeSettings = BOOSTED_TREES,
+    settings: TreeSettings = EARLY_STOPPED_TREES,
     folds: int = TRAINING_FOLDS,
     min_confidence: float = MIN_CONFIDENCE,
     too_few: int = TOO_FEW,

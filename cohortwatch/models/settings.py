@@ -1,119 +1,28 @@
-"""The two kinds of tree ensemble and their settings.
-
-Both kinds add up the leaf values of their trees into one *margin* per class. They differ in what a
-leaf value is, in which rows a tree draws, and in how margins become probabilities.
-Arrays here have one row per class and one column per student or tree node.
-"""
+"""The two kinds of tree ensemble and their settings."""
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
-from dataclasses import dataclass
-
-import numpy as np
-
-from cohortwatch.names import RISK_CLASSES, SEED
-
-CLASSES = len(RISK_CLASSES)
+from dataclasses import dataclass, replace
 
-_TREES_PER_PART = 50
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(8)])
-
-
-def softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
+from cohortwatch.names import SEED
 
 
 @dataclass(frozen=True, kw_only=True)
-class TreeSettings(ABC):
-    """Settings common to both kinds.
+class Boosting:
+    """Gradient boosting on the softmax loss; each round adds one tree with a value per class.
 
     Attributes:
-        rounds: The number of trees.
-        min_leaf: The fewest students in a leaf.
-        min_leaf_weight: The least curvature in a leaf, summed over its students.
-        feature_share: The share of all features that a tree may use.
-        split_features: How many of those compete at each split; by default their square root.
-        random_cuts: Try one random cut per competing feature instead of all.
+        min_leaf: The fewest students in a leaf, among those that the round drew.
+        min_leaf_weight: The least curvature in a leaf, summed over those students.
+        row_share: The share of the training students that each round draws.
+        feature_share: The share of the features that each round draws; all compete at every split.
+        bins: A feature with up to this many values can be cut between any two of them, and one
+            with more at that many quantiles.
         balanced: Give each class the same total weight.
-        patience: If set, a tenth of the students validate instead of train, and training ends this
-            many rounds after their loss last fell by more than ``tolerance``.
-    """
-
-    rounds: int
-    max_depth: int
-    max_leaves: int | None = None
-    min_leaf: int = 1
-    min_leaf_weight: float = 0.0
-    feature_share: float = 1.0
-    split_features: int | None = None
-    random_cuts: bool = False
-    l1_penalty: float = 0.0
-    l2_penalty: float = 0.0
-    balanced: bool = True
-    patience: int | None = None
-    tolerance: float = 0.0
-    seed: int = SEED
-
-    @property
-    @abstractmethod
-    def shrinkage(self) -> float:
-        """The share of its full step that each tree contributes."""
-
-    @property
-    @abstractmethod
-    def rounds_per_stage(self) -> int:
-        """How many trees are grown from the same margins."""
-
-    @abstractmethod
-    def parts(self) -> list[range]:
-        """The rounds in runs that do not depend on each other and can be grown side by side."""
-
-    @abstractmethod
-    def block_rows(self, students: int) -> float:
-        """How many of a cohort's students should choose the splits of one tree."""
-
-    @abstractmethod
-    def draws(self, uniform: np.ndarray) -> np.ndarray:
-        """How often a tree draws each student, given a uniform random number for each."""
-
-    @abstractmethod
-    def curvature(self, probabilities: np.ndarray) -> np.ndarray:
-        """The loss's second derivative in the margins."""
-
-    @abstractmethod
-    def probabilities(self, margins: np.ndarray) -> np.ndarray:
-        """Class probabilities; all equal for margins of zero."""
-
-    def features_per_tree(self, available: int) -> int:
-        return max(1, round(self.feature_share * available))
-
-    def features_per_split(self, available: int) -> int:
-        pool = self.features_per_tree(available)
-        return min(pool, self.split_features or math.ceil(math.sqrt(pool)))
-
-    def most_nodes(self, students: int) -> int:
-        """An upper bound on the nodes of all trees, if so many students choose their splits."""
-        # An unweighted student adds at most 1 to a leaf's curvature.
-        smallest_leaf = max(self.min_leaf, 0 if self.balanced else self.min_leaf_weight)
-        leaves = min(2**self.max_depth, self.max_leaves or math.inf, students / smallest_leaf)
-        return math.ceil(2 * leaves) * self.rounds
-
-    def leaf_values(self, gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        """A penalised Newton step from the sums over each leaf's students."""
-        pull = np.sign(gradients) * np.maximum(np.abs(gradients) - self.l1_penalty, 0)
-        return self.shrinkage * pull / np.maximum(curvatures + self.l2_penalty, 1e-6)
-
-
-@dataclass(frozen=True, kw_only=True)
-class Boosting(TreeSettings):
-    """Gradient boosting on the softmax loss; each round adds one tree with a value per class.
-
-    Gradients barely move over a few rounds at a low learning rate, while refreshing them takes two
-    passes over the data. They are refreshed once the learning rates add up to ``stage_step``.
-    At 1 a stage amounts to one Newton step; 0 refreshes after every round.
+        patience: If set, the students marked ``validates`` are watched instead of learned from,
+            and training ends this many rounds after their loss was lowest.
+        max_students: The most labelled students that one model is fitted on. Of more, it takes
+            those with the lowest hashes of their ids.
     """
 
     rounds: int = 2000
@@ -121,90 +30,50 @@ class Boosting(TreeSettings):
     max_depth: int = 8
     max_leaves: int | None = 127
     min_leaf: int = 15
+    min_leaf_weight: float = 0.0
     row_share: float = 0.75
     feature_share: float = 0.75
     l1_penalty: float = 0.2
     l2_penalty: float = 1.5
-    patience: int | None = 100
-    tolerance: float = 0.005
-    stage_step: float = 1.0
-
-    @property
-    def shrinkage(self) -> float:
-        return self.learning_rate
-
-    @property
-    def rounds_per_stage(self) -> int:
-        return max(1, int(self.stage_step / self.learning_rate))
-
-    def parts(self) -> list[range]:
-        return [range(self.rounds)]
-
-    def block_rows(self, students: int) -> float:
-        # Later trees correct the rough splits of earlier ones, so modest blocks do nearly as well.
-        return 20 * math.sqrt(students)
-
-    def draws(self, uniform: np.ndarray) -> np.ndarray:
-        return uniform < self.row_share
-
-    def curvature(self, probabilities: np.ndarray) -> np.ndarray:
-        # The factor makes up for moving all classes at once (Friedman 2001).
-        return CLASSES / (CLASSES - 1) * probabilities * (1 - probabilities)
-
-    def probabilities(self, margins: np.ndarray) -> np.ndarray:
-        return softmax(margins)
+    bins: int = 32
+    balanced: bool = True
+    patience: int | None = None
+    max_students: int = 200_000
+    seed: int = SEED
 
 
 @dataclass(frozen=True, kw_only=True)
-class Forest(TreeSettings):
-    """Independent trees whose weighted class shares are averaged.
+class Forest:
+    """Independent trees whose class shares are averaged; they learn from all students.
 
-    A squared-error step from equal probabilities lands on exactly those shares, and its gain is
-    the Gini gain. With ``random_cuts`` and no ``bootstrap`` the trees are extremely randomised.
+    Attributes:
+        bootstrap: Give each tree its own resample of the students.
+        bins: As for ``Boosting``.
+        random_cuts: If set, a feature has this many cuts drawn at random instead of its quantiles.
+        trees_per_draw: How many trees share one draw of random cuts.
     """
 
-    rounds: int = 800
+    trees: int = 800
     max_depth: int = 18
     min_leaf: int = 5
     bootstrap: bool = True
+    bins: int = 32
+    random_cuts: int | None = None
+    trees_per_draw: int = 200
+    balanced: bool = True
+    seed: int = SEED
 
-    @property
-    def shrinkage(self) -> float:
-        return 1 / self.rounds
-
-    @property
-    def rounds_per_stage(self) -> int:
-        return self.rounds
-
-    def parts(self) -> list[range]:
-        rounds = range(self.rounds)
-        return [rounds[first : first + _TREES_PER_PART] for first in rounds[::_TREES_PER_PART]]
-
-    def block_rows(self, students: int) -> float:
-        # Nothing corrects a forest's trees, and they can only get as fine as their block allows.
-        return students
-
-    def draws(self, uniform: np.ndarray) -> np.ndarray:
-        if not self.bootstrap:
-            return np.ones(uniform.shape, np.uint8)
-        # Poisson counts are the bootstrap for data that no task sees whole.
-        return sum((uniform > level).view(np.uint8) for level in _POISSON_CDF.astype(uniform.dtype))
-
-    def curvature(self, probabilities: np.ndarray) -> np.ndarray:
-        return np.ones_like(probabilities[:1])
-
-    def probabilities(self, margins: np.ndarray) -> np.ndarray:
-        shares = np.maximum(margins + 1 / CLASSES, 0)
-        return shares / shares.sum(axis=0)
 
+TreeSettings = Boosting | Forest
 
 BOOSTED_TREES = Boosting()
+EARLY_STOPPED_TREES = replace(BOOSTED_TREES, patience=100)
 RANDOM_FOREST = Forest()
-EXTRA_TREES = Forest(rounds=1000, max_depth=20, bootstrap=False, random_cuts=True)
+EXTRA_TREES = Forest(trees=1000, max_depth=20, bootstrap=False, random_cuts=6)
 
 # The first-level ensemble: five boosters of different depth and regularisation, and two forests.
 BASE_MODELS: dict[str, TreeSettings] = {
-    "boost_a": BOOSTED_TREES,
+    "boost_a": EARLY_STOPPED_TREES,
     "boost_b": Boosting(
         rounds=1500,
         learning_rate=0.03,
@@ -215,6 +84,7 @@ BASE_MODELS: dict[str, TreeSettings] = {
         feature_share=0.7,
         l1_penalty=0.5,
         l2_penalty=2.0,
+        patience=100,
         seed=123,
     ),
     "boost_c": Boosting(
@@ -226,6 +96,7 @@ BASE_MODELS: dict[str, TreeSettings] = {
         min_leaf_weight=5,
         l2_penalty=2.0,
         balanced=False,
+        patience=100,
     ),
     "boost_d": Boosting(
         rounds=1000,
@@ -247,7 +118,6 @@ BASE_MODELS: dict[str, TreeSettings] = {
         learning_rate=0.05,
         max_depth=7,
         feature_share=1.0,
-        random_cuts=True,
         l1_penalty=0.0,
         l2_penalty=3.0,
         patience=50,

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import array_mean
 from cohortwatch.functions.probabilities import from_array, likeliest_class, mix
-from cohortwatch.models.logistic import LogisticModel
-from cohortwatch.models.scoring import average_copies, score_out_of_fold
-from cohortwatch.models.settings import CLASSES, STACKING_BOOSTER, TreeSettings
-from cohortwatch.models.validation import cross_validate, in_folds, shuffled
+from cohortwatch.models.logistic import LogisticModel, Rotation
+from cohortwatch.models.scoring import average_copies
+from cohortwatch.models.settings import STACKING_BOOSTER, TreeSettings
+from cohortwatch.models.validation import cross_validate, fold_splits, in_folds, shuffled
 from cohortwatch.names import (
+    CLASSES,
     FEATURES,
     FOLD,
     LABEL,
@@ -23,6 +24,7 @@ from cohortwatch.names import (
     SEED,
     STUDENT,
 )
+from cohortwatch.operators.folds import class_counts
 from cohortwatch.report import Report
 from cohortwatch.scores.evaluation import macro_f1_by_stage
 from cohortwatch.scores.meta_features import HARD_PREDICTIONS, SCALED_FEATURES, meta_features
@@ -82,8 +84,11 @@ def _mean_over_models(risk: int) -> Column:
 
 
 def _cross_validate_logistic(students: DataFrame) -> DataFrame:
-    students, folds = in_folds(students, META_FOLDS), range(1, META_FOLDS + 1)
-    fits = [partial(LogisticModel.fit, students.where(F.col(FOLD) != fold)) for fold in folds]
-    models = run_concurrently(students.sparkSession, fits)
-    copies = {("logistic", fold): model for fold, model in zip(folds, models, strict=True)}
-    return average_copies(score_out_of_fold(students, copies))
+    rotation = Rotation.fit(students) if len(class_counts(students)) > 1 else None
+
+    def of_fold(training: DataFrame, unseen: DataFrame) -> DataFrame:
+        return LogisticModel.fit(training, rotation=rotation).score(unseen)
+
+    splits = fold_splits(in_folds(students, META_FOLDS), META_FOLDS)
+    scores = run_concurrently(students.sparkSession, [partial(of_fold, *each) for each in splits])
+    return average_copies(reduce(DataFrame.unionByName, scores))

@@ -1,226 +1,57 @@
-"""Data-parallel training of many tree ensembles at once.
+"""Fitting tree ensembles of either kind, alone or on many training sets at once."""
 
-A full run fits over four hundred ensembles of hundreds of trees each. Spark ML would fit them one
-by one, with a pass over the data for every level of every boosted tree, and it has no multi-class
-boosting, leaf penalties or random cuts. Here the models share their passes instead.
+from __future__ import annotations
 
-The labelled students are hashed into blocks of bounded size, and training goes in stages:
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
-1. Every block adds the last stage's trees to its students' margins. The blocks take turns to
-   propose the splits of the next trees, each from its own students.
-2. Every block sends its students down all proposed trees, and a shuffle adds up the gradients per
-   leaf. Leaf values and losses therefore always come from all students.
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-A forest takes one stage and a booster about fifteen. The margins between stages are a written
-table, so a lost executor costs only its current tasks, and the same students and seed give the same
-trees however the work is partitioned.
-"""
+from cohortwatch.models.boosting import FIT, BoostedModels
+from cohortwatch.models.forests import ForestModel
+from cohortwatch.models.settings import Boosting, Forest, TreeSettings
+from cohortwatch.names import LABEL, MODEL
+from cohortwatch.session import run_concurrently
+from cohortwatch.sources.scratch import materialize
 
-from __future__ import annotations
 
-import math
-import pickle
-from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping
-from dataclasses import dataclass
-from typing import TypeVar
+class Split(NamedTuple):
+    """Labelled students to learn from, and others to be scored with what was learned."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+    training: DataFrame
+    unseen: DataFrame
+
+
+def require_labels(students: DataFrame) -> DataFrame:
+    """The labelled students; it is an error if there are none."""
+    labelled = students.where(F.col(LABEL).isNotNull())
+    if labelled.isEmpty():
+        raise ValueError("there are no labelled students to train on")
+    return labelled
+
+
+def fit(students: DataFrame, settings: TreeSettings) -> BoostedModels | ForestModel:
+    """One model from the labelled rows, with ``features`` that have no gaps, and ``validates``."""
+    if isinstance(settings, Forest):
+        return ForestModel.fit(require_labels(students), settings)
+    return BoostedModels.fit([require_labels(students)], [settings])
+
+
+def score_splits(splits: Sequence[Split], models: Mapping[str, TreeSettings]) -> DataFrame:
+    """Fit every model on every split, and give its unseen rows probabilities and ``model_name``."""
+    boosters = {name: each for name, each in models.items() if isinstance(each, Boosting)}
+
+    def of_boosters() -> DataFrame:
+        fitted = BoostedModels.fit([split.training for split in splits], list(boosters.values()))
+        scored = fitted.score_sets([split.unseen for split in splits])
+        return scored.withColumn(MODEL, F.lit(list(boosters))[F.col(FIT) % len(boosters)]).drop(FIT)
+
+    def of_forest(name: str, split: Split) -> DataFrame:
+        scored = ForestModel.fit(split.training, models[name]).score(split.unseen)
+        return materialize(scored.withColumn(MODEL, F.lit(name)), "forest-scores")
 
-from cohortwatch.models.blocks import RANDOM_KEY, VALIDATES, Block, Fit, Stage
-from cohortwatch.models.ensembles import Ensemble, GrowingEnsemble
-from cohortwatch.models.settings import TreeSettings
-from cohortwatch.models.trees import SplitFinder, Trees
-from cohortwatch.names import FEATURES, FOLD, LABEL, STUDENT
-from cohortwatch.operators.matrices import sum_arrays
-from cohortwatch.session import ship_package
-from cohortwatch.sources.scratch import ScratchTable
-
-# The block size also bounds a tree, whose every leaf holds some of one block's students.
-MAX_BLOCK_ROWS = 16_384
-# Models are trained, collected and broadcast in waves that cannot exceed this size.
-MAX_WAVE_BYTES = 1 << 30
-
-_NODE_BYTES = 24
-# Every block has to propose trees, and hashing fewer students than this might leave one empty.
-_MIN_STUDENTS_TO_SPLIT = 64
-_MAX_ENSEMBLES_PER_TASK = 64
-_TASKS_PER_PARTITION = 8
-_STATE_SCHEMA = "task long, block binary, margins binary, losses binary, shapes binary"
-
-Key = TypeVar("Key", bound=Hashable)
-
-
-class Trainer:
-    """Trains ensembles on the labelled rows of ``students``.
-
-    They need ``student_id``, ``dropout_risk``, ``features`` without gaps, ``fold`` (null for rows
-    that are never held out) and ``validates``, which marks the rows that early stopping may watch.
-    """
-
-    def __init__(self, students: DataFrame):
-        self._spark = students.sparkSession
-        self._students = students.where(F.col(LABEL).isNotNull())
-        self._tally = self._students.groupBy(FOLD, VALIDATES, LABEL).count().collect()
-        self._count = sum(row["count"] for row in self._tally)
-        if self._count == 0:
-            raise ValueError("there are no labelled students to train on")
-
-    def train(self, fit: Fit) -> Ensemble:
-        return self._train_wave({fit: fit}, self._block_count(fit.settings))[fit]
-
-    def train_in_waves(self, fits: Mapping[Key, Fit]) -> Iterator[dict[Key, Ensemble]]:
-        """Train as many fits together as ``MAX_WAVE_BYTES`` allows, and yield wave after wave."""
-        by_blocks = defaultdict(dict)
-        for key, fit in fits.items():
-            by_blocks[self._block_count(fit.settings)][key] = fit
-        for blocks, alike in by_blocks.items():
-            wave, used = {}, 0
-            for key, fit in alike.items():
-                size = _NODE_BYTES * fit.settings.most_nodes(math.ceil(self._count / blocks))
-                if wave and used + size > MAX_WAVE_BYTES:
-                    yield self._train_wave(wave, blocks)
-                    wave, used = {}, 0
-                wave[key], used = fit, used + size
-            yield self._train_wave(wave, blocks)
-
-    def _block_count(self, settings: TreeSettings) -> int:
-        """A power of two, so that the tasks divide evenly among the cores."""
-        if self._count < _MIN_STUDENTS_TO_SPLIT:
-            return 1
-        wanted = min(MAX_BLOCK_ROWS, settings.block_rows(self._count))
-        return 2 ** max(1, math.ceil(math.log2(self._count / wanted)))
-
-    def _train_wave(self, fits: Mapping[Key, Fit], blocks: int) -> dict[Key, Ensemble]:
-        parts = {
-            key: [GrowingEnsemble(fit, rounds, self._tally) for rounds in fit.settings.parts()]
-            for key, fit in fits.items()
-        }
-        self._grow([part for own in parts.values() for part in own], blocks)
-        return {key: Ensemble.joined([part.result() for part in own]) for key, own in parts.items()}
-
-    def _grow(self, ensembles: list[GrowingEnsemble], blocks: int) -> None:
-        ship_package(self._spark)
-        context = self._spark.sparkContext
-        # With few blocks, or many ensembles, several tasks work on each block: one per lane.
-        lanes = math.ceil(context.defaultParallelism / blocks)
-        lanes *= math.ceil(len(ensembles) / (lanes * _MAX_ENSEMBLES_PER_TASK))
-        lanes = min(lanes, len(ensembles))
-
-        growing, state = dict(enumerate(ensembles)), None
-        while growing:
-            stages = {number: ensemble.next_stage() for number, ensemble in growing.items()}
-            plan, earlier = context.broadcast(_Plan(stages, blocks, lanes)), state
-            if earlier is None:
-                state = ScratchTable(self._first_state(plan), "training-state")
-            else:
-                state = ScratchTable(_next_state(earlier.rows, plan), "training-state")
-                earlier.discard()
-            shapes = _proposed_shapes(state.rows)
-            for number, totals in _add_up_blocks(state.rows, plan, shapes).items():
-                growing[number].finish_stage(totals, shapes.get(number))
-            growing = {number: item for number, item in growing.items() if not item.is_done}
-            plan.destroy()
-        state.discard()
-
-    def _first_state(self, plan: Broadcast[_Plan]) -> DataFrame:
-        def start(key: tuple[pa.Scalar], students: pa.Table) -> pa.Table:
-            row = plan.value.advance(key[0].as_py(), Block.of(students), earlier={})
-            return pa.Table.from_batches([row])
-
-        blocks, lanes = plan.value.blocks, plan.value.lanes
-        tasks, cores = blocks * lanes, self._spark.sparkContext.defaultParallelism
-        first_task = F.pmod(F.hash(STUDENT), F.lit(blocks)) * lanes
-        task = F.explode(F.sequence(first_task, first_task + lanes - 1)).alias("task")
-        random_key = F.xxhash64(STUDENT).alias(RANDOM_KEY)
-        return (
-            self._students.select(FEATURES, LABEL, FOLD, VALIDATES, random_key, task)
-            .repartitionById(min(tasks, max(cores, tasks // _TASKS_PER_PARTITION)), "task")
-            .groupBy("task")
-            .applyInArrow(start, _STATE_SCHEMA)
-        )
-
-
-@dataclass(frozen=True)
-class _Plan:
-    """A stage as the tasks see it. A task is one block with the ensembles of one lane."""
-
-    stages: dict[int, Stage]
-    blocks: int
-    lanes: int
-
-    def stages_of(self, task: int) -> dict[int, Stage]:
-        return {n: stage for n, stage in self.stages.items() if n % self.lanes == task % self.lanes}
-
-    def advance(self, task: int, block: Block, earlier: dict[int, np.ndarray]) -> pa.RecordBatch:
-        """The task's next row of the state table, given its ``earlier`` margins."""
-        margins, losses, shapes, finder = {}, {}, {}, None
-        for number, stage in self.stages_of(task).items():
-            margins[number], losses[number] = block.advance(stage, earlier.get(number))
-            if rounds := self._turn(task // self.lanes, stage.rounds):
-                finder = finder or SplitFinder(block.features)
-                shapes[number, rounds.start] = block.propose(stage, margins[number], rounds, finder)
-        parts = {"block": block, "margins": margins, "losses": losses, "shapes": shapes}
-        encoded = {
-            name: pa.array([pickle.dumps(part) if part else None], pa.binary())
-            for name, part in parts.items()
-        }
-        return pa.record_batch({"task": [task], **encoded})
-
-    def _turn(self, block: int, rounds: range) -> range:
-        """The rounds whose splits ``block`` proposes; the turns move on from stage to stage."""
-        proposers = min(self.blocks, len(rounds))
-        turn = (block - rounds.start) % self.blocks
-        if turn >= proposers:
-            return range(0)
-        return rounds[turn * len(rounds) // proposers : (turn + 1) * len(rounds) // proposers]
-
-
-def _live_tasks(batch: pa.RecordBatch, *parts: str) -> Iterator[tuple]:
-    """Decode the rows of the state table whose lane still has an ensemble in training."""
-    for row in batch.to_pylist():
-        if row["margins"] is not None:
-            yield row["task"], *[pickle.loads(row[part]) for part in parts]
-
-
-def _next_state(state: DataFrame, plan: Broadcast[_Plan]) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task, block, margins in _live_tasks(batch, "block", "margins"):
-                yield plan.value.advance(task, block, margins)
-
-    return state.select("task", "block", "margins").mapInArrow(advance, _STATE_SCHEMA)
-
-
-def _proposed_shapes(state: DataFrame) -> dict[int, Trees]:
-    """Gather the stage's trees. At most one block per tree has any, whatever the data's size."""
-    proposals = {}
-    for encoded in state.select("shapes").dropna().toArrow()["shapes"].to_pylist():
-        proposals |= pickle.loads(encoded)
-    parts = defaultdict(list)
-    for number, first_round in sorted(proposals):
-        parts[number].append(proposals[number, first_round])
-    return {number: Trees.joined(trees) for number, trees in parts.items()}
-
-
-def _add_up_blocks(
-    state: DataFrame, plan: Broadcast[_Plan], shapes: dict[int, Trees]
-) -> dict[int, np.ndarray]:
-    """Per ensemble, over all blocks: the losses of its previous trees, then its new leaf sums."""
-    proposed = state.sparkSession.sparkContext.broadcast(shapes)
-
-    def block_sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for task, block, margins, losses in _live_tasks(batch, "block", "margins", "losses"):
-            for number, stage in plan.value.stages_of(task).items():
-                sums = [losses[number]]
-                if stage.rounds:
-                    sums.append(block.leaf_sums(stage, margins[number], proposed.value[number]))
-                yield number, np.concatenate(sums, axis=None)
-
-    totals = sum_arrays(state.drop("shapes"), block_sums)
-    proposed.destroy()
-    return totals
+    steps = [of_boosters] if boosters else []
+    steps += [partial(of_forest, n, split) for n in models if n not in boosters for split in splits]
+    return reduce(DataFrame.unionByName, run_concurrently(splits[0].unseen.sparkSession, steps))

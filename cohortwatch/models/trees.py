@@ -1,207 +1,162 @@
-"""The per-task steps of tree training: choosing splits on one block, and finding rows' leaves.
+"""The rounds of one boosted model (Friedman 2001), as a task runs them.
 
-Feature matrices have one row per feature and one column per student.
+Spark ML's boosting knows neither three classes nor leaf penalties, and starts a job for every
+level of every tree: 16,000 jobs for one of the 400 models of a full run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from cohortwatch.models.settings import CLASSES, TreeSettings
+from cohortwatch.models.settings import Boosting
+from cohortwatch.names import CLASSES
+from cohortwatch.operators.folds import balanced_weights
 
-_BINS = 16
-# Trees are routed in bunches of about this many tree-row pairs, to stay within the CPU's cache.
-_ROUTED_PAIRS = 1 << 15
+# The classes' gradients sum to zero, so their coordinates in this plane hold them without loss.
+_GRADIENT_PLANE = np.exp(2j * np.pi * np.arange(CLASSES) / CLASSES)
 
 
-@dataclass(frozen=True)
-class Trees:
-    """Binary trees laid end to end; ``sizes`` has an entry per tree and the rest one per node.
+class Tree(NamedTuple):
+    """A student at a node goes on to ``left``, or to the node after that if above the threshold.
 
-    A row moves ``step`` nodes on, or one further if its ``feature`` exceeds the ``cut``. A leaf
-    has step 0 and an infinite cut, and holds one of ``values`` per class.
+    Leaves lead to themselves and hold a row of ``values``, one per class.
     """
 
-    sizes: np.ndarray
     feature: np.ndarray
-    cut: np.ndarray
-    step: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
     values: np.ndarray
 
-    @classmethod
-    def joined(cls, parts: Sequence[Trees]) -> Trees:
-        arrays = zip(*[vars(part).values() for part in parts], strict=True)
-        return cls(*map(np.concatenate, arrays))
-
-    def first(self, count: int) -> Trees:
-        sizes, *per_node = vars(self).values()
-        return Trees(sizes[:count], *[array[: sizes[:count].sum()] for array in per_node])
-
-    def leaves(
-        self, features: np.ndarray, rows: np.ndarray
-    ) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Yield bunches of trees: which trees, which nodes, and every row's leaf among those."""
-        starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        bunch = max(1, _ROUTED_PAIRS // max(1, len(rows)))
-        for first in range(0, len(self.sizes), bunch):
-            trees = slice(first, min(first + bunch, len(self.sizes)))
-            nodes = slice(starts[trees.start], starts[trees.stop])
-            offset = self.feature[nodes].astype(np.intp) * features.shape[1]
-            cut, left = self.cut[nodes], self.step[nodes] + np.arange(nodes.stop - nodes.start)
-            level = starts[trees] - nodes.start
-            at = np.repeat(level[:, None], len(rows), axis=1)
-            while len(level := level[left[level] != level]):
-                goes_right = _gather(features, _gather(offset, at) + rows) > _gather(cut, at)
-                at = _gather(left, at) + goes_right
-                level = np.concatenate([left[level], left[level] + 1])
-            yield trees, nodes, at
-
-    def margins(self, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The sum of the rows' leaf values, one row per class."""
-        total = np.zeros((len(rows), CLASSES))
-        for _, nodes, leaves in self.leaves(features, rows):
-            total += self.values[nodes].take(leaves, axis=0).sum(axis=0, dtype=np.float64)
-        return total.T
-
-
-class SplitFinder:
-    """Grows the shapes of many trees at once on one block, level by level, from histograms."""
-
-    def __init__(self, features: np.ndarray):
-        edges = np.arange(1, _BINS) * (features.shape[1] - 1) // _BINS
-        self._cuts = np.sort(features, axis=1)[:, edges]
-        self._bins = sum((features > cut[:, None]).view(np.uint8) for cut in self._cuts.T)
-
-    def grow(
-        self,
-        rows: np.ndarray,
-        gradients: np.ndarray,
-        curvatures: np.ndarray,
-        draws: np.ndarray,
-        settings: TreeSettings,
-        rng: np.random.Generator,
-    ) -> Trees:
-        """One tree, without values yet, per row of ``draws``: how often it drew each row."""
-        count, width = len(draws), len(self._cuts)
-        shuffles = rng.permuted(np.tile(np.arange(width), (count, 1)), axis=1)
-        pools = shuffles[:, : settings.features_per_tree(width)]
-        spare_leaves = np.full(count, (settings.max_leaves or 2**settings.max_depth) - 1)
-
-        # A sample is a row as drawn by one tree. Its gradients sum to 0, so the last is implied.
-        node, drawn = np.nonzero(draws)
-        per_row = np.vstack([gradients[:-1], curvatures.mean(axis=0)])
-        row, amounts = rows[drawn], per_row.take(drawn, axis=1) * draws[node, drawn]
-        owner, levels = np.arange(count), []
-        while len(owner):
-            gain, (feature, edge) = np.zeros(len(owner)), np.zeros((2, len(owner)), np.intp)
-            is_open = (
-                (np.bincount(node, minlength=len(owner)) >= 2 * settings.min_leaf)
-                & (np.bincount(node, amounts[-1], len(owner)) >= 2 * settings.min_leaf_weight)
-                & (spare_leaves[owner] > 0)
-            )
-            if len(levels) < settings.max_depth and is_open.any():
-                node, row, amounts = _keep(is_open[node], node, row, amounts)
-                candidates = _pick(pools, owner[is_open], settings.features_per_split(width), rng)
-                below = self._histograms((np.cumsum(is_open) - 1)[node], row, amounts, candidates)
-                gain[is_open], choice, edge[is_open] = _best_splits(below, settings, rng)
-                feature[is_open] = candidates[np.arange(len(candidates)), choice]
-
-            splits = _within_budget(gain, owner, spare_leaves)
-            spare_leaves -= np.bincount(owner[splits], minlength=count)
-            cut = np.where(splits, self._cuts[feature, edge], np.inf)
-            levels.append((owner, feature, cut, splits))
-            node, row, amounts = _keep(splits[node], node, row, amounts)
-            goes_right = self._bin_of(feature, node, row) > edge[node]
-            node, owner = (2 * np.cumsum(splits) - 2)[node] + goes_right, owner[splits].repeat(2)
-        return _lay_out(count, *map(np.concatenate, zip(*levels, strict=True)))
-
-    def _bin_of(self, feature: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """Each sample's bin in the feature of its node."""
-        return _gather(self._bins, _gather(feature * self._bins.shape[1], node) + row)
-
-    def _histograms(
-        self, node: np.ndarray, row: np.ndarray, amounts: np.ndarray, candidates: np.ndarray
-    ) -> np.ndarray:
-        """Running totals of the amounts and the sample count, by bin, candidate and node."""
-        nodes, tried = candidates.shape
-        totals = np.empty((len(amounts) + 1, _BINS, tried, nodes), np.float32)
-        for turn, feature in enumerate(candidates.T):
-            cell = np.multiply(self._bin_of(feature, node, row), nodes, dtype=np.intp) + node
-            for total, amount in zip(totals, [*amounts, None], strict=True):
-                total[:, turn] = np.bincount(cell, amount, _BINS * nodes).reshape(_BINS, nodes)
-        for edge in range(1, _BINS):
-            totals[:, edge] += totals[:, edge - 1]
-        return totals
-
-
-def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Look up places that are known to be valid; numpy is fastest when it need not raise."""
-    return values.take(places, mode="wrap")
-
-
-def _keep(wanted: np.ndarray, *per_sample: np.ndarray) -> Sequence[np.ndarray]:
-    if wanted.all():
-        return per_sample
-    places = np.flatnonzero(wanted)
-    return [array.take(places, axis=-1) for array in per_sample]
-
-
-def _pick(pools: np.ndarray, owner: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    """Per node, ``count`` different features of its tree's pool: a random stretch of a shuffle."""
-    starts = rng.integers(pools.shape[1], size=(len(owner), 1))
-    return rng.permuted(pools, axis=1)[owner[:, None], (starts + np.arange(count)) % pools.shape[1]]
-
-
-def _best_splits(
-    below: np.ndarray, settings: TreeSettings, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node the best gain, and the candidate and bin edge that give it."""
-
-    def worth(side: np.ndarray) -> np.ndarray:
-        *gradients, curvature, _ = side
-        pulls = [*gradients, sum(gradients)]
-        if settings.l1_penalty:
-            pulls = [np.maximum(np.abs(pull) - settings.l1_penalty, 0) for pull in pulls]
-        return sum(map(np.square, pulls)) / (np.abs(curvature) + max(settings.l2_penalty, 1e-6))
-
-    whole, left = below[:, -1:], below[:, :-1]
-    right = whole - left
-    least_curvature, least_count = np.minimum(left[-2:], right[-2:])
-    allowed = (least_count >= settings.min_leaf) & (least_curvature >= settings.min_leaf_weight)
-    if settings.random_cuts:
-        # A candidate's allowed edges are adjacent, so one is drawn as an offset from the first.
-        offset = (rng.random(allowed.shape[1:]) * allowed.sum(axis=0)).astype(int)
-        allowed &= np.arange(len(allowed))[:, None, None] == allowed.argmax(axis=0) + offset
-    # In single precision a useless split can show a gain of a few millionths of the node's worth.
-    gains = (worth(left) + worth(right) - (1 + 1e-5) * worth(whole)) * allowed
-
-    choice = gains.max(axis=0).argmax(axis=0)
-    by_edge = gains[:, choice, np.arange(len(choice))]
-    return by_edge.max(axis=0), choice, by_edge.argmax(axis=0)
-
-
-def _within_budget(gain: np.ndarray, owner: np.ndarray, spare_leaves: np.ndarray) -> np.ndarray:
-    """Mark the gainful nodes, best first, for as long as their tree may add leaves."""
-    rank = np.empty_like(owner)
-    rank[np.lexsort((-gain, owner))] = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    return (gain > 0) & (rank < spare_leaves[owner])
-
-
-def _lay_out(
-    count: int, owner: np.ndarray, feature: np.ndarray, cut: np.ndarray, splits: np.ndarray
-) -> Trees:
-    """Reorder nodes from level by level to tree by tree."""
-    order = np.argsort(owner, kind="stable")
-    place = np.argsort(order)
-    step = np.zeros(len(owner), np.int32)
-    step[splits] = place[count::2] - place[splits]
-    return Trees(
-        sizes=np.bincount(owner),
-        feature=feature[order].astype(np.int32),
-        cut=cut[order].astype(np.float32),
-        step=step[order],
-        values=np.empty((len(owner), 0), np.float32),
-    )
+    def descend(self, features: np.ndarray, nodes: np.ndarray, depth: int) -> np.ndarray:
+        """From ``nodes``, whose last axis runs over the rows of ``features``, to the leaves."""
+        rows = np.arange(len(features))
+        for _ in range(depth):
+            nodes = self.left[nodes] + (features[rows, self.feature[nodes]] > self.threshold[nodes])
+        return nodes
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def candidate_cuts(features: np.ndarray, bins: int) -> np.ndarray:
+    """A row of rising thresholds per feature. Quantiles lie closer together in the tails."""
+    levels = (1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2
+    cuts = np.full((features.shape[1], bins), np.inf)
+    for own, column in zip(cuts, np.sort(features.T.astype(float)), strict=True):
+        values = np.unique(column)
+        below = np.arange(len(values) - 1)
+        if len(values) > bins:
+            quantiles = column[(levels * len(column)).astype(int)]
+            below = np.unique(np.searchsorted(values[:-2], quantiles))
+        own[: len(below)] = (values[below] + values[below + 1]) / 2
+    return cuts
+
+
+def _left_sums(
+    cells: np.ndarray, amounts: np.ndarray, node: np.ndarray, nodes: int, bins: int
+) -> np.ndarray:
+    """Per amount, node, cut and feature, the sum over the students left of the cut."""
+    width = cells.shape[1]
+    places = (cells + node[:, None] * (bins * width)).ravel()
+    sums = np.zeros((2, nodes * bins * width), np.complex64)
+    for total, amount in zip(sums, amounts, strict=True):
+        np.add.at(total, places, np.repeat(amount, width))
+    apart = np.concatenate([sums.real, sums.imag]).reshape(4, nodes, bins, width)
+    return np.tri(bins, dtype=np.float32) @ apart
+
+
+def _best_cuts(left: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best cell of ``left``, and by how much cutting there lowers the loss."""
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        x, curvature, y, students = side
+        allowed = (students >= settings.min_leaf) & (curvature >= settings.min_leaf_weight)
+        return np.where(allowed, (x * x + y * y) / (curvature + settings.l2_penalty + 1e-3), -1e30)
+
+    whole = left[:, :, -1:]
+    merits = (merit(left) + merit(whole - left)).reshape(left.shape[1], -1)
+    return merits.argmax(axis=1), merits.max(axis=1) - np.abs(merit(whole[:, :, 0, 0]))
+
+
+def _grow(cells: np.ndarray, amounts: np.ndarray, settings: Boosting) -> np.ndarray:
+    """The feature, cut and left child of each node of one tree, grown level by level."""
+    size, width = cells.shape
+    leaves = min(settings.max_leaves or size, 2**settings.max_depth, size)
+    shape = np.array([[0], [settings.bins - 1], [0]]).repeat(2 * leaves, axis=1)
+    shape[2] = np.arange(2 * leaves)
+    rows, node, open_nodes, made = np.arange(size), np.zeros(size, int), np.array([0]), 1
+    left = _left_sums(cells, amounts, node, 1, settings.bins)
+    for depth in range(1, settings.max_depth + 1):
+        best, gain = _best_cuts(left, settings)
+        split = np.argsort(-gain)[: min(np.sum(gain > 1e-6), leaves - (made + 1) // 2)]
+        children = made + np.arange(2 * len(split))
+        shape[:, open_nodes[split]] = best[split] % width, best[split] // width, children[::2]
+        made += len(children)
+        if not len(split) or depth == settings.max_depth:
+            break
+        turn = np.full(len(best), -1)
+        turn[split] = np.arange(len(split))
+        rows, node = rows[turn[node] >= 0], node[turn[node] >= 0]
+        child = 2 * turn[node] + (cells[rows, best[node] % width] > best[node])
+
+        # Only the smaller child is summed; the larger is what remains of the parent.
+        sizes = np.bincount(child)
+        smaller = np.arange(0, len(sizes), 2) + (sizes[1::2] < sizes[::2])
+        few = smaller[child // 2] == child
+        own = rows[few]
+        sums = _left_sums(cells[own], amounts[:, own], child[few] // 2, len(split), settings.bins)
+        divisible = sizes >= 2 * settings.min_leaf
+        small, large = divisible[smaller], divisible[smaller ^ 1]
+        kept = np.concatenate([smaller[small], smaller[large] ^ 1])
+        if not len(kept):
+            break
+        left = np.concatenate([sums[:, small], left[:, split[large]] - sums[:, large]], axis=1)
+        place = np.zeros(len(sizes), int)
+        place[kept] = np.arange(len(kept))
+        rows, node = rows[divisible[child]], place[child[divisible[child]]]
+        open_nodes = children[kept]
+    return shape[:, :made]
+
+
+def boost(
+    features: np.ndarray, labels: np.ndarray, watched: np.ndarray, settings: Boosting
+) -> Iterator[tuple[Tree, float, float | None]]:
+    """Each round's tree, and then the mean log loss of the learning and the ``watched`` rows."""
+    learning, (size, width) = np.flatnonzero(~watched), features.shape
+    cuts = candidate_cuts(features[learning], settings.bins)
+    binned = np.column_stack([*map(np.searchsorted, cuts, features.T)]).astype(np.int32)
+    class_weights = balanced_weights(dict(enumerate(np.bincount(labels[learning]))))
+    weights = np.array(class_weights if settings.balanced else [1.0] * CLASSES)[labels, None]
+    truth, margins = np.eye(CLASSES)[labels], np.zeros((size, CLASSES))
+    chances, random = softmax(margins), np.random.default_rng(settings.seed)
+
+    def drawn(count: int, share: float) -> np.ndarray:
+        return np.sort(random.permutation(count)[: max(1, round(share * count))])
+
+    for _ in range(settings.rounds):
+        rows = learning[drawn(len(learning), settings.row_share)]
+        columns = drawn(width, settings.feature_share)
+        gradients = (weights * (truth - chances))[rows]
+        # The factor makes up for moving all classes at once.
+        curvatures = (weights * chances * (1 - chances))[rows] * CLASSES / (CLASSES - 1)
+        amounts = np.array([gradients @ _GRADIENT_PLANE, curvatures.mean(axis=1) + 1j], "complex64")
+        cells = binned[rows].take(columns, axis=1) * len(columns) + np.arange(len(columns))
+        feature, cut, left = _grow(cells, amounts, settings)
+
+        pull, resistance = np.zeros((2, len(left), CLASSES))
+        tree = Tree(columns[feature], cuts[columns[feature], cut], left, pull)
+        leaves = tree.descend(features, np.zeros(size, int), settings.max_depth)
+        np.add.at(pull, leaves[rows], gradients)
+        np.add.at(resistance, leaves[rows], curvatures)
+        pull -= np.clip(pull, -settings.l1_penalty, settings.l1_penalty)
+        steps = settings.learning_rate * pull / np.maximum(resistance + settings.l2_penalty, 1e-6)
+        margins += steps[leaves]
+        chances = softmax(margins)
+        losses = -np.log(chances[np.arange(size), labels])
+        watched_loss = losses[watched].mean() if watched.any() else None
+        yield tree._replace(values=steps), losses[learning].mean(), watched_loss

@@ -1,8 +1,8 @@
 """Search for boosting settings by cross-validated macro F1.
 
 The trials are laid out in advance as a Latin hypercube, which covers every range evenly. No trial
-waits for another, so all trials and folds share their passes over the data; an adaptive search
-would have to repeat those passes for every trial.
+waits for another, so all trials and folds run side by side; an adaptive search would leave all but
+a few cores idle.
 """
 
 from __future__ import annotations

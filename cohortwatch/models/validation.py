@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.limits import busy_partitions
-from cohortwatch.models.blocks import VALIDATES, Fit
-from cohortwatch.models.scoring import average_copies, score, score_out_of_fold, with_likeliest_risk
+from cohortwatch.models.scoring import average_copies, with_likeliest_risk
 from cohortwatch.models.settings import TreeSettings
-from cohortwatch.models.training import Trainer
-from cohortwatch.names import FOLD, LABEL, MODEL, PREDICTED, PROBABILITIES, ROSTER, SEED, STUDENT
+from cohortwatch.models.training import Split, fit, require_labels, score_splits
+from cohortwatch.names import (
+    FOLD,
+    LABEL,
+    MODEL,
+    PREDICTED,
+    PROBABILITIES,
+    ROSTER,
+    SEED,
+    STUDENT,
+    VALIDATES,
+)
 from cohortwatch.operators.folds import fold_number, in_validation_tenth, with_shuffled_rank
 from cohortwatch.report import Report
 from cohortwatch.scores import evaluation
+from cohortwatch.session import run_concurrently
 from cohortwatch.sources.scratch import materialize
 
 HELD_OUT = "held_out"
@@ -43,30 +53,36 @@ def with_held_out_fifth(students: DataFrame) -> DataFrame:
 def held_out_scores(students: DataFrame, settings: TreeSettings) -> DataFrame:
     """Train on four fifths of the ``shuffled`` labelled students and score everyone."""
     marked = with_held_out_fifth(students)
-    ensemble = Trainer(marked.where(~F.col(HELD_OUT))).train(Fit(settings))
-    scored = with_likeliest_risk(score(marked, ensemble))
+    scored = with_likeliest_risk(fit(marked.where(~F.col(HELD_OUT)), settings).score(marked))
     return scored.select(ROSTER, STUDENT, HELD_OUT, LABEL, *PROBABILITIES, PREDICTED)
 
 
+def fold_splits(students: DataFrame, folds: int) -> list[Split]:
+    """For each fold of students ``in_folds``: all other labelled ones, and it with those in none."""
+    labelled, fold = students.where(F.col(LABEL).isNotNull()), F.col(FOLD)
+    return [
+        Split(labelled.where(~fold.eqNullSafe(own)), students.where(fold.isNull() | (fold == own)))
+        for own in range(1, folds + 1)
+    ]
+
+
 def cross_validate(
-    students: DataFrame, models: Mapping[str, TreeSettings], folds: int
+    students: DataFrame,
+    models: Mapping[str, TreeSettings],
+    folds: int,
+    prepare: Callable[[Split], Split] | None = None,
 ) -> DataFrame:
     """Out-of-fold scores of ``shuffled`` students: one row per student and ``model_name``.
 
     Students without a rank are in no fold. They get the mean of the folds' copies, and if they
     carry a label all the same, as pseudo-labelled students do, every copy learns from them.
+    ``prepare`` may rework each fold's split, as oversampling does.
     """
-    students = in_folds(students, folds)
-    fits = {
-        (name, fold): Fit(settings, fold)
-        for name, settings in models.items()
-        for fold in range(1, folds + 1)
-    }
-    scores = [
-        materialize(score_out_of_fold(students, copies), "out-of-fold-scores")
-        for copies in Trainer(students).train_in_waves(fits)
-    ]
-    return average_copies(reduce(DataFrame.unionByName, scores))
+    require_labels(students)
+    splits = fold_splits(in_folds(students, folds), folds)
+    if prepare is not None:
+        splits = run_concurrently(students.sparkSession, [partial(prepare, s) for s in splits])
+    return average_copies(score_splits(splits, models))
 
 
 def report_folds(scores: DataFrame, report: Report) -> None:

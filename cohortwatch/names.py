@@ -7,11 +7,14 @@ PREDICTED = "predicted_risk"
 MODEL = "model_name"
 FOLD = "fold"
 FEATURES = "features"
+# Marks the students that early stopping may watch.
+VALIDATES = "validates"
 
 TRAIN = "train"
 TEST = "test"
 
 RISK_CLASSES = (0, 1, 2)
+CLASSES = len(RISK_CLASSES)
 RISK_NAMES = ("Low", "Medium", "High")
 PROBABILITIES = ("p_low", "p_medium", "p_high")
 

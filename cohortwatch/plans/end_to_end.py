@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.probabilities import from_array, named
 from cohortwatch.models import tuning
 from cohortwatch.models.self_training import refine
-from cohortwatch.models.settings import BASE_MODELS, BOOSTED_TREES, STACKING_BOOSTER, TreeSettings
+from cohortwatch.models.settings import BASE_MODELS, EARLY_STOPPED_TREES, STACKING_BOOSTER, TreeSettings
 from cohortwatch.models.stacking import stack
 from cohortwatch.models.validation import cross_validate, report_folds
 from cohortwatch.names import LABEL, ROSTER, SEED, STUDENT
@@ -34,7 +34,7 @@ class RunSettings:
         default_factory=lambda: {"boost_a": tuning.WEIGHTED, "boost_c": tuning.UNWEIGHTED}
     )
     stacking_booster: TreeSettings = STACKING_BOOSTER
-    retrained_model: TreeSettings = BOOSTED_TREES
+    retrained_model: TreeSettings = EARLY_STOPPED_TREES
     folds: int = TRAINING_FOLDS
     seed: int = SEED
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,16 @@ DELIVERED_TABLES = (
     "submission_template",
 )
 
+# What a model's features and labels are made from.
+TRAINING_TABLES = (
+    "students_train",
+    "attendance_series",
+    "counsellor_notes",
+    "cue_terms",
+    "stop_words",
+    "sentiment_lexicon",
+)
+
 # A roster's attributes differ between colleges and are found from its schema.
 _ROSTER_KEYS = {"students_train": ["student_id", "dropout_risk"], "students_test": ["student_id"]}
 
@@ -42,6 +53,13 @@ def read_scores_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return scores, read_table(spark, data_dir, "prior_outcomes")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A number that changes with the tables' rows, but not with their order or their files."""
+    hashes = [read_table(spark, data_dir, n).select(F.xxhash64(F.lit(n), "*")) for n in names]
+    rows = reduce(DataFrame.union, hashes).toDF("hash")
+    return str(rows.agg(F.sum(F.col("hash").cast("decimal(28)"))).first()[0])
+
+
 def describe_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five delivered tables and give the size, gaps and variety of every column."""
 
