@@ -17,6 +17,7 @@ from cohortwatch.sources.scratch import materialize
 
 # Sizes are estimated from about this many rows of a group at the limit: to within a few percent.
 _PROBES_AT_LIMIT = 2_000
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,9 @@ def recombine(small: DataFrame, large: DataFrame | None) -> DataFrame:
         return small
     # Spark 4.1 takes a union of equally partitioned inputs to be partitioned too. If adaptive
     # execution then changes one input, a later join fails on unequal numbers of partitions.
-    small.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    # Where a session allows that, a coalesce that merges nothing hides the partitioning.
+    if small.sparkSession.conf.get("spark.sql.unionOutputPartitioning") == "true":
+        large = large.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
     return small.unionByName(large)
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortwatch import limits
 from cohortwatch.functions.missing import column
-from cohortwatch.sources.scratch import materialize
+from cohortwatch.sources.scratch import ScratchTable
 
 MAX_ROWS = 100_000
 MAX_BYTES = 32 * 1024 * 1024
@@ -26,9 +27,14 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """About the bytes that each row of ``table`` takes in memory."""
-    return sum(_value_bytes(column(field.name), field.dataType) for field in table.schema)
+def _total_bytes(table: DataFrame) -> Column:
+    per_row = sum(_value_bytes(column(field.name), field.dataType) for field in table.schema)
+    return F.coalesce(F.sum(per_row), F.lit(0))
+
+
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about the bytes that they take in memory."""
+    return tuple(table.agg(F.count("*"), _total_bytes(table)).first())
 
 
 def collect_rows(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[tuple]:
@@ -37,7 +43,7 @@ def collect_rows(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[
     An executor measures the rows before any is sent. A table too large is an error; it is never
     cut short.
     """
-    fits = (F.count("*") <= max_rows) & (F.coalesce(F.sum(row_bytes(table)), F.lit(0)) <= MAX_BYTES)
+    fits = (F.count("*") <= max_rows) & (_total_bytes(table) <= MAX_BYTES)
     rows = table.limit(max_rows + 1).agg(F.when(fits, F.collect_list(F.struct("*")))).first()[0]
     if rows is None:
         raise ValueError(f"too many {what}: at most {max_rows} are supported")
@@ -59,22 +65,26 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 class JoinSide:
     """A table computed once for joining: broadcast if it proves small, else left to a shuffle.
 
-    The executors count its rows and bytes while they store it.
+    It is stored first. Unless its files alone are too large, the executors then measure its rows.
     """
 
     def __init__(self, table: DataFrame):
-        size = Observation()
-        counted = table.observe(
-            size, F.count("*").alias("rows"), F.sum(row_bytes(table)).alias("bytes")
-        )
-        stored = materialize(counted, "join-side")
-        self.row_count, self.byte_count = size.get["rows"], size.get["bytes"] or 0
-        self.is_empty = self.row_count == 0
-        self.table = stored.limit(0) if self.is_empty else stored
-        few_rows = self.row_count <= limits.broadcast_rows(table.sparkSession)
-        self.is_small = few_rows and self.byte_count <= MAX_BYTES
+        stored = ScratchTable(table, "join-side")
+        self.table, self.is_small, self.is_empty = stored.rows, False, False
+        if stored.file_bytes() <= MAX_BYTES:
+            rows, size = measure(self.table)
+            self.is_small = rows <= limits.broadcast_rows(table.sparkSession) and size <= MAX_BYTES
+            self.is_empty = rows == 0
+        if self.is_empty:
+            self.table = self.table.limit(0)
 
     @property
     def rows(self) -> DataFrame:
         """The table as it should enter a join."""
         return F.broadcast(self.table) if self.is_small else self.table
+
+    def select(self, *columns: Column | str) -> JoinSide:
+        """The same table with its columns renamed or narrowed, not measured again."""
+        narrowed = copy.copy(self)
+        narrowed.table = self.table.select(*columns)
+        return narrowed

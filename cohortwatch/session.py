@@ -24,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # See ``operators.groups.recombine``.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 _CONCURRENT_JOBS = 10

@@ -65,6 +65,10 @@ class ScratchTable:
         rows.write.parquet(f"{self._folder}/rows")
         self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder}/rows")
 
+    def file_bytes(self) -> int:
+        system, location = files.locate(self.rows.sparkSession, self._folder)
+        return system.getContentSummary(location).getLength()
+
     def discard(self) -> None:
         """Free the space early, as loops do with the state of their previous step."""
         system, location = files.locate(self.rows.sparkSession, self._folder)

@@ -12,6 +12,12 @@ from tests.odd_tables import write_odd_tables
 from tests.support import session_settings
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
@@ -27,13 +33,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables with 120 labelled students."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Tables with 1,200 labelled students, enough to measure a model's accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")

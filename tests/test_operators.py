@@ -42,6 +42,14 @@ def test_recombined_parts_do_not_pass_for_partitioned(spark):
     assert recombine(small, large).rdd.getNumPartitions() == 8
 
 
+def test_recombining_is_safe_in_a_callers_own_session_and_leaves_it_alone(spark):
+    setting = "spark.sql.unionOutputPartitioning"
+    with session_settings(spark, {setting: "true"}):
+        parts = [spark.range(n).repartition(4, "id").groupBy("id").count() for n in (50, 100)]
+        assert recombine(*parts).rdd.getNumPartitions() == 8
+        assert spark.conf.get(setting) == "true"
+
+
 def test_a_join_side_is_broadcast_only_within_both_bounds(spark):
     many, bulky = spark.range(150_000), spark.range(40).select(F.repeat(F.lit("x"), 1 << 20))
     assert JoinSide(many).is_small
