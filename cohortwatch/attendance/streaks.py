@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.attendance.series import (
+    ENTRY,
     SEMESTER,
     VALUE,
     WARNING_LEVEL,
@@ -82,11 +85,12 @@ def low_spells(attendance: DataFrame, level: float = WARNING_LEVEL) -> DataFrame
 
 
 def semester_streaks(attendance: DataFrame) -> DataFrame:
-    """Streaks within each student's semesters, with what ``chain_semesters`` needs to link them.
+    """Streaks within each student's semesters, with what ``chain`` needs to link them.
 
     A late entry changes only its own semester's row, so a live job need not revisit the others.
     """
     semesters = split_by_size(counted_entries(attendance), [STUDENT, SEMESTER])
+    place = F.struct(F.col(WEEK).isNull().alias("undated"), WEEK, ENTRY)
     since_start = F.col(LOW_RUN) == F.col(POSITION) + 1
     return (
         with_low_run(in_series_order(semesters))
@@ -96,27 +100,32 @@ def semester_streaks(attendance: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_if(since_start).alias("opening_streak"),
             *_streak_aggregates(),
+            F.min(place).alias("first_place"),
+            F.max(place).alias("last_place"),
         )
     )
 
 
-def chain_semesters(semesters: DataFrame) -> DataFrame:
-    """Each student's streaks over the whole series, from the rows of ``semester_streaks``."""
-    in_order = Window.partitionBy(STUDENT).orderBy(F.asc_nulls_last(SEMESTER))
+def chain(stretches: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Link rows like those of ``semester_streaks``, which follow in ``order``, into one per key."""
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     rows = F.col("row_count")
     opening, closing = F.col("opening_streak"), F.col("att_current_streak")
 
-    placed = semesters.withColumn("end", F.sum(rows).over(in_order)).withColumn(
+    placed = stretches.withColumn("end", F.sum(rows).over(in_order)).withColumn(
         "end_of_last_break", F.when(closing < rows, F.col("end") - closing).otherwise(0)
     )
     unbroken_since = F.coalesce(F.max("end_of_last_break").over(earlier), F.lit(0))
     linked = placed.withColumn("carried_in", F.col("end") - rows - unbroken_since)
 
     continues = (opening > 0) & (F.col("carried_in") > 0)
-    return linked.groupBy(STUDENT).agg(
+    return linked.groupBy(*keys).agg(
         F.sum(rows).alias("row_count"),
+        F.sum(F.when(F.col("carried_in") == F.col("end") - rows, opening)).alias("opening_streak"),
         F.max(F.greatest("att_max_streak", opening + F.col("carried_in"))).alias("att_max_streak"),
         F.sum(F.col("att_streak_count") - flag(continues)).alias("att_streak_count"),
         (F.max("end") - F.max("end_of_last_break")).alias("att_current_streak"),
+        F.min("first_place").alias("first_place"),
+        F.max("last_place").alias("last_place"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortwatch.attendance.levels import summary_aggregates
 from cohortwatch.attendance.register import RECENCY, SLOT
@@ -17,13 +18,14 @@ from cohortwatch.attendance.series import (
     counted_entries,
     is_low,
 )
-from cohortwatch.attendance.streaks import chain_semesters, semester_streaks
+from cohortwatch.attendance.streaks import chain, semester_streaks
 from cohortwatch.functions.missing import nan_to_null
 from cohortwatch.names import STUDENT
-from cohortwatch.operators.groups import rows_with_keys
+from cohortwatch.operators.groups import join_on_keys, recombine, rows_with_keys
 from cohortwatch.operators.latest import latest_per_key
-from cohortwatch.sources.batch_log import BatchLog, KeyedTable
+from cohortwatch.sources.batch_log import BatchLog, KeyedTable, PartitionedLog
 from cohortwatch.sources.schemas import SCHEMAS
+from cohortwatch.sources.scratch import materialize
 from cohortwatch.streaming.feeds import first_arrivals
 from cohortwatch.streaming.monitor import Monitor
 
@@ -100,30 +102,48 @@ class AttendanceStreaks(Monitor):
     """Each student's low-attendance streaks.
 
     A late entry can split a streak anywhere, so the entries themselves have to be kept. They go to
-    a table rather than into per-student state, where one huge account would burden one task. Each
-    micro-batch re-sorts only the semesters it touches and links them to the student's other ones.
+    a table, partitioned by semester and by one of ``buckets`` groups of students, rather than into
+    per-student state, where one huge account would burden one task. Entries that follow on from a
+    semester's stored summary are folded into it. Only a late one has its semester read again.
     """
 
     feed_schema = SCHEMAS["attendance_series"]
+    _KEY = (STUDENT, SEMESTER)
+    _KEPT = (*_KEY, WEEK, ENTRY, VALUE)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         super().__init__(spark, folder, KeyedTable(spark, f"{folder}/streaks", [STUDENT]))
-        self._entries = BatchLog(spark, f"{folder}/entries")
-        self._semesters = KeyedTable(spark, f"{folder}/semesters", [STUDENT, SEMESTER])
+        logged = StructType([self.feed_schema[name] for name in self._KEPT]).add("bucket", "long")
+        self._entries = PartitionedLog(spark, f"{folder}/entries", logged, [SEMESTER, "bucket"])
+        self._semesters = KeyedTable(spark, f"{folder}/semesters", self._KEY)
+        self._bucket = F.pmod(F.xxhash64(STUDENT), F.lit(buckets)).alias("bucket")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return counted_entries(feed).select(STUDENT, SEMESTER, WEEK, ENTRY, VALUE)
+        return counted_entries(feed).select(*self._KEPT, self._bucket)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._entries.append(batch.sortWithinPartitions(SEMESTER), number)
-        arrived = self._entries.read_batch(number).select(STUDENT, SEMESTER)
-        touched = rows_with_keys(self._entries_since(arrived), arrived, F.col(ENTRY))
-        self._semesters.append(semester_streaks(touched), number)
+        batch = materialize(batch, "arrived-entries")
+        self._entries.append(batch, number)
+        if number not in self._semesters.numbers():
+            self._semesters.append(self._updated_semesters(semester_streaks(batch)), number)
         students = self._semesters.read_batch(number).select(STUDENT)
-        their_semesters = self._semesters.read().join(students, STUDENT, "left_semi")
-        self.table.append(chain_semesters(their_semesters), number)
-
-    def _entries_since(self, arrived: DataFrame) -> DataFrame:
-        """The stored entries, less the older semesters, whose pages the Parquet reader skips."""
-        oldest, semester = arrived.agg(F.min(SEMESTER)).first()[0], F.col(SEMESTER)
-        return self._entries.read().where(semester.isNull() | (semester >= F.lit(oldest)))
+        theirs = self._semesters.read().join(students, STUDENT, "left_semi")
+        figures = ["row_count", "att_max_streak", "att_streak_count", "att_current_streak"]
+        self.table.append(chain(theirs, [STUDENT], SEMESTER).select(STUDENT, *figures), number)
+
+    def _updated_semesters(self, arrived: DataFrame) -> DataFrame:
+        if not self._semesters.numbers():
+            return arrived
+        summaries = self._semesters.read().select(*self._KEY, F.struct("*").alias("stored"))
+        paired = materialize(join_on_keys(arrived, summaries, self._KEY, "left"), "semester-pairs")
+        is_late = F.coalesce(F.col("first_place") < F.col("stored.last_place"), F.lit(False))
+        both = F.posexplode(F.array_compact(F.array("stored", F.struct(*arrived.columns))))
+        stretches = paired.where(~is_late).select(both.alias("turn", "stretch"))
+        continued = chain(stretches.select("turn", "stretch.*"), self._KEY, "turn")
+
+        late = paired.where(is_late).select(*self._KEY, self._bucket)
+        if late.isEmpty():
+            return continued
+        entries = self._entries.read_partitions(late)
+        repaired = semester_streaks(rows_with_keys(entries, late.select(*self._KEY), F.col(ENTRY)))
+        return recombine(continued, repaired)

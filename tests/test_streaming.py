@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from cohortwatch.attendance import levels, streaks
 from cohortwatch.notes.cues import CueTerms
+from cohortwatch.sources.batch_log import PartitionedLog
 from cohortwatch.sources.tables import read_table
 from cohortwatch.streaming import attendance
 from cohortwatch.streaming.notes import RiskCues
@@ -69,6 +70,29 @@ def test_late_entries_repair_the_streaks(log, tmp_path):
     assert_same_rows(stored.drop("row_count"), streaks.streaks(log))
 
 
+def test_only_late_entries_have_stored_ones_read_again(spark, tmp_path, monkeypatch):
+    rereads, read_partitions = [], PartitionedLog.read_partitions
+
+    def counted(log, wanted):
+        rereads.append(read_partitions(log, wanted).count())
+        return read_partitions(log, wanted)
+
+    monkeypatch.setattr(PartitionedLog, "read_partitions", counted)
+    deliveries = [
+        [(10 * n + s, s, n // 16, n % 16, "Law", float(n % 9 == s), NOON) for s in (1, 2)]
+        for n in range(30)
+    ]
+    deliveries.append([(999, 2, 0, 6, "Law", 1.0, NOON)])
+    monitor = attendance.AttendanceStreaks(spark, str(tmp_path))
+    for number, rows in enumerate(deliveries):
+        assert not rereads
+        monitor.store(monitor.transform(input_table(spark, "attendance_series", rows)), number)
+    assert rereads == [16 + 1]
+    assert len(list(tmp_path.glob("entries/merged-*"))) == 3
+    everything = input_table(spark, "attendance_series", sum(deliveries, []))
+    assert_same_rows(monitor.read().drop("row_count"), streaks.streaks(everything))
+
+
 def test_a_streak_runs_on_through_semesters_that_arrive_one_by_one(spark, tmp_path):
     monitor = attendance.AttendanceStreaks(spark, str(tmp_path / "monitor"))
     for entry, semester in enumerate([1, None, 2, None, 2], start=1):
