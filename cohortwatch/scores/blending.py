@@ -21,7 +21,8 @@ BLEND_STAGES = ({"boost_a": 0.35, "forest": 0.25}, {"boost_b": 0.3})
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    return scores.select(STUDENT, MODEL, FOLD, *PROBABILITIES).distinct()
+    """The scores without repeats, shuffled by student, which serves every later step too."""
+    return scores.select(STUDENT, MODEL, FOLD, *PROBABILITIES).repartition(STUDENT).distinct()
 
 
 def model_scores(scores: DataFrame) -> DataFrame:

@@ -53,6 +53,10 @@ def macro_f1() -> Column:
     return reduce(add, [metrics.f1() for metrics in _CLASSES]) / len(_CLASSES)
 
 
+def recall(risk: int) -> Column:
+    return _ClassMetrics(risk).recall()
+
+
 def accuracy() -> Column:
     return ratio_or_zero(F.count_if(F.col(LABEL) == F.col(PREDICTED)), F.count("*"))
 

@@ -13,10 +13,12 @@ from cohortwatch.report import Report
 from cohortwatch.scores import blending, multipliers
 from cohortwatch.sources.csv_files import read_csv, write_csv
 from cohortwatch.sources.outputs import publish
+from cohortwatch.sources.scratch import materialize
 
 
 def decide(scored: DataFrame, report: Report) -> DataFrame:
     """Tune class multipliers on the labelled rows, apply them to all and add ``predicted_risk``."""
+    scored = materialize(scored, "final-scores")
     chosen = multipliers.best_point(multipliers.search(scored))
     report.add("multipliers", chosen)
     return blending.with_predicted_risk(chosen.apply(scored))
