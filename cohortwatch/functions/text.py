@@ -14,6 +14,7 @@ _SPACE = r"\p{IsWhite_Space}"
 _WORD = rf"[^{_SPACE}]+"
 _BARE_WORD = rf"[^{_SPACE}\p{{Punct}}][^{_SPACE}]*[^{_SPACE}\p{{Punct}}]"
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
+_BOUNDARY = r"[^\p{L}\p{N}_\p{Cs}]"
 _SENTENCE_OR_STOP = rf"([^.!?{_SPACE}])[^.!?]*|[.!?]+"
 _UPPER_CASE = r"\p{IsUppercase}"
 
@@ -43,13 +44,25 @@ def sentence_marks(text: Column) -> Column:
     return F.transform(_matches(text, _SENTENCE_OR_STOP, 1), lambda initial: initial != "")
 
 
-def contained_terms(text: Column, terms: Sequence[str]) -> Column:
-    """The terms that occur in the lower-cased text, even inside a longer word."""
-    candidates = strings(terms)
+def contained_terms(text: Column, terms: Sequence[str], whole_words: bool = False) -> Column:
+    """The terms that occur in the lower-cased text, by default even inside a longer word."""
+
+    def found_in(lowered: Column) -> Column:
+        found = F.filter(strings(terms), lambda term: lowered.contains(term))
+        return F.filter(found, lambda term: holds_whole(lowered, term)) if whole_words else found
+
     # Binding the text to a lambda variable lower-cases it once rather than once per term.
-    return F.transform(
-        F.array(F.lower(text)), lambda lowered: F.filter(candidates, lambda t: lowered.contains(t))
-    )[0]
+    return F.transform(F.array(F.lower(text)), found_in)[0]
+
+
+def holds_whole(lowered: Column, term: Column, starts_cleanly: Column | None = None) -> Column:
+    """Whether the term occurs with no letter, number or underscore directly before or after it.
+
+    In an excerpt, ``starts_cleanly`` tells whether its first character may begin a word.
+    """
+    start = F.when(F.lit(True) if starts_cleanly is None else starts_cleanly, r"\A|").otherwise("")
+    parts = ["(?:", start, rf"{_BOUNDARY})\Q", term, rf"\E(?:\z|{_BOUNDARY})"]
+    return F.regexp_like(lowered, F.concat(*map(F.lit, parts)))
 
 
 def character_count(text: Column, character: str) -> Column:

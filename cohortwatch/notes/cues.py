@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import smoothed_ratio
-from cohortwatch.functions.text import contained_terms
-from cohortwatch.names import STUDENT
+from cohortwatch.functions.text import contained_terms, holds_whole
+from cohortwatch.names import LABEL, RISK_CLASSES, STUDENT
 from cohortwatch.notes.documents import CONTEXT, TEXT, Documents
 from cohortwatch.operators.groups import recombine
 from cohortwatch.operators.small_tables import collect_rows
@@ -19,58 +19,106 @@ FEATURES = ("nlp_risk_word_count", "nlp_pos_word_count", "nlp_risk_pos_ratio", "
 
 @dataclass(frozen=True)
 class CueTerms:
-    """Lower-case terms by kind."""
+    """Lower-case terms by kind. They count inside longer words too, unless ``whole_words``."""
 
     risk: list[str]
     positive: list[str]
+    whole_words: bool = False
 
     @classmethod
-    def from_table(cls, cue_terms: DataFrame) -> CueTerms:
+    def from_table(cls, cue_terms: DataFrame, whole_words: bool = False) -> CueTerms:
         rows = collect_rows(cue_terms.select("term", "kind"), "cue terms")
         return cls(
             risk=[term for term, kind in rows if kind == "risk"],
             positive=[term for term, kind in rows if kind == "positive"],
+            whole_words=whole_words,
         )
 
 
 def cue_counts(documents: Documents, cues: CueTerms) -> DataFrame:
-    """How many different risk and positive terms each document holds, and their balance.
-
-    A term is found anywhere in the lower-cased document, also inside a longer word.
-    """
-    counts = documents.whole.select(
-        STUDENT,
-        F.size(contained_terms(F.col(TEXT), cues.risk)).cast("long").alias("risk"),
-        F.size(contained_terms(F.col(TEXT), cues.positive)).cast("long").alias("positive"),
-    )
+    """How many different risk and positive terms each document holds, and their balance."""
+    counts = documents.whole.select(STUDENT, *count_whole(cues))
     if documents.oversized is not None:
-        counts = recombine(counts, _count_by_passage(documents, cues))
+        counts = recombine(counts, count_by_passage(documents, cues))
+    return counts.select(STUDENT, *feature_columns())
+
+
+def feature_columns() -> list[Column]:
+    """``FEATURES`` from the counts."""
     risk, positive = F.col("risk"), F.col("positive")
-    return counts.select(
-        STUDENT,
+    return [
         risk.alias("nlp_risk_word_count"),
         positive.alias("nlp_pos_word_count"),
         smoothed_ratio(risk, positive).alias("nlp_risk_pos_ratio"),
         (positive - risk).alias("nlp_net_sentiment"),
-    )
+    ]
 
 
-def _count_by_passage(documents: Documents, cues: CueTerms) -> DataFrame:
-    terms = [*cues.risk, *cues.positive]
-    reach = max(map(len, terms), default=1)
+def count_whole(cues: CueTerms) -> list[Column]:
+    return [
+        F.size(contained_terms(F.col(TEXT), terms, cues.whole_words)).cast("long").alias(kind)
+        for kind, terms in (("risk", cues.risk), ("positive", cues.positive))
+    ]
 
-    def last_characters(text: Column) -> Column:
-        return F.split(F.right(F.concat(text, F.lit(" ")), F.lit(reach)), "")
 
-    # A phrase may run from one passage into the next, so they overlap by the longest term.
-    overlapping = F.concat(F.array_join(CONTEXT, ""), TEXT)
+def count_by_passage(documents: Documents, cues: CueTerms) -> DataFrame:
+    term = F.when(F.col("is_whole"), F.col("term")) if cues.whole_words else F.col("term")
     return (
-        documents.oversized_in_context(last_characters, reach)
-        .select(STUDENT, F.explode_outer(contained_terms(overlapping, terms)).alias("term"))
-        .distinct()
+        _held_by_passage(documents, [*cues.risk, *cues.positive])
         .groupBy(STUDENT)
         .agg(
-            F.count_if(F.col("term").isin(cues.risk)).alias("risk"),
-            F.count_if(F.col("term").isin(cues.positive)).alias("positive"),
+            F.count_if(term.isin(cues.risk)).alias("risk"),
+            F.count_if(term.isin(cues.positive)).alias("positive"),
         )
     )
+
+
+def audit_terms(documents: Documents, cue_terms: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per term: the students who hold it at all and as a whole word, and their high-risk shares."""
+    cues = CueTerms.from_table(cue_terms)
+    terms = [*cues.risk, *cues.positive]
+    held = _held(documents.whole, terms, F.lit(True))
+    if documents.oversized is not None:
+        held = recombine(held, _held_by_passage(documents, terms))
+    is_whole, is_high = F.col("is_whole"), (F.col(LABEL) == max(RISK_CLASSES)).cast("int")
+    counts = {
+        "substring_students": F.count("*"),
+        "whole_word_students": F.count_if(is_whole),
+        "embedded_only_students": F.count_if(~is_whole),
+    }
+    per_term = (
+        held.join(labelled.select(STUDENT, LABEL), STUDENT, "left")
+        .groupBy("term")
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            F.avg(is_high).alias("substring_high_share"),
+            F.avg(F.when(is_whole, is_high)).alias("whole_word_high_share"),
+        )
+    )
+    return cue_terms.select("term", "kind").join(per_term, "term", "left").fillna(0, list(counts))
+
+
+def _held(texts: DataFrame, terms: list[str], starts_cleanly: Column) -> DataFrame:
+    """A row for each ``term`` in each text, with ``is_whole``; a null one for a text with none."""
+
+    def found_in(lowered: Column) -> Column:
+        return F.transform(
+            contained_terms(lowered, terms),
+            lambda term: F.struct(term, holds_whole(lowered, term, starts_cleanly)),
+        )
+
+    found = F.transform(F.array(F.lower(TEXT)), found_in)[0]
+    return texts.select(STUDENT, F.inline_outer(found).alias("term", "is_whole"))
+
+
+def _held_by_passage(documents: Documents, terms: list[str]) -> DataFrame:
+    reach = max(map(len, terms), default=0) + 1
+
+    def last_characters(text: Column) -> Column:
+        return F.split(F.right(F.concat(text, F.lit(" ")), F.lit(reach)), "")
+
+    # A phrase may run from one passage into the next, so they overlap by more than any term.
+    overlapping = F.concat(F.array_join(CONTEXT, ""), TEXT)
+    passages = documents.oversized_in_context(last_characters, reach).withColumn(TEXT, overlapping)
+    held = _held(passages, terms, starts_cleanly=F.size(CONTEXT) < reach)
+    return held.groupBy(STUDENT, "term").agg(F.bool_or("is_whole").alias("is_whole"))

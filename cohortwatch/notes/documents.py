@@ -63,6 +63,10 @@ class Documents:
         passages = _join_texts(numbered, [STUDENT, PASSAGE], SERIAL)
         return cls(whole, materialize(passages, "passages"))
 
+    def stored(self) -> Documents:
+        """Build the documents once, for jobs that derive several kinds of feature from them."""
+        return Documents(materialize(self.whole, "documents"), self.oversized)
+
     def of_students(self, students: DataFrame) -> Documents:
         """Keep the documents of ``students`` only."""
         wanted = students.select(STUDENT)

@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame
 from cohortwatch.names import STUDENT
 from cohortwatch.notes import cues, sentiment, text_stats
 from cohortwatch.notes.documents import Documents
+from cohortwatch.notes.sentiment_rules import Rules, rule_based_sentiment
+from cohortwatch.operators.groups import recombine
 
 # In the order in which models receive them.
 SCALAR_FEATURES = (*sentiment.FEATURES, *text_stats.FEATURES, *cues.FEATURES)
 
 
 def scalar_features(
-    documents: Documents, cue_terms: cues.CueTerms, lexicon: DataFrame
+    documents: Documents, cue_terms: cues.CueTerms, lexicon: DataFrame, rules: Rules | None = None
 ) -> DataFrame:
-    """One row of ``SCALAR_FEATURES`` per document."""
-    return (
-        text_stats.text_statistics(documents)
-        .join(cues.cue_counts(documents, cue_terms), STUDENT)
-        .join(sentiment.sentiment(documents, lexicon), STUDENT)
-        .select(STUDENT, *SCALAR_FEATURES)
-    )
+    """One row of ``SCALAR_FEATURES`` per document. With ``rules``, the tone heeds them all."""
+    counts = text_stats.count_whole(documents.whole, *cues.count_whole(cue_terms))
+    if documents.oversized is not None:
+        cue_counts = cues.count_by_passage(documents, cue_terms)
+        counts = recombine(counts, text_stats.count_by_passage(documents).join(cue_counts, STUDENT))
+    if rules is None:
+        tone = sentiment.sentiment(documents, lexicon)
+    else:
+        tone = rule_based_sentiment(documents, lexicon, rules)
+    measured = counts.select(STUDENT, *text_stats.feature_columns(), *cues.feature_columns())
+    return measured.join(tone, STUDENT).select(STUDENT, *SCALAR_FEATURES)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.names import ROSTER, STUDENT
 from cohortwatch.notes import terms
-from cohortwatch.notes.cues import CueTerms, cue_counts
+from cohortwatch.notes.cues import CueTerms, audit_terms, cue_counts
 from cohortwatch.notes.documents import Documents, document_texts, note_lengths
 from cohortwatch.notes.features import scalar_features
 from cohortwatch.notes.sentiment import sentiment
-from cohortwatch.notes.sentiment_rules import rule_based_sentiment
+from cohortwatch.notes.sentiment_rules import Rules, rule_based_sentiment
 from cohortwatch.notes.text_stats import text_statistics
 from cohortwatch.notes.topics import TopicModel, fit_and_project
 from cohortwatch.roster.columns import read_rosters
@@ -27,8 +27,8 @@ def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return terms.read_stop_words(read_table(spark, data_dir, "stop_words"))
 
 
-def _cue_terms(spark: SparkSession, data_dir: str) -> CueTerms:
-    return CueTerms.from_table(read_table(spark, data_dir, "cue_terms"))
+def _cue_terms(spark: SparkSession, data_dir: str, whole_words: bool = False) -> CueTerms:
+    return CueTerms.from_table(read_table(spark, data_dir, "cue_terms"), whole_words)
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tone, text statistics, cue counts and latent components of each student's notes."""
-    documents = _documents(spark, data_dir)
+    documents = _documents(spark, data_dir).stored()
 
     def scalars() -> DataFrame:
         cues, lexicon = _cue_terms(spark, data_dir), _lexicon(spark, data_dir)
@@ -61,9 +61,15 @@ def note_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_statistics(_documents(spark, data_dir))
 
 
-def note_cue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_cue_counts(spark: SparkSession, data_dir: str, whole_words: bool = False) -> DataFrame:
     """How many risk and positive cue terms each student's notes hold."""
-    return cue_counts(_documents(spark, data_dir), _cue_terms(spark, data_dir))
+    return cue_counts(_documents(spark, data_dir), _cue_terms(spark, data_dir, whole_words))
+
+
+def cue_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cue term hits only inside other words, and how well it marks high risk."""
+    cue_terms, labelled = (read_table(spark, data_dir, n) for n in ("cue_terms", "students_train"))
+    return audit_terms(_documents(spark, data_dir), cue_terms, labelled)
 
 
 def note_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +77,11 @@ def note_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment(_documents(spark, data_dir), _lexicon(spark, data_dir))
 
 
-def note_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_sentiment_full_rules(
+    spark: SparkSession, data_dir: str, rules: Rules | None = None
+) -> DataFrame:
     """The tone of each student's notes, also heeding capitals, punctuation, contrast and idioms."""
-    return rule_based_sentiment(_documents(spark, data_dir), _lexicon(spark, data_dir))
+    return rule_based_sentiment(_documents(spark, data_dir), _lexicon(spark, data_dir), rules)
 
 
 def note_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.numeric import ratio_or_zero, smoothed_ratio
 from cohortwatch.functions.text import bare_words
 from cohortwatch.names import STUDENT
-from cohortwatch.notes.documents import Documents, neighbour, words_in_context
+from cohortwatch.notes.documents import PASSAGE, Documents, neighbour, words_in_context
+from cohortwatch.operators.groups import lookup_join
 from cohortwatch.operators.small_tables import JoinSide
 
 FEATURES = ("sent_compound", "sent_pos", "sent_neg", "sent_neu", "sent_neg_pos_ratio")
@@ -49,23 +50,27 @@ def _weight(kind: str) -> Column:
     return F.when(F.col("kind") == kind, F.col("weight"))
 
 
+def _place() -> Column:
+    return F.struct(STUDENT, PASSAGE, "word_no")
+
+
 def with_valence(words: DataFrame, lexicon: JoinSide) -> DataFrame:
     """Add the word's ``valence``, null if it has none."""
-    valences = lexicon.rows.select(F.col("term").alias("word"), _weight("valence").alias("valence"))
-    return words.join(valences, "word", "left")
+    valences = lexicon.select(F.col("term").alias("word"), _weight("valence").alias("valence"))
+    return lookup_join(words, valences, ["word"], _place())
 
 
 def with_modifiers(words: DataFrame, lexicon: JoinSide) -> DataFrame:
     """Add, to words with a ``valence``, the ``booster_N`` and ``negator_N`` weights before them."""
     for distance in DISTANCES:
-        modifiers = lexicon.rows.select(
+        modifiers = lexicon.select(
             "term",
             _weight("booster").alias(f"booster_{distance}"),
             _weight("negator").alias(f"negator_{distance}"),
         )
         candidate = F.when(F.col("valence").isNotNull(), F.col(neighbour(-distance)))
-        words = words.withColumn("term", candidate).join(modifiers, "term", "left").drop("term")
-    return words
+        words = lookup_join(words.withColumn("term", candidate), modifiers, ["term"], _place())
+    return words.drop("term")
 
 
 def score_aggregates() -> list[Column]:

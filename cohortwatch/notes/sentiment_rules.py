@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import bare_words, character_count
 from cohortwatch.names import STUDENT
+from cohortwatch.notes.default_words import IDIOMS
 from cohortwatch.notes.documents import PASSAGE, TEXT, UNITS, Documents, neighbour, words_in_context
 from cohortwatch.notes.sentiment import (
     DISTANCES,
@@ -26,15 +27,6 @@ from cohortwatch.notes.sentiment import (
 )
 from cohortwatch.operators.small_tables import JoinSide
 
-# Phrases whose tone is not that of their words, with the valence that replaces it.
-IDIOMS = {
-    "better late than never": 0.8,
-    "ill at ease": -1.8,
-    "lost interest": -2.4,
-    "over the moon": 3.0,
-    "under the weather": -1.5,
-    "yeah right": -2.0,
-}
 # Phrases that weaken what follows, like a negative booster.
 HEDGES = ("kind of", "sort of", "just enough")
 
@@ -44,7 +36,7 @@ _BEFORE = 4
 
 @dataclass(frozen=True)
 class Rules:
-    """The strength of every rule. The defaults are the published, empirically measured ones."""
+    """The strength of every rule, by default as published. The default idioms are our own."""
 
     shout: float = 0.733
     hedge: float = -0.293

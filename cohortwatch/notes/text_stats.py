@@ -29,12 +29,16 @@ def text_statistics(documents: Documents) -> DataFrame:
 
     A sentence is a piece between '.', '!' and '?' that holds more than white space.
     """
-    counts = _count_whole(documents.whole)
+    counts = count_whole(documents.whole)
     if documents.oversized is not None:
-        counts = recombine(counts, _count_by_passage(documents))
+        counts = recombine(counts, count_by_passage(documents))
+    return counts.select(STUDENT, *feature_columns())
+
+
+def feature_columns() -> list[Column]:
+    """``FEATURES`` from the counts."""
     words, characters, unique = F.col("words"), F.col("characters"), F.col("unique_words")
-    return counts.select(
-        STUDENT,
+    return [
         words.cast("long").alias("nlp_word_count"),
         characters.cast("long").alias("nlp_char_count"),
         F.col("sentences").cast("long").alias("nlp_sent_count"),
@@ -44,7 +48,7 @@ def text_statistics(documents: Documents) -> DataFrame:
         F.col("exclamations").cast("long").alias("nlp_exclamation"),
         F.col("questions").cast("long").alias("nlp_question"),
         smoothed_ratio(F.col("capitals"), characters).alias("nlp_uppercase_ratio"),
-    )
+    ]
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
@@ -66,17 +70,18 @@ def _sentences(marks: Column) -> Column:
     return F.size(F.array_remove(marks, False))
 
 
-def _count_whole(texts: DataFrame) -> DataFrame:
+def count_whole(texts: DataFrame, *further: Column) -> DataFrame:
     return _with_words(texts).select(
         STUDENT,
         *[count.alias(name) for name, count in _additive_counts().items()],
         F.length(TEXT).alias("characters"),
         F.size(F.array_distinct("word_list")).alias("unique_words"),
         _sentences(text.sentence_marks(F.col(TEXT))).alias("sentences"),
+        *further,
     )
 
 
-def _count_by_passage(documents: Documents) -> DataFrame:
+def count_by_passage(documents: Documents) -> DataFrame:
     passages = documents.oversized_in_context(text.sentence_marks, reach=1)
     marked = _with_words(passages).withColumn("marks", text.sentence_marks(F.col(TEXT)))
     # A passage that begins where the one before left a sentence open does not start a new one.

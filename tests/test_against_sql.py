@@ -22,6 +22,7 @@ SIZE_AWARE = [
     "notes_per_student",
     "note_text_stats",
     "note_cue_counts",
+    "cue_term_audit",
     "note_sentiment",
     "note_term_counts",
     "note_tfidf_train_fit",

@@ -6,10 +6,17 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from cohortwatch import limits
 from cohortwatch.catalogue import JOBS
+from cohortwatch.models.logistic import LogisticModel
+from cohortwatch.notes.documents import Documents
+from cohortwatch.notes.features import scalar_features
+from cohortwatch.operators.small_tables import MAX_BYTES, JoinSide
+from cohortwatch.plans.inputs import Records, WordLists
 from tests.support import session_settings
 
 
@@ -50,6 +57,9 @@ def test_columns_and_filters_reach_the_scan(spark, small_dir):
         ("note_term_counts", 1),
         ("note_tfidf", 1),
         ("student_source_coverage", 1),
+        ("fold_averaged_scores", 1),
+        ("equal_blend", 1),
+        ("weighted_blend", 1),
     ],
 )
 def test_jobs_stay_in_the_jvm_with_few_shuffles(spark, small_dir, name, shuffles):
@@ -60,3 +70,29 @@ def test_jobs_stay_in_the_jvm_with_few_shuffles(spark, small_dir, name, shuffles
 
 def test_all_ordered_attendance_features_share_two_window_passes(spark, small_dir):
     assert operators(plan_of(JOBS["attendance_features"](spark, small_dir))).count("Window") == 2
+
+
+def test_note_features_read_stored_documents_twice_and_the_notes_never(spark, small_dir):
+    documents = Documents.of(Records.read(spark, small_dir).notes).stored()
+    lists = WordLists.read(spark, small_dir)
+    plan = plan_of(scalar_features(documents, lists.cues, lists.lexicon))
+    assert plan.count("/documents-") == 2 and "counsellor_notes" not in plan
+
+
+def test_a_lexicon_too_large_to_broadcast_is_joined_on_salted_words(spark, small_dir):
+    with session_settings(spark, {limits.BROADCAST_ROWS: 50}):
+        plan = plan_of(JOBS["note_sentiment"](spark, small_dir))
+    on_words = re.findall(r"hashpartitioning\(coalesce\((?:word|term)#.*", plan)
+    assert len(on_words) == 4 and all("_salt" in exchange for exchange in on_words)
+
+
+def test_a_few_huge_rows_are_neither_fetched_nor_broadcast(spark):
+    side = JoinSide(spark.range(3).selectExpr("id", f"repeat(id, {MAX_BYTES // 2}) as text"))
+    assert (side.table.count(), side.is_small) == (3, False)
+    assert not re.search("LocalTableScan|Broadcast", plan_of(spark.range(9).join(side.rows, "id")))
+
+
+def test_logistic_scores_need_no_python(spark):
+    model = LogisticModel([0, 2], np.eye(2), np.zeros(2))
+    plan = plan_of(model.score(spark.range(3).selectExpr("array(id, 0.5d) as features")))
+    assert not re.search("Python|Arrow|Exchange", plan)
