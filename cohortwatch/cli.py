@@ -6,10 +6,16 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from cohortwatch.catalogue import JOBS
 from cohortwatch.notes.cues import CueTerms
-from cohortwatch.plans.end_to_end import RunSettings, predict_dropout_risk
+from cohortwatch.plans.end_to_end import (
+    FULL_METHOD,
+    RunSettings,
+    predict_dropout_risk,
+    predict_from_exports,
+)
 from cohortwatch.plans.risk_model import score_students, train_model
 from cohortwatch.report import Report
 from cohortwatch.session import build_session
@@ -50,10 +56,21 @@ def _import(options: Namespace) -> None:
     import_exports(build_session(), exports, options.output)
 
 
+def _settings(options: Namespace) -> RunSettings:
+    settings = FULL_METHOD if options.full_method else RunSettings()
+    return replace(settings, searches={}) if options.no_tuning else settings
+
+
 def _run(options: Namespace) -> None:
     """Run everything from the raw tables to a submission and a report."""
-    settings = RunSettings(searches={}) if options.no_tuning else RunSettings()
-    predict_dropout_risk(build_session(), options.input, options.output, settings)
+    predict_dropout_risk(build_session(), options.input, options.output, _settings(options))
+
+
+def _run_exports(options: Namespace) -> None:
+    """Run everything from four plain CSV exports to a submission and a report."""
+    exports = Exports(options.train, options.test, options.attendance, options.notes)
+    settings = _settings(options)
+    predict_from_exports(build_session(), exports, options.output, settings, options.word_lists)
 
 
 def _train(options: Namespace) -> None:
@@ -111,8 +128,11 @@ def _parser() -> ArgumentParser:
         return _with_paths(added, *paths)
 
     command("import", _import, "train", "test", "attendance", "notes", "output")
-    run = command("run", _run, "input", "output")
-    run.add_argument("--no-tuning", action="store_true", help="keep the default model settings")
+    exports = command("run-exports", _run_exports, "train", "test", "attendance", "notes", "output")
+    exports.add_argument("--word-lists", help="folder of word lists that replace the default ones")
+    for run in (command("run", _run, "input", "output"), exports):
+        run.add_argument("--no-tuning", action="store_true", help="keep the default model settings")
+        run.add_argument("--full-method", action="store_true", help="turn on every refinement")
     command("train", _train, "input", "model")
     command("score", _score, "input", "model", "output")
     command("list", _list)

@@ -61,8 +61,9 @@ def _rounds_of(fit: int, students: pa.Table, settings: Boosting) -> pa.Table:
     watched = np.asarray(students[VALIDATES])
     if settings.patience is None or watched.all():
         watched = np.zeros_like(watched)
+    features, labels = to_matrix(students[FEATURES]), np.asarray(students[LABEL])
     rounds, best = [], 0
-    for result in boost(to_matrix(students[FEATURES]), np.asarray(students[LABEL]), watched, settings):
+    for result in boost(features, labels, watched, settings):
         rounds.append(result)
         if not (best and watched.any()) or result[2] < rounds[best - 1][2]:
             best = len(rounds)
@@ -98,7 +99,7 @@ class BoostedModels:
 
     @classmethod
     def fit(cls, training_sets: Sequence[DataFrame], settings: Sequence[Boosting]) -> BoostedModels:
-        """The sets have ``student_id``, ``dropout_risk``, gapless ``features`` and ``validates``."""
+        """Sets have ``student_id``, ``dropout_risk``, gapless ``features`` and ``validates``."""
         spark = training_sets[0].sparkSession
         ship_package(spark)
         draw = (F.xxhash64(STUDENT) / 2.0**64 + 0.5).alias("draw")
@@ -135,7 +136,7 @@ class BoostedModels:
         return self._apply(students.withColumn(FIT, F.lit(0)), next(self._waves(1))).drop(FIT)
 
     def score_sets(self, sets: Sequence[DataFrame]) -> DataFrame:
-        """Score each set with all models of the training set at its place; rows tell their ``fit``."""
+        """Score each set with all models of the training set at its place, adding ``fit``."""
         first = F.col("set_no") * len(self.settings)
         fits = F.explode(F.sequence(first, first + len(self.settings) - 1))
         students = _numbered(sets).withColumn(FIT, fits).drop("set_no")
@@ -184,9 +185,10 @@ class BoostedModels:
             margins = np.zeros((len(fits), CLASSES))
             for fit in np.unique(fits):
                 start, stop = np.searchsorted(trees.value[FIT], [fit, fit + 1])
-                margins[fits == fit] = _margins(trees.value[start:stop], features[fits == fit], depth)
+                own = fits == fit
+                margins[own] = _margins(trees.value[start:stop], features[own], depth)
             return to_list_array(softmax(margins))
 
         found = probabilities(FIT, F.col(FEATURES).cast("array<float>"))
         named = {name: F.col(FEATURES)[risk] for risk, name in enumerate(PROBABILITIES)}
-        return students.withColumn(FEATURES, found).withColumns(named).drop(FEATURES)
+        return students.where(in_wave).withColumn(FEATURES, found).withColumns(named).drop(FEATURES)

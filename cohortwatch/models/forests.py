@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -20,6 +21,7 @@ from cohortwatch.functions.constants import doubles
 from cohortwatch.models.settings import Forest
 from cohortwatch.names import CLASSES, FEATURES, LABEL, PROBABILITIES, STUDENT
 from cohortwatch.operators.folds import balanced_weights, class_counts
+from cohortwatch.session import run_concurrently
 
 # Every partition sends a histogram per node, so short ones would send more than they hold.
 _STUDENTS_PER_PARTITION = 5_000
@@ -40,7 +42,7 @@ def _vector(cuts: np.ndarray | None) -> Column:
 
 
 def _draws(students: DataFrame, settings: Forest) -> Iterator[tuple[int, np.ndarray | None]]:
-    """How many trees to grow on which cuts, a row of them per draw and a column per feature.
+    """Each part's number of trees, and its random cuts, if any, in a column per feature.
 
     One cut is uniform over a feature's range, which finds rare values. The others lie at uniformly
     drawn ranks, since a single outlier can leave most of the range empty.
@@ -52,11 +54,11 @@ def _draws(students: DataFrame, settings: Forest) -> Iterator[tuple[int, np.ndar
     summary = values.groupBy("pos").agg(F.percentile_approx("col", _LEVELS.tolist()))
     quantiles = np.array([found for _, found in sorted(summary.collect())])
     random = np.random.default_rng(settings.seed)
-    for grown in range(0, settings.trees, settings.trees_per_draw):
+    for grown in range(0, settings.trees, settings.trees_per_part):
         ranks = random.random((len(quantiles), settings.random_cuts - 1))
         by_rank = [np.interp(own, _LEVELS, row) for own, row in zip(ranks, quantiles, strict=True)]
         over_range = random.uniform(quantiles[:, 0], quantiles[:, -1])
-        trees = min(settings.trees_per_draw, settings.trees - grown)
+        trees = min(settings.trees_per_part, settings.trees - grown)
         yield trees, np.vstack([over_range, np.transpose(by_rank)])
 
 
@@ -77,8 +79,8 @@ class ForestModel:
         students = students.repartition(partitions, STUDENT).sortWithinPartitions(STUDENT)
         label = F.col(LABEL).cast("double").alias("label", metadata=_THREE_CLASSES)
         weight = doubles(weights)[F.col(LABEL)].alias("weight")
-        parts = []
-        for trees, cuts in _draws(students, settings):
+
+        def grow(seed: int, trees: int, cuts: np.ndarray | None) -> tuple:
             learner = RandomForestClassifier(
                 weightCol="weight",
                 numTrees=trees,
@@ -87,18 +89,21 @@ class ForestModel:
                 minInstancesPerNode=settings.min_leaf,
                 bootstrap=settings.bootstrap,
                 featureSubsetStrategy="sqrt",
-                seed=settings.seed + len(parts),
+                seed=seed,
                 featuresCol="_vector",
                 rawPredictionCol="_votes",
                 probabilityCol="",
                 predictionCol="_class",
             )
             training = students.select(_vector(cuts).alias("_vector"), label, weight)
-            parts.append((learner.fit(training), cuts))
-        return cls(parts)
+            return learner.fit(training), cuts
+
+        draws = enumerate(_draws(students, settings), settings.seed)
+        steps = [partial(grow, seed, *draw) for seed, draw in draws]
+        return cls(run_concurrently(students.sparkSession, steps))
 
     def score(self, students: DataFrame) -> DataFrame:
-        """Replace ``features`` by the trees' mean class shares; equal ones if there are no trees."""
+        """Replace ``features`` by the trees' mean class shares, or without trees equal ones."""
         students = students.withColumns(dict.fromkeys(PROBABILITIES, F.lit(float(not self.parts))))
         votes = vector_to_array("_votes")
         added = {name: F.col(name) + votes[risk] for risk, name in enumerate(PROBABILITIES)}

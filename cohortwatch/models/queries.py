@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.models import oversampling, tuning
+from cohortwatch.models.importance import permutation_importance
 from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.resumable import ResumableCrossValidation
 from cohortwatch.models.scoring import with_likeliest_risk
@@ -166,3 +167,11 @@ def oversampled_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
     """Ten-fold scores with oversampling and scaling done anew inside every training set."""
     matrix = read_feature_matrix(spark, data_dir, labelled_only=True, shuffle_seed=SEED)
     return oversampling.cross_validate_oversampled(matrix.rows, len(matrix.layout.names))
+
+
+def risk_feature_importance(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = EARLY_STOPPED_TREES
+) -> DataFrame:
+    """How much held-out macro F1 falls when one feature, or all of one source, is shuffled."""
+    matrix = read_feature_matrix(spark, data_dir, labelled_only=True, shuffle_seed=SEED)
+    return permutation_importance(matrix.rows, matrix.layout.origins, settings)

@@ -50,7 +50,7 @@ class Forest:
         bootstrap: Give each tree its own resample of the students.
         bins: As for ``Boosting``.
         random_cuts: If set, a feature has this many cuts drawn at random instead of its quantiles.
-        trees_per_draw: How many trees share one draw of random cuts.
+        trees_per_part: How many trees are grown together, and share one draw of random cuts.
     """
 
     trees: int = 800
@@ -59,7 +59,7 @@ class Forest:
     bootstrap: bool = True
     bins: int = 32
     random_cuts: int | None = None
-    trees_per_draw: int = 200
+    trees_per_part: int = 200
     balanced: bool = True
     seed: int = SEED
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from threading import BoundedSemaphore
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from cohortwatch.names import LABEL, MODEL
 from cohortwatch.session import run_concurrently
 from cohortwatch.sources.scratch import materialize
 
+# Spark ML holds a whole forest in memory, so only a few exist at a time.
+_forests_in_memory = BoundedSemaphore(3)
+
 
 class Split(NamedTuple):
     """Labelled students to learn from, and others to be scored with what was learned."""
@@ -49,8 +53,9 @@ def score_splits(splits: Sequence[Split], models: Mapping[str, TreeSettings]) ->
         return scored.withColumn(MODEL, F.lit(list(boosters))[F.col(FIT) % len(boosters)]).drop(FIT)
 
     def of_forest(name: str, split: Split) -> DataFrame:
-        scored = ForestModel.fit(split.training, models[name]).score(split.unseen)
-        return materialize(scored.withColumn(MODEL, F.lit(name)), "forest-scores")
+        with _forests_in_memory:
+            scored = ForestModel.fit(split.training, models[name]).score(split.unseen)
+            return materialize(scored.withColumn(MODEL, F.lit(name)), "forest-scores")
 
     steps = [of_boosters] if boosters else []
     steps += [partial(of_forest, n, split) for n in models if n not in boosters for split in splits]

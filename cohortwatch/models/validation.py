@@ -58,7 +58,7 @@ def held_out_scores(students: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def fold_splits(students: DataFrame, folds: int) -> list[Split]:
-    """For each fold of students ``in_folds``: all other labelled ones, and it with those in none."""
+    """Per fold: learn from all other labelled students; score the fold and those in none."""
     labelled, fold = students.where(F.col(LABEL).isNotNull()), F.col(FOLD)
     return [
         Split(labelled.where(~fold.eqNullSafe(own)), students.where(fold.isNull() | (fold == own)))

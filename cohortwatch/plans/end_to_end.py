@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.probabilities import from_array, named
 from cohortwatch.models import tuning
+from cohortwatch.models.oversampling import oversampled
 from cohortwatch.models.self_training import refine
-from cohortwatch.models.settings import BASE_MODELS, EARLY_STOPPED_TREES, STACKING_BOOSTER, TreeSettings
+from cohortwatch.models.settings import (
+    BASE_MODELS,
+    EARLY_STOPPED_TREES,
+    STACKING_BOOSTER,
+    TreeSettings,
+)
 from cohortwatch.models.stacking import stack
 from cohortwatch.models.validation import cross_validate, report_folds
 from cohortwatch.names import LABEL, ROSTER, SEED, STUDENT
 from cohortwatch.operators.folds import TRAINING_FOLDS, class_sizes
-from cohortwatch.plans.feature_matrix import read_feature_matrix
+from cohortwatch.plans.feature_matrix import FeatureChoices, join_features
+from cohortwatch.plans.inputs import Records, WordLists
 from cohortwatch.report import Report
 from cohortwatch.scores import submission
 from cohortwatch.scores.evaluation import class_report
+from cohortwatch.sources.exports import Exports, import_exports
+from cohortwatch.sources.scratch import temporary_folder
 from cohortwatch.sources.tables import read_table
 
 _INPUTS = ("students_train", "students_test", "attendance_series", "counsellor_notes")
@@ -27,7 +37,15 @@ _INPUTS = ("students_train", "students_test", "attendance_series", "counsellor_n
 
 @dataclass(frozen=True)
 class RunSettings:
-    """``searches`` maps a base model to the search whose winner takes its place."""
+    """The choices of a run.
+
+    Attributes:
+        searches: Maps a base model to the search whose winner takes its place.
+        oversample: Let all base models learn, class-weighted, from folds that synthetic students
+            have balanced and that are scaled anew.
+        hard_predictions: Show the second-level learners each base model's predicted class too.
+        shown: Features to return beside the scores, as they were before imputing.
+    """
 
     base_models: Mapping[str, TreeSettings] = field(default_factory=lambda: BASE_MODELS)
     searches: Mapping[str, tuning.Search] = field(
@@ -37,10 +55,27 @@ class RunSettings:
     retrained_model: TreeSettings = EARLY_STOPPED_TREES
     folds: int = TRAINING_FOLDS
     seed: int = SEED
+    features: FeatureChoices = FeatureChoices()
+    oversample: bool = False
+    hard_predictions: bool = False
+    shown: Sequence[str] = ()
+
+
+FULL_METHOD = RunSettings(
+    features=FeatureChoices(
+        extra_features=True, full_rule_sentiment=True, fit_text_on_labelled=True
+    ),
+    oversample=True,
+    hard_predictions=True,
+)
 
 
 def predict_dropout_risk(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: RunSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    settings: RunSettings | None = None,
+    word_lists_dir: str | None = None,
 ) -> DataFrame:
     """Build features, tune, cross-validate, stack, self-train and choose class multipliers.
 
@@ -51,16 +86,26 @@ def predict_dropout_risk(
     outcomes = read_table(spark, data_dir, "students_train")
     report.add("inputs", {name: _shape(read_table(spark, data_dir, name)) for name in _INPUTS})
     report.add("class_weights", class_sizes(outcomes))
+    methods = {"oversample": settings.oversample, "hard_predictions": settings.hard_predictions}
+    report.add("choices", asdict(settings.features) | methods)
 
-    matrix = read_feature_matrix(spark, data_dir, shuffle_seed=settings.seed)
+    word_lists = WordLists.read(spark, word_lists_dir or data_dir)
+    matrix = join_features(
+        Records.read(spark, data_dir), word_lists, settings.seed, settings.features
+    )
     report.add("features", matrix.layout.names)
-    students = matrix.rows
+    students = matrix.imputed().rows
 
     models = {**settings.base_models, **_tuned_models(students, settings, report)}
-    base_scores = cross_validate(students, models, settings.folds)
+    balance = None
+    if settings.oversample:
+        models = {name: replace(model, balanced=True) for name, model in models.items()}
+        balance = partial(oversampled, width=len(matrix.layout.names))
+    base_scores = cross_validate(students, models, settings.folds, balance)
     report_folds(base_scores, report)
 
-    stacked = stack(base_scores, outcomes, report, settings.stacking_booster, seed=settings.seed)
+    second_level = settings.stacking_booster, settings.hard_predictions, settings.seed
+    stacked = stack(base_scores, outcomes, report, *second_level)
     first = stacked.withColumnRenamed("p_stacked", "p_first")
     refined = refine(students, first, report, settings.retrained_model, settings.folds)
     final = refined.select(ROSTER, STUDENT, LABEL, *named(from_array(F.col("p_final"))))
@@ -69,7 +114,24 @@ def predict_dropout_risk(
     decided = submission.decide(final, report)
     submission.write_submission(submission.answers(decided), output_dir, report)
     report.save(spark, output_dir)
-    return decided
+    if not settings.shown:
+        return decided
+    scores = decided.drop(ROSTER, STUDENT, LABEL).columns
+    described = decided.join(matrix.scalars(settings.shown), STUDENT)
+    return described.select(ROSTER, STUDENT, LABEL, *settings.shown, *scores)
+
+
+def predict_from_exports(
+    spark: SparkSession,
+    exports: Exports,
+    output_dir: str,
+    settings: RunSettings | None = None,
+    word_lists_dir: str | None = None,
+) -> DataFrame:
+    """As ``predict_dropout_risk``, straight from a college's own four CSV exports."""
+    tables = temporary_folder(spark, "imported-tables")
+    import_exports(spark, exports, tables)
+    return predict_dropout_risk(spark, tables, output_dir, settings, word_lists_dir)
 
 
 def _shape(table: DataFrame) -> dict[str, int]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from cohortwatch.functions.missing import quoted
 from cohortwatch.limits import busy_partitions
 from cohortwatch.names import FEATURES, LABEL, ROSTER, STUDENT, TRAIN
 from cohortwatch.notes import features as note_features
+from cohortwatch.notes.sentiment_rules import Rules
 from cohortwatch.notes.topics import TOPIC_VECTOR
 from cohortwatch.operators.folds import SHUFFLED_RANK, with_shuffled_rank
 from cohortwatch.operators.scaling import MedianImputer, RobustScaler
 from cohortwatch.plans.histories import Histories, HistoryRecipe
 from cohortwatch.plans.inputs import Records, WordLists
+from cohortwatch.plans.interactions import extra_features
 from cohortwatch.roster import features as roster_features
 from cohortwatch.session import run_concurrently
 from cohortwatch.sources.scratch import materialize
@@ -25,6 +28,23 @@ from cohortwatch.sources.scratch import materialize
 _NOT_FEATURES = (ROSTER, STUDENT, LABEL, SHUFFLED_RANK)
 
 
+@dataclass(frozen=True)
+class FeatureChoices:
+    """Departures from the plain feature matrix.
+
+    Attributes:
+        extra_features: Add streak and note counts, low grades and features that cross sources.
+        full_rule_sentiment: Let the tone heed capitals, punctuation, contrast and idioms too.
+        fit_text_on_labelled: Learn vocabulary and components from labelled students' notes only.
+        whole_word_cues: Do not count cue terms inside longer words.
+    """
+
+    extra_features: bool = False
+    full_rule_sentiment: bool = False
+    fit_text_on_labelled: bool = False
+    whole_word_cues: bool = False
+
+
 @dataclass(frozen=True)
 class Layout:
     """What each position of the array means: scalars, then subjects, then latent components."""
@@ -45,6 +65,15 @@ class Layout:
         subjects = [f"{SUBJECT_VECTOR}_{subject}" for subject in self.subjects]
         return [*self.scalars, *subjects, *[f"{TOPIC_VECTOR}_{n}" for n in range(self.components)]]
 
+    @property
+    def origins(self) -> list[tuple[str, str]]:
+        """The source and the feature behind each position; an array is one feature."""
+        sources = {SUBJECT_VECTOR: "attendance", TOPIC_VECTOR: "notes"}
+        sources |= dict.fromkeys(attendance_features.SCALAR_FEATURES, "attendance")
+        sources |= dict.fromkeys(note_features.SCALAR_FEATURES, "notes")
+        arrays = [SUBJECT_VECTOR] * len(self.subjects) + [TOPIC_VECTOR] * self.components
+        return [(sources.get(name, "roster"), name) for name in [*self.scalars, *arrays]]
+
     def assemble(self, roster: DataFrame, histories: Histories) -> DataFrame:
         """Join roster features and histories into ``features``; what is absent is null."""
 
@@ -67,6 +96,19 @@ class FeatureMatrix:
 
     rows: DataFrame
     layout: Layout
+    types: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, roster: DataFrame, recipe: HistoryRecipe, histories: Histories) -> FeatureMatrix:
+        """Join a table of roster features with the histories, and store the result."""
+        layout, types = Layout.of(roster, recipe), dict(histories.attach_to(roster).dtypes)
+        return cls(materialize(layout.assemble(roster, histories), "feature-matrix"), layout, types)
+
+    def scalars(self, names: Sequence[str]) -> DataFrame:
+        """Each student's values of some features, in the types that they were computed in."""
+        places = {name: self.layout.scalars.index(name) for name in names}
+        values = [F.col(FEATURES)[at].cast(self.types[n]).alias(n) for n, at in places.items()]
+        return self.rows.select(STUDENT, *values)
 
     def imputed(self) -> FeatureMatrix:
         """Fill gaps with the labelled roster's medians."""
@@ -94,7 +136,10 @@ class FeatureMatrix:
 
 
 def join_features(
-    records: Records, word_lists: WordLists, shuffle_seed: int | None = None
+    records: Records,
+    word_lists: WordLists,
+    shuffle_seed: int | None = None,
+    choices: FeatureChoices = FeatureChoices(),
 ) -> FeatureMatrix:
     """The matrix of all students on the rosters, with gaps where a value or a source is absent.
 
@@ -109,12 +154,22 @@ def join_features(
         features = materialize(features, "roster-features")
         return features if shuffle_seed is None else with_shuffled_rank(features, shuffle_seed)
 
-    steps = [of_roster, lambda: HistoryRecipe.fit_and_apply(records, word_lists)]
-    roster, (recipe, histories) = run_concurrently(records.rosters.sparkSession, steps)
-    layout = Layout.of(roster, recipe)
+    def of_histories() -> tuple[HistoryRecipe, Histories]:
+        cues = replace(word_lists.cues, whole_words=choices.whole_word_cues)
+        labelled = records.rosters.where(F.col(ROSTER) == TRAIN)
+        return HistoryRecipe.fit_and_apply(
+            records,
+            replace(word_lists, cues=cues),
+            topics_of=labelled if choices.fit_text_on_labelled else None,
+            rules=Rules() if choices.full_rule_sentiment else None,
+        )
+
+    spark = records.rosters.sparkSession
+    roster, (recipe, histories) = run_concurrently(spark, [of_roster, of_histories])
+    if choices.extra_features:
+        roster = roster.join(extra_features(records, histories), STUDENT)
     partitions = max(busy_partitions(histories.topics), busy_partitions(records.rosters))
-    rows = layout.assemble(roster.repartition(partitions, STUDENT), histories)
-    return FeatureMatrix(materialize(rows, "feature-matrix"), layout)
+    return FeatureMatrix.of(roster.repartition(partitions, STUDENT), recipe, histories)
 
 
 def read_feature_matrix(

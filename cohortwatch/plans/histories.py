@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from cohortwatch.names import STUDENT
 from cohortwatch.notes.cues import CueTerms
 from cohortwatch.notes.documents import Documents
 from cohortwatch.notes.features import scalar_features
+from cohortwatch.notes.sentiment_rules import Rules
 from cohortwatch.notes.topics import TopicModel, fit_and_project
 from cohortwatch.operators.small_tables import JoinSide
 from cohortwatch.plans.inputs import Records, WordLists
@@ -53,36 +55,42 @@ class HistoryRecipe:
     cues: CueTerms
     lexicon: DataFrame
     topics: TopicModel
+    rules: Rules | None = None
 
     @classmethod
     def fit_and_apply(
-        cls, records: Records, word_lists: WordLists, fit_on: DataFrame | None = None
+        cls,
+        records: Records,
+        word_lists: WordLists,
+        subjects_of: DataFrame | None = None,
+        topics_of: DataFrame | None = None,
+        rules: Rules | None = None,
     ) -> tuple[HistoryRecipe, Histories]:
-        """Learn subjects and topics from the students ``fit_on``, by default from all on file."""
+        """Learn subjects and topics from the students given for each, by default from all."""
         spark, cues, lexicon = records.notes.sparkSession, word_lists.cues, word_lists.lexicon
 
         def of_attendance() -> tuple[list[str], DataFrame]:
-            subjects = list_subjects(records.attendance, fit_on)
+            subjects = list_subjects(records.attendance, subjects_of)
             return subjects, _attendance_table(records.attendance, subjects)
 
         def of_topics(documents: Documents) -> tuple[TopicModel, DataFrame]:
-            model, projected = fit_and_project(documents, word_lists.stop_words, fit_on)
+            model, projected = fit_and_project(documents, word_lists.stop_words, topics_of)
             return model, materialize(projected, "note-topics")
 
         def of_notes() -> list:
-            documents = Documents.of(records.notes)
-            steps = [lambda: of_topics(documents), lambda: _note_table(documents, cues, lexicon)]
-            return run_concurrently(spark, steps)
+            documents = Documents.of(records.notes).stored()
+            scalars = partial(_note_table, documents, cues, lexicon, rules)
+            return run_concurrently(spark, [partial(of_topics, documents), scalars])
 
         (subjects, attendance), from_notes = run_concurrently(spark, [of_attendance, of_notes])
         (model, topics), notes = from_notes
-        return cls(subjects, cues, lexicon, model), Histories(attendance, notes, topics)
+        return cls(subjects, cues, lexicon, model, rules), Histories(attendance, notes, topics)
 
     def apply(self, attendance: DataFrame, notes: DataFrame) -> Histories:
-        documents = Documents.of(notes)
+        documents = Documents.of(notes).stored()
         steps = [
             lambda: _attendance_table(attendance, self.subjects),
-            lambda: _note_table(documents, self.cues, self.lexicon),
+            lambda: _note_table(documents, self.cues, self.lexicon, self.rules),
             lambda: materialize(self.topics.project(documents), "note-topics"),
         ]
         return Histories(*run_concurrently(notes.sparkSession, steps))
@@ -92,5 +100,7 @@ def _attendance_table(attendance: DataFrame, subjects: Sequence[str]) -> DataFra
     return materialize(build_features(attendance, subjects), "attendance-features")
 
 
-def _note_table(documents: Documents, cues: CueTerms, lexicon: DataFrame) -> DataFrame:
-    return materialize(scalar_features(documents, cues, lexicon), "note-features")
+def _note_table(
+    documents: Documents, cues: CueTerms, lexicon: DataFrame, rules: Rules | None
+) -> DataFrame:
+    return materialize(scalar_features(documents, cues, lexicon, rules), "note-features")

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
+from datetime import datetime
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortwatch.names import STUDENT
+from cohortwatch.notes import default_words
 from cohortwatch.notes.cues import CueTerms
 from cohortwatch.notes.terms import read_stop_words
+from cohortwatch.operators.groups import rows_with_keys
+from cohortwatch.operators.small_tables import local_table
 from cohortwatch.roster.columns import combine, read_rosters
-from cohortwatch.sources.tables import read_table
+from cohortwatch.sources.schemas import SCHEMAS
+from cohortwatch.sources.tables import has_table, read_table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -29,6 +40,35 @@ class Records:
         attendance = read_table(spark, data_dir, "attendance_series")
         return cls(rosters, attendance, read_table(spark, data_dir, "counsellor_notes"))
 
+    def divided_at(self, instant: datetime) -> tuple[Records, Records]:
+        """The attendance and notes from strictly before ``instant``, and all others."""
+        logged, written = F.col("recorded_at") < instant, F.col("written_at") < instant
+        return (
+            Records(self.rosters, self.attendance.where(logged), self.notes.where(written)),
+            Records(self.rosters, self.attendance.where(~logged), self.notes.where(~written)),
+        )
+
+    def extended_by(self, later: Records) -> Records:
+        attendance = self.attendance.unionByName(later.attendance)
+        return replace(self, attendance=attendance, notes=self.notes.unionByName(later.notes))
+
+    def of_students(self, students: DataFrame) -> Records:
+        wanted = students.select(STUDENT)
+        return Records(
+            rows_with_keys(self.rosters, wanted, F.col(STUDENT)),
+            rows_with_keys(self.attendance, wanted, F.col("entry_id")),
+            rows_with_keys(self.notes, wanted, F.col("note_id")),
+        )
+
+    def row_counts(self) -> DataFrame:
+        """``attendance_rows`` and ``note_rows`` of every student who has any, repeats included."""
+        logged = self.attendance.select(STUDENT, F.lit(True).alias("is_entry"))
+        rows = logged.union(self.notes.select(STUDENT, F.lit(False))).dropna()
+        return rows.groupBy(STUDENT).agg(
+            F.count_if("is_entry").alias("attendance_rows"),
+            F.count_if(~F.col("is_entry")).alias("note_rows"),
+        )
+
 
 @dataclass(frozen=True)
 class WordLists:
@@ -38,8 +78,25 @@ class WordLists:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> WordLists:
+        """The folder's lists; general English ones stand in for those that it lacks."""
+
+        def table(name: str) -> DataFrame:
+            if has_table(spark, data_dir, name):
+                return read_table(spark, data_dir, name)
+            log.warning("%s holds no %s; the default list is used", data_dir, name)
+            return local_table(spark, _default_rows(name), SCHEMAS[name].toDDL())
+
         return cls(
-            cues=CueTerms.from_table(read_table(spark, data_dir, "cue_terms")),
-            stop_words=read_stop_words(read_table(spark, data_dir, "stop_words")),
-            lexicon=read_table(spark, data_dir, "sentiment_lexicon"),
+            cues=CueTerms.from_table(table("cue_terms")),
+            stop_words=read_stop_words(table("stop_words")),
+            lexicon=table("sentiment_lexicon"),
         )
+
+
+def _default_rows(name: str) -> list[tuple]:
+    if name == "stop_words":
+        return [(word,) for word in StopWordsRemover.loadDefaultStopWords("english")]
+    if name == "sentiment_lexicon":
+        return default_words.SENTIMENT_LEXICON
+    cues = {"risk": default_words.RISK_CUES, "positive": default_words.POSITIVE_CUES}
+    return [(term, kind) for kind, terms in cues.items() for term in terms]

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.attendance import levels, semesters
+from cohortwatch.attendance import levels, semesters, streaks
 from cohortwatch.functions.missing import flag
 from cohortwatch.functions.numeric import NOISE
 from cohortwatch.names import ROSTER, STUDENT
 from cohortwatch.notes.cues import CueTerms, cue_counts
-from cohortwatch.notes.documents import Documents
+from cohortwatch.notes.documents import Documents, note_lengths
 from cohortwatch.notes.sentiment import sentiment
+from cohortwatch.plans.histories import Histories
 from cohortwatch.plans.inputs import Records
 from cohortwatch.roster import grades
 
@@ -31,11 +32,23 @@ def cross_source_features(records: Records, cues: CueTerms, lexicon: DataFrame)
         cue_counts(documents, cues),
     ):
         students = students.join(source, STUDENT, "left")
+    return students.select(ROSTER, STUDENT, *_crossed())
+
+
+def extra_features(records: Records, histories: Histories) -> DataFrame:
+    """Per roster student: streak counts, note counts, low grades and the crossed features."""
+    streak_counts = streaks.streaks(records.attendance).drop("att_max_streak")
+    lengths = note_lengths(records.notes)
+    rosters = grades.with_value_lists(records.rosters)
+    graded = rosters.select(STUDENT, *grades.grade_features(), grades.warning_count())
+    crossed = histories.attach_to(graded).select(STUDENT, "grade_warning_count", *_crossed())
+    return crossed.join(streak_counts, STUDENT, "left").join(lengths, STUDENT, "left")
+
+
+def _crossed() -> list[Column]:
     both_decline = (F.col("att_is_declining") == 1) & (F.col("grade_trend") < -NOISE)
-    return students.select(
-        ROSTER,
-        STUDENT,
+    return [
         (F.col("grade_mean") * F.col("sent_compound")).alias("grade_x_sentiment"),
         (F.col("att_mean") * F.col("nlp_risk_word_count")).alias("att_x_risk_words"),
         flag(both_decline).alias("combined_decline"),
-    )
+    ]

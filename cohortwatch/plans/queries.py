@@ -6,20 +6,33 @@ Jobs that store something take an ``output_dir``; without one they make a new fo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.names import FEATURES, LABEL, ROSTER, STUDENT
 from cohortwatch.notes.cues import CueTerms
-from cohortwatch.plans.end_to_end import predict_dropout_risk
+from cohortwatch.plans.backtest import backtest
+from cohortwatch.plans.end_to_end import FULL_METHOD, predict_dropout_risk
 from cohortwatch.plans.feature_matrix import read_feature_matrix
-from cohortwatch.plans.inputs import Records
+from cohortwatch.plans.inputs import Records, WordLists
 from cohortwatch.plans.interactions import cross_source_features
-from cohortwatch.plans.risk_model import score_students, train_model
+from cohortwatch.plans.risk_model import RiskModel, score_students, train_model
+from cohortwatch.plans.score_store import RiskScoreStore
+from cohortwatch.report import Report
 from cohortwatch.sources import files
 from cohortwatch.sources.scratch import output_folder
 from cohortwatch.sources.tables import read_table
 
+REFRESH_FROM = datetime(2025, 8, 1, tzinfo=UTC)
+BACKTEST_CUTOFFS = tuple(
+    datetime(year, month, 1, tzinfo=UTC)
+    for year, month in ((2024, 7), (2025, 1), (2025, 7), (2026, 1))
+)
+
 
 def dropout_risk_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -28,6 +41,19 @@ def dropout_risk_end_to_end(
     return predict_dropout_risk(spark, data_dir, output_folder(spark, "dropout-risk", output_dir))
 
 
+def dropout_risk_full_method(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The full run with every refinement on, and the further features beside the scores."""
+    shown = (
+        *("sent_compound", "att_streak_count", "att_current_streak"),
+        *("note_count", "mean_note_chars", "max_note_chars", "grade_warning_count"),
+        *("grade_x_sentiment", "att_x_risk_words", "combined_decline"),
+    )
+    folder = output_folder(spark, "dropout-risk", output_dir)
+    return predict_dropout_risk(spark, data_dir, folder, replace(FULL_METHOD, shown=shown))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All roster, attendance and note features of both rosters, joined and median-imputed."""
     return read_feature_matrix(spark, data_dir).as_columns()
@@ -68,3 +94,31 @@ def saved_model_scoring(
     folder = output_folder(spark, "risk-model", output_dir)
     train_model(spark, data_dir, f"{folder}/model")
     return score_students(spark, data_dir, f"{folder}/model", folder)
+
+
+def risk_scores_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    new_from: datetime = REFRESH_FROM,
+) -> DataFrame:
+    """Store scores from the older records, apply the newer ones, and show whose risk rose."""
+    folder = output_folder(spark, "risk-scores", output_dir)
+    if not RiskModel.is_saved(spark, f"{folder}/model"):
+        train_model(spark, data_dir, f"{folder}/model", known_before=new_from)
+    history, increment = Records.read(spark, data_dir).divided_at(new_from)
+    store = RiskScoreStore(spark, f"{folder}/scores", f"{folder}/model")
+    store.initialise(history)
+    store.refresh(history, increment, number=1)
+    return store.read()
+
+
+def early_warning_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = BACKTEST_CUTOFFS,
+    report: Report | None = None,
+) -> DataFrame:
+    """Each labelled student's risk as the attendance and notes known at past dates told it."""
+    records = Records.read(spark, data_dir, labelled_only=True)
+    return backtest(records, WordLists.read(spark, data_dir), cutoffs, report or Report())

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from collections.abc import Mapping
 
-from cohortwatch.functions.missing import blank_to_null
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField, StructType
+
+from cohortwatch.functions.missing import blank_to_null, column
+from cohortwatch.functions.text import character_count
 from cohortwatch.sources import files
 from cohortwatch.sources.schemas import MissingInputError, require_columns
 
@@ -18,6 +22,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_NO_NUMBER = ["", "NA"]
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -26,15 +31,49 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=has_text, timestampFormat=_INSTANT_FORMAT).csv(folder)
 
 
-def read_csv_as_found(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Read files whose columns are not known in advance; an extra pass infers their types.
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read files whose columns are not known in advance, with every field as it was written.
 
-    Empty fields and NA are null.
+    Spark can split a large file among tasks unless a field holds a line break, so that is looked
+    for first: it leaves an odd number of quotes on a line.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue="NA", emptyValue="NA")
-    return reader.csv(path, inferSchema=True, enforceSchema=False, mode="FAILFAST")
+    open_quotes = spark.read.text(path).where(character_count(F.col("value"), '"') % 2 == 1)
+    reader = spark.read.options(**_DIALECT, multiLine=not open_quotes.isEmpty())
+    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+
+
+def number_text(name: str) -> Column:
+    """A text column that stands for numbers, null where it says that there is none."""
+    return F.when(~F.trim(column(name)).isin(_NO_NUMBER), column(name))
+
+
+def numeric_columns(texts: DataFrame) -> set[str]:
+    """The text columns in which all values are numbers or missing."""
+    if not texts.columns:
+        return set()
+    values = map(number_text, texts.columns)
+    others = texts.agg(*[F.count(v) - F.count(v.try_cast("double")) for v in values]).first()
+    return {name for name, count in zip(texts.columns, others, strict=True) if count == 0}
+
+
+def read_roster_csv(spark: SparkSession, path: str, known: StructType) -> DataFrame:
+    """Read all columns: ``known`` ones in their types, the others as doubles or else as text."""
+    texts, types = read_csv_as_text(spark, path), {field.name: field.dataType for field in known}
+    types |= dict.fromkeys(numeric_columns(texts.drop(*types)), DoubleType())
+    return typed(texts, types)
+
+
+def typed(texts: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Convert the columns named in ``types``. Empty text and NaN become null everywhere."""
+    numbers = {
+        name: number_text(name).cast(kind)
+        for name, kind in types.items()
+        if name in texts.columns and isinstance(kind, NumericType)
+    }
+    rows = texts.withColumns(numbers)
+    return rows.select([blank_to_null(field).alias(field.name) for field in rows.schema])
 
 
 def read_csv(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.operators.profiling import profile_columns
 from cohortwatch.sources import files
-from cohortwatch.sources.csv_files import read_csv
+from cohortwatch.sources.csv_files import read_csv, read_roster_csv
 from cohortwatch.sources.schemas import SCHEMAS, MissingInputError, require_columns
 
 DELIVERED_TABLES = (
@@ -35,16 +35,23 @@ TRAINING_TABLES = (
 _ROSTER_KEYS = {"students_train": ["student_id", "dropout_risk"], "students_test": ["student_id"]}
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return any(files.exists(spark, f"{data_dir}/{name}.{kind}") for kind in ("parquet", "csv"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` or, failing that, ``NAME.csv``; each may be a file or a folder."""
     stem = f"{data_dir}/{name}"
     if files.exists(spark, f"{stem}.parquet"):
         rows = spark.read.parquet(f"{stem}.parquet")
-        require_columns(stem, rows.columns, _ROSTER_KEYS.get(name, SCHEMAS[name].names))
-        return rows
-    if files.exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", SCHEMAS[name])
-    raise MissingInputError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    elif not files.exists(spark, f"{stem}.csv"):
+        raise MissingInputError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    elif name in _ROSTER_KEYS:
+        rows = read_roster_csv(spark, f"{stem}.csv", SCHEMAS[name])
+    else:
+        rows = read_csv(spark, f"{stem}.csv", SCHEMAS[name])
+    require_columns(stem, rows.columns, _ROSTER_KEYS.get(name, SCHEMAS[name].names))
+    return rows
 
 
 def read_scores_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

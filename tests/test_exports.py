@@ -6,9 +6,12 @@ import pytest
 
 from cohortwatch.cli import main
 from cohortwatch.models.settings import Forest
-from cohortwatch.plans.end_to_end import RunSettings, predict_dropout_risk
+from cohortwatch.plans.end_to_end import RunSettings, predict_dropout_risk, predict_from_exports
+from cohortwatch.roster.columns import combine
+from cohortwatch.roster.features import build_features
 from cohortwatch.sources import exports
 from cohortwatch.sources.schemas import SCHEMAS, MissingInputError
+from cohortwatch.sources.tables import read_table
 from tests import odd_tables
 from tests.support import session_settings
 
@@ -41,12 +44,32 @@ def test_the_first_other_column_of_the_notes_is_their_text(spark, tmp_path):
 
 def test_roster_types_are_inferred_around_missing_values(spark, tmp_path):
     path = write_lines(tmp_path / "r.csv", "student_id,cgpa,town", "1,8,Ayr", "2,NA,", '3,"",Ayr')
-    roster = exports.read_roster(spark, path, ["student_id"])
+    labelled = write_lines(tmp_path / "l.csv", "student_id,cgpa,town,dropout_risk", "4,7,007,1")
+    train, roster = exports.read_rosters(spark, labelled, path)
+    assert train.collect() == [(4, 7.0, "007", 1)]
     assert roster.dtypes == [("student_id", "bigint"), ("cgpa", "double"), ("town", "string")]
     assert sorted(roster.collect()) == [(1, 8.0, "Ayr"), (2, None, None), (3, None, "Ayr")]
 
 
-def test_imported_exports_run_through_to_a_submission(spark, tmp_path):
+def test_subjects_and_notes_that_look_like_numbers_stay_as_written(spark, tmp_path):
+    texts = ["1.1", "1.10", "007", "NA", "NaN", " 5", "two\nlines"]
+    lines = [f'7,1,NA,"{text}",NaN' for text in texts]
+    path = write_lines(tmp_path / "a.csv", ATTENDANCE_HEADER, *lines)
+    entries = exports.read_attendance(spark, path)
+    assert [row[3:6] for row in sorted(entries.collect())] == [(None, text, None) for text in texts]
+    lines = [f"7,{text}" for text in texts[:-1]]
+    notes = exports.read_notes(spark, write_lines(tmp_path / "n.csv", "student_id,remark", *lines))
+    assert [row.note_text for row in sorted(notes.collect())] == texts[:-1]
+
+
+def test_a_csv_roster_keeps_columns_of_its_own(spark, tmp_path):
+    write_lines(tmp_path / "students_test.csv", "student_id,age,Term_GPA,club", "1,20,80,chess")
+    features = build_features(combine(read_table(spark, str(tmp_path), "students_test"))).first()
+    assert (features.age, features.Term_GPA, features.club, features.grade_mean) == (20, 80, 0, 80)
+
+
+@pytest.mark.parametrize("in_one_step", [True, False])
+def test_exports_run_through_to_a_submission(spark, tmp_path, in_one_step):
     risks = {f"S{number:03d}": number % 3 for number in range(156)}
     labelled, unlabelled = list(risks)[:150], list(risks)[150:]
     record = {name: f"{name},{9 - 2 * risk},day" for name, risk in risks.items()}
@@ -61,17 +84,17 @@ def test_imported_exports_run_through_to_a_submission(spark, tmp_path):
         contents["attendance"] += [f"{name},1,{week},Law,{0.9 - risk / 4}" for week in range(5)]
         contents["notes"].append(f"{name},{('very happy', 'ok so far', 'may drop out')[risk]}")
 
-    tables = tmp_path / "tables"
-    paths = [
-        f"--{name}={write_lines(tmp_path / f'{name}.csv', *lines)}"
-        for name, lines in contents.items()
-    ]
-    main(["import", *paths, "--output", str(tables)])
-    odd_tables.write_table(tables, "cue_terms", odd_tables.CUE_TERMS)
-    odd_tables.write_table(tables, "stop_words", odd_tables.STOP_WORDS)
-    odd_tables.write_table(tables, "sentiment_lexicon", odd_tables.LEXICON)
-
-    settings = RunSettings(base_models={"forest": Forest(rounds=20)}, searches={}, folds=2)
-    predict_dropout_risk(spark, str(tables), str(tmp_path), settings)
+    paths = {name: write_lines(tmp_path / f"{name}.csv", *rows) for name, rows in contents.items()}
+    settings = RunSettings(base_models={"forest": Forest(trees=20)}, searches={}, folds=2)
+    if in_one_step:
+        predict_from_exports(spark, exports.Exports(**paths), str(tmp_path), settings)
+    else:
+        tables = tmp_path / "tables"
+        options = [f"--{name}={path}" for name, path in paths.items()]
+        main(["import", *options, f"--output={tables}"])
+        odd_tables.write_table(tables, "cue_terms", odd_tables.CUE_TERMS)
+        odd_tables.write_table(tables, "stop_words", odd_tables.STOP_WORDS)
+        odd_tables.write_table(tables, "sentiment_lexicon", odd_tables.LEXICON)
+        predict_dropout_risk(spark, str(tables), str(tmp_path), settings)
     written = spark.read.csv(str(tmp_path / "submission"), header=True, inferSchema=True)
     assert dict(written.collect()) == {name: risks[name] for name in unlabelled}

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 
 from cohortwatch.models import queries
-from cohortwatch.models.ensembles import Ensemble
+from cohortwatch.models.boosting import BoostedModels
 from cohortwatch.models.settings import BASE_MODELS
 from cohortwatch.operators.matrices import to_matrix
 from cohortwatch.plans.queries import dropout_risk_end_to_end, scaled_feature_vectors
@@ -42,7 +42,7 @@ def test_early_stopping_keeps_the_best_round(spark, medium_dir, tmp_path):
     assert [row.round_no for row in curve] == list(range(1, min(best.round_no + 100, 2000) + 1))
     assert [row for row in curve if row.is_best] == [best]
     assert best.validation_loss < 0.8 and curve[-1].train_loss < curve[0].train_loss < np.log(3)
-    assert Ensemble.load(spark, str(tmp_path / "classifier")).rounds == best.round_no
+    assert BoostedModels.load(spark, str(tmp_path / "classifier")).rounds.count() == best.round_no
 
 
 def test_all_base_models_learn_and_differ(spark, medium_dir):
@@ -132,6 +132,19 @@ def test_oversampled_folds_score_real_students_only(spark, medium_dir):
     assert macro_f1(scored) > 0.62
 
 
+def test_shuffling_shows_which_sources_the_model_relies_on(spark, medium_dir):
+    rows = queries.risk_feature_importance(spark, medium_dir).collect()
+    importance = {(row.source, row.feature_name): row.importance for row in rows}
+    per_source = Counter(source for source, _ in importance)
+    assert per_source == {"roster": 33, "attendance": 39, "notes": 20}
+    assert min(importance["roster", "all"], importance["attendance", "all"]) > 0.03
+    assert importance["roster", "bursary_amount"] == pytest.approx(0, abs=1e-12)
+    for row in rows:
+        assert abs(row.held_out_count - LABELLED / 5) < 3 and len(row.shuffled_f1) == 5
+        assert row.base_f1 > 0.6
+        assert row.importance == pytest.approx(row.base_f1 - np.mean(row.shuffled_f1))
+
+
 def test_the_whole_run_writes_an_accurate_submission_and_its_report(spark, medium_dir, tmp_path):
     scored = dropout_risk_end_to_end(spark, medium_dir, str(tmp_path)).toArrow()
     assert_valid_scores(scored)

@@ -42,7 +42,7 @@ def test_neighbours_are_found_whatever_the_shape_of_the_class(spark, monkeypatch
     monkeypatch.setattr(neighbours, "_TILE_VISITORS", 300)
     vectors = shaped_cohort(shape)
     students = students_at(spark, vectors, [1] * len(vectors))
-    found = neighbours.nearest_neighbours(students, {1: len(vectors)}, 5, cell_rows=50).collect()
+    found = neighbours.nearest_neighbours(students, {1: len(vectors)}, 5, 50, visits=20).collect()
     assert len(found) == len(vectors)
     assert all(len({*others} - {student}) == 5 for student, others in found)
     hits = [
@@ -53,6 +53,14 @@ def test_neighbours_are_found_whatever_the_shape_of_the_class(spark, monkeypatch
     assert np.mean(hits) > 0.95
 
 
+def test_three_layers_find_neighbours_among_a_small_share_of_the_class(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 4))
+    students = students_at(spark, vectors, [1] * len(vectors))
+    found = neighbours.nearest_neighbours(students, {1: 3000}, 5, cell_rows=20, visits=10).collect()
+    hits = [nearer_students(vectors, own, other) < 5 for own, others in found for other in others]
+    assert len(hits) == 5 * 3000 and np.mean(hits) > 0.95
+
+
 def test_synthetic_students_lie_between_near_classmates(spark):
     labels = np.array([0] * 200 + [1] * 30 + [2])
     vectors = np.random.default_rng(1).normal(size=(len(labels), 4))

@@ -1,33 +1,34 @@
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cohortwatch.models import training, tuning
-from cohortwatch.models.blocks import Fit
-from cohortwatch.models.ensembles import Ensemble
+from cohortwatch.models import boosting, tuning
+from cohortwatch.models.boosting import BoostedModels
 from cohortwatch.models.logistic import LogisticModel
 from cohortwatch.models.queries import logistic_meta_model
 from cohortwatch.models.resumable import ResumableCrossValidation
+from cohortwatch.models.scoring import with_likeliest_risk
 from cohortwatch.models.self_training import refine
-from cohortwatch.models.settings import Boosting, Forest, softmax
-from cohortwatch.models.training import Trainer
-from cohortwatch.models.validation import cross_validate, in_folds, shuffled
+from cohortwatch.models.settings import BOOSTED_TREES, EXTRA_TREES, Boosting, Forest
+from cohortwatch.models.training import fit
+from cohortwatch.models.trees import softmax
+from cohortwatch.models.validation import cross_validate, fold_splits, in_folds, shuffled
 from cohortwatch.operators.matrices import to_list_array, to_matrix
 from cohortwatch.report import Report
 from cohortwatch.scores.queries import meta_feature_matrix
-from tests.support import assert_same_rows, assert_valid_scores, probabilities_of
+from tests.support import assert_same_rows, assert_valid_scores, macro_f1, probabilities_of
 
 LABELLED, UNLABELLED = 1500, 200
-SMALL_FOREST = Forest(rounds=20)
-SHORT_BOOSTING = Boosting(rounds=12, learning_rate=0.25, patience=None)
+SMALL_FOREST = Forest(trees=20)
+SMALL_EXTRA_TREES = replace(EXTRA_TREES, trees=20, trees_per_part=10)
+SHORT_BOOSTING = Boosting(rounds=12, learning_rate=0.25)
+EVERY_LEARNER = [SHORT_BOOSTING, SMALL_FOREST, SMALL_EXTRA_TREES]
 
 
 def draw_cohort(count, seed):
@@ -54,120 +55,107 @@ def students(spark):
 
 
 def labelled_arrays(students):
-    table = students.dropna(subset="dropout_risk").toArrow()
+    table = students.dropna(subset="dropout_risk").toArrow().sort_by("student_id")
     return table, to_matrix(table["features"]), np.asarray(table["dropout_risk"])
 
 
-def train_all(students, fits):
-    waves = Trainer(students).train_in_waves(dict(enumerate(fits)))
-    trained = {number: ensemble for wave in waves for number, ensemble in wave.items()}
-    return [trained[number] for number in range(len(fits))]
+def scores_of(model, students):
+    return probabilities_of(model.score(students).toArrow().sort_by("student_id"))
 
 
-def assert_same_trees(first: Ensemble, second: Ensemble):
-    np.testing.assert_equal(asdict(first.trees), asdict(second.trees))
+def splits_of(model):
+    if isinstance(model, BoostedModels):
+        return model.rounds.sort("round_no").select("feature", "threshold").collect()
+    lines = [line for forest, _ in model.parts for line in forest.toDebugString.splitlines()]
+    return [line for line in lines if "If" in line]
 
 
-class TestTrainer:
+class TestFitting:
     def test_forest_leaves_hold_the_weighted_class_shares_of_all_students(self, students):
-        settings = Forest(rounds=1, max_depth=3, bootstrap=False)
-        model = Trainer(in_folds(students, 5)).train(Fit(settings))
-        table, vectors, labels = labelled_arrays(students)
-        columns = np.ascontiguousarray(vectors.T, np.float32)
-        ((_, _, (leaves,)),) = model.trees.leaves(columns, np.arange(LABELLED))
-        predicted = model.probabilities(table["features"]).T
-        assert len(set(leaves)) > 2
-        for leaf in set(leaves):
+        model = fit(students, Forest(trees=1, max_depth=3, bootstrap=False))
+        _, _, labels = labelled_arrays(students)
+        predicted, leaves = np.unique(scores_of(model, students.dropna()), False, True, axis=0)
+        assert len(predicted) > 1
+        for leaf, probabilities in enumerate(predicted):
             shares = np.bincount(labels[leaves == leaf], minlength=3) / np.bincount(labels)
-            np.testing.assert_allclose(
-                predicted[leaves == leaf][0], shares / shares.sum(), atol=1e-5
-            )
-
-    def test_boosting_round_by_round_takes_newton_steps_on_all_students(self, students):
-        settings = replace(SHORT_BOOSTING, rounds=3, row_share=1.0, l1_penalty=0, stage_step=0)
-        fit = Fit(replace(settings, balanced=False), tracks_training_loss=True)
-        model = Trainer(in_folds(students, 5)).train(fit)
-        table, vectors, labels = labelled_arrays(students)
-        columns = np.ascontiguousarray(vectors.T, np.float32)
-        ((_, _, routes),) = model.trees.leaves(columns, np.arange(LABELLED))
-        truth, margins, losses = np.eye(3)[labels].T, np.zeros((3, LABELLED)), []
-        for leaves in routes:
-            before = softmax(margins)
-            for inside in (leaves == leaf for leaf in set(leaves)):
-                pull = (truth - before)[:, inside].sum(axis=1, keepdims=True)
-                curvature = 1.5 * (before * (1 - before))[:, inside].sum(axis=1, keepdims=True)
-                margins[:, inside] += 0.25 * pull / (curvature + settings.l2_penalty)
-            losses.append(-np.log((softmax(margins) * truth).sum(axis=0)).mean())
-        np.testing.assert_allclose(
-            model.probabilities(table["features"]), softmax(margins), atol=1e-5
+            np.testing.assert_allclose(probabilities, shares / shares.sum(), atol=1e-5)
+
+    def test_stored_trees_give_the_loss_that_training_reported(self, students):
+        model = fit(in_folds(students, 5), replace(BOOSTED_TREES, rounds=30))
+        _, _, labels = labelled_arrays(students)
+        chances = scores_of(model, students.dropna())[np.arange(LABELLED), labels]
+        last = model.rounds.where("round_no = 30").first()
+        assert last.train_loss == pytest.approx(-np.log(chances).mean())
+        assert last.validation_loss is None
+
+    @pytest.mark.parametrize("settings", EVERY_LEARNER)
+    def test_labels_in_either_half_of_the_students_move_a_trees_splits(self, students, settings):
+        one_tree = replace(settings, **{"rounds" if settings is SHORT_BOOSTING else "trees": 1})
+        folded = in_folds(students, 5)
+        honest = splits_of(fit(folded, one_tree))
+        for half in (0, 1):
+            falsified = (F.col("dropout_risk") + (F.pmod("student_id", 2) == half).cast("int")) % 3
+            assert splits_of(fit(folded.withColumn("dropout_risk", falsified), one_tree)) != honest
+
+    @pytest.mark.parametrize("rare_value", [0, 1])
+    @pytest.mark.parametrize("settings", EVERY_LEARNER)
+    def test_a_flag_of_one_student_in_25_is_learned(self, students, settings, rare_value):
+        is_rare = F.col("student_id") % 25 == 0
+        flag = F.when(is_rare, rare_value).otherwise(1 - rare_value).cast("double")
+        label = F.when(is_rare, 2).otherwise(F.least("dropout_risk", F.lit(1)))
+        flagged = in_folds(students.dropna(), 5).withColumns(
+            {"features": F.array_append("features", flag), "dropout_risk": label}
         )
-        np.testing.assert_allclose(model.training_loss, losses, atol=1e-5)
-
-    def test_trees_depend_neither_on_partitioning_nor_on_other_fits(self, students):
-        folded, fit = in_folds(students, 5), Fit(SHORT_BOOSTING, held_out=2)
-        alone = Trainer(folded).train(fit)
-        _, together, _ = train_all(folded.repartition(3), [Fit(SMALL_FOREST), fit, fit])
-        assert_same_trees(alone, together)
+        scored = fit(flagged.where("fold > 2"), settings).score(flagged.where("fold <= 2"))
+        wrong = (F.col("predicted_risk") == 2) != is_rare
+        assert with_likeliest_risk(scored).where(wrong).isEmpty()
 
-    def test_held_out_labels_never_reach_the_model(self, students):
+    @pytest.mark.parametrize("settings", EVERY_LEARNER)
+    def test_trees_do_not_depend_on_partitioning(self, students, settings):
         folded = in_folds(students, 5)
-        falsified = F.when(F.col("fold") == 3, 2).otherwise(F.col("dropout_risk"))
-        fits = [Fit(replace(SHORT_BOOSTING, patience=3), 3), Fit(SMALL_FOREST, 3)]
-        honest = train_all(folded, fits)
-        misled = train_all(folded.withColumn("dropout_risk", falsified), fits)
-        for pair in zip(honest, misled, strict=True):
-            assert_same_trees(*pair)
+        assert splits_of(fit(folded, settings)) == splits_of(fit(folded.repartition(3), settings))
+
+    def test_boosting_beyond_its_bound_takes_the_lowest_hashes(self, students):
+        folded = in_folds(students, 5).dropna()
+        bounded = fit(folded, replace(SHORT_BOOSTING, max_students=200))
+        lowest = folded.orderBy(F.xxhash64("student_id")).limit(200)
+        assert splits_of(bounded) == splits_of(fit(lowest, SHORT_BOOSTING))
+        assert macro_f1(with_likeliest_risk(bounded.score(folded)).toArrow()) > 0.6
 
     def test_training_ends_patience_rounds_after_the_best(self, students):
-        settings = Boosting(learning_rate=0.5, min_leaf=2, patience=5, tolerance=0, stage_step=1.5)
-        model = Trainer(in_folds(students, 5)).train(Fit(settings))
-        assert model.rounds == np.argmin(model.validation_loss) + 1
-        assert len(model.validation_loss) == model.rounds + 5
+        model = fit(in_folds(students, 5), Boosting(learning_rate=0.5, min_leaf=2, patience=5))
+        curve = model.rounds.sort("round_no").collect()
+        best = np.argmin([row.validation_loss for row in curve]) + 1
+        assert [row.is_kept for row in curve] == [True] * best + [False] * 5
 
     @pytest.mark.parametrize("size", [1, 3])
     def test_a_handful_of_students_is_enough_to_run(self, students, size):
-        few = in_folds(students, 5).where(f"dropout_risk = 1 and shuffled_rank < {size}")
-        for model in train_all(few, [Fit(SMALL_FOREST), Fit(SHORT_BOOSTING), Fit(SMALL_FOREST, 1)]):
-            assert model.probabilities(pa.array([[0.0] * 6])).sum() == pytest.approx(1)
+        few = students.where(f"dropout_risk = 1 and shuffled_rank < {size}")
+        scores = cross_validate(few, dict(zip("abc", EVERY_LEARNER, strict=True)), 2)
+        assert_valid_scores(with_likeliest_risk(scores).toArrow())
+        assert scores.count() == 3 * size
 
     def test_no_labels_is_an_error(self, students):
         with pytest.raises(ValueError, match="no labelled"):
-            Trainer(in_folds(students, 5).where("roster = 'test'"))
-
-    def test_a_saved_ensemble_loads_unchanged(self, spark, students, tmp_path):
-        model = Trainer(in_folds(students, 5)).train(Fit(SHORT_BOOSTING))
-        model.save(spark, str(tmp_path))
-        loaded = Ensemble.load(spark, str(tmp_path))
-        assert loaded.settings == SHORT_BOOSTING
-        assert_same_trees(loaded, model)
+            fit(students.where("roster = 'test'"), SMALL_FOREST)
 
-
-def test_the_forest_is_about_as_accurate_as_spark_mls(spark, students):
-    vectors, risks = draw_cohort(20_000, seed=1)
-    fresh = pa.table({"features": to_list_array(vectors), "dropout_risk": risks})
-
-    ours = Trainer(in_folds(students, 5)).train(Fit(Forest(rounds=100, balanced=False)))
-    our_accuracy = np.mean(ours.probabilities(fresh["features"]).argmax(axis=0) == risks)
-
-    def for_spark_ml(rows):
-        return rows.dropna().withColumn("features", array_to_vector("features"))
-
-    theirs = RandomForestClassifier(
-        labelCol="dropout_risk", numTrees=100, maxDepth=18, minInstancesPerNode=5, seed=1
-    ).fit(for_spark_ml(students))
-    predicted = theirs.transform(for_spark_ml(spark.createDataFrame(fresh)))
-    their_accuracy = predicted.where("prediction = dropout_risk").count() / len(fresh)
-    assert our_accuracy > their_accuracy - 0.02
+    def test_a_saved_model_loads_unchanged(self, spark, students, tmp_path):
+        model = fit(in_folds(students, 5), SHORT_BOOSTING)
+        model.save(str(tmp_path))
+        loaded = BoostedModels.load(spark, str(tmp_path))
+        assert loaded.settings == [SHORT_BOOSTING]
+        np.testing.assert_array_equal(scores_of(loaded, students), scores_of(model, students))
 
 
 class TestCrossValidation:
-    def test_each_student_is_scored_by_the_copies_that_did_not_see_them(self, students):
-        scores = cross_validate(students, {"forest": SMALL_FOREST}, 3)
+    @pytest.mark.parametrize("name", ["forest", "boosted"])
+    def test_each_student_is_scored_by_the_copies_that_did_not_see_them(self, students, name):
+        models = {"other": Boosting(rounds=2), "forest": SMALL_FOREST, "boosted": SHORT_BOOSTING}
+        scores = cross_validate(students, models, 3).where(F.col("model_name") == name)
         scored = scores.toArrow().sort_by("student_id")
-        folded = in_folds(students, 3)
-        vectors = folded.toArrow().sort_by("student_id")["features"]
-        copies = train_all(folded, [Fit(SMALL_FOREST, fold) for fold in (1, 2, 3)])
-        by_copy = np.array([copy.probabilities(vectors).T for copy in copies])
+        splits = fold_splits(in_folds(students, 3), 3)
+        copies = [fit(split.training, models[name]) for split in splits]
+        by_copy = np.array([scores_of(copy, students) for copy in copies])
         expected = [
             by_copy[:, place].mean(axis=0) if fold is None else by_copy[fold - 1, place]
             for place, fold in enumerate(scored["fold"].to_pylist())
@@ -175,20 +163,27 @@ class TestCrossValidation:
         assert scored["fold"].null_count == UNLABELLED
         np.testing.assert_allclose(probabilities_of(scored), expected, atol=1e-12)
 
+    def test_held_out_labels_never_reach_the_model(self, students):
+        falsified = F.when(F.col("fold") == 2, 2).otherwise(F.col("dropout_risk"))
+        misled = in_folds(students, 2).withColumn("dropout_risk", falsified)
+        models = {"boosted": replace(SHORT_BOOSTING, patience=3), "forest": SMALL_FOREST}
+        scores = [cross_validate(rows, models, 2).where("fold = 2") for rows in (students, misled)]
+        assert_same_rows(*[rows.drop("dropout_risk") for rows in scores])
+
     def test_models_too_large_to_share_a_broadcast_take_turns(self, students, monkeypatch):
-        models = {"first": SMALL_FOREST, "second": replace(SMALL_FOREST, seed=1)}
+        models = {"first": SHORT_BOOSTING, "second": replace(SHORT_BOOSTING, seed=1)}
         together = cross_validate(students, models, 2).toArrow()
-        monkeypatch.setattr(training, "MAX_WAVE_BYTES", 450_000)
-        fits = dict.fromkeys("abcd", Fit(SMALL_FOREST))
-        waves = Trainer(in_folds(students, 2)).train_in_waves(fits)
-        assert [list(wave) for wave in waves] == [["a", "b", "c"], ["d"]]
+        monkeypatch.setattr(boosting, "MAX_BROADCAST_BYTES", 25_000)
         assert_same_rows(cross_validate(students, models, 2), together)
+        monkeypatch.setattr(boosting, "MAX_BROADCAST_BYTES", 100)
+        with pytest.raises(ValueError, match="too large to broadcast"):
+            cross_validate(students, models, 2)
 
 
 class TestResuming:
     def test_a_stopped_run_ends_like_an_unstopped_one(self, spark, students, tmp_path):
         def run_in(name):
-            return ResumableCrossValidation(spark, str(tmp_path / name), SMALL_FOREST, folds=4)
+            return ResumableCrossValidation(spark, str(tmp_path / name), "a", SMALL_FOREST, folds=4)
 
         run_in("unstopped").run(lambda: students)
         run_in("stopped").run(lambda: students, max_folds=3)
@@ -206,11 +201,12 @@ class TestResuming:
             resumed.scores().drop("attempt"), run_in("unstopped").scores().drop("attempt")
         )
 
-    def test_other_settings_are_refused(self, spark, students, tmp_path):
-        begun = ResumableCrossValidation(spark, str(tmp_path), SMALL_FOREST)
+    @pytest.mark.parametrize("other", [("a", SHORT_BOOSTING), ("b", SMALL_FOREST)])
+    def test_other_settings_or_input_are_refused(self, spark, students, tmp_path, other):
+        begun = ResumableCrossValidation(spark, str(tmp_path), "a", SMALL_FOREST)
         begun.run(lambda: students, max_folds=0)
-        with pytest.raises(ValueError, match="other settings"):
-            ResumableCrossValidation(spark, str(tmp_path), SHORT_BOOSTING).run(lambda: students)
+        with pytest.raises(ValueError, match="other settings or input"):
+            ResumableCrossValidation(spark, str(tmp_path), *other).run(lambda: students)
 
 
 @pytest.mark.parametrize("too_few", [UNLABELLED - 1, UNLABELLED])
@@ -264,7 +260,7 @@ class TestLogisticModel:
         penalised = np.tile([*[1.0] * vectors.shape[1], 0.0], len(classes))
         parameters = np.zeros(len(penalised))
         for _ in range(25):
-            fitted = softmax(parameters.reshape(len(classes), -1) @ inputs.T).T
+            fitted = softmax(inputs @ parameters.reshape(len(classes), -1).T)
             errors = (fitted - np.eye(len(classes))[targets]) * weights[:, None]
             spread = fitted[:, :, None] * (np.eye(len(classes)) - fitted[:, None, :])
             hessian = np.einsum("n,nab,ni,nj->aibj", weights, spread, inputs, inputs, optimize=True)
@@ -278,13 +274,13 @@ class TestLogisticModel:
     @pytest.mark.parametrize("classes", [(0, 1, 2), (0, 2), (1,)])
     def test_it_reaches_the_minimum_of_its_objective(self, students, classes):
         chosen = students.where(F.col("dropout_risk").isin(*classes))
-        table, vectors, labels = labelled_arrays(chosen)
-        fitted = LogisticModel.fit(chosen).probabilities(table["features"]).T
+        _, vectors, labels = labelled_arrays(chosen)
+        fitted = scores_of(LogisticModel.fit(chosen), chosen)
         np.testing.assert_allclose(fitted, self.solve_by_newton(vectors, labels), atol=1e-3)
 
     def test_without_labels_all_classes_are_equally_likely(self, students):
         model = LogisticModel.fit(students.where("roster = 'test'"))
-        np.testing.assert_allclose(model.probabilities(pa.array([[0.0] * 6])), 1 / 3)
+        np.testing.assert_allclose(scores_of(model, students), 1 / 3)
 
     @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "odd_dir"])
     def test_it_converges_on_strongly_correlated_model_scores(self, spark, request, tables):

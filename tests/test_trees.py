@@ -1,96 +1,92 @@
-"""The per-task steps of tree training, against brute force."""
+"""Boosting rounds against an exhaustive search and plain Newton steps."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from cohortwatch.models.settings import Boosting, Forest
-from cohortwatch.models.trees import SplitFinder, Trees
-
-STUDENTS = 600
-ROWS = np.arange(STUDENTS)
-
-
-@pytest.fixture(scope="module")
-def features():
-    """Ten values per feature, so that every possible cut is a bin edge; the last is constant."""
-    varying = np.random.default_rng(0).integers(0, 10, (5, STUDENTS))
-    return np.vstack([varying, np.zeros(STUDENTS)]).astype(np.float32)
-
-
-@pytest.fixture(scope="module")
-def labels(features):
-    noise = np.random.default_rng(1).normal(0, 2, STUDENTS)
-    return np.digitize(features[1] + features[3] / 2 + noise, [6, 9])
-
-
-def grow(features, labels, settings, count=1) -> Trees:
-    gradients = (np.arange(3)[:, None] == labels) - 1 / 3
-    curvatures, draws = np.ones((1, STUDENTS)), np.ones((count, STUDENTS), int)
-    rng = np.random.default_rng(2)
-    return SplitFinder(features).grow(ROWS, gradients, curvatures, draws, settings, rng)
-
-
-def walk(trees: Trees, tree: int, student: np.ndarray) -> tuple[int, int]:
-    """The student's leaf in one tree, and its depth."""
-    node, depth = trees.sizes[:tree].sum(), 0
-    while trees.step[node]:
-        node += trees.step[node] + (student[trees.feature[node]] > trees.cut[node])
-        depth += 1
-    return node, depth
-
-
-def test_a_split_has_the_lowest_gini_impurity(features, labels):
-    def impurity(side):
-        counts = np.bincount(labels[side], minlength=3)
-        return counts.sum() - np.square(counts).sum() / counts.sum()
-
-    _, feature, cut = min(
-        (impurity(values <= cut) + impurity(values > cut), feature, cut)
-        for feature, values in enumerate(features)
-        for cut in np.unique(values)[:-1]
-    )
-    stump = grow(features, labels, Forest(max_depth=1, split_features=len(features)))
-    assert (stump.feature[0], stump.cut[0], stump.sizes[0]) == (feature, cut, 3)
-
-
-@pytest.mark.parametrize(
-    "settings",
-    [
-        Forest(max_depth=4, min_leaf=1),
-        Forest(min_leaf=25, random_cuts=True),
-        Boosting(max_leaves=6, min_leaf=2),
-        Boosting(min_leaf=1, min_leaf_weight=40),
-    ],
-)
-def test_trees_keep_their_limits_and_route_like_a_plain_walk(features, labels, settings):
-    trees = grow(features, labels, settings, count=60)
-    routed = np.vstack([leaves + nodes.start for _, nodes, leaves in trees.leaves(features, ROWS)])
-    assert trees.sizes.max() > 5
-    for tree in (0, 1, 30, 59):
-        leaves, depths = zip(*[walk(trees, tree, student) for student in features.T], strict=True)
-        _, sizes = np.unique(leaves, return_counts=True)
-        assert routed[tree].tolist() == list(leaves)
-        assert max(depths) <= settings.max_depth
-        assert sizes.min() >= max(settings.min_leaf, settings.min_leaf_weight)
-        assert len(sizes) == (trees.sizes[tree] + 1) / 2 <= (settings.max_leaves or STUDENTS)
-
-
-def test_random_cuts_vary_where_the_best_cut_does_not(features, labels):
-    def first_cuts(random_cuts):
-        settings = Forest(max_depth=1, random_cuts=random_cuts)
-        return set(grow(features[1:2], labels, settings, count=50).cut[::3])
-
-    assert len(first_cuts(False)) == 1
-    assert len(first_cuts(True)) > 5
-
-
-def test_a_pure_node_is_not_split(features):
-    assert grow(features, np.zeros(STUDENTS, int), Forest(), count=5).sizes.tolist() == [1] * 5
-
-
-def test_bootstrap_draws_are_poisson_counts():
-    draws = Forest().draws(np.random.default_rng(0).random(200_000))
-    observed = (draws.mean(), draws.var(), np.mean(draws == 0))
-    assert observed == pytest.approx((1, 1, 0.368), abs=0.01)
+from cohortwatch.models.settings import BASE_MODELS, BOOSTED_TREES, STACKING_BOOSTER
+from cohortwatch.models.trees import boost, candidate_cuts, softmax
+
+SIZE, WIDTH = 400, 8
+NOBODY = np.zeros(SIZE, bool)
+
+
+def cohort():
+    random = np.random.default_rng(0)
+    features = random.normal(size=(SIZE, WIDTH)).round(1).astype(np.float32)
+    signal = features[:, 0] * features[:, 1] + features[:, 2] + random.normal(0, 0.5, SIZE)
+    return features, np.digitize(signal, [0.4, 1.5])
+
+
+def students_by_node(tree, features, rows):
+    found, depths = {0: rows}, {0: 0}
+    for node, left in enumerate(tree.left):
+        if left != node:
+            right = features[found[node], tree.feature[node]] > tree.threshold[node]
+            found |= {left: found[node][~right], left + 1: found[node][right]}
+            depths |= dict.fromkeys([left, left + 1], depths[node] + 1)
+    return found, depths
+
+
+@pytest.mark.parametrize("settings", [BOOSTED_TREES, BASE_MODELS["boost_c"], STACKING_BOOSTER])
+def test_every_round_takes_the_best_cuts_and_a_newton_step_from_fresh_gradients(settings):
+    features, labels = cohort()
+    cuts, random = candidate_cuts(features, settings.bins), np.random.default_rng(settings.seed)
+    weights = (SIZE / 3 / np.bincount(labels))[labels, None] if settings.balanced else 1
+    margins = np.zeros((SIZE, 3))
+    for tree, loss, _ in boost(features, labels, NOBODY, replace(settings, rounds=4)):
+        rows = random.permutation(SIZE)[: round(settings.row_share * SIZE)]
+        columns = random.permutation(WIDTH)[: round(settings.feature_share * WIDTH)]
+        chances = softmax(margins)
+        gradients = weights * (np.eye(3)[labels] - chances)
+        curvatures = 1.5 * weights * chances * (1 - chances)
+
+        def merit(own, feature, cut, gradients=gradients, curvatures=curvatures):
+            total = 0
+            for side in (own[features[own, feature] <= cut], own[features[own, feature] > cut]):
+                weight = curvatures[side].sum() / 3
+                if len(side) < settings.min_leaf or weight < settings.min_leaf_weight - 1e-4:
+                    return 0
+                pull = gradients[side].sum(axis=0)
+                total += pull @ pull / (weight + settings.l2_penalty)
+            return total
+
+        drawn, depths = students_by_node(tree, features, rows)
+        everyone, _ = students_by_node(tree, features, np.arange(SIZE))
+        assert 1 < max(depths.values()) <= settings.max_depth
+        assert len(drawn) < 2 * (settings.max_leaves or SIZE)
+        for node, own in drawn.items():
+            if tree.left[node] != node:
+                best = max(merit(own, feature, cut) for feature in columns for cut in cuts[feature])
+                chosen = merit(own, tree.feature[node], tree.threshold[node])
+                assert chosen == pytest.approx(best, rel=1e-3)
+                continue
+            pull = gradients[own].sum(axis=0)
+            pull = np.sign(pull) * np.maximum(np.abs(pull) - settings.l1_penalty, 0)
+            step = pull / (curvatures[own].sum(axis=0) + settings.l2_penalty)
+            margins[everyone[node]] += settings.learning_rate * step
+        assert loss == pytest.approx(-np.log(softmax(margins)[np.arange(SIZE), labels]).mean())
+
+
+def test_a_leaf_limit_is_used_up_but_not_exceeded():
+    ((tree, _, _),) = boost(*cohort(), NOBODY, replace(BOOSTED_TREES, rounds=1, max_leaves=5))
+    assert np.sum(tree.left == np.arange(len(tree.left))) == 5
+
+
+def test_watched_students_shape_no_tree():
+    (features, labels), watched = cohort(), np.arange(SIZE) % 4 == 0
+    settings = replace(BOOSTED_TREES, rounds=3)
+    with_them = boost(features, labels, watched, settings)
+    without = boost(features[~watched], labels[~watched], NOBODY[~watched], settings)
+    np.testing.assert_equal([each[:2] for each in with_them], [each[:2] for each in without])
+
+
+def test_few_values_get_every_cut_and_many_get_cuts_in_their_tails():
+    ranks = np.arange(1000.0)
+    features = np.column_stack([np.minimum(ranks, 2), ranks, 0 * ranks])
+    few, many, constant = candidate_cuts(features, 32)
+    assert few[np.isfinite(few)].tolist() == [0.5, 1.5]
+    assert many[0] < 5 and many[30] > 994 and np.isinf(constant).all()
