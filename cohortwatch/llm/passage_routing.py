@@ -9,6 +9,7 @@ Colliding hashes only add pieces; the bytes themselves are compared later.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.llm.arrays import binary_array, bytes_of, ranges, run_starts
+from cohortwatch.llm.arrays import binary_array, bytes_of, ranges, run_starts, small_batches
 from cohortwatch.llm.corpus import DOC_ID, TEXT, TEXT_KEY, bucket_of, parts_needed
 
 _STRETCH_BYTES = 1024
+_LONGEST_RUN = 128
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -43,10 +45,10 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def _window_anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """The smallest hash of about half a window's length inside each window."""
+def _window_anchors(text: np.ndarray, length: int, share: float) -> np.ndarray:
+    """Each window's smallest hash among its substrings of about ``share`` of its length."""
     hashes = eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).copy()
-    last_eight = max(0, 8 * (length // 16) - 8)
+    last_eight = max(0, 8 * int(share * length / 8) - 8)
     for shift in range(8, last_eight + 1, 8):
         hashes = _mix(hashes[:-8]) + eights[shift:]
     hashes *= _ODD
@@ -57,12 +59,14 @@ def _window_anchors(text: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _anchor_runs(shard: pa.Table, length: int, buckets: int) -> _AnchorRuns:
-    data, offsets = bytes_of(shard[TEXT])
+def _anchor_runs(
+    texts: pa.Array | pa.ChunkedArray, length: int, buckets: int, share: float = 0.5
+) -> _AnchorRuns:
+    data, offsets = bytes_of(texts)
     nothing = np.zeros(0, np.int64)
     found = [(nothing, nothing, nothing, nothing.astype(np.uint64))]
     for row in np.flatnonzero(np.diff(offsets) >= length):
-        anchors = _window_anchors(data[offsets[row] : offsets[row + 1]], length)
+        anchors = _window_anchors(data[offsets[row] : offsets[row + 1]], length, share)
         starts = run_starts(anchors)
         ends = np.append(starts[1:], len(anchors))
         found.append((np.full(len(starts), row), starts, ends, anchors[starts]))
@@ -86,7 +90,7 @@ def _unpack(rows: pa.Table, origin: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _announce(shard: pa.Table, length: int, buckets: int) -> pa.Table:
     """One entry for each distinct anchor of a shard, however often it occurs there."""
-    runs = _anchor_runs(shard, length, buckets)
+    runs = _anchor_runs(shard[TEXT], length, buckets)
     order = np.argsort(runs.anchor)
     anchors, owners = runs.anchor[order], shard[DOC_ID].to_numpy()[runs.row[order]]
     stretch = (runs.start[order] // _STRETCH_BYTES).astype(np.uint64)
@@ -114,7 +118,7 @@ def _answer(bucket: pa.Table) -> pa.Table:
 
 
 def _cut_pieces(shard: pa.Table, answers: pa.Table, length: int, buckets: int) -> pa.Table:
-    runs = _anchor_runs(shard, length, buckets)
+    runs = _anchor_runs(shard[TEXT], length, buckets)
     entries, bucket = _unpack(answers, "bucket")
     anchors = bucket.astype(np.uint64) << np.uint64(32) | entries >> np.uint64(32)
     order = np.argsort(anchors)
@@ -126,18 +130,24 @@ def _cut_pieces(shard: pa.Table, answers: pa.Table, length: int, buckets: int) -
     first = run_starts(runs.row, route)
     last = np.append(first, len(route))[1:] - 1
     first, last = first[route[first] >= 0], last[route[first] >= 0]
-    rows, starts = runs.row[first], runs.start[first]
-    sizes = runs.end[last] - starts + length - 1
-    data, offsets = bytes_of(shard[TEXT])
-    begins = (offsets[rows] + starts).tolist()
-    pieces = [data[at : at + size].tobytes() for at, size in zip(begins, sizes, strict=True)]
+    merged = _AnchorRuns(runs.row[first], runs.start[first], runs.end[last], route[first])
+    return _pieces_of(shard, TEXT, merged, length, origin=0)
+
+
+def _pieces_of(
+    rows: pa.Table, column: str, runs: _AnchorRuns, length: int, origin: np.ndarray | int
+) -> pa.Table:
+    """A piece for each run of windows, with the run's ``anchor`` as its route."""
+    data, offsets = bytes_of(rows[column])
+    begins, ends = offsets[runs.row] + runs.start, offsets[runs.row] + runs.end + length - 1
+    pieces = [data[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)]
     return pa.table(
         {
-            "route": route[first],
+            "route": runs.anchor.astype(np.int64),
             "piece": pa.array(pieces, pa.binary()),
-            DOC_ID: shard[DOC_ID].take(rows),
-            TEXT_KEY: shard[TEXT_KEY].take(rows),
-            "offset": starts,
+            DOC_ID: rows[DOC_ID].take(runs.row),
+            TEXT_KEY: rows[TEXT_KEY].take(runs.row),
+            "offset": origin + runs.start,
         }
     )
 
@@ -161,3 +171,37 @@ def routed_pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     announced = shards.groupBy("shard").applyInArrow(announce, _ENTRIES)
     answers = announced.groupBy("bucket").applyInArrow(_answer, _ENTRIES)
     return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(cut, _PIECES)
+
+
+def _shortened(runs: _AnchorRuns) -> _AnchorRuns:
+    """Periodic text keeps one anchor throughout. Cut short, its pieces repeat and count once."""
+    parts = -((runs.start - runs.end) // _LONGEST_RUN)
+    row, start, end, anchor = (np.repeat(column, parts) for column in runs)
+    start += ranges(np.zeros_like(parts), parts) * _LONGEST_RUN
+    return _AnchorRuns(row, start, np.minimum(end, start + _LONGEST_RUN), anchor)
+
+
+def by_anchor(pieces: DataFrame, length: int, share: float) -> DataFrame:
+    """Cut pieces finer, so that each anchor of ``share`` of a window is a route of its own.
+
+    Longer anchors give more pieces, but tell apart the many contexts of a common phrase.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "piece", 1 << 20):
+            runs = _shortened(_anchor_runs(batch["piece"], length, 1 << 31, share))
+            origin = batch["offset"].to_numpy()[runs.row]
+            yield from _pieces_of(pa.table(batch), "piece", runs, length, origin).to_batches()
+
+    return pieces.mapInArrow(cut, _PIECES)
+
+
+def by_window(pieces: DataFrame, length: int) -> DataFrame:
+    """Cut pieces as fine as can be, so that each distinct window is a route of its own."""
+    shifts = F.sequence(F.lit(0), F.length("piece") - length)
+    windows = F.transform(shifts, lambda shift: F.substring("piece", shift + 1, length))
+    return (
+        pieces.select(DOC_ID, TEXT_KEY, "offset", F.posexplode(windows).alias("shift", "piece"))
+        .withColumns({"route": F.xxhash64("piece"), "offset": F.col("offset") + F.col("shift")})
+        .drop("shift")
+    )

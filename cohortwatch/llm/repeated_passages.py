@@ -7,7 +7,8 @@ Burrows-Wheeler transform.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,40 +28,32 @@ from cohortwatch.llm.corpus import (
     store_measured,
     task_count,
 )
-from cohortwatch.llm.passage_routing import routed_pieces
-from cohortwatch.operators.groups import join_on_keys, lookup_join
-from cohortwatch.operators.small_tables import JoinSide
+from cohortwatch.llm.passage_routing import by_anchor, by_window, routed_pieces
+from cohortwatch.operators.groups import join_on_keys, salted_join
 from cohortwatch.session import ship_package
 
 _SPANS = "array<struct<start: long, end: long>>"
 _PIECE_KEY = ["route", "piece"]
-# A route with more distinct text than this many blocks is dealt out window by window.
+# A route with more distinct text than this many blocks is cut into finer ones.
 _CROWDED_BLOCKS = 6
 
 
-def _distinct_pieces(pieces: DataFrame) -> JoinSide:
-    return store_measured(pieces.groupBy(*_PIECE_KEY).agg(F.min(DOC_ID).alias("first_doc")))
-
-
 def _with_bounded_routes(
-    pieces: DataFrame, length: int, route_bytes: int
-) -> tuple[DataFrame, JoinSide]:
-    """All pieces and the distinct ones, after each window of a crowded route got its own."""
-    distinct = _distinct_pieces(pieces)
-    loads = distinct.table.groupBy("route").agg(F.sum(F.length("piece")).alias("bytes"))
+    pieces: DataFrame, route_bytes: int, finer_cuts: Sequence[Callable[[DataFrame], DataFrame]]
+) -> tuple[DataFrame, DataFrame]:
+    """All pieces and the distinct ones, after crowded routes were cut into ever finer ones."""
+    firsts = pieces.groupBy(*_PIECE_KEY).agg(F.min(DOC_ID).alias("first_doc"))
+    distinct = store(firsts, "distinct-pieces")
+    loads = distinct.groupBy("route").agg(F.sum(F.length("piece")).alias("bytes"))
     crowded = store_measured(loads.where(F.col("bytes") > route_bytes).select("route"))
-    if crowded.is_empty:
+    if crowded.is_empty or not finer_cuts:
         return pieces, distinct
-    shifts = F.sequence(F.lit(0), F.length("piece") - length)
-    windows = F.transform(shifts, lambda shift: F.substring("piece", shift + 1, length))
-    singly = (
-        pieces.join(crowded.rows, "route", "left_semi")
-        .select(*ROW_KEY, "offset", F.posexplode(windows).alias("shift", "piece"))
-        .withColumns({"route": F.xxhash64("piece"), "offset": F.col("offset") + F.col("shift")})
-        .drop("shift")
+    finer = store(finer_cuts[0](pieces.join(crowded.rows, "route", "left_semi")), "pieces")
+    finer, finer_distinct = _with_bounded_routes(finer, route_bytes, finer_cuts[1:])
+    return (
+        pieces.join(crowded.rows, "route", "left_anti").unionByName(finer),
+        distinct.join(crowded.rows, "route", "left_anti").unionByName(finer_distinct),
     )
-    pieces = store(pieces.join(crowded.rows, "route", "left_anti").unionByName(singly), "pieces")
-    return pieces, _distinct_pieces(pieces)
 
 
 def _compare_block(block: pa.Table, length: int) -> pa.Table:
@@ -82,14 +75,17 @@ def _compare_block(block: pa.Table, length: int) -> pa.Table:
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int, block_bytes: int) -> DataFrame:
     """For each document that has any, the possibly overlapping ``spans`` to remove."""
     routed = store(routed_pieces(texts, length, shard_bytes), "pieces")
-    pieces, distinct = _with_bounded_routes(routed, length, _CROWDED_BLOCKS * block_bytes)
-    block = bucket_of(parts_needed(distinct.byte_count, block_bytes), "route")
+    cuts = [partial(by_anchor, length=length, share=share) for share in (0.5, 0.8)]
+    cuts.append(partial(by_window, length=length))
+    pieces, distinct = _with_bounded_routes(routed, _CROWDED_BLOCKS * block_bytes, cuts)
+    total = distinct.agg(F.sum(F.length("piece"))).first()[0] or 0
+    block = bucket_of(parts_needed(total, block_bytes), "route")
 
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_block(rows, length)
 
     compared = (
-        distinct.table.withColumn("block", block)
+        distinct.withColumn("block", block)
         .repartition(task_count(texts.sparkSession), "block")
         .groupBy("block")
         .applyInArrow(compare, f"route long, piece binary, first_doc long, seen_before {_SPANS}")
@@ -98,7 +94,7 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int, block_bytes
     spans = F.when(F.col(DOC_ID) > F.col("first_doc"), whole).otherwise(F.col("seen_before"))
     shifted = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     return (
-        lookup_join(pieces, store_measured(compared), _PIECE_KEY, F.col(DOC_ID))
+        salted_join(pieces, store(compared, "compared-pieces"), _PIECE_KEY, F.col(DOC_ID))
         .select(*ROW_KEY, "offset", F.inline(spans))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct(*shifted)).alias("spans"))
@@ -150,7 +146,7 @@ def remove_repeated_passages(
     ship_package(documents.sparkSession)
     texts = keyed_texts(documents)
     numbered = texts.where(F.col(DOC_ID).isNotNull())
-    spans = store_measured(_repeated_spans(numbered, min_length, shard_bytes, block_bytes))
-    return join_on_keys(texts, spans.rows, ROW_KEY, "left").mapInArrow(
+    spans = store(_repeated_spans(numbered, min_length, shard_bytes, block_bytes), "repeats")
+    return join_on_keys(texts, spans, ROW_KEY, "left").mapInArrow(
         _cut_out, f"{DOC_ID} long, n_bytes long, removed {_SPANS}, kept binary"
     )
