@@ -47,18 +47,19 @@ def _draws(students: DataFrame, settings: Forest) -> Iterator[tuple[int, np.ndar
     One cut is uniform over a feature's range, which finds rare values. The others lie at uniformly
     drawn ranks, since a single outlier can leave most of the range empty.
     """
+    step = settings.trees_per_part
+    sizes = [min(step, settings.trees - grown) for grown in range(0, settings.trees, step)]
     if settings.random_cuts is None:
-        yield settings.trees, None
+        yield from ((trees, None) for trees in sizes)
         return
     values = students.select(F.posexplode(F.col(FEATURES).cast("array<float>")))
     summary = values.groupBy("pos").agg(F.percentile_approx("col", _LEVELS.tolist()))
     quantiles = np.array([found for _, found in sorted(summary.collect())])
     random = np.random.default_rng(settings.seed)
-    for grown in range(0, settings.trees, settings.trees_per_part):
+    for trees in sizes:
         ranks = random.random((len(quantiles), settings.random_cuts - 1))
         by_rank = [np.interp(own, _LEVELS, row) for own, row in zip(ranks, quantiles, strict=True)]
         over_range = random.uniform(quantiles[:, 0], quantiles[:, -1])
-        trees = min(settings.trees_per_part, settings.trees - grown)
         yield trees, np.vstack([over_range, np.transpose(by_rank)])
 
 
@@ -90,6 +91,8 @@ class ForestModel:
                 bootstrap=settings.bootstrap,
                 featureSubsetStrategy="sqrt",
                 seed=seed,
+                cacheNodeIds=True,
+                checkpointInterval=-1,
                 featuresCol="_vector",
                 rawPredictionCol="_votes",
                 probabilityCol="",
