@@ -19,7 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.arrays import run_starts, small_batches
@@ -39,7 +39,8 @@ TOXIC = "toxic"
 
 _BATCH_BYTES = 2 << 20
 _REMEMBERED_WORDS = 400_000
-_LONGEST_LANDMARK = 32
+_LONGEST_WORD = 32
+_STEM_LETTERS = 5
 _SENTENCES_PER_TEXT = 4
 # A word unlike any landmark lies on the clean margin.
 _BIAS = -1.0
@@ -77,13 +78,20 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def word_scores(self, words: list[str], remembered: dict[str, float]) -> np.ndarray:
+        """An overlong word scores as the worst of its overlapping parts, which bounds memory."""
         if len(remembered) > _REMEMBERED_WORDS:
             remembered.clear()
         new = [word for word in words if word not in remembered]
-        scores = np.concatenate([part @ self.coefficients for part in self.landmarks.compare(new)])
-        remembered.update(zip(new, scores.tolist(), strict=True))
+        short = [word for word in new if len(word) <= _LONGEST_WORD]
+        remembered.update(zip(short, self._scores(short).tolist(), strict=True))
+        for word in (word for word in new if len(word) > _LONGEST_WORD):
+            starts = range(0, len(word) - _LONGEST_WORD // 2, _LONGEST_WORD // 2)
+            remembered[word] = self._scores([word[at : at + _LONGEST_WORD] for at in starts]).max()
         return np.fromiter(map(remembered.__getitem__, words), np.float64, len(words))
 
+    def _scores(self, words: list[str]) -> np.ndarray:
+        return np.concatenate([part @ self.coefficients for part in self.landmarks.compare(words)])
+
     def text_margins(self, batch: pa.RecordBatch, remembered: dict[str, float]) -> np.ndarray:
         """The pooled scores of each text's worst sentences, damped beyond what is plain enough."""
         margins = [np.zeros(0)]
@@ -166,7 +174,8 @@ def _count_words(batch: pa.RecordBatch, insults: frozenset[str]) -> pa.RecordBat
 def _vocabulary(examples: DataFrame, toxic_share: float, insults: frozenset[str]) -> DataFrame:
     """The words of the examples, with the ``evidence`` that toxic texts hold them unduly often.
 
-    Evidence is the log-likelihood ratio of a word's own toxic share against that of all texts.
+    Evidence is the log-likelihood ratio of a word's own toxic share against that of all texts,
+    with a bonus if words of the same stem agree, since an insult's forms may each be rare.
     Each toxic text also shares one unit of ``blame`` among its words, which points to short texts'.
     A text that holds one of the known ``insults`` is explained, and casts no suspicion.
     """
@@ -176,13 +185,20 @@ def _vocabulary(examples: DataFrame, toxic_share: float, insults: frozenset[str]
             yield _count_words(batch, insults)
 
     counted = examples.mapInArrow(count, "word string, in_toxic long, in_clean long, blame double")
-    toxic, clean = F.sum("in_toxic"), F.sum("in_clean")
-    share = (toxic + toxic_share) / (toxic + clean + 1)
-    ratio = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
-    evidence = F.when(share > (1 + toxic_share) / 2, ratio).otherwise(0.0)
-    words = counted.where(F.length("word").between(1, _LONGEST_LANDMARK)).groupBy("word")
-    columns = [clean.alias("in_clean"), evidence.alias("evidence")]
-    return store(words.agg(*columns, F.round(F.sum("blame"), 9).alias("blame")), "toxic-words")
+    words = counted.where(F.length("word").between(1, _LONGEST_WORD)).groupBy("word")
+    totals = words.agg(*[F.round(F.sum(name), 9).alias(name) for name in counted.columns[1:]])
+
+    def log_likelihood_ratio(toxic: Column, clean: Column) -> Column:
+        share = (toxic + toxic_share) / (toxic + clean + 1)
+        ratio = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
+        return F.when(share > (1 + toxic_share) / 2 - 1e-9, ratio)
+
+    counts = [F.col("in_toxic"), F.col("in_clean")]
+    same_stem = Window.partitionBy(F.substring("word", 1, _STEM_LETTERS))
+    of_stem = log_likelihood_ratio(*[F.sum(count).over(same_stem) for count in counts])
+    own = log_likelihood_ratio(*counts)
+    evidence = own + F.least(F.coalesce(of_stem, F.lit(0.0)), F.lit(_SURE_EVIDENCE)) / 2
+    return store(totals.withColumn("evidence", F.coalesce(evidence, F.lit(0.0))), "toxic-words")
 
 
 def _most_suspect(vocabulary: DataFrame, count: int) -> dict[str, float]:
@@ -238,7 +254,8 @@ def _witnesses(examples: DataFrame, model: ToxicityModel) -> tuple[Counter[str],
             words = pa.array([sentences.vocabulary[code] for code in witness[kept]], pa.string())
             yield pa.record_batch({"word": words, TOXIC: batch[TOXIC].take(sentences.rows[kept])})
 
-    found = examples.mapInArrow(pick, f"word string, {TOXIC} boolean").groupBy("word", TOXIC)
+    found = examples.mapInArrow(pick, f"word string, {TOXIC} boolean")
+    found = found.where(F.length("word") <= _LONGEST_WORD).groupBy("word", TOXIC)
     toxic, clean = Counter(), Counter()
     for word, is_toxic, sentences in sorted(found.count().collect()):
         (toxic if is_toxic else clean)[word] = sentences
