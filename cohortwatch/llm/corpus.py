@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.operators.small_tables import JoinSide
+from cohortwatch.operators.small_tables import JoinSide, measure
 from cohortwatch.sources.scratch import materialize
 
 DOC_ID = "doc_id"
@@ -87,7 +87,7 @@ def in_blocks(table: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
     There is always a first block, even if it is empty.
     """
-    side = store_measured(table.distinct())
-    blocks = parts_needed(side.byte_count, block_bytes)
+    distinct = store(table.distinct(), "side-input")
+    blocks = parts_needed(measure(distinct)[1], block_bytes)
     for block in range(blocks):
-        yield side.table.where(bucket_of(blocks, *table.columns) == block).toArrow()
+        yield distinct.where(bucket_of(blocks, *table.columns) == block).toArrow()

@@ -174,8 +174,8 @@ def read_page(page: str) -> list[Token]:
     """The balanced tokens of a page, however broken its markup.
 
     Menus, forms and the like keep their tokens but give no text. If the page marks its content with
-    ``article`` or ``main``, nothing outside gives text. Where names and forms would leave no text at
-    all, as when a form wraps the page, they are not held against it.
+    ``article`` or ``main``, nothing outside gives text. Where names and forms would leave no text
+    at all, as when a form wraps the page, they are not held against it.
     """
     for trust_names in (True, False):
         reader = _PageReader(trust_names)

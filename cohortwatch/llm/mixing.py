@@ -50,7 +50,8 @@ def cycled_weights(cycle: Sequence[float]) -> Weigher:
     """Deal the weights, over and over, to the sources in code-point order, null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranked = with_positions(sources.withColumn("corpus", F.lit(0)), ["corpus"], [SOURCE])
+        as_one_group = store(sources.withColumn("corpus", F.lit(0)), "mix-order")
+        ranked = with_positions(as_one_group, ["corpus"], [SOURCE])
         turn = (F.col(POSITION) % len(cycle)).cast("int")
         return ranked.select(*sources.columns, F.get(F.lit(list(cycle)), turn).alias("weight"))
 

@@ -120,9 +120,9 @@ def _propagate(
     accepted = 0
     for _ in range(max(1, settings.max_iterations)):
         patterns = store_measured(_score_patterns(edges, known, settings))
-        if patterns.row_count == accepted:
+        before, accepted = accepted, patterns.table.count()
+        if accepted == before:
             break
-        accepted = patterns.row_count
         vouched = lookup_join(edges, patterns, _PATTERN, F.col("value")).dropna()
         # Phrases on the same side overlap, so only the two sides count as separate witnesses.
         by_side = vouched.groupBy("value", "side").agg(F.max("confidence").alias("confidence"))
@@ -164,7 +164,7 @@ class PersonalData:
         )
 
     def per_document(self) -> DataFrame:
-        """Per input row: ``doc_id`` and its ``spans``, by kind in the order of KINDS, then start."""
+        """Per input row: ``doc_id`` and its ``spans``, in the order of KINDS, then by start."""
         order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
         listed = F.sort_array(F.collect_list(F.struct(order, "kind", "start", "end", "confidence")))
         spans = F.transform(listed, lambda span: span.dropFields("order")).alias("spans")

@@ -49,7 +49,7 @@ def test_the_template_finds_what_a_single_page_cannot(spark):
 def test_shared_paragraphs_and_copied_articles_are_no_boilerplate(spark):
     texts = [f"<p>own {n}</p>" + "<p>a common line</p>" * (n % 2) for n in range(10)]
     rows = [(n, "http://a.org/", f"<article>{text}</article>") for n, text in enumerate(texts)]
-    rows += [(n, "http://b.org/", "<article><p>the only story</p></article>") for n in range(10, 15)]
+    rows += [(n, "http://b.org/", "<article><p>one story</p></article>") for n in range(10, 15)]
     found = extract_main_text(local_table(spark, rows, PAGES)).select("page_id", "text")
     assert_rows(found, [(page, article_of(markup)) for page, _, markup in rows])
 

@@ -63,7 +63,13 @@ def test_only_marked_regions_may_vary(text, spans):
 
 @pytest.mark.parametrize(
     "markup",
-    ["", "a <<beginOptional>> b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>", "<<x>>"],
+    [
+        "",
+        "<<x>>",
+        "a <<beginOptional>> b",
+        "a <<endOptional>>",
+        "<<beginOptional>>a<<endOptional>>",
+    ],
 )
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError, match="licence template"):

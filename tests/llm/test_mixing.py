@@ -29,7 +29,7 @@ def sized_documents(spark, count):
     """Documents of 1 to 20 words from two sources."""
     text = F.repeat(F.lit("word "), (F.col("id") / 2 % 20 + 1).cast("int"))
     source = F.when(F.col("id") % 2 == 0, "books").otherwise("web")
-    return spark.range(count).select(F.col("id").alias("doc_id"), text.alias("text"), source.alias("source"))
+    return spark.range(count).select("id", text, source).toDF("doc_id", "text", "source")
 
 
 def test_sources_come_near_their_targets(spark, corpus):
@@ -58,7 +58,7 @@ def test_documents_are_drawn_as_often_as_their_inclusion_says(spark):
         assert copies == pytest.approx((source == "books") + inclusion, abs=0.05)
     web = sorted(rate for rate in rates if rate.source == "web")
     np.testing.assert_allclose([rate[3] / rate["size"] for rate in web], web[0][3])
-    assert plan.where("inclusion = 1").select("source", "copies").distinct().collect() == [("books", 2)]
+    assert_rows(plan.where("inclusion = 1").select("source", "copies").distinct(), [("books", 2)])
 
 
 @pytest.mark.usefixtures("any_plan")
@@ -68,7 +68,8 @@ def test_reruns_agree_under_any_layout(spark):
 
 
 def test_ceilings_hold_when_the_volume_cannot_be_reached(spark):
-    plan = plan_mix(sized_documents(spark, 100), named_weights({"books": 1}), volume=9, max_copies=3)
+    documents = sized_documents(spark, 100)
+    plan = plan_mix(documents, named_weights({"books": 1}), volume=9, max_copies=3)
     assert_rows(plan.select("source", "copies").distinct(), [("books", 3), ("web", 0)])
 
 

@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir):
 
     labels = read_rows(medium_dir, "labels", "doc_id", "toxic")
     outcomes = Counter((toxic, doc in polite) for doc, toxic in labels)
-    assert outcomes[1, False] > 9 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
+    assert outcomes[1, False] > 9 * outcomes[1, True]
+    assert outcomes[0, True] > 50 * outcomes[0, False]
 
     assert len({row.text for row in unique.values()}) == len(unique) < len(polite)
     leaks = {row[0] for row in contamination_by_brute_force(medium_dir) if row[-1]}

@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 import re
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pytest
@@ -54,12 +54,13 @@ def test_small_shards_and_crowded_routes_change_nothing(spark, length, block_byt
 
 @pytest.mark.parametrize("threshold", [1, 5, 20])
 @pytest.mark.parametrize(
-    "text", [b"a", b"aaaaaaaa", b"mississippi", b"\x00\xff" * 9 + b"\x00", (prose(1, 9) * 3).encode()[1:]]
+    "text",
+    [b"a", b"aaaaaaaa", b"mississippi", b"\x00\xff" * 9 + b"\x00", (prose(1, 9) * 3).encode()[1:]],
 )
 def test_backward_search_gives_the_common_prefixes(text, threshold):
     data = np.frombuffer(text, np.uint8)
     order = suffix_array(data, threshold)
     starts = [(text * (threshold + 1))[at : at + threshold] for at in order]
     assert starts == sorted(starts)
-    expected = [len(os.path.commonprefix(pair)) for pair in zip([b""] + starts, starts, strict=False)]
+    expected = [len(os.path.commonprefix(pair)) for pair in pairwise([b"", *starts])]
     assert bounded_common_prefixes(data[order - 1], threshold).tolist() == expected

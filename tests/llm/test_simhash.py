@@ -78,7 +78,8 @@ def test_small_nodes_lose_no_link(spark):
     values = clustered_fingerprints(600).tolist()
     table = local_table(spark, [(value,) for value in values], "fingerprint long")
     found = connected_components(spanning_links(table, 2, node_size=60))
-    assert_rows(found, [pair for pair in components_by_brute_force(values, 2).items() if len({*pair}) > 1])
+    roots = components_by_brute_force(values, 2)
+    assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
 def test_a_long_chain_is_one_component(spark):

@@ -58,4 +58,4 @@ def test_bounds_spare_most_blocks_of_topical_documents():
 
 def test_vectors_whose_scores_could_overflow_take_no_part(spark):
     table = local_table(spark, [([1e30],), ([-0.001, 0.5],)], "x array<double>")
-    assert [row[0] for row in table.select(quantize(F.col("x"), 256)).collect()] == [None, [-1, 128]]
+    assert table.select(quantize(F.col("x"), 256)).collect() == [(None,), ([-1, 128],)]

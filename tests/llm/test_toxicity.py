@@ -73,7 +73,8 @@ def model(spark):
         for n in range(300)
     ]
     labels = local_table(spark, [(n, n % 3 == 0) for n in range(300)], "doc_id long, toxic boolean")
-    return fit_toxicity(documents_of(spark, texts), labels, Training(max_examples=280, landmarks=64))
+    training = Training(max_examples=280, landmarks=64)
+    return fit_toxicity(documents_of(spark, texts), labels, training)
 
 
 def scores_of(spark, model, texts):

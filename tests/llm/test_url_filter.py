@@ -43,7 +43,8 @@ def test_overlapping_rules_in_one_trie_or_several(spark, trie_bytes):
     ]
     pages = list(enumerate(f"http://{h}{p}" for h, p in itertools.product(hosts, paths)))
     listed = local_table(spark, [*rules, (None, "a", "/"), ("block", None, "/")], RULES)
-    found = judge_urls(local_table(spark, pages, "page_id long, url string"), listed, "block", trie_bytes)
+    table = local_table(spark, pages, "page_id long, url string")
+    found = judge_urls(table, listed, "block", trie_bytes)
     assert_rows(found, [judge_by_brute_force(*page, rules, "block") for page in pages])
 
 
