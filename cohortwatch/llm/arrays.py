@@ -24,6 +24,8 @@ def small_batches(
     for batch in batches:
         for part in chunks(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch[part]
+        # Workers outlive their tasks, and Arrow would keep the memory of their busiest moment.
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

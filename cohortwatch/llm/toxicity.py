@@ -230,8 +230,8 @@ def _first_guess(examples: DataFrame, toxic_share: float, training: Training) ->
     clean = vocabulary.where((F.col("in_clean") > 0) & ~F.col("word").isin(words))
     risk = F.round(likeness("word") * F.log1p("in_clean"), 3)
     confusable = clean.withColumn("risk", risk).orderBy(F.desc("risk"), "word")
-    confusable = confusable.where("risk > 0").limit(training.landmarks - len(words))
-    others = [row["word"] for row in confusable.collect()]
+    confusable = confusable.limit(training.landmarks - len(words))
+    others = [row["word"] for row in confusable.collect() if row["risk"] > 0]
     landmarks = Landmarks(words + others, training.kernel)
     return ToxicityModel(landmarks, np.pad(evidence, (0, len(others))), -_SURE_EVIDENCE)
 
