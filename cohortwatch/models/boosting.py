@@ -146,10 +146,10 @@ class BoostedModels:
         )
         return reduce(DataFrame.unionByName, passes)
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         self.rounds.where("is_kept").write.parquet(f"{folder}/rounds")
         listed = [asdict(each) for each in self.settings]
-        files.write_json(self.rounds.sparkSession, f"{folder}/boosting.json", listed)
+        files.write_json(spark, f"{folder}/boosting.json", listed)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModels:

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.constants import doubles
@@ -22,6 +22,7 @@ from cohortwatch.models.settings import Forest
 from cohortwatch.names import CLASSES, FEATURES, LABEL, PROBABILITIES, STUDENT
 from cohortwatch.operators.folds import balanced_weights, class_counts
 from cohortwatch.session import run_concurrently
+from cohortwatch.sources import files
 
 # Every partition sends a histogram per node, so short ones would send more than they hold.
 _STUDENTS_PER_PARTITION = 5_000
@@ -115,3 +116,17 @@ class ForestModel:
             students = voted.withColumns(added).select(students.columns)
         total = sum(map(F.col, PROBABILITIES))
         return students.withColumns({n: F.col(n) / total for n in PROBABILITIES}).drop(FEATURES)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        for number, (forest, _) in enumerate(self.parts):
+            forest.save(f"{folder}/forest-{number}")
+        listed = [None if cuts is None else cuts.tolist() for _, cuts in self.parts]
+        files.write_json(spark, f"{folder}/cuts.json", listed)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ForestModel:
+        parts = []
+        for number, cuts in enumerate(files.read_json(spark, f"{folder}/cuts.json")):
+            forest = RandomForestClassificationModel.load(f"{folder}/forest-{number}")
+            parts.append((forest, None if cuts is None else np.array(cuts)))
+        return cls(parts)

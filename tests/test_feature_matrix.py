@@ -78,7 +78,7 @@ class TestSavedModel:
     @classmethod
     def before_saving(cls, spark, small_dir, model_dir):
         """Everyone's scores from the model as it came out of training."""
-        model = train_model(spark, small_dir, model_dir, Forest(rounds=50))
+        model = train_model(spark, small_dir, model_dir, Forest(trees=50))
         records = Records.read(spark, small_dir)
         return model.score(
             records.rosters, model.recipe.histories(records.attendance, records.notes)

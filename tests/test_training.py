@@ -139,11 +139,12 @@ class TestFitting:
         with pytest.raises(ValueError, match="no labelled"):
             fit(students.where("roster = 'test'"), SMALL_FOREST)
 
-    def test_a_saved_model_loads_unchanged(self, spark, students, tmp_path):
-        model = fit(in_folds(students, 5), SHORT_BOOSTING)
-        model.save(str(tmp_path))
-        loaded = BoostedModels.load(spark, str(tmp_path))
-        assert loaded.settings == [SHORT_BOOSTING]
+    @pytest.mark.parametrize("settings", EVERY_LEARNER)
+    def test_a_saved_model_loads_unchanged(self, spark, students, tmp_path, settings):
+        model = fit(in_folds(students, 5), settings)
+        model.save(spark, str(tmp_path))
+        loaded = type(model).load(spark, str(tmp_path))
+        assert splits_of(loaded) == splits_of(model)
         np.testing.assert_array_equal(scores_of(loaded, students), scores_of(model, students))
 
 
