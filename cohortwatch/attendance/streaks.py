@@ -106,6 +106,12 @@ def semester_streaks(attendance: DataFrame) -> DataFrame:
     )
 
 
+def chain_semesters(semesters: DataFrame) -> DataFrame:
+    """Each student's streaks over the whole series, from the rows of ``semester_streaks``."""
+    figures = ["row_count", "att_max_streak", "att_streak_count", "att_current_streak"]
+    return chain(semesters, [STUDENT], SEMESTER).select(STUDENT, *figures)
+
+
 def chain(stretches: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Link rows like those of ``semester_streaks``, which follow in ``order``, into one per key."""
     in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order))

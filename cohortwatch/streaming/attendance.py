@@ -18,7 +18,7 @@ from cohortwatch.attendance.series import (
     counted_entries,
     is_low,
 )
-from cohortwatch.attendance.streaks import chain, semester_streaks
+from cohortwatch.attendance.streaks import chain, chain_semesters, semester_streaks
 from cohortwatch.functions.missing import nan_to_null
 from cohortwatch.names import STUDENT
 from cohortwatch.operators.groups import join_on_keys, recombine, rows_with_keys
@@ -128,8 +128,7 @@ class AttendanceStreaks(Monitor):
             self._semesters.append(self._updated_semesters(semester_streaks(batch)), number)
         students = self._semesters.read_batch(number).select(STUDENT)
         theirs = self._semesters.read().join(students, STUDENT, "left_semi")
-        figures = ["row_count", "att_max_streak", "att_streak_count", "att_current_streak"]
-        self.table.append(chain(theirs, [STUDENT], SEMESTER).select(STUDENT, *figures), number)
+        self.table.append(chain_semesters(theirs), number)
 
     def _updated_semesters(self, arrived: DataFrame) -> DataFrame:
         if not self._semesters.numbers():
