@@ -2,25 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortwatch.llm.arrays import merge_spans, ranges
+from cohortwatch.llm.arrays import binary_array, bytes_of, merge_spans, ranges
 
 # Text without sentence marks is read in stretches of this many words.
 MAX_SENTENCE_WORDS = 32
-_MIN_SPELLED_LETTERS = 4
+# So many single letters in a row spell a word.
+_MIN_SPELLED = 4
+# Digits that are typed for the letters they look like.
+_LOOKALIKES = bytes.maketrans(b"013457", b"oieast")
+
+# Pairs of neighbouring words that are really one word with a gap in it.
+Halves = Sequence[Sequence[str]]
+
+
+def _plain_words(tokens: pa.Array) -> pa.Array:
+    plain = pc.replace_substring_regex(pc.utf8_lower(tokens), r"[^\pL\pN]+", "")
+    data, offsets = bytes_of(plain)
+    lettered = np.frombuffer(data.tobytes().translate(_LOOKALIKES), np.uint8)
+    spelled = binary_array(lettered, offsets).cast(plain.type)
+    return pc.if_else(pc.utf8_is_numeric(plain), plain, spelled)
+
+
+def _are_halves(words: pa.Array, codes: np.ndarray, halves: Halves) -> np.ndarray:
+    """For each of the coded words but the last, whether it and the next are among ``halves``."""
+    parts = pa.array([half for pair in halves for half in pair], words.type).dictionary_encode()
+    listed = parts.indices.to_numpy().astype(np.int64)
+    part = pc.index_in(words, parts.dictionary).fill_null(-1).to_numpy().astype(np.int64)[codes]
+    pairs = part[:-1] << 32 | part[1:]
+    found = pairs >= 0
+    found[pairs >= 0] = np.isin(pairs[found], listed[::2] << 32 | listed[1::2])
+    return found
 
 
 @dataclass(frozen=True)
 class Sentences:
     """Sentence ``i`` lies in row ``rows[i]`` and has the words ``codes[edges[i]:edges[i + 1]]``.
 
-    Words are lower-cased and keep only letters and digits, so "I.d.i.o.t" reads "idiot". A word
-    that is spelled out with spaces, "i d i o t", is put together as well.
+    Words are lower-cased, keep only letters and digits, and have look-alike digits read as letters,
+    so "I.d.1.o.t" reads "idiot". A word that is spelled out with spaces, "i d i o t", is put
+    together, and so are the given ``halves``, such as "id iot".
     """
 
     vocabulary: list[str]
@@ -29,10 +56,10 @@ class Sentences:
     rows: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
+    def of(cls, texts: pa.Array, halves: Halves = ()) -> Sentences:
         tokens = pc.utf8_split_whitespace(pc.replace_substring(texts, "\n", ". "))
         coded = tokens.flatten().dictionary_encode()
-        plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN]+", "")
+        plain = _plain_words(coded.dictionary)
         words = plain.dictionary_encode()
         token = coded.indices.to_numpy()
         vocabulary, codes = words.dictionary.to_pylist(), words.indices.to_numpy()[token]
@@ -49,12 +76,14 @@ class Sentences:
 
         single = pc.utf8_length(plain).to_numpy()[token] == 1
         joined = np.flatnonzero(single[:-1] & single[1:] & ~opens[1:-1])
-        for first, last in zip(*merge_spans(joined, joined + 1), strict=True):
-            if last + 1 - first >= _MIN_SPELLED_LETTERS:
-                vocabulary.append("".join(vocabulary[code] for code in codes[first : last + 1]))
-                codes[first] = len(vocabulary) - 1
+        letters = zip(*merge_spans(joined, joined + 1), strict=True)
+        gaps = np.flatnonzero(_are_halves(words.dictionary, codes, halves) & ~opens[1:-1])
+        broken = {first: first + 1 for first in gaps}
+        broken |= {first: last for first, last in letters if last + 1 - first >= _MIN_SPELLED}
+        mended = ["".join(vocabulary[code] for code in codes[a : b + 1]) for a, b in broken.items()]
+        codes[list(broken)] = len(vocabulary) + np.arange(len(mended))
         rows = np.searchsorted(text_starts, starts, side="right") - 1
-        return cls(vocabulary, codes, np.append(starts, len(codes)), rows)
+        return cls(vocabulary + mended, codes, np.append(starts, len(codes)), rows)
 
     def peaks(self, per_word: np.ndarray) -> np.ndarray:
         """The vocabulary word with the highest value in each sentence."""

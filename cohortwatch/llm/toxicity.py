@@ -7,7 +7,8 @@ once. A text is judged by its two worst sentences, however long the rest is.
 
 Labels may belong to single sentences or to whole documents: all sentences of a clean text are
 clean, and a toxic text's worst ones are toxic. Evident insults are also shown with a character
-inserted, which widens the margin around them.
+inserted, which widens the margin around them. And a word that holds one as a gapped subsequence
+scores at least as that insult does, times the kernel's decay for each skipped character.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.llm.arrays import run_starts, small_batches
 from cohortwatch.llm.corpus import DOC_ID, TEXT, keyed_texts, store, text_or_empty
+from cohortwatch.llm.disguises import Disguises
 from cohortwatch.llm.sentences import Sentences
 from cohortwatch.llm.string_kernel import (
     Landmarks,
@@ -76,6 +78,7 @@ class ToxicityModel:
     bias: float
     slope: float = 1.0
     intercept: float = 0.0
+    disguises: Disguises = field(default_factory=Disguises)
 
     def word_scores(self, words: list[str], remembered: dict[str, float]) -> np.ndarray:
         """An overlong word scores as the worst of its overlapping parts, which bounds memory."""
@@ -84,6 +87,10 @@ class ToxicityModel:
         new = [word for word in words if word not in remembered]
         short = [word for word in new if len(word) <= _LONGEST_WORD]
         remembered.update(zip(short, self._scores(short).tolist(), strict=True))
+        padded = list(self.disguises.paddings(short))
+        unpadded = self._scores([insult for _, insult, _ in padded])
+        for (word, _, inserted), score in zip(padded, unpadded, strict=True):
+            remembered[word] = max(remembered[word], score * self.landmarks.kernel.decay**inserted)
         for word in (word for word in new if len(word) > _LONGEST_WORD):
             starts = range(0, len(word) - _LONGEST_WORD // 2, _LONGEST_WORD // 2)
             remembered[word] = self._scores([word[at : at + _LONGEST_WORD] for at in starts]).max()
@@ -96,7 +103,7 @@ class ToxicityModel:
         """The pooled scores of each text's worst sentences, damped beyond what is plain enough."""
         margins = [np.zeros(0)]
         for part in small_batches([batch], TEXT, _BATCH_BYTES):
-            sentences = Sentences.of(part[TEXT])
+            sentences = Sentences.of(part[TEXT], self.disguises.halves)
             scores = self.word_scores(sentences.vocabulary, remembered)
             worst = scores[sentences.peaks(scores)]
             order, place = sentences.ranked(worst)
@@ -128,16 +135,21 @@ class ToxicityModel:
         return documents.where(self.probability(text_or_empty()) < threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        numbers = [self.coefficients.tolist(), self.bias, self.slope, self.intercept]
-        kernel, words = asdict(self.landmarks.kernel), self.landmarks.words
-        files.write_json(spark, path, {"kernel": kernel, "landmarks": words, "numbers": numbers})
+        saved = {
+            "kernel": asdict(self.landmarks.kernel),
+            "landmarks": self.landmarks.words,
+            "numbers": [self.coefficients.tolist(), self.bias, self.slope, self.intercept],
+            "disguises": asdict(self.disguises),
+        }
+        files.write_json(spark, path, saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
         saved = files.read_json(spark, path)
         landmarks = Landmarks(saved["landmarks"], SubsequenceKernel(**saved["kernel"]))
         coefficients, *line = saved["numbers"]
-        return cls(landmarks, np.array(coefficients, np.float32), *line)
+        disguises = Disguises(**saved.get("disguises", {}))
+        return cls(landmarks, np.array(coefficients, np.float32), *line, disguises)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -233,7 +245,9 @@ def _first_guess(examples: DataFrame, toxic_share: float, training: Training) ->
     confusable = confusable.limit(training.landmarks - len(words))
     others = [row["word"] for row in confusable.collect() if row["risk"] > 0]
     landmarks = Landmarks(words + others, training.kernel)
-    return ToxicityModel(landmarks, np.pad(evidence, (0, len(others))), -_SURE_EVIDENCE)
+    disguises = Disguises.learn(insults, vocabulary.where(F.col("in_clean") > 0).select("word"))
+    evidence = np.pad(evidence, (0, len(others)))
+    return ToxicityModel(landmarks, evidence, -_SURE_EVIDENCE, disguises=disguises)
 
 
 def _witnesses(examples: DataFrame, model: ToxicityModel) -> tuple[Counter[str], Counter[str]]:
@@ -245,7 +259,7 @@ def _witnesses(examples: DataFrame, model: ToxicityModel) -> tuple[Counter[str],
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered: dict[str, float] = {}
         for batch in small_batches(batches, TEXT, _BATCH_BYTES):
-            sentences = Sentences.of(batch[TEXT])
+            sentences = Sentences.of(batch[TEXT], model.disguises.halves)
             scores = model.word_scores(sentences.vocabulary, remembered)
             witness = sentences.peaks(scores)
             order, place = sentences.ranked(scores[witness])
@@ -310,5 +324,5 @@ def fit_toxicity(
         signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
         costs = training.cost * np.array([*toxic.values(), *clean.values()])
         weights = fit_svm(np.concatenate(features), signs, costs, _BIAS)
-        model = ToxicityModel(model.landmarks, (basis @ weights).astype(np.float32), _BIAS)
+        model = replace(model, coefficients=(basis @ weights).astype(np.float32), bias=_BIAS)
     return _calibrated(model, examples)

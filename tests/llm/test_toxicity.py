@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortwatch.llm.disguises import Disguises
 from cohortwatch.llm.queries import read_corpus_table, toxicity_scores
 from cohortwatch.llm.sentences import Sentences
 from cohortwatch.llm.string_kernel import Landmarks, SubsequenceKernel, fit_svm
@@ -88,6 +89,32 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert max(scores_of(spark, model, [None, "", "studio monitor", prose(3000, 500)])) < 0.3
 
 
+@pytest.mark.parametrize("filler", ["x", "e", "0", "qz", " "])
+def test_an_insertion_or_a_gap_at_any_place_is_caught(spark, model, filler):
+    texts = [word[:at] + filler + word[at:] for word in INSULTS for at in range(1, len(word))]
+    assert min(scores_of(spark, model, texts)) >= 0.3
+
+
+def test_digits_are_read_as_letters_only_inside_words():
+    assert Sentences.of(pa.array(["M0r0n 1d10t 455"])).vocabulary == ["moron", "idiot", "455"]
+
+
+def test_halves_are_joined_only_within_a_sentence():
+    texts = pa.array(["id iot", "id. iot", "id", "iot", "iot id"])
+    sentences = Sentences.of(texts, [("id", "iot")])
+    words = [sentences.vocabulary[code] for code in sentences.codes]
+    assert words == "idiot iot id iot id iot iot id".split()
+
+
+def test_clean_words_limit_the_disguises_of_an_insult(spark):
+    clean = local_table(spark, zip(["scrum", "lo", "ser", "lobster"]), "word string")
+    learned = Disguises.learn({"scum", "loser", "idiot"}, clean)
+    assert learned.tolerance == {"scum": 0, "loser": 1, "idiot": 2}
+    assert ("los", "er") in learned.halves and ("lo", "ser") not in learned.halves
+    words = ["scrum", "lobster", "losxer", "ixdixot", "idoitt", "idiot", ""]
+    assert list(learned.paddings(words)) == [("losxer", "loser", 1), ("ixdixot", "idiot", 2)]
+
+
 def test_one_insult_at_the_end_of_a_long_text_counts(spark, model):
     clean, toxic = scores_of(spark, model, [prose(5, 100_000), prose(5, 100_000) + " moron"])
     assert clean < 0.3 <= toxic
@@ -96,7 +123,7 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark, model):
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model.json"))
     loaded = ToxicityModel.load(spark, str(tmp_path / "model.json"))
-    texts = ["you idiot", "good day"]
+    texts = ["you idiot", "good day", "you id iot", "you idqziot"]
     assert scores_of(spark, loaded, texts) == scores_of(spark, model, texts)
 
 
