@@ -12,22 +12,31 @@ from pyspark.sql import functions as F
 from cohortwatch.llm.corpus import ROW_KEY, TEXT
 
 EMAIL, IP, CARD, PHONE = "email", "ip", "card", "phone"
-SECRET, IDENTIFIER = "secret", "identifier"
+SECRET, ACCOUNT = "secret", "account"
+IDENTIFIER, HANDLE, NAME = "identifier", "handle", "name"
 FORMAL_KINDS = (EMAIL, IP, CARD, PHONE)
-KINDS = (*FORMAL_KINDS, SECRET, IDENTIFIER)
+CANDIDATE_KINDS = (IDENTIFIER, HANDLE, NAME)
+KINDS = (*FORMAL_KINDS, SECRET, ACCOUNT, *CANDIDATE_KINDS)
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?+\p{Ll}\p{L}*+(?:-\p{L}++)*+"
 _PATTERNS = {
     EMAIL: rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     IP: r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     CARD: r"[0-9](?:[ -]?[0-9])++",
     PHONE: r"\+[0-9][ ().0-9-]+[0-9]",
     IDENTIFIER: r"(?<![\w.@/+-])(?=[A-Za-z_.@/+-]*+[0-9])\w++(?:[.@/+-]\w++)*+",
+    HANDLE: r"@(?<![\w.@]@)\w{3,}+",
+    # The last two of a run of capitalised words, since the first may merely open a sentence.
+    NAME: r"\p{Lu}(?<!\p{L}.)\p{Ll}++" + f" {_CAPITALISED}(?! {_CAPITALISED})",
 }
+# Only names can be found in a text without these signs.
+_TELLING_SIGNS = "[0-9@]"
 _MIN_IDENTIFIER_LENGTH = 6
 # Published prefixes of access keys, and the words that announce a credential in configuration.
 _KEY_SHAPE = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_\w{36}|xox[abps]-[\w-]{10,})$"
 _KEY_CUE = r"""(?i)(?:password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?\z"""
+_TITLE_CUE = r"(?<!\p{L})(?:Mr|Mrs|Ms|Mx|Dr|Prof)\.? \z"
 _CONTEXT_CHARACTERS = 80
 
 
@@ -46,12 +55,16 @@ def _passes_luhn(digits: Column) -> Column:
     return total % 10 == 0
 
 
+def _is_card(digits: Column) -> Column:
+    return F.when(F.length(digits).between(13, 19), _passes_luhn(digits))
+
+
 def _is_well_formed(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     octets = F.forall(F.split(value, r"\."), lambda part: part.try_cast("double") <= 255)
     return (
         F.when(kind == IP, octets)
-        .when(kind == CARD, F.when(F.length(digits).between(13, 19), _passes_luhn(digits)))
+        .when(kind == CARD, _is_card(digits))
         .when(kind == PHONE, F.length(digits).between(9, 15))
         .when(kind == IDENTIFIER, F.length(value) >= _MIN_IDENTIFIER_LENGTH)
         .otherwise(True)
@@ -63,12 +76,12 @@ def _matches(texts: DataFrame) -> DataFrame:
 
     Spark reports no match offsets. They are the running lengths of matches and the gaps between.
     """
-    found = [
-        F.struct(
-            F.lit(kind).alias("kind"), F.regexp_extract_all(TEXT, F.lit(regex), 0).alias("value")
-        )
-        for kind, regex in _PATTERNS.items()
-    ]
+
+    def of_kind(kind: str) -> Column:
+        values = F.regexp_extract_all(TEXT, F.lit(_PATTERNS[kind]), 0)
+        possible = F.col("has_signs") | F.lit(kind == NAME)
+        return F.struct(F.lit(kind).alias("kind"), F.when(possible, values).alias("value"))
+
     gaps = F.coalesce(
         *[F.when(F.col("kind") == kind, F.split(TEXT, regex)) for kind, regex in _PATTERNS.items()]
     )
@@ -78,8 +91,8 @@ def _matches(texts: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(*ROW_KEY, "kind").orderBy("number")
     return (
-        texts.where(F.col(TEXT).rlike("[0-9@]"))
-        .select(*ROW_KEY, TEXT, F.inline(F.array(*found)))
+        texts.withColumn("has_signs", F.col(TEXT).rlike(_TELLING_SIGNS))
+        .select(*ROW_KEY, TEXT, F.inline(F.array(*map(of_kind, _PATTERNS))))
         .where(count > 0)
         .withColumn("gaps", gaps)
         .select(*ROW_KEY, "kind", F.posexplode(surrounded).alias("number", "match"))
@@ -102,13 +115,18 @@ def _matches(texts: DataFrame) -> DataFrame:
 def find_mentions(texts: DataFrame) -> DataFrame:
     """From keyed texts to their mentions: ``kind``, ``value``, ``start``, ``end`` and context.
 
-    The kind ``identifier`` marks a mere candidate: a token with a digit that overlaps no mention of
-    another kind. ``before`` and ``after`` hold the neighbouring text.
+    Tokens with a digit (``identifier``), words after an @ (``handle``) and pairs of capitalised
+    words (``name``) are mere candidates, and never overlap a well-formed mention. ``is_seed`` marks
+    all other mentions, and names after a title. An ``account`` is a valid card number that the card
+    pattern misses because another number adjoins it. ``before`` and ``after`` hold the text around.
     """
     kind = F.col("kind")
     is_key = F.col("value").rlike(_KEY_SHAPE) | F.col("before").rlike(_KEY_CUE)
+    digits = F.translate("value", "-", "")
+    is_account = F.when((kind == IDENTIFIER) & digits.rlike("^[0-9]++$"), _is_card(digits))
+    is_titled = (kind == NAME) & F.col("before").rlike(_TITLE_CUE)
     document = Window.partitionBy(*ROW_KEY)
-    sure = kind != IDENTIFIER
+    sure = ~kind.isin(*CANDIDATE_KINDS)
     covered_to = F.max(F.when(sure, F.col("end"))).over(document.orderBy("start"))
     covered_from = F.min(F.when(sure, F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = (covered_to > F.col("start")) | (covered_from < F.col("end"))
@@ -119,4 +137,6 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         .withColumn("stands", sure | ~F.coalesce(overlaps, F.lit(False)))
         .where("stands")
         .select(*ROW_KEY, "kind", "value", "start", "end", "before", "after")
+        .withColumn("kind", F.when(is_account, ACCOUNT).otherwise(kind))
+        .withColumn("is_seed", sure | is_titled)
     )

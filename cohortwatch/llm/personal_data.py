@@ -1,9 +1,9 @@
 """Finds and masks personal data by bootstrapping from seeds, with DataFrame functions only.
 
-Well-formed addresses, numbers and keys are the seeds. The words beside them become lexical
-patterns; patterns and the values in their slots form a graph; and confidence passes back and forth
-over it, as in Snowball (Agichtein and Gravano 2000). Confident patterns then reveal identifiers
-that no format describes, and those in turn vouch for further patterns.
+Well-formed addresses, numbers and keys, and names after a title, are the seeds. The words beside
+them become lexical patterns; patterns and the values in their slots form a graph; and confidence
+passes back and forth over it, as in Snowball (Agichtein and Gravano 2000). Confident patterns then
+reveal codes, handles and names that no format describes, and those vouch for further patterns.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from cohortwatch.llm.corpus import (
     store,
     store_measured,
 )
-from cohortwatch.llm.mentions import IDENTIFIER, KINDS, context_words, find_mentions
+from cohortwatch.llm.mentions import KINDS, context_words, find_mentions
 from cohortwatch.operators.groups import join_on_keys, lookup_join
 
 _PATTERN = ["side", "phrase"]
@@ -135,9 +135,9 @@ def _propagate(
 class PersonalData:
     """The personal data of one corpus.
 
-    ``seeds`` may list further known identifiers in a column ``value``. ``patterns`` holds what was
-    learned, and ``spans`` a row per finding: the document's key, ``kind``, ``start`` and ``end``
-    (code points, half-open) and ``confidence``. Spans of different kinds may overlap.
+    ``seeds`` may list known codes, @handles and two-word names in a column ``value``. ``patterns``
+    holds what was learned, and ``spans`` a row per finding: the document's key, ``kind``, ``start``
+    and ``end`` (code points, half-open) and ``confidence``. Spans of different kinds may overlap.
 
     Null and empty texts hold nothing. Repeated rows, and rows without an id, are treated like any
     other. With too few seeds no pattern is learned, and only the seeds are found.
@@ -152,8 +152,7 @@ class PersonalData:
         self._documents = documents
         texts = keyed_texts(documents)
         mentions = store(find_mentions(texts), "mentions")
-        is_candidate = F.col("kind") == IDENTIFIER
-        values = mentions.where(~is_candidate).select("value")
+        values = mentions.where("is_seed").select("value")
         if seeds is not None:
             values = values.unionByName(seeds.select("value").dropna())
         edges = _pattern_graph(texts, mentions, settings)

@@ -92,6 +92,17 @@ def test_a_callers_own_seeds_start_a_pattern(spark):
     assert discovered(texts, found) == {text.split()[0] for text in texts}
 
 
+def test_titled_names_reveal_other_names_and_handles(spark):
+    titled = ["Ann Lee", "Émile Roux", "Pat O'Neil", "Kim Berg-Olsen"]
+    cases = {
+        **{f"Dr. {name}": "Dr. [NAME]" for name in titled},
+        **{f"Dear {name},": "Dear [NAME]," for name in [*titled, "Jo Fox"]},
+        "Dear @jofox,": "Dear [HANDLE],",
+        "In New York, use @override.": "In New York, use @override.",
+    }
+    assert_rows(PersonalData(documents_of(spark, cases)).masked(), enumerate(cases.values()))
+
+
 def test_masking_replaces_findings_and_nothing_else(spark):
     cases = {
         None: None,
@@ -101,5 +112,6 @@ def test_masking_replaces_findings_and_nothing_else(spark):
         "10.0.0.1@example.org called +1 (202) 555-0143.": "[EMAIL] called [PHONE].",
         'password=hunter22x and token = "0a1b2c3d4e"': 'password=[SECRET] and token = "[SECRET]"',
         "4111-1111-1111-1111": "[CARD]",
+        "order 20240105 5500000000000004": "order 20240105 [ACCOUNT]",
     }
     assert_rows(PersonalData(documents_of(spark, cases)).masked(), enumerate(cases.values()))
