@@ -2,15 +2,17 @@
 
 Boosting is a long chain of small dependent steps, so the work is divided by model and fold: a
 shuffle hands each task one training set, of at most ``Boosting.max_students``, and the settings to
-fit on it. The trees come back as a stored table with a row per round.
+fit on it. A model without that bound is divided by student instead (``histogram_boosting``).
+Either way the trees come back as a stored table with a row per round.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortwatch.models.histogram_boosting import boost_all
 from cohortwatch.models.settings import Boosting
-from cohortwatch.models.trees import Tree, boost, softmax
+from cohortwatch.models.trees import Round, Tree, boost, softmax
 from cohortwatch.names import CLASSES, FEATURES, LABEL, PROBABILITIES, STUDENT, VALIDATES
 from cohortwatch.operators.matrices import to_list_array, to_matrix
 from cohortwatch.session import ship_package
@@ -54,21 +57,26 @@ def _numbered(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _rounds_of(fit: int, students: pa.Table, settings: Boosting) -> pa.Table:
-    """Boost until the rounds or the patience run out; those after the best are not kept."""
+def _boost_sample(students: pa.Table, settings: Boosting) -> Iterator[Round]:
     students = students.sort_by([("draw", "ascending"), (LABEL, "ascending")])
     students = students[: settings.max_students]
     watched = np.asarray(students[VALIDATES])
     if settings.patience is None or watched.all():
         watched = np.zeros_like(watched)
-    features, labels = to_matrix(students[FEATURES]), np.asarray(students[LABEL])
+    return boost(to_matrix(students[FEATURES]), np.asarray(students[LABEL]), watched, settings)
+
+
+def _rounds_of(fit: int, results: Iterable[Round], patience: int | None) -> pa.Table:
+    """Boost until the rounds or the patience run out; those after the best are not kept."""
     rounds, best = [], 0
-    for result in boost(features, labels, watched, settings):
+    for result in results:
         rounds.append(result)
-        if not (best and watched.any()) or result[2] < rounds[best - 1][2]:
+        if not best or result[2] is None or result[2] < rounds[best - 1][2]:
             best = len(rounds)
-        elif len(rounds) - best >= settings.patience:
+        elif len(rounds) - best >= patience:
             break
+    if not rounds:
+        return _ROUNDS.empty_table()
     trees, *losses = zip(*rounds, strict=True)
     numbers = np.arange(1, len(rounds) + 1)
     nodes = [pa.array([part.ravel() for part in parts]) for parts in zip(*trees, strict=True)]
@@ -76,6 +84,40 @@ def _rounds_of(fit: int, students: pa.Table, settings: Boosting) -> pa.Table:
     return pa.table(columns, _ROUNDS.names).cast(_ROUNDS, safe=False)
 
 
+def _fit_bounded(training_sets: Sequence[DataFrame], settings: Sequence[Boosting]) -> DataFrame:
+    """The rounds of the models that have ``max_students``, all fitted side by side."""
+    spark = training_sets[0].sparkSession
+    ship_package(spark)
+    bounded = [pair for pair in enumerate(settings) if pair[1].max_students is not None]
+    draw = (F.xxhash64(STUDENT) / 2.0**64 + 0.5).alias("draw")
+    columns = [draw, LABEL, VALIDATES, F.col(FEATURES).cast("array<float>")]
+    students = _numbered([rows.select(columns) for rows in training_sets])
+
+    # Only hashes that are all but sure to include the lowest travel to the tasks.
+    sizes = dict(students.groupBy("set_no").count().collect())
+    wanted = 1.05 * max(each.max_students for _, each in bounded) + 1000
+    odds = F.lit([wanted / sizes.get(number, 1) for number in range(len(training_sets))])
+    sampled = students.where(F.col("draw") <= odds[F.col("set_no")])
+
+    busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    lanes = min(len(bounded), math.ceil(busy / len(training_sets)))
+
+    def fit_lane(rows: pa.Table) -> pa.Table:
+        set_no, lane = divmod(rows["task"][0].as_py(), lanes)
+        return pa.concat_tables(
+            _rounds_of(set_no * len(settings) + model, _boost_sample(rows, each), each.patience)
+            for model, each in bounded[lane::lanes]
+        )
+
+    first_task = F.col("set_no") * lanes
+    return (
+        sampled.withColumn("task", F.explode(F.sequence(first_task, first_task + lanes - 1)))
+        .repartitionById(lanes * len(training_sets), "task")
+        .groupBy("task")
+        .applyInArrow(fit_lane, from_arrow_schema(_ROUNDS))
+    )
+
+
 def _margins(trees: pa.Table, features: np.ndarray, depth: int) -> np.ndarray:
     sizes = np.asarray(pc.list_value_length(trees["left"]))
     roots = np.cumsum(sizes) - sizes
@@ -101,35 +143,14 @@ class BoostedModels:
     def fit(cls, training_sets: Sequence[DataFrame], settings: Sequence[Boosting]) -> BoostedModels:
         """Sets have ``student_id``, ``dropout_risk``, gapless ``features`` and ``validates``."""
         spark = training_sets[0].sparkSession
-        ship_package(spark)
-        draw = (F.xxhash64(STUDENT) / 2.0**64 + 0.5).alias("draw")
-        columns = [draw, LABEL, VALIDATES, F.col(FEATURES).cast("array<float>")]
-        students = _numbered([rows.select(columns) for rows in training_sets])
-
-        # Only hashes that are all but sure to include the lowest travel to the tasks.
-        sizes = dict(students.groupBy("set_no").count().collect())
-        wanted = 1.05 * max(each.max_students for each in settings) + 1000
-        odds = F.lit([wanted / sizes.get(number, 1) for number in range(len(training_sets))])
-        sampled = students.where(F.col("draw") <= odds[F.col("set_no")])
-
-        busy = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        lanes = min(len(settings), math.ceil(busy / len(training_sets)))
-
-        def fit_lane(rows: pa.Table) -> pa.Table:
-            set_no, lane = divmod(rows["task"][0].as_py(), lanes)
-            return pa.concat_tables(
-                _rounds_of(set_no * len(settings) + model, rows, settings[model])
-                for model in range(lane, len(settings), lanes)
-            )
-
-        first_task = F.col("set_no") * lanes
-        rounds = (
-            sampled.withColumn("task", F.explode(F.sequence(first_task, first_task + lanes - 1)))
-            .repartitionById(lanes * len(training_sets), "task")
-            .groupBy("task")
-            .applyInArrow(fit_lane, from_arrow_schema(_ROUNDS))
-        )
-        return cls(settings, materialize(rounds, "boosting-rounds"))
+        parts = [
+            spark.createDataFrame(_rounds_of(fit, boost_all(students, each), each.patience))
+            for fit, (students, each) in enumerate(product(training_sets, settings))
+            if each.max_students is None
+        ]
+        if any(each.max_students is not None for each in settings):
+            parts.append(_fit_bounded(training_sets, settings))
+        return cls(settings, materialize(reduce(DataFrame.unionByName, parts), "boosting-rounds"))
 
     def score(self, students: DataFrame) -> DataFrame:
         """Replace ``features`` by the probabilities of the first model."""

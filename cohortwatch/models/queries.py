@@ -22,6 +22,7 @@ from cohortwatch.models.settings import (
     EARLY_STOPPED_TREES,
     EXTRA_TREES,
     RANDOM_FOREST,
+    WHOLE_COHORT_TREES,
     Boosting,
     Forest,
     TreeSettings,
@@ -63,6 +64,13 @@ def boosted_trees_risk(
     return held_out_scores(_everyone(spark, data_dir), settings)
 
 
+def whole_cohort_boosting(
+    spark: SparkSession, data_dir: str, settings: Boosting = WHOLE_COHORT_TREES
+) -> DataFrame:
+    """Everyone's risk from trees boosted on a cohort of any size, a labelled fifth held out."""
+    return held_out_scores(_everyone(spark, data_dir), settings)
+
+
 def random_forest_risk(
     spark: SparkSession, data_dir: str, settings: Forest = RANDOM_FOREST
 ) -> DataFrame:

@@ -22,7 +22,8 @@ class Boosting:
         patience: If set, the students marked ``validates`` are watched instead of learned from,
             and training ends this many rounds after their loss was lowest.
         max_students: The most labelled students that one model is fitted on. Of more, it takes
-            those with the lowest hashes of their ids.
+            those with the lowest hashes of their ids. With None it learns from all, however many,
+            at the price of a Spark job for every level of every tree.
     """
 
     rounds: int = 2000
@@ -38,7 +39,7 @@ class Boosting:
     bins: int = 32
     balanced: bool = True
     patience: int | None = None
-    max_students: int = 200_000
+    max_students: int | None = 200_000
     seed: int = SEED
 
 
@@ -68,6 +69,8 @@ TreeSettings = Boosting | Forest
 
 BOOSTED_TREES = Boosting()
 EARLY_STOPPED_TREES = replace(BOOSTED_TREES, patience=100)
+# Few, shallow trees with long steps, since each of their levels is a pass over all students.
+WHOLE_COHORT_TREES = Boosting(rounds=30, learning_rate=0.3, max_depth=4, max_students=None)
 RANDOM_FOREST = Forest()
 EXTRA_TREES = Forest(trees=1000, max_depth=20, bootstrap=False, random_cuts=6)
 

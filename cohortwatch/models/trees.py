@@ -17,6 +17,8 @@ from cohortwatch.operators.folds import balanced_weights
 
 # The classes' gradients sum to zero, so their coordinates in this plane hold them without loss.
 _GRADIENT_PLANE = np.exp(2j * np.pi * np.arange(CLASSES) / CLASSES)
+# A cut has to lower the loss by more than this.
+MIN_GAIN = 1e-6
 
 
 class Tree(NamedTuple):
@@ -38,14 +40,33 @@ class Tree(NamedTuple):
         return nodes
 
 
+# A round's tree, and the mean log loss after it of the learning and of the watched students.
+Round = tuple[Tree, float, float | None]
+
+
 def softmax(margins: np.ndarray) -> np.ndarray:
     odds = np.exp(margins - margins.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def drawn(random: np.random.Generator, count: int, share: float) -> np.ndarray:
+    return np.sort(random.permutation(count)[: max(1, round(share * count))])
+
+
+def newton_steps(pull: np.ndarray, resistance: np.ndarray, settings: Boosting) -> np.ndarray:
+    """The penalised values of leaves with these sums of gradients and curvatures."""
+    shrunk = pull - np.clip(pull, -settings.l1_penalty, settings.l1_penalty)
+    return settings.learning_rate * shrunk / np.maximum(resistance + settings.l2_penalty, 1e-6)
+
+
+def cut_levels(bins: int) -> list[float]:
+    """The quantiles at which a feature is cut. They lie closer together in the tails."""
+    return ((1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2).tolist()
+
+
 def candidate_cuts(features: np.ndarray, bins: int) -> np.ndarray:
-    """A row of rising thresholds per feature. Quantiles lie closer together in the tails."""
-    levels = (1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2
+    """A row of rising thresholds per feature."""
+    levels = np.array(cut_levels(bins))
     cuts = np.full((features.shape[1], bins), np.inf)
     for own, column in zip(cuts, np.sort(features.T.astype(float)), strict=True):
         values = np.unique(column)
@@ -93,7 +114,7 @@ def _grow(cells: np.ndarray, amounts: np.ndarray, settings: Boosting) -> np.ndar
     left = _left_sums(cells, amounts, node, 1, settings.bins)
     for depth in range(1, settings.max_depth + 1):
         best, gain = _best_cuts(left, settings)
-        split = np.argsort(-gain)[: min(np.sum(gain > 1e-6), leaves - (made + 1) // 2)]
+        split = np.argsort(-gain)[: min(np.sum(gain > MIN_GAIN), leaves - (made + 1) // 2)]
         children = made + np.arange(2 * len(split))
         shape[:, open_nodes[split]] = best[split] % width, best[split] // width, children[::2]
         made += len(children)
@@ -125,7 +146,7 @@ def _grow(cells: np.ndarray, amounts: np.ndarray, settings: Boosting) -> np.ndar
 
 def boost(
     features: np.ndarray, labels: np.ndarray, watched: np.ndarray, settings: Boosting
-) -> Iterator[tuple[Tree, float, float | None]]:
+) -> Iterator[Round]:
     """Each round's tree, and then the mean log loss of the learning and the ``watched`` rows."""
     learning, (size, width) = np.flatnonzero(~watched), features.shape
     cuts = candidate_cuts(features[learning], settings.bins)
@@ -134,13 +155,9 @@ def boost(
     weights = np.array(class_weights if settings.balanced else [1.0] * CLASSES)[labels, None]
     truth, margins = np.eye(CLASSES)[labels], np.zeros((size, CLASSES))
     chances, random = softmax(margins), np.random.default_rng(settings.seed)
-
-    def drawn(count: int, share: float) -> np.ndarray:
-        return np.sort(random.permutation(count)[: max(1, round(share * count))])
-
     for _ in range(settings.rounds):
-        rows = learning[drawn(len(learning), settings.row_share)]
-        columns = drawn(width, settings.feature_share)
+        rows = learning[drawn(random, len(learning), settings.row_share)]
+        columns = drawn(random, width, settings.feature_share)
         gradients = (weights * (truth - chances))[rows]
         # The factor makes up for moving all classes at once.
         curvatures = (weights * chances * (1 - chances))[rows] * CLASSES / (CLASSES - 1)
@@ -153,8 +170,7 @@ def boost(
         leaves = tree.descend(features, np.zeros(size, int), settings.max_depth)
         np.add.at(pull, leaves[rows], gradients)
         np.add.at(resistance, leaves[rows], curvatures)
-        pull -= np.clip(pull, -settings.l1_penalty, settings.l1_penalty)
-        steps = settings.learning_rate * pull / np.maximum(resistance + settings.l2_penalty, 1e-6)
+        steps = newton_steps(pull, resistance, settings)
         margins += steps[leaves]
         chances = softmax(margins)
         losses = -np.log(chances[np.arange(size), labels])

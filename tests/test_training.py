@@ -148,6 +148,34 @@ class TestFitting:
         np.testing.assert_array_equal(scores_of(loaded, students), scores_of(model, students))
 
 
+class TestBoostingWithoutABound:
+    UNBOUNDED = Boosting(rounds=2, learning_rate=0.5, max_depth=2, max_students=None)
+
+    def test_aggregation_grows_the_same_trees_as_a_single_task(self, students):
+        few_values = F.transform("features", lambda value: F.round(2 * value))
+        folded = in_folds(students, 5).dropna().withColumn("features", few_values)
+        undrawn = replace(self.UNBOUNDED, row_share=1.0, feature_share=1.0)
+        settings = replace(undrawn, rounds=6, max_depth=3, max_leaves=6, patience=3)
+        both = BoostedModels.fit([folded], [settings, replace(settings, max_students=LABELLED)])
+        losses = both.rounds.sort("fit", "round_no").select("train_loss", "validation_loss")
+        np.testing.assert_allclose(*np.split(np.array(losses.collect()), 2))
+        scored = both.score_sets([folded]).sort("fit", "student_id").toArrow()
+        np.testing.assert_allclose(*np.split(probabilities_of(scored), 2), atol=1e-6)
+
+    def test_trees_give_the_reported_loss_whatever_the_partitioning(self, students):
+        folded = in_folds(students, 5)
+        model = fit(folded, self.UNBOUNDED)
+        assert splits_of(model) == splits_of(fit(folded.repartition(3), self.UNBOUNDED))
+        _, _, labels = labelled_arrays(students)
+        chances = scores_of(model, students.dropna())[np.arange(LABELLED), labels]
+        last = model.rounds.where("round_no = 2").first()
+        assert last.train_loss == pytest.approx(-np.log(chances).mean())
+
+    def test_without_students_all_classes_are_equally_likely(self, students):
+        model = BoostedModels.fit([in_folds(students, 5).limit(0)], [self.UNBOUNDED])
+        np.testing.assert_allclose(scores_of(model, students), 1 / 3)
+
+
 class TestCrossValidation:
     @pytest.mark.parametrize("name", ["forest", "boosted"])
     def test_each_student_is_scored_by_the_copies_that_did_not_see_them(self, students, name):
