@@ -4,14 +4,21 @@ Documents lie in blocks of neighbouring ids. A block knows the largest and small
 term (vector component), which bounds the score of everything in it. Each query visits the blocks
 from the highest bound down and stops when a bound falls below its k-th score. How much that saves
 depends on the data: a lot for sparse or clustered vectors, little for evenly spread dense ones.
+
+Most shards hold none of a query's best, and their own k-th score would prune little. So a first
+pass scores only each shard's most promising blocks. The k-th best of all these is the query's
+*floor*, from which every shard starts in the second pass.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortwatch.llm.corpus import bucket_of, parts_needed, store, task_count
 from cohortwatch.session import ship_package
@@ -22,6 +29,8 @@ WEIGHTS = "weights"
 _NO_SCORE = -np.iinfo(np.int64).max
 # With absolute weights that sum to less, no score and no bound can overflow 64 bits.
 _MAX_WEIGHT_SUM = 3e9
+_QUERIES_AT_ONCE = 512
+_HITS = pa.schema(dict.fromkeys(["query_id", VEC_ID, "score"], pa.int64()))
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -50,17 +59,28 @@ class BlockIndex:
         self.blocks_scored = 0
 
     def search(
-        self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        k: int,
+        excluded: np.ndarray | None = None,
+        floors: np.ndarray | None = None,
+        max_blocks: int | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of each query's best ``k``, leaving out its ``excluded`` id."""
+        """The ids and scores of each query's best ``k``, leaving out its ``excluded`` id.
+
+        Blocks that cannot reach the query's floor are skipped, as are those after ``max_blocks``.
+        """
         bounds = np.maximum(queries, 0) @ self._largest.T
         bounds += np.minimum(queries, 0) @ self._smallest.T
         best_ids = np.zeros((len(queries), k), np.int64)
         best = np.full((len(queries), k), _NO_SCORE)
         active = np.arange(len(queries))
-        for next_block in np.argsort(-bounds, axis=1).T:
-            # A block that can only tie is still scored, as it may hold a smaller id.
-            active = active[bounds[active, next_block[active]] >= best[active, -1]]
+        floors = np.full(len(queries), _NO_SCORE) if floors is None else floors
+        for next_block in np.argsort(-bounds, axis=1, kind="stable").T[:max_blocks]:
+            bound, kth = bounds[active, next_block[active]], best[active, -1]
+            # A block that can only tie needs a smaller id. Equal bounds come in the order of ids.
+            wins_tie = (bound == kth) & (self._ids[next_block[active], 0] < best_ids[active, -1])
+            active = active[((bound > kth) | wins_tie) & (bound >= floors[active])]
             if len(active) == 0:
                 break
             block = next_block[active]
@@ -84,6 +104,35 @@ def _usable(vectors: DataFrame, purpose: str) -> DataFrame:
     return store(complete.groupBy(VEC_ID).agg(F.min(WEIGHTS).alias(WEIGHTS)), purpose)
 
 
+def _search_shard(
+    shard: pa.Table,
+    batch: pa.Table,
+    k: int,
+    exclude_own_id: bool,
+    block_size: int,
+    max_blocks: int | None,
+) -> pa.Table:
+    """Those of each query's best ``k`` in the shard that reach its ``floor``."""
+    if not (len(shard) and len(batch)):
+        return _HITS.empty_table()
+    lengths = [side[WEIGHTS].combine_chunks().value_lengths() for side in (shard, batch)]
+    width = np.concatenate(lengths).max()
+    index = BlockIndex(shard[VEC_ID].to_numpy(), _matrix(shard[WEIGHTS], width), block_size)
+    hits = []
+    for start in range(0, len(batch), _QUERIES_AT_ONCE):
+        part = batch.slice(start, _QUERIES_AT_ONCE)
+        query_ids, floors = part[VEC_ID].to_numpy(), part["floor"].fill_null(_NO_SCORE).to_numpy()
+        excluded = query_ids if exclude_own_id else None
+        ids, scores = index.search(_matrix(part[WEIGHTS], width), k, excluded, floors, max_blocks)
+        found = np.nonzero((scores != _NO_SCORE) & (scores >= floors[:, None]))
+        hits.append(pa.table([query_ids[found[0]], ids[found], scores[found]], schema=_HITS))
+    return pa.concat_tables(hits)
+
+
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
 def top_k_search(
     documents: DataFrame,
     queries: DataFrame,
@@ -91,7 +140,7 @@ def top_k_search(
     exclude_own_id: bool = False,
     block_size: int = 16,
     shard_rows: int = 16_384,
-    batch_queries: int = 512,
+    batch_queries: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best documents: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -100,43 +149,38 @@ def top_k_search(
     their weights take no part. A repeated id counts once, with its smallest vector. Components
     that a shorter vector lacks are zero.
 
-    A task searches one shard of about ``shard_rows`` for about ``batch_queries`` queries.
+    A task searches one shard of up to about ``shard_rows`` for about ``batch_queries`` queries.
+    Each shard travels once per batch and each batch once per shard, so equal sizes shuffle least.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = documents.sparkSession
     ship_package(spark)
     documents, queries = _usable(documents, "search-documents"), _usable(queries, "search-queries")
-    shards = parts_needed(documents.count(), shard_rows)
     batches = parts_needed(queries.count(), batch_queries)
+    for_all_cores = parts_needed(spark.sparkContext.defaultParallelism, batches)
+    shards = max(parts_needed(documents.count(), shard_rows), for_all_cores)
+    search = partial(_search_shard, k=k, exclude_own_id=exclude_own_id, block_size=block_size)
 
-    def search(shard: pa.Table, batch: pa.Table) -> pa.Table:
-        query_ids = batch[VEC_ID].to_numpy()
-        ids = scores = np.zeros((0, k), np.int64)
-        if len(shard) and len(batch):
-            lengths = [side[WEIGHTS].combine_chunks().value_lengths() for side in (shard, batch)]
-            width = np.concatenate(lengths).max()
-            index = BlockIndex(shard[VEC_ID].to_numpy(), _matrix(shard[WEIGHTS], width), block_size)
-            excluded = query_ids if exclude_own_id else None
-            ids, scores = index.search(_matrix(batch[WEIGHTS], width), k, excluded)
-        found = np.nonzero(scores != _NO_SCORE)
-        return pa.table(
-            {"query_id": query_ids[found[0]], VEC_ID: ids[found], "score": scores[found]}
-        )
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    def by_task(rows: DataFrame, shard: Column, batch: Column):
+    def by_task(rows: DataFrame, shard: Column, batch: Column) -> GroupedData:
         dealt = rows.withColumn("shard", shard).withColumn("batch", batch)
         return dealt.repartition(task_count(spark), "shard", "batch").groupBy("shard", "batch")
 
-    id_range = F.expr(f"{VEC_ID} div {block_size}")
-    best_per_shard = (
-        by_task(documents, bucket_of(shards, id_range), every(batches))
-        .cogroup(by_task(queries, every(shards), bucket_of(batches, VEC_ID)))
-        .applyInArrow(search, f"query_id long, {VEC_ID} long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID))
-    ranked = best_per_shard.select("query_id", rank.alias("rank"), VEC_ID, "score")
-    return ranked.where(F.col("rank") <= k)
+    def best(floored: DataFrame, max_blocks: int | None) -> DataFrame:
+        def in_shard(shard: pa.Table, batch: pa.Table) -> pa.Table:
+            return search(shard, batch, max_blocks=max_blocks)
+
+        id_range = F.expr(f"{VEC_ID} div {block_size}")
+        hits = (
+            by_task(documents, bucket_of(shards, id_range), _every(batches))
+            .cogroup(by_task(floored, _every(shards), bucket_of(batches, VEC_ID)))
+            .applyInArrow(in_shard, from_arrow_schema(_HITS))
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID))
+        ranked = hits.select("query_id", rank.alias("rank"), VEC_ID, "score")
+        return ranked.where(F.col("rank") <= k)
+
+    unfloored = queries.withColumn("floor", F.lit(None).cast("long"))
+    kth = best(unfloored, max_blocks=parts_needed(k + 1, block_size)).where(F.col("rank") == k)
+    floors = store(kth.select("query_id", "score").toDF(VEC_ID, "floor"), "search-floors")
+    return best(queries.join(floors, VEC_ID, "left"), max_blocks=None)

@@ -56,6 +56,28 @@ def test_bounds_spare_most_blocks_of_topical_documents():
     assert index.blocks_scored <= 10 * 4
 
 
+def test_a_floor_from_other_shards_spares_a_shard_of_weak_documents():
+    weights = np.random.default_rng(3).integers(0, 10, (1600, 8))
+    alone, floored = (BlockIndex(np.arange(1600), weights, block_size=16) for _ in range(2))
+    query = np.ones((1, 8), np.int64)
+    alone.search(query, k=5)
+    floored.search(query, k=5, floors=np.array([100]))
+    assert (alone.blocks_scored, floored.blocks_scored) == (100, 0)
+
+
+def test_blocks_that_can_only_tie_with_larger_ids_are_spared():
+    index = BlockIndex(np.arange(1600)[::-1], np.zeros((1600, 2), np.int64), block_size=16)
+    ids, _ = index.search(np.ones((1, 2), np.int64), k=5)
+    assert ids.tolist() == [[0, 1, 2, 3, 4]] and index.blocks_scored == 1
+
+
+def test_more_queries_than_a_task_scores_at_once(spark):
+    vectors = dict(enumerate(np.random.default_rng(4).integers(-9, 10, (600, 3)).tolist()))
+    table = local_table(spark, vectors.items(), "vec_id long, weights array<long>")
+    found = top_k_search(table, table, 3, exclude_own_id=True)
+    assert_rows(found, best_by_brute_force(vectors, vectors, 3, True))
+
+
 def test_vectors_whose_scores_could_overflow_take_no_part(spark):
     table = local_table(spark, [([1e30],), ([-0.001, 0.5],)], "x array<double>")
     assert table.select(quantize(F.col("x"), 256)).collect() == [(None,), ([-1, 128],)]
