@@ -24,7 +24,13 @@ HAS_LABEL = pc.field("dropout_risk").is_valid()
 
 
 @pytest.mark.parametrize(
-    "job", [queries.boosted_trees_risk, queries.random_forest_risk, queries.extra_trees_risk]
+    "job",
+    [
+        queries.boosted_trees_risk,
+        queries.whole_cohort_boosting,
+        queries.random_forest_risk,
+        queries.extra_trees_risk,
+    ],
 )
 def test_single_models_generalise_to_the_held_out_fifth(spark, medium_dir, job):
     scored = job(spark, medium_dir).toArrow()
