@@ -8,13 +8,14 @@ whatever they are called, are ignored or carried along untouched.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.operators.groups import join_on_keys, recombine
 from cohortwatch.operators.small_tables import JoinSide, measure
 from cohortwatch.sources.scratch import materialize
 
@@ -23,6 +24,7 @@ TEXT = "text"
 TEXT_KEY = "text_key"
 ROW_KEY = (DOC_ID, TEXT_KEY)
 ROW = "row"
+N_ROWS = "n_rows"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -68,6 +70,22 @@ def store_measured(rows: DataFrame) -> JoinSide:
         return JoinSide(rows)
 
 
+def one_row_per_key(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join each row of ``wanted`` with one of the ``n_rows`` of ``rows`` that have its ``key``.
+
+    Nearly all keys belong to a single row, so only the others pay for a shuffle that drops repeats.
+    """
+    listed = store_measured(wanted)
+    repeated = store_measured(listed.table.where(F.col(N_ROWS) > 1))
+    if repeated.is_empty:
+        return join_on_keys(rows, listed.rows, key, "inner")
+    single = join_on_keys(rows, repeated.rows, key, "left_anti")
+    return recombine(
+        join_on_keys(single, listed.rows, key, "inner"),
+        join_on_keys(rows, repeated.rows, key, "inner").dropDuplicates(list(key)),
+    )
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step that costs far more than its shuffled bytes suggest."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

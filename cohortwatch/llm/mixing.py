@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from cohortwatch.llm.corpus import (
     DOC_ID,
+    N_ROWS,
     ROW,
     ROW_KEY,
     keyed_rows,
+    one_row_per_key,
     row_key,
     store,
     store_measured,
@@ -162,10 +164,13 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each document, with all its columns, as often as ``plan`` takes it."""
+    """The mix itself: each document, with all its columns, as often as ``plan`` takes it.
+
+    ``plan`` is the whole result of ``plan_mix`` for these documents.
+    """
     key = [*ROW_KEY, SOURCE]
-    taken = plan.where("copies > 0").groupBy(*key).agg(F.sum("copies").alias("copies"))
+    totals = plan.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias(N_ROWS))
     rows = keyed_rows(documents).withColumn(SOURCE, F.col(ROW)[SOURCE].cast("string"))
-    chosen = join_on_keys(rows, store_measured(taken).rows, key, "inner").dropDuplicates(key)
+    chosen = one_row_per_key(rows, totals.where("copies > 0"), key)
     repeated = chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(f"{ROW}.*")

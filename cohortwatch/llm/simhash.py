@@ -14,17 +14,19 @@ from xxhash import xxh64_intdigest
 from cohortwatch.llm.components import connected_components
 from cohortwatch.llm.corpus import (
     DOC_ID,
+    N_ROWS,
     ROW,
     ROW_KEY,
     TEXT,
     TEXT_KEY,
     keyed_rows,
     keyed_texts,
+    one_row_per_key,
     store,
     store_measured,
 )
 from cohortwatch.llm.hamming_join import FINGERPRINT, spanning_links
-from cohortwatch.operators.groups import join_on_keys, lookup_join
+from cohortwatch.operators.groups import lookup_join
 from cohortwatch.session import ship_package
 
 COMPONENT_ID = "component_id"
@@ -93,7 +95,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group: that of the smallest id, nulls last."""
     rows = _grouped(documents, shingle_words, max_distance, node_size)
-    first = F.min(F.struct(F.col(DOC_ID).isNull(), *ROW_KEY)).alias("first")
-    staying = store_measured(rows.groupBy("group").agg(first).select("first.*").select(*ROW_KEY))
-    kept = join_on_keys(keyed_rows(documents), staying.rows, ROW_KEY, "left_semi")
-    return kept.dropDuplicates(list(ROW_KEY)).select(f"{ROW}.*")
+    keys = rows.groupBy("group", *ROW_KEY).agg(F.count("*").alias(N_ROWS))
+    first = F.min(F.struct(F.col(DOC_ID).isNull(), *ROW_KEY, N_ROWS)).alias("first")
+    staying = keys.groupBy("group").agg(first).select("first.*").select(*ROW_KEY, N_ROWS)
+    return one_row_per_key(keyed_rows(documents), staying, ROW_KEY).select(f"{ROW}.*")
