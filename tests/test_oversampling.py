@@ -61,6 +61,29 @@ def test_three_layers_find_neighbours_among_a_small_share_of_the_class(spark):
     assert len(hits) == 5 * 3000 and np.mean(hits) > 0.95
 
 
+def test_a_large_formless_class_is_oversampled_from_true_neighbours(spark):
+    size, lacking = 30_000, 400
+    vectors = np.random.default_rng(3).normal(size=(size, 160))
+    majority = spark.range(size, 2 * size + lacking).selectExpr("id", "0", "array_repeat(0d, 160)")
+    rows = synthetic_students(students_at(spark, vectors, [1] * size).union(majority)).collect()
+    hits = [nearer_students(vectors, row.base_id, row.neighbour_id) < 5 for row in rows]
+    assert len(hits) == lacking and np.mean(hits) >= 0.9
+
+
+def test_each_class_is_searched_as_widely_as_it_needs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE_MEMBERS", 200)
+    rng = np.random.default_rng(4)
+    on_a_line, formless = rng.normal(size=(1500, 1)) * np.ones(40), rng.normal(size=(1500, 40))
+    students = students_at(spark, np.vstack([on_a_line, formless]), [1] * 1500 + [2] * 1500)
+    rows = neighbours.nearest_neighbours(students, {1: 1500, 2: 1500}, 5, 50, visits=2).collect()
+    assert sorted(row.student_id for row in rows) == list(range(3000))
+    found = np.array([others for _, others in sorted(rows)])
+    for vectors, lists in ((on_a_line, found[:1500]), (formless, found[1500:] - 1500)):
+        assert 0 <= lists.min() and lists.max() < 1500
+        ranks = [nearer_students(vectors, own, other) for (own, _), other in np.ndenumerate(lists)]
+        assert np.mean(np.array(ranks) < 5) >= 0.9
+
+
 def test_synthetic_students_lie_between_near_classmates(spark):
     labels = np.array([0] * 200 + [1] * 30 + [2])
     vectors = np.random.default_rng(1).normal(size=(len(labels), 4))
