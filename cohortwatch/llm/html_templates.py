@@ -5,19 +5,22 @@
 2. A class is *valid* if its tokens come in a fixed order and it nests within the other classes.
    The valid classes are the template, and their text is boilerplate.
 3. What is left fills the template's slots. The main text is that of the innermost template element
-   that holds most of it across the host.
+   that holds most of it across the pages of the same layout.
 
 Vectors are sums of page hashes, so a host of any size is aggregated without gathering its pages.
+Nor is its template gathered. Every class holds a tag, its *anchor*, so the set of a page's tags,
+its *outline*, tells which classes stand in it, and the page meets only those.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,6 +39,7 @@ from cohortwatch.llm.url_filter import PAGE_ID, url_host
 from cohortwatch.operators.groups import lookup_join
 from cohortwatch.session import ship_package
 
+_MIN_PAGES = 3
 # A few broken pages must not cost a site its template.
 _MIN_CONFORMING_SHARE = 0.9
 # An element with this share of a page's text in paragraphs of its own is no mere wrapper.
@@ -49,19 +53,61 @@ _LAYOUTS = pa.schema(
 Shares = Mapping[int, tuple[float, float]]
 
 
-def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's markup by the keys, kinds and weights of its tokens."""
+def _read_pages(batches: Iterator[pa.RecordBatch], with_texts: bool) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html", 1 << 20):
         pages = [read_page(page) for page in batch["html"].to_pylist()]
         offsets = np.cumsum([0, *map(len, pages)])
         fields = np.array([token[:3] for page in pages for token in page], np.int64).T
-        lists = [list_array(values, offsets) for values in fields]
-        names = ["host", "page", "keys", "kinds", "weights"]
-        yield pa.record_batch([batch["host"], batch["page"], *lists], names)
+        read = batch.drop_columns("html")
+        for name, values in zip(("keys", "kinds", "weights"), fields, strict=True):
+            read = read.append_column(name, list_array(values, offsets))
+        texts = [token.text if with_texts else "" for page in pages for token in page]
+        yield read.append_column("texts", list_array(pa.array(texts, pa.string()), offsets))
 
 
-def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The frequent classes that hold a tag: ``host``, ``class_id``, ``support`` and ``members``."""
+def _tags() -> Column:
+    tags = F.filter("keys", lambda _, at: F.get("kinds", at) != TEXT_BLOCK)
+    return F.sort_array(F.array_distinct(tags))
+
+
+def _tokenised(pages: DataFrame, with_texts: bool) -> DataFrame:
+    """Replace each page's markup by its ``outline`` and the fields of its tokens."""
+    ship_package(pages.sparkSession)
+    numbered = _sites(pages).withColumn("page", F.xxhash64(PAGE_ID, "url", "html"))
+    schema = (
+        f"{PAGE_ID} long, url string, host string, page long, "
+        "keys array<long>, kinds array<long>, weights array<long>, texts array<string>"
+    )
+    read = numbered.mapInArrow(partial(_read_pages, with_texts=with_texts), schema)
+    return read.withColumn("outline", F.xxhash64(_tags()))
+
+
+def _skeletons(pages: DataFrame) -> DataFrame:
+    skeletons = _tokenised(pages, with_texts=False).drop(PAGE_ID, "url", "texts")
+    return store(skeletons, "page-skeletons")
+
+
+def _outline_tags(skeletons: DataFrame) -> DataFrame:
+    """Each tag of each distinct outline of a host, as a possible ``anchor``."""
+    outlines = skeletons.select("host", "outline", _tags().alias("tags")).distinct()
+    return store(outlines.select("host", "outline", F.explode("tags").alias("anchor")), "outlines")
+
+
+def _with_classes(pages: DataFrame, outline_tags: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each page the ``classes`` that stand in it, strongest first; null if there are none."""
+    others = classes.drop("host", "anchor", "support", "class_id").columns
+    strength = F.struct("support", F.size("members").alias("size"), "class_id", *others)
+    per_outline = (
+        lookup_join(outline_tags, store_measured(classes), ["host", "anchor"], F.col("outline"))
+        .where(F.col("class_id").isNotNull())
+        .groupBy("host", "outline")
+        .agg(F.sort_array(F.collect_list(strength), asc=False).alias("classes"))
+    )
+    return lookup_join(pages, store_measured(per_outline), ["host", "outline"], F.col("page"))
+
+
+def _equivalence_classes(skeletons: DataFrame, min_pages: int) -> DataFrame:
+    """The classes that hold a tag and stand in at least ``min_pages`` pages of their host."""
     counted = [
         F.transform("keys", lambda key, at: F.struct(key, F.get("kinds", at), "page", F.lit(0))),
         F.transform(F.array_distinct("keys"), lambda key: F.struct(key, *map(F.lit, (0, 0, 1)))),
@@ -77,14 +123,12 @@ def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float)
         )
         .where(F.col("support") >= min_pages)
     )
-    hosts = store_measured(skeletons.groupBy("host").agg(F.count("*").alias("pages")))
+    anchor = F.min(F.when(F.col("kind") != TEXT_BLOCK, F.col("key")))
     return (
-        lookup_join(store(vectors, "occurrence-vectors"), hosts, ["host"], F.col("key"))
-        .where(F.col("support") >= min_share * F.col("pages"))
-        .groupBy("host", "vector", "support")
-        .agg(F.collect_list("key").alias("members"), F.max("kind").alias("kind"))
-        .where(F.col("kind") != TEXT_BLOCK)
-        .select("host", F.array_min("members").alias("class_id"), "support", "members")
+        vectors.groupBy("host", "vector", "support")
+        .agg(F.collect_list("key").alias("members"), anchor.alias("anchor"))
+        .where(F.col("anchor").isNotNull())
+        .select("host", F.array_min("members").alias("class_id"), "anchor", "support", "members")
     )
 
 
@@ -136,17 +180,37 @@ def class_layouts(keys: Sequence[int], classes: Sequence[Sequence[int]]) -> dict
     return layouts
 
 
+def _layout_within(keys: Sequence[int], classes: Sequence[Sequence[int]]) -> int | None:
+    """As ``class_layouts`` for the last class, judged among the pages that hold it.
+
+    There it is one with the stronger classes that occur as often, so it may interleave with them.
+    """
+    *stronger, own = classes
+    times = Counter(keys)
+    apart = [members for members in stronger if times[members[0]] != times[own[0]]]
+    merged = [key for members in classes for key in members if times[key] == times[own[0]]]
+    nests = class_layouts(keys, [*apart, merged])[len(apart)] is not None
+    return class_layouts(keys, [own])[0] if nests else None
+
+
 def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for page, host in enumerate(batch["host"].to_pylist()):
             lists = [batch[name][page].values for name in ("keys", "kinds", "weights")]
             keys, kinds, weights = (values.to_numpy().tolist() for values in lists)
-            classes = [members.values.to_numpy().tolist() for members in batch["classes"][page]]
+            classes = batch["classes"][page].values.field("members").to_pylist()
             tokens = list(zip(keys, kinds, weights, strict=True))
-            shares = text_shares(tokens, set().union(*classes))
+            template = set().union(*classes)
+            shares = text_shares(tokens, template)
+            texts = {key for key, kind, _ in tokens if kind == TEXT_BLOCK}
             for number, layout in class_layouts(keys, classes).items():
-                held = [(key, *shares[key]) for key in classes[number] if key in shares]
+                # Fixed text marks a layout, which may put the host's containers to its own use.
+                marks_layout = not texts.isdisjoint(classes[number])
+                if marks_layout and layout is None:
+                    layout = _layout_within(keys, classes[: number + 1])
+                judged = template if marks_layout else classes[number]
+                held = [(key, *shares[key]) for key in judged if key in shares]
                 rows.append((host, min(classes[number]), layout, held))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LAYOUTS)))
 
@@ -157,22 +221,18 @@ def _sites(pages: DataFrame) -> DataFrame:
     return pages.select(F.col(PAGE_ID).cast("long"), F.col("url").cast("string"), host, markup)
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.05) -> DataFrame:
-    """Per ``host``: the ``template`` tokens, and the mean text ``shares`` of its containers.
+def deduce_templates(pages: DataFrame, min_pages: int = _MIN_PAGES) -> DataFrame:
+    """Per valid class of a ``host``: its ``members``, and mean text ``shares`` in its pages.
 
-    A class needs ``min_pages`` pages and ``min_share`` of its host's. The latter also bounds a
-    template to ``1 / min_share`` times the tokens of an average page.
+    A class needs ``min_pages`` pages, however many others its host has.
     """
-    ship_package(pages.sparkSession)
-    numbered = _sites(pages).withColumn("page", F.xxhash64(PAGE_ID, "url", "html"))
-    schema = "host string, page long, keys array<long>, kinds array<long>, weights array<long>"
-    skeletons = store(numbered.mapInArrow(_skeletons, schema), "page-skeletons")
-    classes = store(_equivalence_classes(skeletons, min_pages, min_share), "token-classes")
-
-    strength = F.struct("support", F.size("members"), "class_id", "members")
-    strongest_first = F.sort_array(F.collect_list(strength), asc=False)["members"]
-    per_host = store_measured(classes.groupBy("host").agg(strongest_first.alias("classes")))
-    with_classes = lookup_join(skeletons, per_host, ["host"], F.col("page")).dropna()
+    skeletons = _skeletons(pages)
+    return _valid_classes(skeletons, _outline_tags(skeletons), min_pages)
+
+
+def _valid_classes(skeletons: DataFrame, outline_tags: DataFrame, min_pages: int) -> DataFrame:
+    classes = store(_equivalence_classes(skeletons, min_pages), "token-classes")
+    with_classes = _with_classes(skeletons, outline_tags, classes).dropna()
     layouts = store(with_classes.mapInArrow(_layouts, from_arrow_schema(_LAYOUTS)), "layouts")
 
     same_class = ["host", "class_id"]
@@ -191,15 +251,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         .groupBy(*same_class)
         .agg(F.collect_list(F.struct("key", "inside", "own")).alias("shares"))
     )
-    return (
-        classes.join(valid, same_class)
-        .join(shares, same_class, "left")
-        .groupBy("host")
-        .agg(
-            F.flatten(F.collect_list("members")).alias("template"),
-            F.flatten(F.collect_list("shares")).alias("shares"),
-        )
-    )
+    return classes.join(valid, same_class).join(shares, same_class, "left")
 
 
 def _slot_text(tokens: Sequence[Token], template: Collection[int], shares: Shares) -> str:
@@ -221,20 +273,27 @@ def _slot_text(tokens: Sequence[Token], template: Collection[int], shares: Share
 
 def main_text(page: str, template: Collection[int], shares: Shares) -> str:
     """Apply a host's template; where it knows no slot, the page's own text shares decide."""
-    tokens = read_page(page)
+    return _main_text(read_page(page), template, shares)
+
+
+def _main_text(tokens: Sequence[Token], template: Collection[int], shares: Shares) -> str:
     by_template = _slot_text(tokens, template, {**text_shares(tokens, template), **shares})
     return by_template or _slot_text(tokens, (), text_shares(tokens, ()))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "html", 4 << 20):
-        templates, texts = {}, []
-        for page, host in enumerate(batch["host"].to_pylist()):
-            if host not in templates:
-                listed = batch["shares"][page].as_py() or ()
+    for batch in batches:
+        texts, columns = [], [batch[name] for name in ("keys", "kinds", "weights")]
+        for page, classes in enumerate(batch["classes"]):
+            fields = [column[page].values.to_numpy().tolist() for column in columns]
+            tokens = list(map(Token, *fields, batch["texts"][page].as_py()))
+            template, shares = (), {}
+            if classes.is_valid:
+                template = set(classes.values.field("members").flatten().to_numpy().tolist())
+                # The rarest class comes last and prevails, as its pages are most like this one.
+                listed = classes.values.field("shares").flatten().to_pylist()
                 shares = {share["key"]: (share["inside"], share["own"]) for share in listed}
-                templates[host] = frozenset(batch["template"][page].as_py() or ()), shares
-            texts.append(main_text(batch["html"][page].as_py(), *templates[host]))
+            texts.append(_main_text(tokens, template, shares))
         yield batch.select([PAGE_ID, "url"]).append_column(TEXT, pa.array(texts, pa.string()))
 
 
@@ -248,7 +307,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     host has too few others, or that the template would leave empty (as when all pages are copies),
     is read by itself. Repeated rows each get their row.
     """
-    ship_package(pages.sparkSession)
-    templates = store_measured(deduce_templates(pages) if templates is None else templates)
-    with_templates = lookup_join(_sites(pages), templates, ["host"], F.struct(PAGE_ID, "url"))
+    skeletons = _skeletons(pages)
+    outline_tags = _outline_tags(skeletons)
+    if templates is None:
+        templates = _valid_classes(skeletons, outline_tags, _MIN_PAGES)
+    with_templates = _with_classes(_tokenised(pages, with_texts=True), outline_tags, templates)
     return with_templates.mapInArrow(_extract, f"{PAGE_ID} long, url string, {TEXT} string")

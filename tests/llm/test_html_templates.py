@@ -5,7 +5,12 @@ import re
 
 import pytest
 
-from cohortwatch.llm.html_templates import class_layouts, extract_main_text, main_text
+from cohortwatch.llm.html_templates import (
+    class_layouts,
+    deduce_templates,
+    extract_main_text,
+    main_text,
+)
 from cohortwatch.llm.queries import page_main_text
 from cohortwatch.operators.small_tables import local_table
 from tests.llm.corpora import assert_rows, prose, read_rows
@@ -46,6 +51,26 @@ def test_the_template_finds_what_a_single_page_cannot(spark):
     assert_rows(found, enumerate(articles))
 
 
+@pytest.mark.parametrize(
+    "usual", ["<article><p>{}</p></article>", "<div>Shop</div><div><p>{}</div><div>Legal</div>"]
+)
+def test_a_rare_layout_on_a_large_host_has_its_own_template(spark, usual):
+    pages = [unmarked_page(n) for n in range(12)]
+    pages += [(usual.format(prose(n, 20)), prose(n, 20)) for n in range(1000, 1400)]
+    markups, articles = zip(*pages, strict=True)
+    rows = [(n, f"http://example.org/{n}", markup) for n, markup in enumerate(markups)]
+    found = extract_main_text(local_table(spark, rows, PAGES)).select("page_id", "text")
+    assert_rows(found, enumerate(articles))
+
+
+def test_templates_apply_to_unseen_pages(spark):
+    markups, articles = zip(*map(unmarked_page, range(14)), strict=True)
+    rows = [(n, f"http://example.org/{n}", markup) for n, markup in enumerate(markups)]
+    templates = deduce_templates(local_table(spark, rows[2:], PAGES))
+    found = extract_main_text(local_table(spark, rows[:2], PAGES), templates)
+    assert_rows(found.select("page_id", "text"), enumerate(articles[:2]))
+
+
 def test_shared_paragraphs_and_copied_articles_are_no_boilerplate(spark):
     texts = [f"<p>own {n}</p>" + "<p>a common line</p>" * (n % 2) for n in range(10)]
     rows = [(n, "http://a.org/", f"<article>{text}</article>") for n, text in enumerate(texts)]
