@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortwatch.llm.sentences import Halves
+from cohortwatch.llm.sentences import WINDOW_WORDS, Halves
 from cohortwatch.operators.small_tables import local_table
 
 _MAX_INSERTED = 2
@@ -66,7 +67,12 @@ def _fewest_insertions(insults: Collection[str], clean_words: DataFrame) -> dict
 
 
 def _telling_halves(insults: Collection[str], clean_words: DataFrame) -> Halves:
-    cuts = [(word[:at], word[at:]) for word in sorted(insults) for at in range(1, len(word))]
+    cuts = [
+        tuple(word[start:stop] for start, stop in pairwise((0, *places, len(word))))
+        for word in sorted(insults)
+        for size in WINDOW_WORDS
+        for places in combinations(range(1, len(word)), size - 1)
+    ]
     parts = local_table(clean_words.sparkSession, zip(set().union(*cuts)), "word string")
     known = clean_words.join(F.broadcast(parts), "word", "left_semi")
     ordinary = {row["word"] for row in known.collect()}

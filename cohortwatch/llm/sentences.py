@@ -18,7 +18,9 @@ _MIN_SPELLED = 4
 # Digits that are typed for the letters they look like.
 _LOOKALIKES = bytes.maketrans(b"013457", b"oieast")
 
-# Pairs of neighbouring words that are really one word with a gap in it.
+# The sizes of the windows of neighbouring words that may be read as one.
+WINDOW_WORDS = (2, 3)
+# The windows that are: the pieces of a word with gaps in it, or the words of a set phrase.
 Halves = Sequence[Sequence[str]]
 
 
@@ -30,15 +32,23 @@ def _plain_words(tokens: pa.Array) -> pa.Array:
     return pc.if_else(pc.utf8_is_numeric(plain), plain, spelled)
 
 
-def _are_halves(words: pa.Array, codes: np.ndarray, halves: Halves) -> np.ndarray:
-    """For each of the coded words but the last, whether it and the next are among ``halves``."""
-    parts = pa.array([half for pair in halves for half in pair], words.type).dictionary_encode()
-    listed = parts.indices.to_numpy().astype(np.int64)
-    part = pc.index_in(words, parts.dictionary).fill_null(-1).to_numpy().astype(np.int64)[codes]
-    pairs = part[:-1] << 32 | part[1:]
-    found = pairs >= 0
-    found[pairs >= 0] = np.isin(pairs[found], listed[::2] << 32 | listed[1::2])
-    return found
+def _listed_windows(
+    words: pa.Array, codes: np.ndarray, opens: np.ndarray, halves: Halves
+) -> dict[int, int]:
+    """The first and last place of each window of the coded words that is among ``halves``."""
+    spans = {}
+    for size in WINDOW_WORDS:
+        pieces = [piece for window in halves if len(window) == size for piece in window]
+        parts = pa.array(pieces, words.type).dictionary_encode()
+        digits = len(parts.dictionary) ** np.arange(size)
+        listed = parts.indices.to_numpy().reshape(-1, size) @ digits
+        part = pc.index_in(words, parts.dictionary).fill_null(-1).to_numpy()[codes]
+        firsts = np.flatnonzero(part[: 1 - size] >= 0)
+        for step in range(1, size):
+            firsts = firsts[(part[firsts + step] >= 0) & ~opens[firsts + step]]
+        firsts = firsts[np.isin(part[firsts[:, None] + np.arange(size)] @ digits, listed)]
+        spans |= {first: first + size - 1 for first in firsts}
+    return spans
 
 
 @dataclass(frozen=True)
@@ -47,7 +57,7 @@ class Sentences:
 
     Words are lower-cased, keep only letters and digits, and have look-alike digits read as letters,
     so "I.d.1.o.t" reads "idiot". A word that is spelled out with spaces, "i d i o t", is put
-    together, and so are the given ``halves``, such as "id iot".
+    together, and so are the given ``halves``, such as "id iot" or "st up id".
     """
 
     vocabulary: list[str]
@@ -77,14 +87,21 @@ class Sentences:
         single = pc.utf8_length(plain).to_numpy()[token] == 1
         joined = np.flatnonzero(single[:-1] & single[1:] & ~opens[1:-1])
         letters = zip(*merge_spans(joined, joined + 1), strict=True)
-        gaps = np.flatnonzero(_are_halves(words.dictionary, codes, halves) & ~opens[1:-1])
-        broken = {first: first + 1 for first in gaps}
+        broken = _listed_windows(words.dictionary, codes, opens, halves)
         broken |= {first: last for first, last in letters if last + 1 - first >= _MIN_SPELLED}
         mended = ["".join(vocabulary[code] for code in codes[a : b + 1]) for a, b in broken.items()]
         codes[list(broken)] = len(vocabulary) + np.arange(len(mended))
         rows = np.searchsorted(text_starts, starts, side="right") - 1
         return cls(vocabulary + mended, codes, np.append(starts, len(codes)), rows)
 
+    def windows(self, size: int) -> pa.Table:
+        """Each ``phrase`` of ``size`` neighbouring words of a sentence, and its ``row``."""
+        counts = np.maximum(np.diff(self.edges) + 1 - size, 0)
+        firsts, words = ranges(self.edges[:-1], counts), pa.array(self.vocabulary, pa.string())
+        places = [words.take(self.codes[firsts + step]) for step in range(size)]
+        phrases = pc.binary_join_element_wise(*places, " ")
+        return pa.table({"row": np.repeat(self.rows, counts), "phrase": phrases})
+
     def peaks(self, per_word: np.ndarray) -> np.ndarray:
         """The vocabulary word with the highest value in each sentence."""
         by_value = np.argsort(per_word)

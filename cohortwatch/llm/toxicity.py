@@ -9,6 +9,9 @@ Labels may belong to single sentences or to whole documents: all sentences of a
 clean, and a toxic text's worst ones are toxic. Evident insults are also shown with a character
 inserted, which widens the margin around them. And a word that holds one as a gapped subsequence
 scores at least as that insult does, times the kernel's decay for each skipped character.
+
+Two or three neighbouring words are read as one, in training and scoring alike, where they spell an
+evident insult or where the labels show the phrase to be abusive although its words are not.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.arrays import run_starts, small_batches
-from cohortwatch.llm.corpus import DOC_ID, TEXT, keyed_texts, store, text_or_empty
+from cohortwatch.llm.corpus import DOC_ID, TEXT, keyed_texts, store, store_measured, text_or_empty
 from cohortwatch.llm.disguises import Disguises
-from cohortwatch.llm.sentences import Sentences
+from cohortwatch.llm.sentences import WINDOW_WORDS, Halves, Sentences
 from cohortwatch.llm.string_kernel import (
     Landmarks,
     SubsequenceKernel,
@@ -34,6 +37,7 @@ from cohortwatch.llm.string_kernel import (
     fit_svm,
     sigmoid,
 )
+from cohortwatch.operators.small_tables import collect_values
 from cohortwatch.session import ship_package
 from cohortwatch.sources import files
 
@@ -168,8 +172,8 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return store(distinct, "toxicity-examples")
 
 
-def _count_words(batch: pa.RecordBatch, insults: frozenset[str]) -> pa.RecordBatch:
-    sentences = Sentences.of(batch[TEXT])
+def _count_words(batch: pa.RecordBatch, insults: frozenset[str], phrases: Halves) -> pa.RecordBatch:
+    sentences = Sentences.of(batch[TEXT], phrases)
     size = len(sentences.vocabulary)
     rows = np.repeat(sentences.rows, np.diff(sentences.edges))
     pairs = np.sort(rows * size + sentences.codes)
@@ -183,7 +187,45 @@ def _count_words(batch: pa.RecordBatch, insults: frozenset[str]) -> pa.RecordBat
     return pa.record_batch([words, *counts, blame], ["word", "in_toxic", "in_clean", "blame"])
 
 
-def _vocabulary(examples: DataFrame, toxic_share: float, insults: frozenset[str]) -> DataFrame:
+def _evidence(toxic: Column, clean: Column, toxic_share: float) -> Column:
+    share = (toxic + toxic_share) / (toxic + clean + 1)
+    ratio = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
+    return F.when(share > (1 + toxic_share) / 2 - 1e-9, ratio)
+
+
+def _abusive_phrases(examples: DataFrame, toxic_share: float, insults: frozenset[str]) -> Halves:
+    """The windows of words that evidently mark the toxic texts which no insult explains."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, TEXT, _BATCH_BYTES):
+            sentences = Sentences.of(batch[TEXT])
+            is_insult = np.array([word in insults for word in sentences.vocabulary])
+            explained = np.bincount(sentences.rows, is_insult[sentences.peaks(is_insult)]) > 0
+            explained &= batch[TOXIC].to_numpy(zero_copy_only=False)
+            for found in map(sentences.windows, WINDOW_WORDS):
+                found = found.filter(pa.array(~explained[found["row"].to_numpy()]))
+                distinct = found.group_by(["row", "phrase"], use_threads=False).aggregate([])
+                yield from distinct.select(["phrase"]).to_batches()
+
+    def phrases_of(toxic: bool) -> DataFrame:
+        return examples.where(F.col(TOXIC) == toxic).mapInArrow(windows, "phrase string")
+
+    def is_evident(in_clean: Column) -> Column:
+        return _evidence(F.col("in_toxic"), in_clean, toxic_share) >= _SURE_EVIDENCE
+
+    toxic = phrases_of(True).groupBy("phrase").agg(F.count("*").alias("in_toxic"))
+    suspects = store_measured(toxic.where(is_evident(F.lit(0))))
+    if suspects.is_empty:
+        return []
+    clean = phrases_of(False).join(suspects.rows, "phrase", "left_semi").groupBy("phrase").count()
+    evident = suspects.table.join(clean, "phrase", "left").where(is_evident(F.zeroifnull("count")))
+    phrases = collect_values(evident.select("phrase"), "abusive phrases")
+    return [tuple(phrase.split(" ")) for phrase in phrases]
+
+
+def _vocabulary(
+    examples: DataFrame, toxic_share: float, insults: frozenset[str], phrases: Halves = ()
+) -> DataFrame:
     """The words of the examples, with the ``evidence`` that toxic texts hold them unduly often.
 
     Evidence is the log-likelihood ratio of a word's own toxic share against that of all texts,
@@ -194,21 +236,16 @@ def _vocabulary(examples: DataFrame, toxic_share: float, insults: frozenset[str]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, TEXT, _BATCH_BYTES):
-            yield _count_words(batch, insults)
+            yield _count_words(batch, insults, phrases)
 
     counted = examples.mapInArrow(count, "word string, in_toxic long, in_clean long, blame double")
     words = counted.where(F.length("word").between(1, _LONGEST_WORD)).groupBy("word")
     totals = words.agg(*[F.round(F.sum(name), 9).alias(name) for name in counted.columns[1:]])
 
-    def log_likelihood_ratio(toxic: Column, clean: Column) -> Column:
-        share = (toxic + toxic_share) / (toxic + clean + 1)
-        ratio = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
-        return F.when(share > (1 + toxic_share) / 2 - 1e-9, ratio)
-
     counts = [F.col("in_toxic"), F.col("in_clean")]
     same_stem = Window.partitionBy(F.substring("word", 1, _STEM_LETTERS))
-    of_stem = log_likelihood_ratio(*[F.sum(count).over(same_stem) for count in counts])
-    own = log_likelihood_ratio(*counts)
+    of_stem = _evidence(*[F.sum(count).over(same_stem) for count in counts], toxic_share)
+    own = _evidence(*counts, toxic_share)
     evidence = own + F.least(F.coalesce(of_stem, F.lit(0.0)), F.lit(_SURE_EVIDENCE)) / 2
     return store(totals.withColumn("evidence", F.coalesce(evidence, F.lit(0.0))), "toxic-words")
 
@@ -229,7 +266,8 @@ def _first_guess(examples: DataFrame, toxic_share: float, training: Training) ->
     likely = likely.where(F.col("evidence") >= _SURE_EVIDENCE / 2)
     suspects = _most_suspect(likely, training.landmarks * 3 // 8)
     insults = frozenset(word for word in suspects if suspects[word] >= _SURE_EVIDENCE)
-    vocabulary = _vocabulary(examples, toxic_share, insults)
+    phrases = _abusive_phrases(examples, toxic_share, insults)
+    vocabulary = _vocabulary(examples, toxic_share, insults, phrases)
     further = vocabulary.where((F.col("blame") > 0) & ~F.col("word").isin(list(suspects)))
     suspects |= _most_suspect(further, training.landmarks // 2 - len(suspects))
     words, evidence = list(suspects), np.array(list(suspects.values()), np.float32) + 1e-3
@@ -246,6 +284,7 @@ def _first_guess(examples: DataFrame, toxic_share: float, training: Training) ->
     others = [row["word"] for row in confusable.collect() if row["risk"] > 0]
     landmarks = Landmarks(words + others, training.kernel)
     disguises = Disguises.learn(insults, vocabulary.where(F.col("in_clean") > 0).select("word"))
+    disguises = replace(disguises, halves=[*disguises.halves, *phrases])
     evidence = np.pad(evidence, (0, len(others)))
     return ToxicityModel(landmarks, evidence, -_SURE_EVIDENCE, disguises=disguises)
 

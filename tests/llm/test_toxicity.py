@@ -95,6 +95,24 @@ def test_an_insertion_or_a_gap_at_any_place_is_caught(spark, model, filler):
     assert min(scores_of(spark, model, texts)) >= 0.3
 
 
+def test_an_insult_cut_into_three_is_caught(spark, model):
+    cuts = [(word, *places) for word in INSULTS for places in combinations(range(1, len(word)), 2)]
+    texts = [f"{word[:a]} {word[a:b]} {word[b:]}" for word, a, b in cuts]
+    assert min(scores_of(spark, model, texts)) >= 0.3
+
+
+def test_abuse_made_of_harmless_words_is_learned(spark):
+    # These phrases are made up for the test.
+    abusive = ["go kill yourself", "drop dead"]
+    harmless = ["go kill weeds yourself", "dead leaves drop", "drop it and go", "kill dead time"]
+    phrases = [*abusive, *harmless, "help yourself"]
+    texts = [f"{prose(n, 5)} {phrases[n % 7]} {prose(-n - 999, 4)}" for n in range(350)]
+    labels = local_table(spark, [(n, n % 7 < 2) for n in range(350)], "doc_id long, toxic boolean")
+    learned = fit_toxicity(documents_of(spark, texts), labels)
+    scores = scores_of(spark, learned, [f"{prose(4000, 6)} {phrase}" for phrase in phrases])
+    assert max(scores[2:]) < 0.3 <= min(scores[:2])
+
+
 def test_digits_are_read_as_letters_only_inside_words():
     assert Sentences.of(pa.array(["M0r0n 1d10t 455"])).vocabulary == ["moron", "idiot", "455"]
 
