@@ -20,22 +20,25 @@ KINDS = (*FORMAL_KINDS, SECRET, ACCOUNT, *CANDIDATE_KINDS)
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?+\p{Ll}\p{L}*+(?:-\p{L}++)*+"
+# Published prefixes of access keys, and the words that announce a credential in configuration.
+_KEY_SHAPE = r"(?<!\w)(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_\w{36}|xox[abps]-[\w-]{10,}+)(?!\w)"
+_KEY_CUE = r"""(?i:password|passwd|secret|token|api[ _-]?key)["']?+\h*+[=:]\h*+["']?+"""
+# A value runs to its closing quote, or else to a space, without the punctuation that follows it.
+_KEY_VALUE = r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|(?![=:])[^\s"]*[^\s"'.,;:)\]}>]"""
 _PATTERNS = {
     EMAIL: rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     IP: r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     CARD: r"[0-9](?:[ -]?[0-9])++",
     PHONE: r"\+[0-9][ ().0-9-]+[0-9]",
+    SECRET: f"{_KEY_CUE}(?:{_KEY_VALUE})|{_KEY_SHAPE}",
     IDENTIFIER: r"(?<![\w.@/+-])(?=[A-Za-z_.@/+-]*+[0-9])\w++(?:[.@/+-]\w++)*+",
     HANDLE: r"@(?<![\w.@]@)\w{3,}+",
     # The last two of a run of capitalised words, since the first may merely open a sentence.
     NAME: r"\p{Lu}(?<!\p{L}.)\p{Ll}++" + f" {_CAPITALISED}(?! {_CAPITALISED})",
 }
-# Only names can be found in a text without these signs.
+# Only names and secrets can be found in a text without these signs.
 _TELLING_SIGNS = "[0-9@]"
 _MIN_IDENTIFIER_LENGTH = 6
-# Published prefixes of access keys, and the words that announce a credential in configuration.
-_KEY_SHAPE = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_\w{36}|xox[abps]-[\w-]{10,})$"
-_KEY_CUE = r"""(?i)(?:password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?\z"""
 _TITLE_CUE = r"(?<!\p{L})(?:Mr|Mrs|Ms|Mx|Dr|Prof)\.? \z"
 _CONTEXT_CHARACTERS = 80
 
@@ -79,7 +82,7 @@ def _matches(texts: DataFrame) -> DataFrame:
 
     def of_kind(kind: str) -> Column:
         values = F.regexp_extract_all(TEXT, F.lit(_PATTERNS[kind]), 0)
-        possible = F.col("has_signs") | F.lit(kind == NAME)
+        possible = F.col("has_signs") | F.lit(kind in (NAME, SECRET))
         return F.struct(F.lit(kind).alias("kind"), F.when(possible, values).alias("value"))
 
     gaps = F.coalesce(
@@ -90,6 +93,8 @@ def _matches(texts: DataFrame) -> DataFrame:
         "value", F.slice("gaps", 1, count).alias("before"), F.slice("gaps", 2, count).alias("after")
     )
     in_order = Window.partitionBy(*ROW_KEY, "kind").orderBy("number")
+    # A secret is matched together with its cue, which belongs to the text before it.
+    cue = F.when(F.col("kind") == SECRET, F.regexp_extract("value", f"^{_KEY_CUE}", 0))
     return (
         texts.withColumn("has_signs", F.col(TEXT).rlike(_TELLING_SIGNS))
         .select(*ROW_KEY, TEXT, F.inline(F.array(*map(of_kind, _PATTERNS))))
@@ -108,6 +113,9 @@ def _matches(texts: DataFrame) -> DataFrame:
         .distinct()
         .repartition(*ROW_KEY)
         .withColumn("end", F.sum("advance").over(in_order))
+        .withColumn("cue", cue.otherwise(""))
+        .withColumn("before", F.right(F.concat("before", "cue"), reach))
+        .withColumn("value", F.substr("value", F.length("cue") + 1))
         .withColumn("start", F.col("end") - F.length("value"))
     )
 
@@ -121,7 +129,6 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     pattern misses because another number adjoins it. ``before`` and ``after`` hold the text around.
     """
     kind = F.col("kind")
-    is_key = F.col("value").rlike(_KEY_SHAPE) | F.col("before").rlike(_KEY_CUE)
     digits = F.translate("value", "-", "")
     is_account = F.when((kind == IDENTIFIER) & digits.rlike("^[0-9]++$"), _is_card(digits))
     is_titled = (kind == NAME) & F.col("before").rlike(_TITLE_CUE)
@@ -133,7 +140,6 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     return (
         _matches(texts)
         .where(_is_well_formed(kind, F.col("value")))
-        .withColumn("kind", F.when((kind == IDENTIFIER) & is_key, SECRET).otherwise(kind))
         .withColumn("stands", sure | ~F.coalesce(overlaps, F.lit(False)))
         .where("stands")
         .select(*ROW_KEY, "kind", "value", "start", "end", "before", "after")

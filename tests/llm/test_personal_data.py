@@ -115,3 +115,16 @@ def test_masking_replaces_findings_and_nothing_else(spark):
         "order 20240105 5500000000000004": "order 20240105 [ACCOUNT]",
     }
     assert_rows(PersonalData(documents_of(spark, cases)).masked(), enumerate(cases.values()))
+
+
+def test_secrets_need_neither_a_digit_nor_a_length(spark):
+    # These passwords and keys are made up for the test.
+    cases = {
+        "password=correcthorse": "password=[SECRET]",
+        "😀 password=abc12, then TOKEN:  x.": "😀 password=[SECRET], then TOKEN:  [SECRET].",
+        f"use AKIA{'X' * 16} or ghp_{'x' * 36}": "use [SECRET] or [SECRET]",
+        "DB_PASSWORD=pa$$w#rd! next": "DB_PASSWORD=[SECRET] next",
+        '{"api_key": "two words", "token": ""}': '{"api_key": "[SECRET]", "token": ""}',
+        "my password is weak if token == other": "my password is weak if token == other",
+    }
+    assert_rows(PersonalData(documents_of(spark, cases)).masked(), enumerate(cases.values()))
