@@ -13,8 +13,9 @@ class Template(NamedTuple):
     markup: str
 
 
-# A licence that is only named, one that a sentence applies, and one quoted in its standard words.
-NAMED, STATED, QUOTED = 0.5, 0.8, 1.0
+# A licence that is only named, one whose notice is begun but may go on in other words, one that a
+# sentence applies, and one whose whole notice is quoted.
+NAMED, BEGUN, STATED, QUOTED = 0.5, 0.7, 0.8, 1.0
 
 
 def _optional(wording: str) -> str:
@@ -85,7 +86,7 @@ _NAMES = {
     "mpl": f"Mozilla Public {_LICENSE}",
     "cc0": "CC0 1.0",
 }
-_NOTICES = {
+_OPENINGS = {
     "agpl": _gnu_notice("Affero"),
     "apache": _APACHE,
     "bsd": _BSD,
@@ -97,6 +98,103 @@ _NOTICES = {
     "unlicense": _UNLICENSE,
 }
 
+# Typographic quotes count as part of a word.
+_AS_IS = _one_of("quotes", "as is", "“as is”", "‘as is’", "‘‘as is’’")
+_BULLET = _any_words("bullet", 1, least=0)
+_HTTP = _one_of("scheme", "http", "https")
+_NO_WARRANTY = f"""
+    THE {_any_words("work", 3)} PROVIDED {_AS_IS}, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+    AND {_one_of("spelling", "noninfringement", "non infringement")}. IN NO EVENT SHALL {_HOLDER} BE
+    LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE {_any_words("work", 2)} OR THE USE OR
+    OTHER DEALINGS IN THE {_any_words("work", 1)}.
+"""
+_APACHE_REST = f"""
+    You may obtain a copy of the License {_optional("in the LICENSE file, or")} at
+    {_HTTP}://www.apache.org/licenses/LICENSE-2.0
+    Unless required by applicable law or agreed to in writing, software distributed under the
+    License is distributed on an {_AS_IS} BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+    either express or implied. See the License for the specific language governing permissions and
+    limitations under the License.
+"""
+_BSD_ADVERTISING = f"""
+    {_BULLET} All advertising materials mentioning features or use of this software must display the
+    following {_one_of("spelling", "acknowledgement", "acknowledgment")}: This product includes
+    software developed by {_HOLDER}.
+"""
+_BSD_ENDORSEMENT = f"""
+    {_BULLET} {_optional("Neither")} the {_one_of("number", "name", "names")} {_HOLDER}
+    {_optional(f"nor the names of {_any_words('whose', 3)} contributors")} may {_optional("not")} be
+    used to endorse or promote products derived from this software without specific prior written
+    permission.
+"""
+_BSD_REST = f"""
+    {_BULLET} Redistributions in binary form must reproduce the {_optional("above")} copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution.
+    {_optional(_BSD_ADVERTISING)} {_optional(_BSD_ENDORSEMENT)}
+    THIS SOFTWARE IS PROVIDED {_optional(f"BY {_HOLDER}")} {_AS_IS} AND ANY
+    {_one_of("spelling", "express", "expressed")} OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED
+    TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE.
+"""
+_ISC_REST = f"""
+    THE SOFTWARE IS PROVIDED {_AS_IS} AND {_HOLDER} {_one_of("number", "disclaims", "disclaim")} ALL
+    WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+    FITNESS. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+    CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+    WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+    CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+_MPL_REST = f"""
+    v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+    {_HTTP}://mozilla.org/MPL/2.0/.
+"""
+_UNLICENSE_REST = f"""
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either
+    in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and
+    by any means.
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+    any and all copyright interest in the software to the public domain. We make this dedication for
+    the benefit of the public at large and to the detriment of our heirs and successors. We intend
+    this dedication to be an overt act of relinquishment in perpetuity of all present and future
+    rights to this software under copyright law.
+    {_NO_WARRANTY}
+"""
+
+
+def _gnu_rest(variant: str) -> str:
+    version = f"""
+        {_optional("either")} version {_any_words("version", 2)} {_optional("of the License")},
+        {_optional(f"or {_optional('(at your option)')} any later version")}
+    """
+    return f"""
+        {_optional(version)}.
+        {_any_words("work", 5)} is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+        PURPOSE. See the GNU {variant} General Public License for more details.
+    """
+
+
+# The mandatory wording that follows each opening.
+_RESTS = {
+    "agpl": _gnu_rest("Affero"),
+    "apache": _APACHE_REST,
+    "bsd": _BSD_REST,
+    "gpl": _gnu_rest(""),
+    "isc": _ISC_REST,
+    "lgpl": _gnu_rest(_LESSER),
+    "mit": _NO_WARRANTY,
+    "mpl": _MPL_REST,
+    "unlicense": _UNLICENSE_REST,
+}
+
 # The conditions of the Creative Commons licences, abbreviated and spelled out.
 _CONDITIONS = {
     "by": ("by", "attribution"),
@@ -120,6 +218,7 @@ _NAMES |= {
 TEMPLATES = (
     *(Template(label, NAMED, name) for label, name in _NAMES.items()),
     *(Template(label, STATED, f"{_UNDER} {name}") for label, name in _NAMES.items()),
-    *(Template(label, QUOTED, notice) for label, notice in _NOTICES.items()),
+    *(Template(label, BEGUN, opening) for label, opening in _OPENINGS.items()),
+    *(Template(label, QUOTED, f"{_OPENINGS[label]} {rest}") for label, rest in _RESTS.items()),
     Template("all-rights-reserved", NAMED, "All rights reserved"),
 )

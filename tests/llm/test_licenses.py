@@ -19,7 +19,29 @@ MARKUP = """
 BSD_NOTICE = """/* Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions are met:
  * 1. Redistributions of source code must retain the above copyright notice, this list of
- *    conditions and the following disclaimer. */"""
+ *    conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+ *    conditions and the following disclaimer in the documentation and/or other materials provided
+ *    with the distribution.
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+ * IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+ * FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+ * CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+ * DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+ * DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+ * WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+ * WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE. */"""
+MIT_NOTICE = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the “Software”), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 
 def counted_by_brute_force(doc_id, text):
@@ -88,3 +110,18 @@ def test_notices_rank_above_statements_and_names(spark):
     rows = scan_licenses(documents_of(spark, cases)).orderBy("doc_id").collect()
     for row, expected in zip(rows, cases.values(), strict=True):
         assert dict(sorted((match.label, match.confidence) for match in row.matches)) == expected
+
+
+def test_only_a_whole_unchanged_notice_is_certain(spark):
+    # The changes to the notices are made up for the test.
+    restricted = "The Software shall be used for Good, not Evil. THE SOFTWARE IS"
+    cases = {
+        MIT_NOTICE: {"mit": 1.0},
+        MIT_NOTICE.replace("THE SOFTWARE IS", restricted): {"mit": 0.7},
+        BSD_NOTICE.partition("2. ")[0]: {"bsd": 0.7},
+        BSD_NOTICE.replace("must reproduce", "must not reproduce"): {"bsd": 0.7},
+        BSD_NOTICE.replace("* THIS", "3. No military use. THIS"): {"bsd": 0.7},
+    }
+    rows = scan_licenses(documents_of(spark, cases)).orderBy("doc_id").collect()
+    for row, expected in zip(rows, cases.values(), strict=True):
+        assert dict(sorted((match.label, match.confidence) for match in row.matches)) == expected
