@@ -27,17 +27,27 @@ VEC_ID = "vec_id"
 WEIGHTS = "weights"
 
 _NO_SCORE = -np.iinfo(np.int64).max
-# With absolute weights that sum to less, no score and no bound can overflow 64 bits.
-_MAX_WEIGHT_SUM = 3e9
+# Sums of products that stay below this in floating point surely fit in 64 bits.
+_SAFE_MAGNITUDE = 2.0**62
+_OVERFLOW = "a score among the best does not fit in 64 bits; quantize with a smaller scale"
 _QUERIES_AT_ONCE = 512
 _HITS = pa.schema(dict.fromkeys(["query_id", VEC_ID, "score"], pa.int64()))
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component; null if any is null, not finite or far too large."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    total = F.aggregate(scaled, F.lit(0.0), lambda so_far, x: so_far + F.abs(x) + 1)
-    return F.when(total < _MAX_WEIGHT_SUM, F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` of each component; null if any is null or not finite.
+
+    A weight that does not fit in 64 bits is an error.
+    """
+
+    def weight(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error("a weight does not fit in 64 bits; quantize with a smaller scale")
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(too_large)
+
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+    return F.when(is_finite, F.transform(vector, weight))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -104,6 +114,18 @@ def _usable(vectors: DataFrame, purpose: str) -> DataFrame:
     return store(complete.groupBy(VEC_ID).agg(F.min(WEIGHTS).alias(WEIGHTS)), purpose)
 
 
+def _best_without_overflow(
+    query_id: int, query: np.ndarray, ids: np.ndarray, weights: np.ndarray, k: int
+) -> pa.Table:
+    """One query's best ``k`` in integers of any size. A score too low for 64 bits is null."""
+    scores = weights.astype(object) @ query.astype(object)
+    best = sorted(zip(scores, ids.tolist(), strict=True), key=lambda hit: (-hit[0], hit[1]))[:k]
+    if best and best[0][0] >= 2**63:
+        raise OverflowError(_OVERFLOW)
+    rows = [(query_id, vec_id, score if score >= -(2**63) else None) for score, vec_id in best]
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_HITS)))
+
+
 def _search_shard(
     shard: pa.Table,
     batch: pa.Table,
@@ -117,13 +139,21 @@ def _search_shard(
         return _HITS.empty_table()
     lengths = [side[WEIGHTS].combine_chunks().value_lengths() for side in (shard, batch)]
     width = np.concatenate(lengths).max()
-    index = BlockIndex(shard[VEC_ID].to_numpy(), _matrix(shard[WEIGHTS], width), block_size)
+    shard_ids, weights = shard[VEC_ID].to_numpy(), _matrix(shard[WEIGHTS], width)
+    index = BlockIndex(shard_ids, weights, block_size)
+    magnitudes = np.abs(weights.astype(float)).max(axis=0)
     hits = []
     for start in range(0, len(batch), _QUERIES_AT_ONCE):
         part = batch.slice(start, _QUERIES_AT_ONCE)
+        queries = _matrix(part[WEIGHTS], width)
+        safe = np.abs(queries.astype(float)) @ magnitudes < _SAFE_MAGNITUDE
+        for own, query in zip(part[VEC_ID].to_numpy()[~safe], queries[~safe], strict=True):
+            rows = (shard_ids != own) | (not exclude_own_id)
+            hits.append(_best_without_overflow(own, query, shard_ids[rows], weights[rows], k))
+        part, queries = part.filter(safe), queries[safe]
         query_ids, floors = part[VEC_ID].to_numpy(), part["floor"].fill_null(_NO_SCORE).to_numpy()
         excluded = query_ids if exclude_own_id else None
-        ids, scores = index.search(_matrix(part[WEIGHTS], width), k, excluded, floors, max_blocks)
+        ids, scores = index.search(queries, k, excluded, floors, max_blocks)
         found = np.nonzero((scores != _NO_SCORE) & (scores >= floors[:, None]))
         hits.append(pa.table([query_ids[found[0]], ids[found], scores[found]], schema=_HITS))
     return pa.concat_tables(hits)
@@ -147,7 +177,7 @@ def top_k_search(
     Both inputs have ``vec_id`` and integer ``weights``, as made by ``quantize``. Ties go to the
     smaller id, and a query with fewer candidates gets them all. Rows with a null id or a null in
     their weights take no part. A repeated id counts once, with its smallest vector. Components
-    that a shorter vector lacks are zero.
+    that a shorter vector lacks are zero. A resulting score that does not fit in 64 bits is an error.
 
     A task searches one shard of up to about ``shard_rows`` for about ``batch_queries`` queries.
     Each shard travels once per batch and each batch once per shard, so equal sizes shuffle least.
@@ -183,4 +213,5 @@ def top_k_search(
     unfloored = queries.withColumn("floor", F.lit(None).cast("long"))
     kth = best(unfloored, max_blocks=parts_needed(k + 1, block_size)).where(F.col("rank") == k)
     floors = store(kth.select("query_id", "score").toDF(VEC_ID, "floor"), "search-floors")
-    return best(queries.join(floors, VEC_ID, "left"), max_blocks=None)
+    found = best(queries.join(floors, VEC_ID, "left"), max_blocks=None)
+    return found.withColumn("score", F.coalesce("score", F.raise_error(_OVERFLOW)))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.queries import nearest_embeddings
@@ -78,6 +79,27 @@ def test_more_queries_than_a_task_scores_at_once(spark):
     assert_rows(found, best_by_brute_force(vectors, vectors, 3, True))
 
 
-def test_vectors_whose_scores_could_overflow_take_no_part(spark):
-    table = local_table(spark, [([1e30],), ([-0.001, 0.5],)], "x array<double>")
-    assert table.select(quantize(F.col("x"), 256)).collect() == [(None,), ([-1, 128],)]
+def test_huge_vectors_are_scored_exactly_as_queries_and_candidates(spark):
+    raw = [[2e7, 0.0], [-2e7, 1.0], [0.5, 1e14], [-0.001, 0.5], [0.25, -1.0], [1.0, 1.0]]
+    table = local_table(spark, enumerate(raw), "vec_id long, x array<double>")
+    table = table.withColumn("weights", quantize(F.col("x"), 256))
+    vectors = {n: [math.floor(256 * x) for x in vector] for n, vector in enumerate(raw)}
+    found = top_k_search(table, table, 2, exclude_own_id=True)
+    assert_rows(found, best_by_brute_force(vectors, vectors, 2, True))
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_resulting_score_beyond_64_bits_is_an_error(spark, sign):
+    rows = [(1, [2**40]), (2, [sign * 2**40])]
+    table = local_table(spark, rows, "vec_id long, weights array<long>")
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        top_k_search(table, table, 1, exclude_own_id=True).collect()
+
+
+def test_a_weight_beyond_64_bits_is_an_error(spark):
+    def weights_of(vector):
+        return spark.range(1).select(quantize(F.lit(vector), 256)).first()[0]
+
+    assert weights_of([-0.001, 0.5]) == [-1, 128] and weights_of([1e30, math.nan]) is None
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        weights_of([1e30])
