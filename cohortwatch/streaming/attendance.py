@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,7 @@ from cohortwatch.operators.latest import latest_per_key
 from cohortwatch.sources.batch_log import BatchLog, KeyedTable, PartitionedLog
 from cohortwatch.sources.schemas import SCHEMAS
 from cohortwatch.sources.scratch import materialize
-from cohortwatch.streaming.feeds import first_arrivals
-from cohortwatch.streaming.monitor import Monitor
+from cohortwatch.streaming.monitor import Monitor, TotalsMonitor
 
 
 class AttendanceSummary(Monitor):
@@ -51,30 +50,35 @@ class AttendanceSummary(Monitor):
         )
 
 
-class WeeklyAttendance(Monitor):
+class WeeklyAttendance(TotalsMonitor):
     """Attendance per calendar week and subject; a late entry revises its week."""
 
     feed_schema = SCHEMAS["attendance_series"]
 
     def __init__(self, spark: SparkSession, folder: str):
         weeks = KeyedTable(spark, f"{folder}/weeks", ["week_start", SUBJECT])
-        super().__init__(spark, folder, weeks)
+        super().__init__(spark, folder, weeks, ENTRY)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         entries = counted_entries(feed).dropna(subset=SUBJECT)
         # Windows count from the epoch, a Thursday in UTC; four days later is Monday.
         week = F.window(RECORDED_AT, "7 days", startTime="4 days")
-        return (
-            first_arrivals(entries.select(ENTRY, SUBJECT, VALUE, RECORDED_AT), ENTRY)
-            .groupBy(week["start"].alias("week_start"), SUBJECT)
-            .agg(
-                F.count("*").alias("entry_count"),
-                F.count_if(F.col(VALUE).isNull()).alias("missing_count"),
-                F.count_if(is_low()).alias("low_count"),
-                F.avg(VALUE).alias("mean_attendance"),
-            )
+        return entries.select(ENTRY, week["start"].alias("week_start"), SUBJECT, VALUE)
+
+    def totals(self, records: DataFrame) -> DataFrame:
+        return records.groupBy("week_start", SUBJECT).agg(
+            F.count("*").alias("entry_count"),
+            F.count_if(F.col(VALUE).isNull()).alias("missing_count"),
+            F.count_if(is_low()).alias("low_count"),
+            F.avg(VALUE).alias("mean_attendance"),
         )
 
+    def merged(self) -> list[Column]:
+        counts = [F.sum(name).alias(name) for name in ("entry_count", "missing_count", "low_count")]
+        present = F.col("entry_count") - F.col("missing_count")
+        mean = F.try_divide(F.sum(present * F.col("mean_attendance")), F.sum(present))
+        return [*counts, mean.alias("mean_attendance")]
+
 
 class CurrentAttendance(Monitor):
     """The current value of every slot. Invalid entries go to ``quarantine`` with a reason."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import contained_terms
@@ -11,26 +11,27 @@ from cohortwatch.notes.cues import CueTerms
 from cohortwatch.notes.documents import NOTE, TEXT
 from cohortwatch.sources.batch_log import KeyedTable
 from cohortwatch.sources.schemas import SCHEMAS
-from cohortwatch.streaming.feeds import first_arrivals
-from cohortwatch.streaming.monitor import Monitor
+from cohortwatch.streaming.monitor import TotalsMonitor
 
 
-class RiskCues(Monitor):
+class RiskCues(TotalsMonitor):
     """Per student and risk term: in how many notes it appears, and when first and last."""
 
     feed_schema = SCHEMAS["counsellor_notes"]
 
     def __init__(self, spark: SparkSession, folder: str, cues: CueTerms):
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/cues", [STUDENT, "term"]))
+        sightings = KeyedTable(spark, f"{folder}/cues", [STUDENT, "term"])
+        super().__init__(spark, folder, sightings, NOTE)
         self._cues = cues
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # Matching comes first, so that a few terms are shuffled instead of each note's text.
         found = contained_terms(F.col(TEXT), self._cues.risk).alias("terms")
-        notes = feed.dropna(subset=[STUDENT, TEXT]).select(NOTE, STUDENT, "written_at", found)
+        return feed.dropna(subset=[STUDENT, TEXT]).select(NOTE, STUDENT, "written_at", found)
+
+    def totals(self, records: DataFrame) -> DataFrame:
         return (
-            first_arrivals(notes, NOTE)
-            .withColumn("term", F.explode("terms"))
+            records.withColumn("term", F.explode("terms"))
             .groupBy(STUDENT, "term")
             .agg(
                 F.count("*").alias("note_count"),
@@ -38,3 +39,10 @@ class RiskCues(Monitor):
                 F.max("written_at").alias("last_seen"),
             )
         )
+
+    def merged(self) -> list[Column]:
+        return [
+            F.sum("note_count").alias("note_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        ]
