@@ -34,6 +34,16 @@ def test_entry_ids_follow_file_names_and_lines_however_files_are_split(spark, tm
     assert entries.schema.toNullable() == SCHEMAS["attendance_series"]
 
 
+def test_entries_are_numbered_without_being_shuffled(spark, tmp_path, capsys):
+    lines = [f"7,1,{week},Law,0.5" for week in range(300)]
+    path = write_lines(tmp_path / "log.csv", ATTENDANCE_HEADER, *lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        entries = exports.read_attendance(spark, path)
+    entries.explain()
+    assert "partitioning" not in capsys.readouterr().out
+    assert sorted(entries.select("entry_id", "week").collect()) == [(n, n) for n in range(300)]
+
+
 def test_the_first_other_column_of_the_notes_is_their_text(spark, tmp_path):
     path = write_lines(tmp_path / "n.csv", "Rem.,student_id,by", '"two\nlines",7,x', ",7,y")
     notes = sorted(exports.read_notes(spark, path).collect())
