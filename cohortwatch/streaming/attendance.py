@@ -22,7 +22,6 @@ from cohortwatch.attendance.streaks import chain, chain_semesters, semester_stre
 from cohortwatch.functions.missing import nan_to_null
 from cohortwatch.names import STUDENT
 from cohortwatch.operators.groups import join_on_keys, recombine, rows_with_keys
-from cohortwatch.operators.latest import latest_per_key
 from cohortwatch.sources.batch_log import BatchLog, KeyedTable, PartitionedLog
 from cohortwatch.sources.schemas import SCHEMAS
 from cohortwatch.sources.scratch import materialize
@@ -98,8 +97,7 @@ class CurrentAttendance(Monitor):
     def store(self, batch: DataFrame, number: int) -> None:
         self.quarantine.append(batch.where(F.col("reason").isNotNull()), number)
         valid = counted_entries(batch.where(F.col("reason").isNull()))
-        entries = valid.select(*SLOT, ENTRY, RECORDED_AT, VALUE)
-        self.table.append(latest_per_key(entries, SLOT, RECENCY), number)
+        self.table.append(valid.select(*SLOT, ENTRY, RECORDED_AT, VALUE), number)
 
 
 class AttendanceStreaks(Monitor):
