@@ -18,10 +18,16 @@ from cohortwatch.attendance.series import (
     counted_entries,
     is_low,
 )
-from cohortwatch.attendance.streaks import chain, chain_semesters, semester_streaks
+from cohortwatch.attendance.streaks import (
+    chain,
+    chain_semesters,
+    place_in_semester,
+    semester_streaks,
+)
 from cohortwatch.functions.missing import nan_to_null
 from cohortwatch.names import STUDENT
-from cohortwatch.operators.groups import join_on_keys, recombine, rows_with_keys
+from cohortwatch.operators.groups import join_on_keys, recombine
+from cohortwatch.operators.small_tables import JoinSide
 from cohortwatch.sources.batch_log import BatchLog, KeyedTable, PartitionedLog
 from cohortwatch.sources.schemas import SCHEMAS
 from cohortwatch.sources.scratch import materialize
@@ -124,27 +130,39 @@ class AttendanceStreaks(Monitor):
         return counted_entries(feed).select(*self._KEPT, self._bucket)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        batch = materialize(batch, "arrived-entries")
         self._entries.append(batch, number)
         if number not in self._semesters.numbers():
-            self._semesters.append(self._updated_semesters(semester_streaks(batch)), number)
+            arrived = self._entries.read_batch(number)
+            self._semesters.append(self._updated_semesters(arrived), number)
         students = self._semesters.read_batch(number).select(STUDENT)
         theirs = self._semesters.read().join(students, STUDENT, "left_semi")
         self.table.append(chain_semesters(theirs), number)
 
     def _updated_semesters(self, arrived: DataFrame) -> DataFrame:
+        """Every arrived entry is put in order once: to continue its semester, or to repair it."""
         if not self._semesters.numbers():
-            return arrived
+            return semester_streaks(arrived)
+        # No entry lies before this place. If it is too early, a semester is merely read again.
+        start = place_in_semester(F.min(WEEK), F.min(ENTRY)).alias("start")
+        starts = arrived.groupBy(*self._KEY, "bucket").agg(start)
         summaries = self._semesters.read().select(*self._KEY, F.struct("*").alias("stored"))
-        paired = materialize(join_on_keys(arrived, summaries, self._KEY, "left"), "semester-pairs")
-        is_late = F.coalesce(F.col("first_place") < F.col("stored.last_place"), F.lit(False))
-        both = F.posexplode(F.array_compact(F.array("stored", F.struct(*arrived.columns))))
-        stretches = paired.where(~is_late).select(both.alias("turn", "stretch"))
-        continued = chain(stretches.select("turn", "stretch.*"), self._KEY, "turn")
-
-        late = paired.where(is_late).select(*self._KEY, self._bucket)
-        if late.isEmpty():
-            return continued
-        entries = self._entries.read_partitions(late)
-        repaired = semester_streaks(rows_with_keys(entries, late.select(*self._KEY), F.col(ENTRY)))
+        paired = materialize(join_on_keys(starts, summaries, self._KEY, "inner"), "semester-pairs")
+        late = paired.where(F.col("start") < F.col("stored.last_place"))
+        stale = JoinSide(late.select(*self._KEY))
+        if stale.is_empty:
+            return self._continued(paired, arrived)
+        if not stale.is_small:
+            # Picking out so many students would shuffle the whole of their partitions once more.
+            stale = JoinSide(late.select(SEMESTER, "bucket").distinct())
+
+        def matched(rows: DataFrame, how: str) -> DataFrame:
+            return join_on_keys(rows, stale.rows, stale.table.columns, how)
+
+        continued = self._continued(matched(paired, "left_anti"), matched(arrived, "left_anti"))
+        repaired = semester_streaks(matched(self._entries.read_partitions(late), "left_semi"))
         return recombine(continued, repaired)
+
+    def _continued(self, paired: DataFrame, following: DataFrame) -> DataFrame:
+        earlier = paired.select("stored.*", F.lit(0).alias("turn"))
+        stretches = recombine(semester_streaks(following).withColumn("turn", F.lit(1)), earlier)
+        return chain(stretches, self._KEY, "turn")
