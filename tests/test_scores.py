@@ -4,12 +4,13 @@ import json
 
 import pytest
 
+from cohortwatch import limits
 from cohortwatch.operators.small_tables import local_table
 from cohortwatch.report import Report
 from cohortwatch.scores import blending, evaluation, multipliers, pseudo_labels, queries
 from cohortwatch.scores.meta_features import fold_scaler_statistics, meta_features
 from cohortwatch.scores.submission import write_submission
-from tests.support import input_table
+from tests.support import input_table, session_settings
 
 SCORED = "dropout_risk int, p_low double, p_medium double, p_high double"
 
@@ -84,3 +85,11 @@ class TestSubmission:
                 input_table(spark, "submission_template", [(1, 0)]), str(tmp_path), Report()
             )
         assert letter.exists()
+
+
+def test_more_scores_get_more_tasks_instead_of_larger_ones(spark):
+    rows = [(student, "forest", 1, 0.2, 0.3, 0.5) for student in range(1000)]
+    with session_settings(spark, {limits.TASK_ROWS: 100}):
+        distinct = blending.distinct_scores(input_table(spark, "prior_scores", rows * 2))
+    loads = dict(distinct.selectExpr("spark_partition_id() task").groupBy("task").count().collect())
+    assert sum(loads.values()) == 1000 and max(loads.values()) <= 100
