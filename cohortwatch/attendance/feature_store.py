@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.attendance.features import SCALAR_FEATURES, build_features
+from cohortwatch.attendance.features import ROW_COUNT, SCALAR_FEATURES, build_features
 from cohortwatch.attendance.series import ENTRY, counted_entries
+from cohortwatch.attendance.subjects import SUBJECT_VECTOR
 from cohortwatch.names import CHANGE_KIND, INSERTED, KEPT, STUDENT, UPDATED
 from cohortwatch.operators.groups import rows_with_keys
 from cohortwatch.sources.batch_log import KeyedTable
+from cohortwatch.sources.scratch import materialize
 
 
 class AttendanceFeatureStore:
@@ -35,15 +37,14 @@ class AttendanceFeatureStore:
         A new entry may land anywhere in a series, so these students are recomputed from all their
         entries. The new rows do not depend on the stored ones, which makes a rerun harmless.
         """
-        their_history = rows_with_keys(history, _students(increment), F.col(ENTRY))
-        known = _students(their_history).withColumn(CHANGE_KIND, F.lit(UPDATED))
-        features = _scalar_features(their_history.unionByName(increment))
-        self.table.append(features.join(known, STUDENT, "left").fillna({CHANGE_KIND: INSERTED}))
+        added = counted_entries(increment).groupBy(STUDENT).agg(F.count("*").alias("new_rows"))
+        added = materialize(added, "touched-students")
+        their_history = rows_with_keys(history, added.select(STUDENT), F.col(ENTRY))
+        features = _scalar_features(their_history.unionByName(increment), count_rows=True)
+        kind = F.when(F.col(ROW_COUNT) > F.col("new_rows"), UPDATED).otherwise(INSERTED)
+        changed = features.join(added, STUDENT).withColumn(CHANGE_KIND, kind)
+        self.table.append(changed.drop(ROW_COUNT, "new_rows"))
 
 
-def _students(attendance: DataFrame) -> DataFrame:
-    return counted_entries(attendance).select(STUDENT).distinct()
-
-
-def _scalar_features(attendance: DataFrame) -> DataFrame:
-    return build_features(attendance, subjects=[]).select(STUDENT, *SCALAR_FEATURES)
+def _scalar_features(attendance: DataFrame, count_rows: bool = False) -> DataFrame:
+    return build_features(attendance, subjects=[], count_rows=count_rows).drop(SUBJECT_VECTOR)
