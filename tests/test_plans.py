@@ -52,7 +52,7 @@ def test_columns_and_filters_reach_the_scan(spark, small_dir):
         ("attendance_rolling_series", 1),
         ("attendance_low_spells", 1),
         ("attendance_semester_snapshots", 1),
-        ("attendance_features", 5),
+        ("attendance_features", 3),
         ("note_sentiment", 1),
         ("note_term_counts", 1),
         ("note_tfidf", 1),
