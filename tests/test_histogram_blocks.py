@@ -7,6 +7,7 @@ import tracemalloc
 import numpy as np
 
 from cohortwatch.models import trees
+from cohortwatch.models.saplings import Sapling
 
 
 def with_peak_bytes(step):
@@ -25,3 +26,17 @@ def test_a_boosted_level_is_unpacked_a_few_features_at_a_time():
     counts = np.column_stack([np.bincount(node * bins + own, None, nodes * bins) for own in binned])
     np.testing.assert_array_equal(found, [counts.reshape(nodes, bins, -1).cumsum(axis=1)] * 4)
     assert peak < 3 * found.nbytes
+
+
+def test_a_wide_forest_level_is_searched_a_few_nodes_at_a_time():
+    rng, nodes = np.random.default_rng(0), 1500
+    sapling = Sapling(np.array([10, 10, 0]), 161, 9, rng)
+    sapling._add_level(np.tile([[10], [10], [0]], nodes))
+    telling, cuts = rng.integers(13, size=nodes), rng.integers(31, size=nodes)
+    histograms, own = np.zeros((32, 3, 13, nodes), np.float32), np.arange(nodes)
+    histograms[cuts, :2, :, own] = 10
+    histograms[cuts, 1, telling, own], histograms[cuts + 1, 1, telling, own] = 0, 10
+    expected = sapling.candidates[telling, own], cuts
+    found, peak = with_peak_bytes(lambda: sapling.split(histograms, np.ones(3), 5))
+    np.testing.assert_array_equal(found[:2], expected)
+    assert peak < histograms.nbytes
