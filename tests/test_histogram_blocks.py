@@ -8,6 +8,7 @@ import numpy as np
 
 from cohortwatch.models import trees
 from cohortwatch.models.saplings import Sapling
+from cohortwatch.models.settings import Boosting
 
 
 def with_peak_bytes(step):
@@ -40,3 +41,13 @@ def test_a_wide_forest_level_is_searched_a_few_nodes_at_a_time():
     found, peak = with_peak_bytes(lambda: sapling.split(histograms, np.ones(3), 5))
     np.testing.assert_array_equal(found[:2], expected)
     assert peak < histograms.nbytes
+
+
+def test_a_round_reads_the_drawn_features_where_they_are():
+    by_feature = np.random.default_rng(0).integers(32, size=(1000, 45_000), dtype="u1")
+    binned, labels = trees.Binned(np.zeros((1000, 32)), by_feature), by_feature[7] // 16
+    settings = Boosting(max_depth=1, feature_share=1.0)
+    rounds = trees.boost_binned(binned, labels, labels > 2, settings)
+    (tree, *_), peak = with_peak_bytes(lambda: next(rounds))
+    assert tree.feature[0] == 7
+    assert peak < 1.5 * by_feature.nbytes
