@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
 from cohortwatch.cli import main
@@ -44,6 +46,26 @@ def test_entries_are_numbered_without_being_shuffled(spark, tmp_path, capsys):
     assert sorted(entries.select("entry_id", "week").collect()) == [(n, n) for n in range(300)]
 
 
+def test_attendance_and_notes_are_imported_side_by_side(spark, tmp_path, monkeypatch):
+    in_file_order, both_begun = exports._in_file_order, Barrier(2, timeout=30)
+
+    def once_both_have_begun(*arguments):
+        both_begun.wait()
+        return in_file_order(*arguments)
+
+    monkeypatch.setattr(exports, "_in_file_order", once_both_have_begun)
+    delivered = exports.Exports(
+        write_lines(tmp_path / "train.csv", "student_id,dropout_risk", "7,1"),
+        write_lines(tmp_path / "test.csv", "student_id", "8"),
+        write_lines(tmp_path / "log.csv", ATTENDANCE_HEADER, "7,1,2,Law,0.5"),
+        write_lines(tmp_path / "notes.csv", "student_id,remark", "8,late"),
+    )
+    tables = str(tmp_path / "tables")
+    exports.import_exports(spark, delivered, tables)
+    assert read_table(spark, tables, "attendance_series").first().subject == "Law"
+    assert read_table(spark, tables, "counsellor_notes").first().note_text == "late"
+
+
 def test_the_first_other_column_of_the_notes_is_their_text(spark, tmp_path):
     path = write_lines(tmp_path / "n.csv", "Rem.,student_id,by", '"two\nlines",7,x', ",7,y")
     notes = sorted(exports.read_notes(spark, path).collect())
