@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwatch import limits
+from cohortwatch.operators import scaling
+from cohortwatch.operators.matrices import to_list_array
 from cohortwatch.operators.scaling import MedianImputer
+from cohortwatch.sources.scratch import materialize
 from tests.support import session_settings
 
 
@@ -19,3 +22,12 @@ def test_medians_of_a_large_wide_table_are_exact_without_a_sketch_per_position(s
     with session_settings(spark, {limits.GROUP_ROWS: 200}):
         fitted = MedianImputer.fit(rows, F.col("v"), 140)
     np.testing.assert_allclose(fitted.medians, np.nanmedian(vectors, axis=0), rtol=1e-12)
+
+
+def test_a_wide_table_of_few_rows_is_scaled_without_shuffling_every_value(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "exact_quantiles", lambda *_: pytest.fail("all are shuffled"))
+    vectors = np.random.default_rng(0).normal(size=(15_000, 140))
+    rows = spark.createDataFrame(pa.table({"v": to_list_array(vectors)}))
+    fitted = scaling.RobustScaler.fit(materialize(rows, "vectors"), F.col("v"), 140)
+    low, median, high = np.quantile(vectors, [0.25, 0.5, 0.75], axis=0)
+    np.testing.assert_allclose([fitted.centres, fitted.spreads], [median, high - low], 0, 1e-14)
